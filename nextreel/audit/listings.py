@@ -14,7 +14,7 @@ from nextreel.sources.scratch import materialize_counted
 LONG_LISTING_BYTES = 1 << 18
 
 
-def judge_listings(listings: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def check_listings(listings: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """``verdict``, ``exit_code`` and ``complaints`` (in line order) for every listing.
 
     A listing whose command failed gets the verdict ``error``, whatever it printed.

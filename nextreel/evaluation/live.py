@@ -24,7 +24,7 @@ def signed_in_impressions(impressions: DataFrame) -> DataFrame:
 
 
 def watch_spans(feedback: DataFrame, within: timedelta) -> DataFrame:
-    """``first`` and ``last`` viewing, in microseconds, per pair and ``cell`` of width ``within``."""
+    """``first`` and ``last`` viewing, in microseconds, per pair and ``cell`` of ``within``."""
     return (
         timed_feedback(feedback)
         .groupBy(*PAIR, time_cell("ts", within).alias("cell"))

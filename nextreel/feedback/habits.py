@@ -11,21 +11,22 @@ from nextreel.operators.sequences import with_running
 from nextreel.sources.scratch import materialize
 
 
-def _watched_tags(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+def watched_tags(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(user_id, tags)`` for each of a user's distinct titles that has any tag."""
     tagged = titles.select("item_id", tag_set("tags").alias("tags")).where("size(tags) > 0")
     return pairs.join(tagged, "item_id").select("user_id", "tags")
 
 
 def tag_counts(pairs: DataFrame, titles: DataFrame) -> DataFrame:
     """``n_titles``, how many of a user's distinct titles carry each ``tag``."""
-    carried = _watched_tags(pairs, titles).select("user_id", F.explode("tags").alias("tag"))
+    carried = watched_tags(pairs, titles).select("user_id", F.explode("tags").alias("tag"))
     return carried.groupBy("user_id", "tag").agg(F.expr("count(*) AS n_titles"))
 
 
 def tag_profiles(pairs: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` most watched tags, with their share of the user's tagged titles."""
     leading = top_k(tag_counts(pairs, titles), ["user_id"], [F.desc("n_titles"), "tag"], k)
-    totals = _watched_tags(pairs, titles).groupBy("user_id").count()
+    totals = watched_tags(pairs, titles).groupBy("user_id").count()
     return leading.join(totals, "user_id").selectExpr(
         "user_id", "rank", "tag", "n_titles", "n_titles / count AS share"
     )

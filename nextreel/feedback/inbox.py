@@ -7,6 +7,13 @@ from nextreel.functions import events
 
 EVENT_FIELDS = ("event_id", "user_id", "item_id", "ts", "weight")
 
+# How the deliveries of one event, or partial results for it, fold into one row.
+DELIVERY_RULES = {
+    "line_id": "min(line_id)",
+    **{name: f"min_by({name}, line_id)" for name in EVENT_FIELDS[1:]},
+    "n_deliveries": "sum(n_deliveries)",
+}
+
 
 def validate(inbox: DataFrame) -> DataFrame:
     """Add the parsed event fields and ``outcome``: the first failed check, or ``accepted``."""
@@ -34,11 +41,9 @@ def validate(inbox: DataFrame) -> DataFrame:
 
 def first_deliveries(validated: DataFrame) -> DataFrame:
     """One row per valid event: its first line's values, and ``n_deliveries``."""
-    passing = validated.where("outcome = 'accepted'")
-    first = [F.min_by(name, "line_id").alias(name) for name in EVENT_FIELDS[1:]]
-    return passing.groupBy("event_id").agg(
-        F.min("line_id").alias("line_id"), *first, F.expr("count(*) AS n_deliveries")
-    )
+    passing = validated.where("outcome = 'accepted'").withColumn("n_deliveries", F.lit(1))
+    folded = [F.expr(rule).alias(name) for name, rule in DELIVERY_RULES.items()]
+    return passing.groupBy("event_id").agg(*folded)
 
 
 def failed_lines(validated: DataFrame) -> DataFrame:

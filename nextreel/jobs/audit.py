@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from nextreel.audit.changes import classify, commit_verdicts, untested
-from nextreel.audit.listings import judge_listings
+from nextreel.audit.listings import check_listings
 from nextreel.functions.paths import ROOT_FILES, SOURCE_PREFIXES, Layout
 from nextreel.operators.partitioning import stack
 from nextreel.sources.scratch import materialize
@@ -20,14 +20,14 @@ def gate_commits(
     source_prefixes: Sequence[str] = SOURCE_PREFIXES,
     root_files: Sequence[str] = ROOT_FILES,
 ) -> int:
-    """Judge every listing of staged paths; the status is 1 if any of them blocks its commit.
+    """Check every listing of staged paths; the status is 1 if any of them blocks its commit.
 
     Publishes ``results``.
     """
     layout = Layout(source_prefixes, root_files)
     with Store(spark, output).commit(**vars(layout)) as commit:
-        judged = judge_listings(STAGED_LISTINGS.read(spark, listings), layout)
-        results = commit.write("results", judged)
+        checked = check_listings(STAGED_LISTINGS.read(spark, listings), layout)
+        results = commit.write("results", checked)
     return 0 if results.where("exit_code = 1").isEmpty() else 1
 
 

@@ -18,7 +18,7 @@ from nextreel.feedback.monitoring import audience_sketches
 from nextreel.functions.clock import utc_month
 from nextreel.operators.partitioning import stack
 from nextreel.sources.scratch import materialize, scratch_location
-from nextreel.sources.store import Store
+from nextreel.sources.store import Commit, Store
 from nextreel.sources.tables import FEEDBACK, FEEDBACK_INBOX
 
 
@@ -37,11 +37,14 @@ def ingest_feedback(spark: SparkSession, inbox: str, output: str) -> None:
 def merge_load(store: Store, load: date, interactions: DataFrame) -> None:
     """Fold the interactions of one load into the stored ones, unless that was done before."""
     merged = store.snapshot().notes.get("loads", [])
-    if load.isoformat() in merged:
-        return
-    with store.commit(loads=[*merged, load.isoformat()]) as commit:
-        rows = interactions.select(*PAIR, *PAIR_RULES, F.lit(load).alias("last_load"))
-        commit.accumulate("interactions", rows, PAIR, {**PAIR_RULES, "last_load": "max(last_load)"})
+    if load.isoformat() not in merged:
+        with store.commit(loads=[*merged, load.isoformat()]) as commit:
+            _fold_into(commit, interactions.withColumn("load", F.lit(load)))
+
+
+def _fold_into(commit: Commit, loaded: DataFrame) -> None:
+    rows = loaded.selectExpr(*PAIR, *PAIR_RULES, "load AS last_load")
+    commit.accumulate("interactions", rows, PAIR, {**PAIR_RULES, "last_load": "max(last_load)"})
 
 
 def upsert_interactions(
@@ -67,6 +70,9 @@ def upsert_interactions(
     reader = spark.read.schema(pending.drop("load").schema)
     for load in sorted(found.get["loads"]):
         merge_load(store, load, reader.parquet(f"{staging}/load={load}"))
+    if store.latest_version() == 0:
+        with store.commit() as commit:
+            _fold_into(commit, pending.limit(0))
 
 
 def split_feedback(spark: SparkSession, feedback: str, output: str, cutoff: date) -> None:

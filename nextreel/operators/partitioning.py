@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextreel.sources.scratch import materialize_counted
+from nextreel.sources.scratch import materialize, materialize_counted
 
 
 def task_count(spark: SparkSession) -> int:

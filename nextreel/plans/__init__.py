@@ -4,3 +4,22 @@ Each takes ``(spark, data_dir)``, where ``data_dir`` holds one ``<table>.parquet
 returns a DataFrame. Those that run a job send its output to the session's scratch space; call
 ``nextreel.jobs`` or ``nextreel.streaming`` directly to keep the output.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("audit", "logs", "feedback", "catalogue", "recommend", "evaluation", "models", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

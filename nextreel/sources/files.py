@@ -46,10 +46,16 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by another run")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent`` that is removed again when the application ends."""
-    location = f"{parent.rstrip('/')}/nextreel-{uuid.uuid4().hex}"
-    system, path = _locate(spark, location)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A new folder under ``parent`` that goes at ``close``, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/nextreel-{uuid.uuid4().hex}"
+        self._system, self._path = _locate(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -6,12 +6,17 @@ of executors, and Spark plans the later joins from its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nextreel.sources import files
+from nextreel.sources.files import TemporaryFolder
+
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -27,13 +32,25 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    return files.make_temporary_folder(spark, checkpoint_folder(spark))
+def _session_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, checkpoint_folder(spark))
 
 
 def scratch_location(spark: SparkSession) -> str:
-    """An unused location that lasts as long as the application."""
-    return f"{_session_folder(spark)}/{uuid.uuid4().hex}"
+    """An unused location that lasts as long as the current ``scratch_scope`` or the application."""
+    folder = _scope_folder.get() or _session_folder(spark)
+    return f"{folder.location}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes when it ends, as long-lived programs must."""
+    with closing(TemporaryFolder(spark, checkpoint_folder(spark))) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def write_measured(rows: DataFrame, location: str, **measures: Column) -> dict:
