@@ -5,22 +5,21 @@ A changed source file counts as tested if the stem of a changed test contains it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextreel.functions import paths
 from nextreel.functions.paths import DEFAULT_LAYOUT, Layout
-from nextreel.operators.containment import not_contained
+from nextreel.operators.containment import with_contained
 from nextreel.operators.partitioning import stack
 
 
 def changed_paths(changes: DataFrame) -> DataFrame:
-    """Each commit's distinct added, copied, modified or renamed paths, stripped and not blank."""
+    """The added, copied, modified or renamed paths of each commit, stripped and not blank."""
     return (
         changes.where(F.col("status").isin(*paths.COUNTED_STATUSES))
         .select("commit_id", paths.stripped("path").alias("path"))
         .where("path != ''")
-        .distinct()
     )
 
 
@@ -39,47 +38,64 @@ def with_stem(changed: DataFrame) -> DataFrame:
     return changed.withColumn("stem", paths.stem("path"))
 
 
+def with_role(changed: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Add ``role``, which is ``source``, ``test`` or ``other``, and for the first two ``stem``."""
+    labelled = changed.withColumn("role", layout.role(F.col("path")))
+    return labelled.withColumn("stem", F.when(F.col("role") != "other", paths.stem("path")))
+
+
 def classify(changes: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """``changed_paths`` with their ``role`` and, for sources and tests, their ``stem``."""
-    labelled = with_stem(changed_paths(changes).withColumn("role", layout.role(F.col("path"))))
-    return labelled.withColumn("stem", F.expr("if(role = 'other', NULL, stem)"))
+    """Each commit's distinct ``changed_paths`` with ``role`` and ``stem``."""
+    return with_role(changed_paths(changes).distinct(), layout)
+
+
+def with_tested(labelled: DataFrame, scope: Sequence[str] = ("commit_id",)) -> DataFrame:
+    """The distinct rows of ``with_role``; sources get ``tested`` by the tests in ``scope``."""
+    source, test = (F.expr(f"if(role = '{role}', stem, NULL)") for role in ("source", "test"))
+    return with_contained(labelled, "tested", source, test, scope, separator="/")
+
 
+def check(changes: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The rows of ``classify`` with ``tested``, which is null unless the path is a source."""
+    return with_tested(with_role(changed_paths(changes), layout))
 
-def untested(classified: DataFrame, scope: Sequence[str] = ("commit_id",)) -> DataFrame:
-    """The sources that no test within the same ``scope`` matches."""
-    sources = classified.where("role = 'source'").drop("role")
-    return not_contained(sources, "stem", classified.where("role = 'test'"), "stem", scope)
 
+def untested_changes(checked: DataFrame) -> DataFrame:
+    """The sources of ``check`` that no test of their commit matches."""
+    return checked.where("NOT tested").select("commit_id", "path", "stem")
 
-def violation_report(untested_sources: DataFrame) -> DataFrame:
+
+def violation_report(checked: DataFrame) -> DataFrame:
     """Per rejected commit, its complaints in path order."""
     messages = F.transform(F.sort_array(F.collect_list("path")), paths.complaint)
-    return untested_sources.groupBy("commit_id").agg(messages.alias("messages"))
+    return untested_changes(checked).groupBy("commit_id").agg(messages.alias("messages"))
+
+
+def group_verdict() -> Column:
+    """Aggregate the rows of ``with_tested`` into a verdict. Rows without a role are ignored."""
+    return paths.verdict(
+        has_changes=F.expr("count(role) > 0"),
+        has_sources=F.expr("count_if(role = 'source') > 0"),
+        has_untested=F.expr("count_if(NOT tested) > 0"),
+    ).alias("verdict")
 
 
-def commit_verdicts(
-    commits: DataFrame, classified: DataFrame, untested_sources: DataFrame
-) -> DataFrame:
-    """Counts, verdict and exit code for every ``commit_id`` in ``commits`` or ``classified``.
+def commit_verdicts(commits: DataFrame, checked: DataFrame) -> DataFrame:
+    """Counts, verdict and exit code for every ``commit_id`` in ``commits`` or ``checked``.
 
     ``commits`` may repeat an id. Its other columns are passed on, and must have at most one
     value per commit besides null. Everything meets in one pre-aggregated shuffle.
     """
     details = [F.max(name).alias(name) for name in commits.columns if name != "commit_id"]
-    evidence = stack(
-        [
-            commits,
-            classified.select("commit_id", "role"),
-            untested_sources.selectExpr("commit_id", "'untested' AS role"),
-        ]
-    )
-    counted = evidence.groupBy("commit_id").agg(
-        *details,
-        F.expr("count(role) > 0 AS has_changes"),
-        F.expr("count_if(role = 'source') AS n_sources"),
-        F.expr("count_if(role = 'test') AS n_tests"),
-        F.expr("count_if(role = 'untested') AS n_untested"),
+    return (
+        stack([commits, checked.select("commit_id", "role", "tested")])
+        .groupBy("commit_id")
+        .agg(
+            *details,
+            F.expr("count_if(role = 'source') AS n_sources"),
+            F.expr("count_if(role = 'test') AS n_tests"),
+            F.expr("count_if(NOT tested) AS n_untested"),
+            group_verdict(),
+        )
+        .withColumn("exit_code", paths.exit_code(F.col("verdict")))
     )
-    verdict = paths.verdict(F.col("has_changes"), F.expr("n_sources > 0"), F.expr("n_untested > 0"))
-    judged = counted.withColumn("verdict", verdict).drop("has_changes")
-    return judged.withColumn("exit_code", paths.exit_code(F.col("verdict")))

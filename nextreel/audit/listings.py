@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextreel.audit.changes import untested, with_stem
+from nextreel.audit.changes import group_verdict, with_role, with_tested
 from nextreel.functions import paths
+from nextreel.functions.binding import let
 from nextreel.functions.paths import DEFAULT_LAYOUT, Layout
-from nextreel.operators.partitioning import spread, stack
+from nextreel.operators.partitioning import stack
 from nextreel.operators.ranking import ordered_list
-from nextreel.sources.scratch import materialize_counted
+from nextreel.sources.scratch import materialize
 
-# Searching within a row takes quadratic time, so listings above this many bytes use a join.
+# Searching within a row takes quadratic time, so listings above this many bytes use joins.
 LONG_LISTING_BYTES = 1 << 18
 
 
@@ -26,52 +27,40 @@ def check_listings(listings: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Data
     )
     is_long = F.octet_length("listing") > LONG_LISTING_BYTES
     checked = _check_within_rows(texts.where(~is_long), layout)
-    lines = F.posexplode_outer(paths.listed_paths("listing")).alias("line_no", "path")
-    long_lines, n_lines = materialize_counted(texts.where(is_long).select("listing_id", lines))
-    if n_lines:
-        checked = stack([checked, _check_by_join(long_lines, layout)])
-
-    verdict = F.when(F.col("failed"), "error").otherwise(
-        paths.verdict(F.col("has_changes"), F.col("has_sources"), F.expr("size(complaints) > 0"))
-    )
-    return checked.withColumn("verdict", verdict).select(
-        "listing_id", "verdict", paths.exit_code(F.col("verdict")).alias("exit_code"), "complaints"
-    )
+    if not texts.where(is_long).isEmpty():
+        checked = stack([checked, _check_line_by_line(texts.where(is_long), layout)])
+    exit_code = paths.exit_code(F.col("verdict")).alias("exit_code")
+    return checked.select("listing_id", "verdict", exit_code, "complaints")
 
 
 def _check_within_rows(texts: DataFrame, layout: Layout) -> DataFrame:
     """Check each listing where it lies, without a shuffle."""
     # No stem holds a slash, so one search of the joined stems tries every test.
     test_stems = F.array_join(F.transform(F.filter("paths", paths.is_test), paths.stem), "/")
-    lacking = F.filter("sources", lambda path: ~F.col("test_stems").contains(paths.stem(path)))
+    lacking = let(
+        test_stems, lambda tests: F.filter("sources", lambda it: ~tests.contains(paths.stem(it)))
+    )
+    found = [F.size(name) > 0 for name in ("paths", "sources", "lacking")]
     return (
         texts.withColumn("paths", paths.listed_paths("listing"))
-        .withColumns({"sources": F.filter("paths", layout.is_source), "test_stems": test_stems})
+        .withColumn("sources", F.filter("paths", layout.is_source))
+        .withColumn("lacking", lacking)
         .select(
             "listing_id",
-            "failed",
-            F.expr("size(paths) > 0 AS has_changes"),
-            F.expr("size(sources) > 0 AS has_sources"),
-            F.when(F.col("test_stems") == "", F.col("sources")).otherwise(lacking).alias("lacking"),
+            F.when(F.col("failed"), "error").otherwise(paths.verdict(*found)).alias("verdict"),
+            F.transform("lacking", paths.complaint).alias("complaints"),
         )
-        .withColumn("complaints", F.transform("lacking", paths.complaint))
-        .drop("lacking")
     )
 
 
-def _check_by_join(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Check listings that were split into one row per line."""
-    lines = spread(lines, "listing_id", "line_no")
-    classified = with_stem(lines.withColumn("role", layout.role(F.col("path"))))
-    lacking = untested(classified, ["listing_id"]).withColumn("role", F.lit("untested"))
-    complaints = ordered_list(paths.complaint("path"), "line_no", where=F.expr("role = 'untested'"))
+def _check_line_by_line(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Check listings as a table with one row per line, like the changes of a commit."""
+    numbered = F.posexplode_outer(paths.listed_paths("listing")).alias("line_no", "path")
+    lines = materialize(texts.select("listing_id", numbered))
+    checked = with_tested(with_role(lines.where("path IS NOT NULL"), layout), ["listing_id"])
+    complaints = ordered_list(paths.complaint("path"), "line_no", where=~F.col("tested"))
     return (
-        stack([classified, lacking])
+        stack([checked, lines.where("path IS NULL")])
         .groupBy("listing_id")
-        .agg(
-            F.lit(False).alias("failed"),
-            F.expr("count(path) > 0 AS has_changes"),
-            F.expr("bool_or(role = 'source') AS has_sources"),
-            complaints.alias("complaints"),
-        )
+        .agg(group_verdict(), complaints.alias("complaints"))
     )

@@ -1,19 +1,26 @@
 """Reports on how well repositories keep sources and tests together.
 
-``classified`` is the result of ``changes.classify`` and ``commits`` has one row per commit. Most
-reports read ``classified`` several times, so pass it materialized.
+``checked`` is the result of ``changes.check``, and ``commits`` has one row per commit.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextreel.audit.changes import classify, untested
+from nextreel.audit.changes import (
+    changed_paths,
+    changed_tests,
+    check,
+    group_verdict,
+    source_changes,
+    with_stem,
+    with_tested,
+)
 from nextreel.functions import paths
 from nextreel.functions.clock import SECOND, micros, micros_between, month_label, utc_month
-from nextreel.functions.paths import Layout
+from nextreel.functions.paths import DEFAULT_LAYOUT, Layout
 from nextreel.operators.containment import containing
 from nextreel.operators.partitioning import stack
-from nextreel.operators.ranking import top_k
+from nextreel.operators.ranking import ordered_list, top_k
 from nextreel.operators.sequences import with_next_event
 from nextreel.sources.scratch import materialize
 
@@ -23,20 +30,14 @@ def compare_layouts(changes: DataFrame, default: Layout, wider: Layout) -> DataF
 
     Whether a file is tested does not depend on the layout, so the matching runs only once.
     """
-    classified = materialize(classify(changes, default | wider).where("role != 'other'"))
-    sources = stack(
-        [
-            classified.where("role = 'source'").withColumn("lacking", F.lit(False)),
-            untested(classified).withColumn("lacking", F.lit(True)),
-        ]
-    )
 
     def verdict_under(layout: Layout) -> Column:
         counts = layout.is_source(F.col("path"))
-        return paths.verdict(F.lit(True), F.bool_or(counts), F.bool_or(counts & F.col("lacking")))
+        return paths.verdict(F.lit(True), F.bool_or(counts), F.bool_or(counts & ~F.col("tested")))
 
     return (
-        sources.groupBy("commit_id")
+        check(changes, default | wider)
+        .groupBy("commit_id")
         .agg(
             verdict_under(default).alias("default_verdict"),
             verdict_under(wider).alias("wider_verdict"),
@@ -45,29 +46,32 @@ def compare_layouts(changes: DataFrame, default: Layout, wider: Layout) -> DataF
     )
 
 
-def accidental_matches(classified: DataFrame) -> DataFrame:
+def accidental_matches(changes: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Sources that pass only because their stem lies inside a longer word of a test's name."""
-    sources = classified.where("role = 'source'")
-    tests = classified.where("role = 'test'").selectExpr(
-        "commit_id", "path AS test_path", "stem AS test_stem"
-    )
+    changed = materialize(with_stem(changed_paths(changes).distinct()))
+    sources = source_changes(changed, layout)
+    tests = changed_tests(changed).toDF("commit_id", "test_path", "test_stem")
     stems = sources.select("commit_id", "stem").distinct()
-    matches = materialize(containing(stems, "stem", tests, "test_stem", ["commit_id"]))
     is_clean = F.expr("contains('_' || test_stem || '_', '_' || stem || '_')")
-    cleanly_matched = matches.where(is_clean).select("commit_id", "stem").distinct()
-    accidental = (
-        matches.where(~is_clean)
-        .join(cleanly_matched, ["commit_id", "stem"], "anti")
+    return (
+        containing(stems, "stem", tests, "test_stem", ["commit_id"])
         .groupBy("commit_id", "stem")
-        .agg(F.sort_array(F.collect_list("test_path")).alias("test_paths"))
+        .agg(
+            F.bool_or(is_clean).alias("has_clean"),
+            ordered_list("test_path", where=~is_clean).alias("test_paths"),
+        )
+        .where("NOT has_clean")
+        .join(sources, ["commit_id", "stem"])
+        .select("commit_id", "path", "test_paths")
     )
-    return sources.join(accidental, ["commit_id", "stem"]).select("commit_id", "path", "test_paths")
 
 
-def rejection_trend(verdicts: DataFrame) -> DataFrame:
-    """Rejection rates per ``repo`` and month of ``committed_at``, and under month ``all``."""
+def rejection_trend(checked: DataFrame, commits: DataFrame) -> DataFrame:
+    """Rejection rates per repository and UTC month, and overall under the month ``all``."""
+    verdicts = checked.groupBy("commit_id").agg(group_verdict())
     return (
-        verdicts.withColumn("month", utc_month("committed_at"))
+        commits.join(verdicts, "commit_id", "left")
+        .withColumn("month", utc_month("committed_at"))
         .groupingSets([["repo", "month"], ["repo"]], "repo", "month")
         .agg(
             F.expr("count(*) AS n_commits"),
@@ -79,22 +83,17 @@ def rejection_trend(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def hotspots(classified: DataFrame, commits: DataFrame, k: int = 10) -> DataFrame:
+def hotspots(checked: DataFrame, commits: DataFrame, k: int = 10) -> DataFrame:
     """Per repository, the ``k`` source files most often changed without a test."""
-    sources = stack(
-        [
-            classified.where("role = 'source'").selectExpr("commit_id", "path", "false AS lacking"),
-            untested(classified).selectExpr("commit_id", "path", "true AS lacking"),
-        ]
-    )
     per_file = (
-        sources.join(commits, "commit_id")
+        checked.where("role = 'source'")
+        .join(commits, "commit_id")
         .groupBy("repo", "path")
         .agg(
-            F.expr("count_if(NOT lacking) AS n_changes"),
-            F.expr("count_if(lacking) AS n_untested"),
-            F.expr("count(DISTINCT if(lacking, author, NULL)) AS n_authors"),
-            F.expr("max(if(lacking, committed_at, NULL)) AS last_untested_at"),
+            F.expr("count(*) AS n_changes"),
+            F.expr("count_if(NOT tested) AS n_untested"),
+            F.expr("count(DISTINCT if(tested, NULL, author)) AS n_authors"),
+            F.expr("max(if(tested, NULL, committed_at)) AS last_untested_at"),
         )
         .where("n_untested > 0")
     )
@@ -103,17 +102,19 @@ def hotspots(classified: DataFrame, commits: DataFrame, k: int = 10) -> DataFram
     )
 
 
-def catch_ups(classified: DataFrame, commits: DataFrame) -> DataFrame:
+def catch_ups(checked: DataFrame, commits: DataFrame) -> DataFrame:
     """For every untested change, the first later commit of its repository with a matching test.
 
     Names are matched once per repository, not once per change, and an as-of join does the rest.
     """
-    dated = commits.select("commit_id", "repo", "committed_at")
-    waiting = materialize(untested(classified).join(dated, "commit_id"))
-    tests = (
-        classified.where("role = 'test'")
-        .join(dated, "commit_id")
-        .selectExpr("repo", "stem AS test_stem", "committed_at AS tested_at", "commit_id")
+    dated = materialize(
+        checked.where("role = 'test' OR NOT tested")
+        .join(commits, "commit_id")
+        .select("commit_id", "path", "role", "stem", "repo", "committed_at")
+    )
+    waiting = dated.where("role = 'source'")
+    tests = dated.where("role = 'test'").selectExpr(
+        "repo", "stem AS test_stem", "committed_at AS tested_at", "commit_id"
     )
     covers = containing(
         waiting.select("repo", "stem").distinct(),
@@ -140,32 +141,20 @@ def catch_ups(classified: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def review_verdicts(classified: DataFrame, commits: DataFrame) -> DataFrame:
+def review_verdicts(checked: DataFrame, commits: DataFrame) -> DataFrame:
     """The check applied to whole change requests, where a test in any commit counts."""
     review = ["repo", "review_id"]
     members = commits.where("review_id IS NOT NULL").select("commit_id", *review)
-    pooled = materialize(classified.join(members, "commit_id"))
-    lacking_in_commit = materialize(untested(pooled))
-    # A source that its own commit tests is tested in the pool as well.
-    doubtful = lacking_in_commit.selectExpr(*review, "path", "stem", "'source' AS role").distinct()
-    lacking = untested(stack([doubtful, pooled.where("role = 'test'")]), review)
-    rejected_commits = lacking_in_commit.select("commit_id", *review).distinct()
-    evidence = stack(
-        [
-            members.selectExpr(*review, "'commit' AS role"),
-            pooled.select(*review, "role"),
-            rejected_commits.selectExpr(*review, "'rejected commit' AS role"),
-            lacking.selectExpr(*review, "'untested' AS role"),
-        ]
-    )
-    verdict = paths.verdict(
-        F.expr("bool_or(role != 'commit')"),
-        F.expr("bool_or(role = 'source')"),
-        F.expr("bool_or(role = 'untested')"),
-    )
-    return evidence.groupBy(*review).agg(
-        F.expr("count_if(role = 'commit') AS n_commits"),
-        F.expr("count_if(role = 'rejected commit') AS n_rejected_commits"),
-        F.expr("count_if(role = 'untested') AS n_untested"),
-        verdict.alias("verdict"),
+    by_commit = materialize(checked.join(members, "commit_id"))
+    rejected = by_commit.where("NOT tested").selectExpr(*review, "commit_id AS rejected").distinct()
+    pooled = with_tested(by_commit.drop("commit_id", "tested"), review)
+    return (
+        stack([members, rejected, pooled])
+        .groupBy(*review)
+        .agg(
+            F.count("commit_id").alias("n_commits"),
+            F.count("rejected").alias("n_rejected_commits"),
+            F.expr("count_if(NOT tested) AS n_untested"),
+            group_verdict(),
+        )
     )

@@ -17,26 +17,24 @@ DELIVERY_RULES = {
 
 def validate(inbox: DataFrame) -> DataFrame:
     """Add the parsed event fields and ``outcome``: the first failed check, or ``accepted``."""
-    parsed = events.json_object(F.col("payload")).withField("well_formed", F.lit(True))
-    # A generator fences the parse, which the optimiser would otherwise repeat for every field.
-    fields = inbox.select("*", F.inline_outer(F.array(parsed)))
-    typed = fields.select(
-        *inbox.columns,
-        "well_formed",
-        F.nullif(events.json_string(F.col("event_id")), F.lit("")).alias("event_id"),
-        events.json_integer(F.col("user_id")).alias("user_id"),
-        events.json_integer(F.col("item_id")).alias("item_id"),
-        events.json_string(F.col("ts")).alias("ts"),
-        events.json_number(F.col("weight")).alias("weight"),
+    # A generator fences the parse, which a later filter would otherwise repeat for every field.
+    parsed = inbox.withColumn("json", F.explode(F.array(events.json_object(F.col("payload")))))
+    typed = parsed.select(
+        "*",
+        F.nullif(events.json_string(F.col("json.event_id")), F.lit("")).alias("event_id"),
+        events.json_integer(F.col("json.user_id")).alias("user_id"),
+        events.json_integer(F.col("json.item_id")).alias("item_id"),
+        events.json_string(F.col("json.ts")).alias("ts"),
+        events.json_number(F.col("json.weight")).alias("weight"),
     ).withColumn("ts", events.zoned_time(F.col("ts")))
     outcome = (
-        F.when(F.isnull("well_formed"), "malformed")
+        F.when(F.isnull("json"), "malformed")
         .when(F.expr("event_id IS NULL OR user_id IS NULL OR item_id IS NULL"), "bad_id")
         .when(F.isnull("ts"), "bad_time")
         .when(events.is_valid_weight(F.col("weight")), "accepted")
         .otherwise("bad_weight")
     )
-    return typed.withColumn("outcome", outcome).drop("well_formed")
+    return typed.withColumn("outcome", outcome).drop("json")
 
 
 def first_deliveries(validated: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 SECOND = timedelta(seconds=1)
 DAY = timedelta(days=1)
 
+# Patterns for the parts of an ISO time. Whether the day exists is left to ``parse_instant``.
+DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+OFFSET_HOURS = r"[+-](?:[01][0-9]|2[0-3])"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -54,12 +58,8 @@ def utc_text(ts: Column | str, pattern: str) -> Column:
 
 
 def parse_instant(local_time: Column, offset: Column) -> Column:
-    """The instant of an ISO local time at ``Z``, ``+09:00`` or ``+0900``; null if impossible."""
-    digits = F.translate(offset, ":", "")
-    hours_minutes = F.when(offset == "Z", 0).when(
-        digits.rlike(r"\A[+-]([01][0-9]|2[0-3])[0-5][0-9]\z"), digits.try_cast("bigint")
-    )
+    """The instant of an ISO local time at an offset like ``-0330``; null if it is impossible."""
+    hours_minutes = offset.try_cast("bigint")
     minutes = F.call_function("div", hours_minutes, F.lit(100)) * 60 + hours_minutes % 100
     as_utc = F.concat(local_time, F.lit("Z")).try_cast("timestamp")
-    instant = F.timestamp_micros(F.unix_micros(as_utc) - minutes * micros(60 * SECOND))
-    return F.when(~local_time.startswith("0000"), instant)
+    return F.timestamp_micros(F.unix_micros(as_utc) - minutes * micros(60 * SECOND))

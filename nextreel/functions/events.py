@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nextreel.functions.clock import parse_instant
+from nextreel.functions.binding import let
+from nextreel.functions.clock import DATE_TIME, OFFSET_HOURS, parse_instant
 
 # VARIANT keeps each value's JSON type, so that 7, 7.0 and "7" can be told apart.
 _ENVELOPE = (
@@ -11,10 +12,7 @@ _ENVELOPE = (
     "weight: VARIANT, seal: STRING>>"
 )
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ZONED_TIME = (
-    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
-)
+_ZONED_TIME = rf"\A{DATE_TIME}(?:\.[0-9]{{1,6}})?(?:Z|{OFFSET_HOURS}:[0-5][0-9])\z"
 
 
 def json_object(payload: Column) -> Column:
@@ -25,9 +23,10 @@ def json_object(payload: Column) -> Column:
     """
     seal = F.xxhash64(payload).cast("string")
     sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.array(F.from_json(sealed, _ENVELOPE, _STANDARD_JSON))
-    intact = F.filter(parsed, lambda values: F.get(values, 1)["seal"] == seal)
-    return F.get(F.get(intact, 0), 0)
+    return let(
+        F.from_json(sealed, _ENVELOPE, _STANDARD_JSON),
+        lambda values: F.when(F.get(values, 1)["seal"] == seal, F.get(values, 0)),
+    )
 
 
 def _typed(value: Column, json_types: str, spark_type: str) -> Column:
@@ -52,8 +51,10 @@ def json_number(value: Column) -> Column:
 
 def zoned_time(text: Column) -> Column:
     """The instant of a real time like ``2025-03-04T05:06:07.25+09:00``; null for other text."""
-    local_time, offset = (F.regexp_extract(text, _ZONED_TIME, group) for group in (1, 2))
-    return parse_instant(local_time, offset)
+    in_utc = text.endswith("Z")
+    local_time = F.left(text, F.length(text) - F.when(in_utc, 1).otherwise(6))
+    offset = F.when(in_utc, "0").otherwise(F.replace(F.right(text, F.lit(6)), F.lit(":")))
+    return F.when(text.rlike(_ZONED_TIME), parse_instant(local_time, offset))
 
 
 def is_valid_weight(weight: Column) -> Column:

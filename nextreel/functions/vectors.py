@@ -6,21 +6,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nextreel.functions.binding import let
 
-def norm(vector: str) -> Column:
+
+def norm(vector: Column | str) -> Column:
     """The Euclidean length of an array column, in double precision."""
-    return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * x))")
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def unit(vector: Column | str) -> Column:
+    """An array column scaled to length 1; a zero vector stays zero."""
+    length = F.greatest(norm(vector), F.lit(1e-300))
+    return let(length, lambda divisor: F.transform(vector, lambda x: x / divisor))
+
+
+def list_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All values of a column of lists."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
 def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All values of a column of lists, and the row that each comes from."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pc.list_flatten(lists).to_numpy(), np.repeat(np.arange(len(lists)), lengths)
+    return list_values(lists), np.repeat(np.arange(len(lists)), lengths)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles."""
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return list_values(vectors).astype(np.float64).reshape(len(vectors), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from nextreel.audit.changes import classify, commit_verdicts, untested
+from nextreel.audit.changes import check, commit_verdicts, untested_changes
 from nextreel.audit.listings import check_listings
 from nextreel.functions.paths import ROOT_FILES, SOURCE_PREFIXES, Layout
 from nextreel.operators.partitioning import stack
@@ -48,7 +48,7 @@ def audit_history(
     known = REPO_COMMITS.read(spark, commits).select("commit_id", "repo")
     # Ids come from the unfiltered changes too, or deletion-only commits would vanish.
     every_commit = stack([known, changed.select("commit_id")])
-    classified = materialize(classify(changed, layout))
+    checked = materialize(check(changed, layout))
     with Store(spark, output).commit(**vars(layout)) as commit:
-        lacking = commit.write("untested", untested(classified))
-        commit.write("verdicts", commit_verdicts(every_commit, classified, lacking))
+        commit.write("untested", untested_changes(checked))
+        commit.write("verdicts", commit_verdicts(every_commit, checked))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextreel.functions.clock import parse_instant
+from nextreel.functions.clock import DATE_TIME, OFFSET_HOURS, parse_instant
 from nextreel.functions.log_format import LEVELS, SEPARATOR
 from nextreel.operators.ranking import ordered_list
 from nextreel.operators.sequences import with_running
 
-_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{4}"
+_TIME = rf"{DATE_TIME}\.[0-9]{{6}}{OFFSET_HOURS}[0-5][0-9]"
 _HEADER = rf"\A{_TIME}{SEPARATOR}(?:{'|'.join(LEVELS)}){SEPARATOR}"
 
 # A file is scanned in slices of this many lines, so one huge file still uses the whole cluster.

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from nextreel.operators.partitioning import split_by_group_size, spread
+from nextreel.operators.partitioning import split_by_group_size, spread, task_count
+from nextreel.session import by_default
 
 # Runs with more lines than this are written by several tasks.
 LONG_RUN_LINES = 2_000_000
@@ -16,7 +17,7 @@ def append_run_logs(lines: DataFrame, destination: str) -> None:
     An ordinary run is gathered into one new file. A very long run is written by the tasks that
     read it.
     """
-    ordinary, very_long = split_by_group_size(lines, "run", LONG_RUN_LINES)
+    ordinary, very_long = split_by_group_size(lines, ["run"], LONG_RUN_LINES)
     arranged = spread(ordinary, "run")
     if very_long is not None:
         arranged = arranged.union(very_long)
@@ -25,12 +26,17 @@ def append_run_logs(lines: DataFrame, destination: str) -> None:
 
 def run_log_writer(lines: DataFrame, destination: str, checkpoint: str) -> DataStreamWriter:
     """A sink for a stream of ``(run, line)`` rows that writes each exactly once."""
-    writer = lines.writeStream.format("text").partitionBy("run")
+    # Opening files is the costly part, so runs are dealt out; a long one stays split as read.
+    dealt = spread(lines, "run", F.spark_partition_id())
+    writer = dealt.writeStream.format("text").partitionBy("run")
     return writer.options(path=destination, checkpointLocation=checkpoint)
 
 
 def read_run_logs(spark: SparkSession, destination: str) -> DataFrame:
     """One ``(run, line)`` row per physical line at ``destination``."""
-    text = spark.read.text(destination)
+    # Left alone, Spark starts one listing task for each of the many small folders.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with by_default(spark, {listing_tasks: str(task_count(spark))}):
+        text = spark.read.text(destination)
     run = F.col("run") if "run" in text.columns else F.lit(None).cast("string")
     return text.select(run.alias("run"), F.col("value").alias("line"))

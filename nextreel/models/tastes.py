@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextreel.feedback.habits import watched_tags
+from nextreel.functions.vectors import unit
 from nextreel.operators.partitioning import spread
 from nextreel.sources.scratch import scratch_location
 
@@ -18,18 +19,18 @@ TAG_DIMENSIONS = 1 << 15
 def taste_vectors(pairs: DataFrame, titles: DataFrame) -> DataFrame:
     """``(user_id, features)``: titles per tag, scaled to length 1, for users with tagged titles."""
     tags = watched_tags(pairs, titles).select("user_id", F.explode("tags").alias("tag"))
-    length = "sqrt(aggregate(counts.count, 0D, (total, n) -> total + pow(n, 2)))"
-    sparse = f"""named_struct(
-        'type', 0Y, 'size', {TAG_DIMENSIONS}, 'indices', counts.place,
-        'values', transform(counts.count, n -> n / length)
-    ) AS features"""
     counted = tags.groupBy("user_id", F.expr(f"pmod(hash(tag), {TAG_DIMENSIONS}) AS place")).count()
+    sparse = F.struct(
+        F.expr("0Y AS type"),
+        F.lit(TAG_DIMENSIONS).alias("size"),
+        F.col("counts.place").alias("indices"),
+        unit(F.col("counts.count")).alias("values"),
+    )
     vectors = (
         spread(counted, "user_id")
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(place, count))) AS counts"))
-        .withColumn("length", F.expr(length))
-        .selectExpr("user_id", sparse)
+        .select("user_id", sparse.alias("features"))
     )
     # The struct is how MLlib stores a sparse vector, so it reads back as one without any UDF.
     location = scratch_location(pairs.sparkSession)

@@ -1,77 +1,79 @@
-"""Joins on "this text contains that one" within groups, without comparing all pairs.
+"""Matching on "this text contains that one" within groups of any size.
 
-In a group of a few rows, texts are compared directly. In a crowded group, every text is cut into
-its substrings of the lengths that are sought there. Containment then becomes equality, so the
+A group of bounded size is searched directly, in one task. In a crowded group, every text is cut
+into its substrings of the lengths that are sought there. Containment then becomes equality, so the
 work is linear in the group's rows and is spread over the cluster by substring.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextreel.operators.partitioning import stack
-from nextreel.sources.scratch import materialize_counted
+from nextreel.operators.partitioning import large_groups, split_by_group_size, spread, stack
+from nextreel.sources.scratch import materialize
 
-CROWDED_ROWS = 64
+# About the group size from which cutting texts up is cheaper than searching them.
+CROWDED_ROWS = 4096
 
 
-def _with_probe(
-    needles: DataFrame, needle: str, texts: DataFrame, text: str, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``_probe`` that is equal wherever a text may hold a needle.
+def with_contained(
+    rows: DataFrame, name: str, needle: Column, text: Column, keys: Sequence[str], separator: str
+) -> DataFrame:
+    """The distinct ``rows``, with whether some ``text`` of their group contains their ``needle``.
 
-    Texts also get ``_window``, the part of them that remains to be searched.
+    Either expression may be null; without a needle the new column ``name`` is null too.
+    ``separator`` is a character that no needle holds, so that texts can be joined by it.
     """
-    both = stack([needles.select(*keys, F.length(needle).alias("_length")), texts.select(*keys)])
-    crowded, n_crowded = materialize_counted(
-        both.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"), F.collect_set("_length").alias("_lengths"))
-        .where(f"_rows > {CROWDED_ROWS}")
-        .drop("_rows")
+    ordinary, crowded = split_by_group_size(rows, keys, CROWDED_ROWS)
+    gathered = (
+        ordinary.repartition(*keys)
+        .distinct()
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.struct("*")).alias("_rows"),
+            F.array_join(F.collect_set(text), separator).alias("_texts"),
+        )
+        .select(F.inline("_rows"), "_texts")
     )
-    if n_crowded == 0:
-        whole = {"_probe": F.lit(""), "_window": F.col(text)}
-        return needles.withColumn("_probe", F.lit("")), texts.withColumns(whole)
-
-    needles = needles.join(crowded, list(keys), "left").selectExpr(
-        *needles.columns, f"if(_lengths IS NULL, '', {needle}) AS _probe"
-    )
-    texts = (
-        texts.join(crowded, list(keys), "left")
-        .withColumn("_length", F.expr(f"explode(coalesce(_lengths, array(length({text}))))"))
-        .where(f"_length <= length({text})")
-        .withColumn("_start", F.expr(f"explode(sequence(1, length({text}) - _length + 1))"))
-        .withColumn("_window", F.expr(f"substring({text}, _start, _length)"))
-        .selectExpr(*texts.columns, "_window", "if(_lengths IS NULL, '', _window) AS _probe")
-    )
-    return needles, texts
+    parts = [gathered.withColumn(name, F.col("_texts").contains(needle))]
+    if crowded is not None:
+        crowded = materialize(crowded.distinct().withColumns({"_needle": needle, "_text": text}))
+        sought = crowded.where("_needle IS NOT NULL")
+        found = _matches(sought, "_needle", crowded.select(*keys, "_text"), "_text", keys)
+        found = materialize(found.drop("_text").distinct()).withColumn(name, F.lit(True))
+        parts.append(sought.join(found, [*keys, "_needle"], "left").fillna({name: False}))
+        parts.append(crowded.where("_needle IS NULL"))
+    return stack(parts).select(*rows.columns, name)
 
 
-def not_contained(
+def containing(
     needles: DataFrame, needle: str, texts: DataFrame, text: str, keys: Sequence[str]
 ) -> DataFrame:
-    """The rows of ``needles`` whose ``needle`` occurs in no ``text`` of the same group."""
-    sought, offered = _with_probe(needles, needle, texts.select(*keys, text), text, keys)
-    # A probe has one window in a crowded group and at most CROWDED_ROWS in any other.
-    windows = offered.groupBy(*keys, "_probe").agg(F.collect_set("_window").alias("_windows"))
-    return (
-        sought.join(windows, [*keys, "_probe"], "left")
-        .where(f"exists(_windows, part -> contains(part, {needle})) IS NOT TRUE")
-        .select(*needles.columns)
-    )
+    """Every needle row paired with each text row of its group that contains it.
+
+    The rows of ``texts`` must be distinct. Apart from ``keys``, the sides share no column names.
+    """
+    crowded = large_groups(stack([needles.select(*keys), texts.select(*keys)]), keys, CROWDED_ROWS)
+    if crowded is None:
+        return needles.join(texts, list(keys)).where(F.contains(text, needle))
+    direct = crowded.drop_from(needles).join(crowded.drop_from(texts), list(keys))
+    sought = materialize(crowded.keep_in(needles))
+    found = _matches(sought, needle, crowded.keep_in(texts), text, keys).distinct()
+    return stack([direct.where(F.contains(text, needle)), sought.join(found, [*keys, needle])])
 
 
-def containing(
+def _matches(
     needles: DataFrame, needle: str, texts: DataFrame, text: str, keys: Sequence[str]
 ) -> DataFrame:
-    """Every needle row paired with each distinct text row of its group that contains it.
-
-    Apart from ``keys``, the two sides must not share column names.
-    """
-    sought, offered = _with_probe(needles, needle, texts, text, keys)
+    """The rows of ``texts``, once with ``needle`` for each place where one of the group occurs."""
+    lengths = needles.groupBy(*keys).agg(F.collect_set(F.length(needle)).alias("_lengths"))
+    measured = texts.where(F.isnotnull(text)).distinct().join(materialize(lengths), list(keys))
     return (
-        sought.join(offered.distinct(), [*keys, "_probe"])
-        .where(F.contains("_window", needle))
-        .drop("_probe", "_window")
+        spread(measured, *texts.columns)
+        .withColumn("_length", F.explode("_lengths"))
+        .where(f"_length <= length({text})")
+        .withColumn("_start", F.expr(f"explode(sequence(1, length({text}) - _length + 1))"))
+        .selectExpr(*texts.columns, f"substring({text}, _start, _length) AS {needle}")
+        .join(needles.select(*keys, needle).distinct(), [*keys, needle], "semi")
     )

@@ -1,8 +1,6 @@
 """Iterative graph algorithms. Each step's result is written out, so lineage stays short."""
 
-from itertools import cycle
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextreel.operators.partitioning import stack
@@ -15,8 +13,8 @@ STEPS_PER_JOB = 5
 def follow_to_roots(nodes: DataFrame) -> DataFrame:
     """``(id, root, depth)`` for the nodes ``(id, parent)`` whose parents lead to a root.
 
-    A root's parent is null or unknown. Nodes on or behind a cycle are left out. Every step doubles
-    the length of the jumps, so a chain of any depth takes a logarithmic number of steps.
+    A root's parent is null or unknown. Nodes on or behind a cycle are left out. Every step chains
+    four jumps into one, so a chain of any depth takes a logarithmic number of steps.
     """
     known = nodes.selectExpr("id AS parent", "true AS has_parent")
     jumps = nodes.join(known, "parent", "left").selectExpr(
@@ -25,58 +23,57 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
         "if(has_parent, 1L, 0L) AS depth",
         "has_parent IS NULL AS arrived",
     )
-    settled = []
+    n_before = 0
     while True:
         jumps, measured = materialize_measured(jumps, n_arrived=F.count_if("arrived"))
-        targets = stack([*settled, jumps]).toDF("root", "next_root", "next_depth", "next_arrived")
-        settled.append(jumps.where("arrived"))
         # Depths have no gaps, so after a step in which nobody arrives only cycles are left.
-        if measured["n_arrived"] in (0, measured["n_rows"]):
-            return stack(settled).drop("arrived")
-        jumps = (
-            jumps.where("NOT arrived")
-            .join(targets, "root")
-            .selectExpr(
+        if measured["n_arrived"] in (n_before, measured["n_rows"]):
+            return jumps.where("arrived").drop("arrived")
+        n_before = measured["n_arrived"]
+        onward = jumps.toDF("via", "next_root", "next_depth", "next_arrived")
+        for _ in range(3):
+            # A node that has arrived looks itself up, so a popular root does not become a hot key.
+            waiting = jumps.selectExpr(
+                "id", "if(arrived, id, root) AS via", "if(arrived, 0, depth) AS depth"
+            )
+            jumps = waiting.join(onward, "via").selectExpr(
                 "id", "next_root AS root", "depth + next_depth AS depth", "next_arrived AS arrived"
             )
-        )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(id, component)`` for the nodes of undirected ``(a, b)`` edges, apart from the smallest
-    node of each component, which gives the component its name.
+    """``(id, component)`` from undirected ``(a, b)`` edges; a component goes by its least node.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which never add edges and shorten long paths geometrically.
+    That node itself gets no row. Repeats the large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), which never add edges and shorten long
+    paths geometrically, until only stars are left.
     """
     ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(ordered.distinct())
-    quiet_steps = 0
-    for step in cycle((_large_star, _small_star)):
-        relinked = step(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    while True:
+        relinked = _small_star(_large_star(links))
         links, measured = materialize_measured(relinked, n_moved=F.count_if("moved"))
-        quiet_steps = 0 if measured["n_moved"] else quiet_steps + 1
-        if quiet_steps == 2:
-            break
-    return links.selectExpr("high AS id", "low AS component")
-
-
-def _least_neighbors(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+        if measured["n_moved"] == 0:
+            return links.selectExpr("high AS id", "low AS component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its least neighbour."""
-    onward = _least_neighbors(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").selectExpr(
-        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+    onward = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    return (
+        links.join(onward, "low", "left")
+        .groupBy("high", F.coalesce("least", "low").alias("low"))
+        .agg(F.expr("count(least) > 0 AS moved"))
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Hand every node's smaller neighbours to the least of them."""
-    return links.join(_least_neighbors(links), "high").selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "low != least AS moved"
+    """Hand every node's smaller neighbours to the least of them.
+
+    Hubs form at the low ends of links, so a window over the high ends stays small.
+    """
+    return links.withColumn("least", F.min("low").over(Window.partitionBy("high"))).selectExpr(
+        "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
     )
 
 
@@ -84,34 +81,33 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     """``(id, score)`` after ``steps`` steps over directed ``(source, target, weight)`` edges.
 
     A node passes its score on in proportion to the weights, or to all nodes if it has no edges.
+    Any number of edges may lead to a node, but those from it must be few, as in a top-k table.
     """
-    ends = stack([edges.selectExpr("source AS id", "weight"), edges.selectExpr("target AS id")])
+    ends = stack(
+        [
+            edges.selectExpr("source AS id", "struct(target, double(weight) AS weight) AS edge"),
+            edges.selectExpr("target AS id").distinct(),
+        ]
+    )
+    # An edge to itself that carries nothing keeps a node in the result if no other leads to it.
     nodes, measured = materialize_measured(
-        ends.groupBy("id").agg(F.sum("weight").alias("total")),
+        ends.groupBy("id")
+        .agg(F.collect_list("edge").alias("edges"), F.sum("edge.weight").alias("total"))
+        .selectExpr("id", "total", "array_append(edges.target, id) AS targets", "edges.weight"),
         n_dead_ends=F.expr("count_if(total IS NULL)"),
     )
     even_share = 1 / max(measured["n_rows"], 1)
-    shares = edges.withColumnRenamed("source", "id").join(nodes, "id")
-    # A link to itself that carries nothing keeps a node in the result if no other leads to it.
-    links = materialize(
-        stack(
-            [
-                shares.selectExpr("id", "target", "weight / total AS share"),
-                nodes.selectExpr("id", "id AS target", "0D AS share"),
-            ]
-        )
-    )
-    dead_ends = nodes.where("total IS NULL")
     scores = nodes.select("id", F.lit(even_share).alias("score"))
     for step in range(1, steps + 1):
-        stranded = 0.0
+        scored, stranded = nodes.join(scores.hint("shuffle_hash"), "id"), 0.0
         if measured["n_dead_ends"]:
-            stranded = scores.join(dead_ends, "id", "semi").agg(F.sum("score")).first()[0]
+            stranded = scored.where("total IS NULL").agg(F.sum("score")).first()[0]
         base = (1 - damping + damping * stranded) * even_share
+        received = F.expr("coalesce(sum(score * get(weight, place) / total), 0)")
         scores = (
-            links.join(scores, "id")
-            .groupBy(F.col("target").alias("id"))
-            .agg((F.expr("sum(score * share)") * damping + base).alias("score"))
+            scored.selectExpr("score", "weight", "total", "posexplode(targets) AS (place, id)")
+            .groupBy("id")
+            .agg((received * damping + base).alias("score"))
         )
         if measured["n_dead_ends"] or (step % STEPS_PER_JOB == 0 and step < steps):
             scores = materialize(scores)

@@ -1,12 +1,16 @@
 """Spreading work evenly before steps that multiply rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextreel.sources.scratch import materialize, materialize_counted
+from nextreel.sources.scratch import materialize
+
+# Up to this many large groups are named in a filter.
+LISTED_GROUPS = 256
 
 
 def task_count(spark: SparkSession) -> int:
@@ -29,14 +33,45 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
 
 
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups that ``large_groups`` found, known by the hashes of their keys.
+
+    A few are listed in a filter; many are a table to join with.
+    """
+
+    group: Column
+    found: list[int] | DataFrame
+
+    def keep_in(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to these groups."""
+        if isinstance(self.found, list):
+            return rows.where(self.group.isin(self.found))
+        return rows.join(self.found, self.group == F.col("_group"), "semi")
+
+    def drop_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to other groups."""
+        if isinstance(self.found, list):
+            return rows.where(~self.group.isin(self.found))
+        return rows.join(self.found, self.group == F.col("_group"), "anti")
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> LargeGroups | None:
+    """Find the groups with more than ``limit`` rows, so that they can be treated another way."""
+    group = F.xxhash64(*keys)
+    large = rows.groupBy(group.alias("_group")).count().where(f"count > {limit}").select("_group")
+    listed = [row[0] for row in large.orderBy("_group").limit(LISTED_GROUPS + 1).collect()]
+    if not listed:
+        return None
+    return LargeGroups(group, listed if len(listed) <= LISTED_GROUPS else materialize(large))
+
+
 def split_by_group_size(
-    rows: DataFrame, key: str, limit: int
+    rows: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and the rest; ``None`` if there is none."""
-    large, n_large = materialize_counted(rows.groupBy(key).count().where(f"count > {limit}"))
-    if n_large == 0:
-        return rows, None
-    return rows.join(large, key, "anti"), rows.join(large, key, "semi")
+    large = large_groups(rows, keys, limit)
+    return (rows, None) if large is None else (large.drop_from(rows), large.keep_in(rows))
 
 
 def with_piece(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:

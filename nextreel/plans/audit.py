@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextreel.audit import changes, reports
 from nextreel.functions.paths import DEFAULT_LAYOUT, Layout
 from nextreel.jobs import audit as jobs
-from nextreel.sources.scratch import materialize, scratch_location
+from nextreel.sources.scratch import scratch_location
 from nextreel.sources.store import Store
 from nextreel.sources.tables import FILE_CHANGES, REPO_COMMITS, STAGED_LISTINGS
 
@@ -13,8 +13,8 @@ from nextreel.sources.tables import FILE_CHANGES, REPO_COMMITS, STAGED_LISTINGS
 OVERLOOKED = Layout(source_prefixes=("pipelines/", "utilities/"))
 
 
-def _sources_and_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(classified_changes(spark, data_dir).where("role != 'other'"))
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.check(FILE_CHANGES.load(spark, data_dir))
 
 
 def commit_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def classified_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untested_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed source files without a matching test in their commit."""
-    return changes.untested(_sources_and_tests(spark, data_dir))
+    return changes.untested_changes(_checked(spark, data_dir))
 
 
 def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaints against each rejected commit."""
-    return changes.violation_report(untested_changes(spark, data_dir))
+    return changes.violation_report(_checked(spark, data_dir))
 
 
 def audit_prefix_override(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,30 +56,24 @@ def audit_prefix_override(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accidental_test_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources that pass by chance, as ``log`` does through ``test_catalog``."""
-    return reports.accidental_matches(_sources_and_tests(spark, data_dir))
+    return reports.accidental_matches(FILE_CHANGES.load(spark, data_dir))
 
 
 def audit_repo_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's rejection rate, by month and overall."""
-    classified = _sources_and_tests(spark, data_dir)
-    commits = REPO_COMMITS.load(spark, data_dir).select("commit_id", "repo", "committed_at")
-    verdicts = changes.commit_verdicts(commits, classified, changes.untested(classified))
-    return reports.rejection_trend(verdicts.where("repo IS NOT NULL"))
+    return reports.rejection_trend(_checked(spark, data_dir), REPO_COMMITS.load(spark, data_dir))
 
 
 def untested_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten files of each repository that most often change without a test."""
-    commits = REPO_COMMITS.load(spark, data_dir)
-    return reports.hotspots(_sources_and_tests(spark, data_dir), commits)
+    return reports.hotspots(_checked(spark, data_dir), REPO_COMMITS.load(spark, data_dir))
 
 
 def untested_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each untested change waited for a matching test."""
-    commits = REPO_COMMITS.load(spark, data_dir)
-    return reports.catch_ups(_sources_and_tests(spark, data_dir), commits)
+    return reports.catch_ups(_checked(spark, data_dir), REPO_COMMITS.load(spark, data_dir))
 
 
 def review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every change request, with its commits pooled."""
-    commits = REPO_COMMITS.load(spark, data_dir)
-    return reports.review_verdicts(classified_changes(spark, data_dir), commits)
+    return reports.review_verdicts(_checked(spark, data_dir), REPO_COMMITS.load(spark, data_dir))

@@ -1,21 +1,25 @@
 """Reordering candidates so that a list is not ten near-identical titles."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from nextreel.feedback.interactions import PAIR
 from nextreel.functions.similarity import tag_set
-from nextreel.operators.partitioning import spread
+from nextreel.operators.tallies import distinct_pairs, map_groups
 from nextreel.recommend.lists import LIST_LENGTH, best_scored
 
-_CANDIDATES = "ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE, tags: ARRAY<STRING>, overlap: DOUBLE>>"
-_STATE = f"STRUCT<pool: {_CANDIDATES}, picks: {_CANDIDATES}>"
+POOL_SIZE = 30
 
 
 def diversify(
     scores: DataFrame,
     titles: DataFrame,
     k: int = LIST_LENGTH,
-    pool_size: int = 30,
+    pool_size: int = POOL_SIZE,
     penalty: float = 0.5,
 ) -> DataFrame:
     """Pick ``k`` of each user's ``pool_size`` best titles by maximal marginal relevance.
@@ -24,41 +28,35 @@ def diversify(
     greatest Jaccard tag similarity to an earlier pick (Carbonell and Goldstein, 1998).
     """
     tags = titles.select("item_id", tag_set("tags").alias("tags"))
-    candidate = "struct(item_id, score, coalesce(tags, array()) AS tags, 0D AS overlap)"
-    candidates = best_scored(scores.select("user_id", "item_id", "score"), pool_size)
-    pools = (
-        spread(candidates.join(tags, "item_id", "left"), "user_id")
-        .groupBy("user_id")
-        .agg(F.expr(f"sort_array(collect_list({candidate})) AS pool"))
+    pools = best_scored(scores.select(*PAIR, "score"), pool_size).join(tags, "item_id", "left")
+    schema = "user_id BIGINT, rank INT, item_id BIGINT, score DOUBLE, overlap DOUBLE"
+    return map_groups(pools, "user_id", partial(_pick, k=k, penalty=penalty), schema)
+
+
+def _pick(pools: pa.Table, k: int, penalty: float) -> dict[str, np.ndarray]:
+    """Make the picks of many users in step."""
+    pools = pools.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
+    user_ids, item_ids, scores = (pools[name].to_numpy() for name in (*PAIR, "score"))
+    _, starts, user = np.unique(user_ids, return_index=True, return_inverse=True)
+    tags = pools["tags"].combine_chunks()
+    holder = pc.list_parent_indices(tags).to_numpy()
+    tag_codes = tags.flatten().dictionary_encode().indices.to_numpy()
+    *_, user_tag = distinct_pairs(user[holder], tag_codes)
+    n_tags = np.bincount(holder, minlength=len(pools))
+
+    ranks, overlaps = np.zeros(len(pools), np.int32), np.zeros(len(pools))
+    for rank in range(1, k + 1):
+        gains = np.where(ranks == 0, scores - penalty * overlaps, -np.inf)
+        tied = np.flatnonzero((ranks == 0) & (gains == np.maximum.reduceat(gains, starts)[user]))
+        ranks[tied[np.unique(user[tied], return_index=True)[1]]] = rank
+        in_pick = np.zeros(len(user_tag), bool)
+        in_pick[user_tag[ranks[holder] == rank]] = True
+        shared = np.bincount(holder[in_pick[user_tag]], minlength=len(pools))
+        either = n_tags + np.bincount(user, n_tags * (ranks == rank))[user] - shared
+        np.maximum(overlaps, shared / np.maximum(either, 1), out=overlaps, where=ranks == 0)
+
+    columns = zip(
+        ("user_id", "rank", "item_id", "score", "overlap"),
+        (user_ids, ranks, item_ids, scores, overlaps),
     )
-
-    def pick_one(state: Column, _: Column) -> Column:
-        gains = F.transform(state["pool"], lambda it: it["score"] - penalty * it["overlap"])
-        # The pool is in id order, so the first of equal gains is the smaller id.
-        place = F.array_position(gains, F.array_max(gains)).cast("int") - 1
-
-        def advance(pick: Column) -> Column:
-            others = F.filter(state["pool"], lambda it: it["item_id"] != pick["item_id"])
-            return F.struct(
-                F.transform(others, lambda it: _beside(it, pick)).alias("pool"),
-                F.array_append(state["picks"], pick).alias("picks"),
-            )
-
-        # Mapping over one element names the pick, so that it is found once, not per candidate.
-        return F.transform(F.array(F.get(state["pool"], place)), advance)[0]
-
-    picked = F.aggregate(
-        F.expr(f"sequence(1, least(size(pool), {k}))"),
-        F.expr("struct(pool, slice(pool, 1, 0) AS picks)").cast(_STATE),
-        pick_one,
-    )
-    return pools.select("user_id", F.posexplode(picked["picks"]).alias("place", "pick")).selectExpr(
-        "user_id", "place + 1 AS rank", "pick.item_id", "pick.score", "pick.overlap"
-    )
-
-
-def _beside(candidate: Column, pick: Column) -> Column:
-    """``candidate`` with its overlap raised to its similarity to ``pick``, if that is greater."""
-    shared = F.size(F.array_intersect(candidate["tags"], pick["tags"]))
-    similarity = F.try_divide(shared, F.size(candidate["tags"]) + F.size(pick["tags"]) - shared)
-    return candidate.withField("overlap", F.greatest(candidate["overlap"], similarity))
+    return {name: values[ranks > 0] for name, values in columns}

@@ -1,6 +1,6 @@
 """The hybrid recommender: two neighbour tables and a chart of popular titles."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -52,16 +52,23 @@ class HybridModel:
         """The model that ``fit`` saved."""
         return cls(*[snapshot.read(name) for name in _TABLES])
 
-    def scores(self, users: DataFrame, interactions: DataFrame, alpha: float = ALPHA) -> DataFrame:
-        """The blended scores of all unseen candidates of ``users``."""
+    def best_scores(
+        self,
+        users: DataFrame,
+        interactions: DataFrame,
+        k: int,
+        alpha: float = ALPHA,
+        other_alphas: Sequence[float] = (),
+    ) -> DataFrame:
+        """The blended scores of ``users`` that can matter for lists of ``k`` titles."""
         histories = interactions.join(users, "user_id", "semi")
-        return blended_scores(histories, self.collaborative, self.content, alpha)
+        return blended_scores(histories, self.collaborative, self.content, alpha, k, other_alphas)
 
     def recommend(
         self, users: DataFrame, interactions: DataFrame, k: int = LIST_LENGTH, alpha: float = ALPHA
     ) -> DataFrame:
         """``(user_id, rank, item_id, score, source)``: what each of ``users`` should watch next."""
-        scores = self.scores(users, interactions, alpha).select(*PAIR, "score")
+        scores = self.best_scores(users, interactions, k, alpha).select(*PAIR, "score")
         return recommend(users.select("user_id"), scores, self.popular, interactions, k)
 
     def with_baseline(
@@ -85,18 +92,15 @@ class HybridModel:
             .agg(ordered_list("item_id", "rank").alias("listed"))
         )
         # A user's short list meets their history first, so only contributing links are shuffled.
-        contributions = (
+        links = (
             interactions.join(materialize(listed), "user_id")
-            .join(neighbor_lists(self.collaborative, self.content), "item_id")
+            .join(neighbor_lists(dict(zip(SIDES, (self.collaborative, self.content)))), "item_id")
             .withColumnRenamed("item_id", "watched_id")
-            .selectExpr("*", "posexplode(neighbor_ids) AS (place, item_id)")
-            .selectExpr(
-                *PAIR,
-                "int(array_position(listed, item_id)) AS rank",
-                "watched_id",
-                *[f"{side}[place] AS {side}" for side in SIDES],
-            )
-            .where("rank > 0")
+            .selectExpr("*", "posexplode(listed) AS (place, item_id)")
+        )
+        sims = [f"get({s}_sims, int(array_position({s}_ids, item_id)) - 1) AS {s}" for s in SIDES]
+        contributions = links.selectExpr(*PAIR, "place + 1 AS rank", "watched_id", *sims).where(
+            "collaborative > 0 OR content > 0"
         )
         reasons = [
             F.expr(f"min(if({s} > 0, struct(-{s}, watched_id), NULL)).watched_id AS {s}_reason")

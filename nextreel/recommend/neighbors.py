@@ -3,19 +3,28 @@
 ``interactions`` has one row per user and title and is read more than once, so pass it stored.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextreel.feedback.interactions import PAIR, audiences
-from nextreel.functions.similarity import cosine_millionths, tag_set
+from nextreel.functions.similarity import MILLION, cosine_millionths, tag_set
+from nextreel.functions.vectors import flattened, list_values
 from nextreel.operators.jaccard import jaccard_neighbors
 from nextreel.operators.partitioning import spread
 from nextreel.operators.ranking import top_k
-from nextreel.sources.scratch import materialize
+from nextreel.operators.tallies import distinct_pairs, leading, map_groups
+from nextreel.sources.scratch import materialize, materialize_measured
 
 NEIGHBORS = 20
 MAX_HISTORY = 500
 
+# A title with up to this many users is handled within one task; any other across the cluster.
+HIT_AUDIENCE = 10_000
+
 
 def collaborative_neighbors(
     interactions: DataFrame, k: int = NEIGHBORS, max_history: int = MAX_HISTORY
@@ -27,28 +36,50 @@ def collaborative_neighbors(
     """
     latest_first = [F.desc_nulls_last("ts"), "item_id"]
     recent = materialize(top_k(interactions, ["user_id"], latest_first, max_history).select(*PAIR))
-    # Audience sizes ride along in the histories, which spares two joins on the counts.
-    sized = recent.join(materialize(audiences(recent)), "item_id")
+    is_hit = F.col("n_users") > HIT_AUDIENCE
+    sizes, measured = materialize_measured(audiences(recent), n_hits=F.count_if(is_hit))
+    # Each title gets its users' histories, in which the other titles' audience sizes ride along.
     histories = (
-        spread(sized, "user_id")
+        spread(recent.join(sizes, "item_id"), "user_id")
         .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(item_id, n_users))) AS titles"))
+        .agg(F.expr("collect_list(struct(item_id, n_users)) AS titles"))
         .selectExpr("titles.item_id AS ids", "titles.n_users AS sizes")
+        .selectExpr("ids", "sizes", "posexplode(ids) AS (place, item_id)")
+        .selectExpr("item_id", "sizes[place] AS n_users", "ids", "sizes")
+    )
+    schema = "item_id BIGINT, neighbor_id BIGINT, sim BIGINT"
+    found = map_groups(histories.where(~is_hit), "item_id", partial(_closest, k=k), schema)
+    if measured["n_hits"]:
+        found = found.union(_closest_to_hits(histories.where(is_hit), k))
+    return found.where("sim > 0")
+
+
+def _closest(histories: pa.Table, k: int) -> dict[str, np.ndarray]:
+    """The neighbours of the titles whose audiences' histories are all at hand."""
+    items, item_of_row, n_users = np.unique(
+        histories["item_id"].to_numpy(), return_inverse=True, return_counts=True
     )
-    # Counts are keyed by both titles and summed in the map tasks, so a hit title is no hot key.
+    ids, rows = flattened(histories["ids"])
+    item, neighbor, slots = distinct_pairs(item_of_row[rows], ids)
+    other_users = np.empty(len(item))
+    other_users[slots] = list_values(histories["sizes"])
+    sim = np.floor(np.bincount(slots) * float(MILLION) / np.sqrt(n_users[item] * other_users) + 0.5)
+    sim[items[item] == neighbor] = 0
+    best = leading(item, sim, neighbor, k)
+    return {"item_id": items[item[best]], "neighbor_id": neighbor[best], "sim": np.int64(sim[best])}
+
+
+def _closest_to_hits(histories: DataFrame, k: int) -> DataFrame:
+    """The same for huge audiences. Counts are summed where the histories lie, keyed by pair."""
+    sim = cosine_millionths(F.col("count"), F.col("n_users"), F.col("other_users"))
     overlaps = (
-        histories.selectExpr("ids", "sizes", "posexplode(ids) AS (i, a)")
-        .selectExpr("sizes", "i", "a", "posexplode(slice(ids, 1, i)) AS (j, b)")
-        .selectExpr("a", "b", "sizes[i] AS n_a", "sizes[j] AS n_b")
-        .groupBy("a", "b", "n_a", "n_b")
+        histories.selectExpr("item_id", "n_users", "sizes", "posexplode(ids) AS (at, neighbor_id)")
+        .where("item_id != neighbor_id")
+        .groupBy("item_id", "neighbor_id", "n_users", F.expr("sizes[at] AS other_users"))
         .count()
+        .select("item_id", "neighbor_id", sim.alias("sim"))
     )
-    both_ways = overlaps.select(
-        F.expr("stack(2, a, b, b, a) AS (item_id, neighbor_id)"),
-        cosine_millionths(F.col("count"), F.col("n_a"), F.col("n_b")).alias("sim"),
-    )
-    closest_first = [F.desc("sim"), "neighbor_id"]
-    return top_k(both_ways.where("sim > 0"), ["item_id"], closest_first, k).drop("rank")
+    return top_k(overlaps, ["item_id"], [F.desc("sim"), "neighbor_id"], k).drop("rank")
 
 
 def content_neighbors(

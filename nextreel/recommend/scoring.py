@@ -1,17 +1,30 @@
-"""Scores for the titles that neighbour what a user has watched."""
+"""Scores for the titles that neighbour what a user has watched.
 
-from pyspark.sql import Column, DataFrame, Window
+``score_candidates``, ``exclude_seen`` and ``blend`` state the steps as joins and aggregations,
+which spread any one user over the cluster. ``unseen_candidates`` and ``blended_scores`` use them
+for very long histories, and do all steps in one pass for everyone else.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextreel.feedback.interactions import PAIR
-from nextreel.operators.partitioning import split_by_group_size, spread, stack
+from nextreel.functions.vectors import flattened, list_values
+from nextreel.operators.partitioning import LargeGroups, large_groups, spread, stack
+from nextreel.operators.tallies import distinct_pairs, leading, map_groups
 from nextreel.sources.scratch import materialize
 
 SIDES = ("collaborative", "content")
 ALPHA = 0.5
 
 # A user with up to this many titles is scored within one task; any other across the cluster.
-LONG_HISTORY = 10_000
+LONG_HISTORY = 50_000
 
 
 def score_candidates(interactions: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -43,78 +56,133 @@ def blend(collaborative: DataFrame, content: DataFrame, alpha: float = ALPHA) ->
     )
     paired = materialize(sides.groupBy(*PAIR).agg(*[F.max(side).alias(side) for side in SIDES]))
     best = paired.groupBy("user_id").agg(*[F.max(side).alias(f"best_{side}") for side in SIDES])
-    return _scaled(paired.join(materialize(best), "user_id"), alpha)
+    parts = [f"coalesce({side} / best_{side}, 0) AS {side}_part" for side in SIDES]
+    scaled = paired.join(materialize(best), "user_id").selectExpr(*PAIR, *parts)
+    return scaled.withColumn("score", mix(alpha))
 
 
 def unseen_candidates(
     interactions: DataFrame, collaborative: DataFrame, content: DataFrame
 ) -> DataFrame:
     """``(side, user_id, item_id, score)``: each neighbour table's scores for unseen titles."""
-    ordinary, long = split_by_group_size(interactions, "user_id", LONG_HISTORY)
-    sums = _sum_within_tasks(ordinary, collaborative, content)
+    sources = dict(zip(SIDES, (collaborative, content)))
+    long = large_groups(interactions, ["user_id"], LONG_HISTORY)
+    evidence = _evidence(interactions, sources, without=long)
+    sums = map_groups(evidence, "user_id", _unseen_sums, _schema(SIDES))
     scored = [sums.unpivot(PAIR, list(SIDES), "side", "score").where("score > 0")]
     if long is not None:
-        for side, neighbors in zip(SIDES, (collaborative, content)):
-            scored.append(_sum_across_tasks(long, neighbors).withColumn("side", F.lit(side)))
-    return stack(scored).select("side", *PAIR, "score")
+        scored += [
+            _unseen_by_joins(interactions, source, long).withColumn("side", F.lit(side))
+            for side, source in sources.items()
+        ]
+    return stack(scored).selectExpr("side", *PAIR, "bigint(score) AS score")
 
 
 def blended_scores(
-    interactions: DataFrame, collaborative: DataFrame, content: DataFrame, alpha: float = ALPHA
+    interactions: DataFrame,
+    collaborative: DataFrame,
+    content: DataFrame,
+    alpha: float = ALPHA,
+    k: int | None = None,
+    other_alphas: Sequence[float] = (),
 ) -> DataFrame:
-    """``blend`` of both neighbour tables' scores for unseen titles.
+    """``blend`` of both sides' scores for unseen titles.
 
-    Candidates outnumber interactions up to forty times, so for ordinary users they are created,
-    summed, filtered and scaled in the same task and never shuffled.
+    A side is a neighbour table, or a model's top lists as ``(user_id, item_id, score)``. With
+    ``k``, rows may be left out unless they are among their user's ``k`` best, by ``alpha`` or by
+    one of ``other_alphas``.
     """
-    ordinary, long = split_by_group_size(interactions, "user_id", LONG_HISTORY)
-    best = {f"best_{side}": F.max(side).over(Window.partitionBy("user_id")) for side in SIDES}
-    scores = _scaled(_sum_within_tasks(ordinary, collaborative, content).withColumns(best), alpha)
+    sources = dict(zip(SIDES, (collaborative, content)))
+    long = large_groups(interactions, ["user_id"], LONG_HISTORY)
+    scores = map_groups(
+        _evidence(interactions, sources, without=long),
+        "user_id",
+        partial(_scaled_parts, k=k, alphas={alpha, *other_alphas}),
+        _schema([f"{side}_part" for side in SIDES]),
+    ).withColumn("score", mix(alpha))
     if long is None:
         return scores
-    sides = [_sum_across_tasks(long, neighbors) for neighbors in (collaborative, content)]
+    sides = [_unseen_by_joins(interactions, source, long) for source in sources.values()]
     return stack([scores, blend(*sides, alpha)])
 
 
-def neighbor_lists(collaborative: DataFrame, content: DataFrame) -> DataFrame:
-    """One row per title: ``neighbor_ids`` and, per side, their similarities or 0."""
-    sides = stack(
-        [
-            collaborative.selectExpr("*", "int(sim) AS collaborative", "0 AS content"),
-            content.selectExpr("*", "0 AS collaborative", "int(sim) AS content"),
-        ]
-    )
-    return materialize(
-        sides.groupBy("item_id")
-        .agg(F.collect_list(F.struct("neighbor_id", *SIDES)).alias("links"))
-        .selectExpr("item_id", "links.neighbor_id AS neighbor_ids", *[f"links.{s}" for s in SIDES])
+def neighbor_lists(neighbors: dict[str, DataFrame]) -> DataFrame:
+    """One row per title with ``<side>_ids`` and ``<side>_sims`` for each side's table."""
+    links = stack(
+        table.selectExpr("item_id", f"struct(neighbor_id AS id, int(sim) AS sim) AS {side}")
+        for side, table in neighbors.items()
     )
+    return materialize(_as_lists(links, "item_id"))
 
 
-def _sum_within_tasks(
-    interactions: DataFrame, collaborative: DataFrame, content: DataFrame
-) -> DataFrame:
-    lists = neighbor_lists(collaborative, content)
-    watched = spread(interactions.select(*PAIR).join(lists, "item_id", "left"), "user_id")
-    # Each watched title follows its neighbours as one more candidate, without similarities. It
-    # marks its own pair as seen, which replaces an anti join on all candidates.
-    candidates = "concat(coalesce(neighbor_ids, array()), array(item_id))"
-    return (
-        watched.selectExpr("user_id", *SIDES, f"posexplode({candidates}) AS (place, item_id)")
-        .selectExpr(*PAIR, *[f"get({side}, place) AS {side}" for side in SIDES])
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("bool_or(content IS NULL) AS seen"), *[F.sum(side).alias(side) for side in SIDES]
-        )
-        .where("NOT seen")
-        .drop("seen")
-    )
+def _as_lists(entries: DataFrame, key: str) -> DataFrame:
+    sides = [side for side in SIDES if side in entries.columns]
+    fields = [f"{side}.{field} AS {side}_{field}s" for side in sides for field in ("id", "sim")]
+    gathered = entries.groupBy(key).agg(*[F.collect_list(side).alias(side) for side in sides])
+    return gathered.selectExpr(key, *fields)
+
+
+def _is_neighbor_table(source: DataFrame) -> bool:
+    return "neighbor_id" in source.columns
 
 
-def _sum_across_tasks(interactions: DataFrame, neighbors: DataFrame) -> DataFrame:
-    return exclude_seen(score_candidates(spread(interactions, "item_id"), neighbors), interactions)
+def _schema(scores: Sequence[str]) -> str:
+    return "user_id BIGINT, item_id BIGINT, " + ", ".join(f"{name} DOUBLE" for name in scores)
 
 
-def _scaled(scores: DataFrame, alpha: float) -> DataFrame:
-    parts = [f"if({side} > 0, {side} / best_{side}, 0D) AS {side}_part" for side in SIDES]
-    return scores.selectExpr(*PAIR, *parts).withColumn("score", mix(alpha))
+def _unseen_by_joins(interactions: DataFrame, source: DataFrame, users: LargeGroups) -> DataFrame:
+    histories = users.keep_in(interactions)
+    if _is_neighbor_table(source):
+        return exclude_seen(score_candidates(spread(histories, "item_id"), source), histories)
+    return exclude_seen(users.keep_in(source), histories)
+
+
+def _evidence(
+    interactions: DataFrame, sources: dict[str, DataFrame], without: LargeGroups | None
+) -> DataFrame:
+    """Rows that each bring a user lists of candidates and, mostly, the ``item_id`` behind them."""
+    tables = {side: source for side, source in sources.items() if _is_neighbor_table(source)}
+    watched = interactions.select(*PAIR)
+    if tables:
+        watched = watched.join(neighbor_lists(tables), "item_id", "left")
+    ready = [
+        source.selectExpr("user_id", f"struct(item_id AS id, score AS sim) AS {side}")
+        for side, source in sources.items()
+        if side not in tables
+    ]
+    evidence = stack([watched, *[_as_lists(entries, "user_id") for entries in ready]])
+    return evidence if without is None else without.drop_from(evidence)
+
+
+def _unseen_sums(evidence: pa.Table) -> dict[str, np.ndarray]:
+    """Each side's total, or 0, for the users' unseen candidates."""
+    users, user_of_row = np.unique(evidence["user_id"].to_numpy(), return_inverse=True)
+    # The watched titles count as a third side, which marks the pairs to leave out.
+    watched = evidence["item_id"]
+    entries = [flattened(evidence[f"{side}_ids"]) for side in SIDES]
+    entries.append((watched.drop_null().to_numpy(), np.flatnonzero(watched.is_valid())))
+    ids, rows = zip(*entries)
+    user, item, slots = distinct_pairs(user_of_row[np.concatenate(rows)], np.concatenate(ids))
+    *side_slots, seen = np.split(slots, np.cumsum([len(part) for part in ids[:-1]]))
+    unseen = np.delete(np.arange(len(item)), seen)
+    sums = {
+        side: np.bincount(at, list_values(evidence[f"{side}_sims"]), len(item)).astype(float)
+        for side, at in zip(SIDES, side_slots)
+    }
+    columns = {"user_id": users[user], "item_id": item, **sums}
+    return {name: values[unseen] for name, values in columns.items()}
+
+
+def _scaled_parts(evidence: pa.Table, k: int | None, alphas: set[float]) -> dict[str, np.ndarray]:
+    """``_unseen_sums`` as shares of each user's greatest, cut to the ``k`` best mixes if given."""
+    columns = _unseen_sums(evidence)
+    user, users = pd.factorize(columns["user_id"])
+    for side in SIDES:
+        sums, greatest = columns.pop(side), np.zeros(len(users))
+        np.maximum.at(greatest, user, sums)
+        columns[f"{side}_part"] = sums / np.where(greatest > 0, greatest, 1)[user]
+    if k is None:
+        return columns
+    mixes = [a * columns["collaborative_part"] + (1 - a) * columns["content_part"] for a in alphas]
+    kept = np.unique([leading(user, scores, columns["item_id"], k) for scores in mixes])
+    return {name: values[kept] for name, values in columns.items()}

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nextreel.audit.changes import classify, commit_verdicts, untested
-from nextreel.sources.scratch import materialize
+from nextreel.audit.changes import classify, commit_verdicts, with_tested
 from nextreel.sources.store import Commit
 from nextreel.sources.tables import FILE_CHANGES
 from nextreel.streaming.runner import CATCH_UP, Pace, maintain
@@ -21,11 +20,9 @@ def follow_commit_verdicts(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.append("paths", classify(batch))
-        touched = materialize(batch.select("commit_id").distinct())
-        paths = materialize(commit.read("paths").join(touched, "commit_id", "semi").distinct())
-        verdicts = commit_verdicts(touched, paths, untested(paths))
-        commit.upsert(
-            "verdicts", verdicts.select("commit_id", "n_untested", "verdict"), ["commit_id"]
-        )
+        touched = batch.select("commit_id").distinct()
+        checked = with_tested(commit.read("paths").join(touched, "commit_id", "semi"))
+        verdicts = commit_verdicts(touched, checked).select("commit_id", "n_untested", "verdict")
+        commit.upsert("verdicts", verdicts, ["commit_id"])
 
     return maintain(pace.read(spark, FILE_CHANGES, changes), output, apply, pace)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from nextreel.session import session_builder
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,11 @@ def spark():
 def sample_dir() -> str:
     """A folder with all input tables, large enough to learn from."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A folder with all input tables, small and full of awkward rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    odd_tables.write_all(folder, odd_tables.make_rows())
+    return str(folder)

@@ -3,8 +3,10 @@
 import math
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -74,3 +76,27 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> No
     expected = run_sql(name, data_dir)
     assert result.columns == expected.column_names
     assert_rows(result, rows(expected))
+
+
+def crash_before_publishing():
+    """A context in which every commit stops after writing its data, just before its manifest."""
+    return mock.patch("nextreel.sources.files.publish_text", side_effect=InterruptedError)
+
+
+def cosines(matrix: np.ndarray) -> np.ndarray:
+    """The cosines between all rows, with minus infinity for a row and itself."""
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-300)
+    return np.where(np.eye(len(matrix)), -np.inf, units @ units.T)
+
+
+def plain_page_rank(edges: list[tuple], steps: int) -> list[tuple]:
+    """PageRank over ``(source, target, weight)`` edges by a dense matrix."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    moves = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        moves[nodes.index(source), nodes.index(target)] = weight
+    moves[~moves.any(axis=1)] = 1
+    scores = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(steps):
+        scores = 0.15 / len(nodes) + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
+    return list(zip(nodes, scores.tolist()))
