@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextreel.functions.similarity import tag_set
-from nextreel.operators.partitioning import stack
+from nextreel.operators.partitioning import as_lookup, stack
 from nextreel.operators.ranking import top_k
 from nextreel.sources.scratch import materialize
 
@@ -33,11 +33,11 @@ def affected_titles(before: DataFrame, after: DataFrame) -> DataFrame:
     Those are the changed titles, and all that share a block and a tag with either state of one.
     """
     states = stack(
-        catalogue.select("item_id", "block", tag_set("tags").alias("tags"))
+        catalogue.select("item_id", "block", F.sort_array(tag_set("tags")).alias("tags"))
         for catalogue in (before, after)
     )
     changed = materialize(states.groupBy(*states.columns).count().where("count = 1"))
     stirred = changed.select("block", F.explode("tags").alias("tag")).distinct()
     held = after.select("item_id", "block", F.explode("tags").alias("tag"))
-    bystanders = held.join(stirred, ["block", "tag"], "semi")
+    bystanders = held.join(as_lookup(stirred), ["block", "tag"], "semi")
     return changed.select("item_id").union(bystanders.select("item_id")).distinct()

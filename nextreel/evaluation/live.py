@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nextreel.evaluation.metrics import mean_metrics
 from nextreel.feedback.interactions import PAIR, timed_feedback
 from nextreel.functions.clock import DAY, micros, micros_between, time_cell
-from nextreel.operators.partitioning import stack
+from nextreel.operators.partitioning import as_lookup, stack
 from nextreel.operators.sequences import with_next_event, with_running
 from nextreel.recommend.lists import LIST_LENGTH
 from nextreel.sources.scratch import materialize
@@ -51,7 +51,7 @@ def with_taken(shown: DataFrame, spans: DataFrame, within: timedelta) -> DataFra
 
 def with_taken_at(shown: DataFrame, viewings: DataFrame, within: timedelta = DAY) -> DataFrame:
     """Add ``taken_at``, the pair's first ``ts`` less than ``within`` after ``shown_at``, if any."""
-    relevant = viewings.join(shown.select(*PAIR).distinct(), PAIR, "semi")
+    relevant = viewings.join(as_lookup(shown.select(*PAIR).distinct()), PAIR, "semi")
     matched = with_next_event(shown, "shown_at", relevant, ["ts"], PAIR, strictly_after=False)
     in_time = micros_between("shown_at", "next_event.ts") < micros(within)
     return matched.select(*shown.columns, F.when(in_time, F.col("next_event.ts")).alias("taken_at"))
@@ -109,7 +109,8 @@ def _titles_watched_after(moments: DataFrame, spans: DataFrame, within: timedelt
     """
     counted_until = F.lag("last").over(Window.partitionBy(*PAIR).orderBy("cell"))
     steps = (
-        spans.join(moments.select("user_id").distinct(), "user_id", "semi")
+        spans.join(as_lookup(moments.select("user_id").distinct()), "user_id", "semi")
+        .repartition(*PAIR)
         .withColumn("opens", F.greatest(F.col("first") - micros(within), counted_until))
         .selectExpr("user_id", "stack(2, opens, 1, last, -1) AS (at, step)")
     )

@@ -53,6 +53,26 @@ def quality_report(feedback: DataFrame, titles: DataFrame, viewers: DataFrame) -
     return findings.groupBy("day").agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in names])
 
 
+def bulk_accounts(feedback: DataFrame, max_titles: int = 500) -> DataFrame:
+    """The accounts with more than ``max_titles`` titles, which say little about anyone's taste.
+
+    An ``importer`` reported at least half of its titles on one UTC day. A ``crawler`` did not.
+    """
+    valid = valid_feedback(feedback)
+    lengths = valid.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_titles"))
+    return (
+        valid.join(materialize(lengths.where(F.col("n_titles") > max_titles)), "user_id")
+        .groupBy("user_id", "n_titles", utc_day("ts").alias("day"))
+        .agg(F.count_distinct("item_id").alias("n"))
+        .groupBy("user_id", "n_titles")
+        .agg(
+            F.count("day").alias("n_days"),
+            F.expr("max(if(day IS NULL, 0, n)) AS busiest_day_titles"),
+        )
+        .withColumn("kind", F.expr("if(2 * busiest_day_titles >= n_titles, 'importer', 'crawler')"))
+    )
+
+
 def _month_before(value: str, *keys: str) -> Column:
     """``value`` in the previous calendar month's row, null if that month has none."""
     by_month = Window.partitionBy(*keys).orderBy("month")

@@ -7,8 +7,8 @@ MILLION = 1_000_000
 
 
 def tag_set(tags: Column | str) -> Column:
-    """The distinct non-null tags, sorted; empty for a null list."""
-    return F.coalesce(F.sort_array(F.array_distinct(F.array_compact(tags))), F.array())
+    """The distinct non-null tags; empty for a null list."""
+    return F.coalesce(F.array_except(tags, F.expr("array(string(NULL))")), F.array())
 
 
 def _millionths(numerator: Column, denominator: Column) -> Column:

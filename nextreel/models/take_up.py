@@ -59,14 +59,17 @@ def with_outcome(shown: DataFrame, feedback: DataFrame) -> DataFrame:
 
 
 def fit_take_up(featured: DataFrame, feedback: DataFrame, cutoff: date) -> PipelineModel:
-    """Fit a logistic regression on what had been shown, and reported, before ``cutoff``."""
+    """Fit a logistic regression on what had been shown, and reported, before ``cutoff``.
+
+    With nothing to learn from, the model has no stages and gives even odds.
+    """
     past = featured.where(F.col("shown_at") < utc_midnight(cutoff))
     labelled = with_outcome(past, feedback.where(received_before(cutoff)))
     examples, n_examples = materialize_counted(
         labelled.selectExpr("variant", *NUMERIC_FEATURES, "double(taken) AS label")
     )
     if n_examples == 0:
-        raise ValueError(f"there are no impressions before {cutoff} to learn from")
+        return PipelineModel([])
     stages = [
         FeatureHasher(inputCols=["variant"], outputCol="arm", numFeatures=64),
         VectorAssembler(inputCols=["arm", *NUMERIC_FEATURES], outputCol="features"),
@@ -77,5 +80,5 @@ def fit_take_up(featured: DataFrame, feedback: DataFrame, cutoff: date) -> Pipel
 
 def with_probability(model: PipelineModel, featured: DataFrame) -> DataFrame:
     """Add the model's ``probability`` that each impression is taken."""
-    chance = vector_to_array("probability")[1].alias("probability")
-    return model.transform(featured).select(*featured.columns, chance)
+    chance = vector_to_array("probability")[1] if model.stages else F.lit(0.5)
+    return model.transform(featured).select(*featured.columns, chance.alias("probability"))

@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextreel.operators.partitioning import large_groups, split_by_group_size, spread, stack
+from nextreel.operators.partitioning import (
+    as_lookup,
+    large_groups,
+    split_by_group_size,
+    spread,
+    stack,
+)
 from nextreel.sources.scratch import materialize
 
 # About the group size from which cutting texts up is cheaper than searching them.
@@ -70,10 +76,10 @@ def _matches(
     lengths = needles.groupBy(*keys).agg(F.collect_set(F.length(needle)).alias("_lengths"))
     measured = texts.where(F.isnotnull(text)).distinct().join(materialize(lengths), list(keys))
     return (
-        spread(measured, *texts.columns)
+        spread(measured, F.xxhash64(*texts.columns))
         .withColumn("_length", F.explode("_lengths"))
         .where(f"_length <= length({text})")
         .withColumn("_start", F.expr(f"explode(sequence(1, length({text}) - _length + 1))"))
         .selectExpr(*texts.columns, f"substring({text}, _start, _length) AS {needle}")
-        .join(needles.select(*keys, needle).distinct(), [*keys, needle], "semi")
+        .join(as_lookup(needles.select(*keys, needle).distinct()), [*keys, needle], "semi")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextreel.operators.partitioning import stack
+from nextreel.operators.partitioning import as_lookup, stack
 from nextreel.sources.scratch import materialize, materialize_measured
 
 # PageRank steps that are chained into one Spark job.
@@ -61,7 +61,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its least neighbour."""
     onward = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
     return (
-        links.join(onward, "low", "left")
+        links.join(as_lookup(onward), "low", "left")
         .groupBy("high", F.coalesce("least", "low").alias("low"))
         .agg(F.expr("count(least) > 0 AS moved"))
     )

@@ -28,6 +28,15 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def as_lookup(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with a table that may be skewed on the aggregate's key.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself, which
+    an aggregate that is already partitioned by that key would not be. Materializing works too.
+    """
+    return aggregated.hint("rebalance")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``tables``, matched by column name; missing columns are null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)

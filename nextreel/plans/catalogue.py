@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextreel.catalogue import links
+from nextreel.catalogue import links, spelling
 from nextreel.feedback.interactions import interactions
 from nextreel.jobs import catalogue as jobs
 from nextreel.plans.inputs import stored_interactions, stored_pairs
@@ -30,6 +30,11 @@ def content_neighbors_refresh_job(spark: SparkSession, data_dir: str) -> DataFra
     return store.read("content_neighbors").join(before, ["item_id", "neighbor_id"], "left")
 
 
+def stray_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags and studios that differ from a more usual one only in case, padding or Unicode form."""
+    return spelling.stray_spellings(TITLES.load(spark, data_dir))
+
+
 def collaborative_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, the twenty whose audiences overlap most with its own."""
     return neighbors.collaborative_neighbors(interactions(FEEDBACK.load(spark, data_dir)))

@@ -49,6 +49,11 @@ def feedback_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.quality_report(*tables)
 
 
+def bulk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawlers and list importers: the accounts with more titles than a person watches."""
+    return monitoring.bulk_accounts(FEEDBACK.load(spark, data_dir))
+
+
 def feedback_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far viewing shifts between titles from month to month."""
     return monitoring.drift(FEEDBACK.load(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nextreel.evaluation.live import with_taken_at
 from nextreel.feedback.interactions import PAIR, timed_feedback
 from nextreel.functions.clock import DAY, SECOND, micros, micros_between, time_cell
-from nextreel.operators.partitioning import stack
+from nextreel.operators.partitioning import as_lookup, stack
 from nextreel.operators.ranking import top_k
 from nextreel.operators.sequences import with_episode_start
 from nextreel.sources.scratch import materialize
@@ -77,23 +77,26 @@ def follow_sessions(
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        rows = batch
-        if commit.notes.get("horizon") is not None:
-            in_time = F.unix_micros("ts") >= commit.notes["horizon"]
+        horizon = commit.notes.get("horizon")
+        if horizon is None:
+            visits = _visits(batch)
+        else:
+            in_time = F.unix_micros("ts") >= horizon
             commit.append("out_of_order", batch.where(~in_time))
-            rows = stack([batch.where(in_time), commit.read("pending")])
-        # No row still to come can have a time before the horizon.
+            visits = stack([_visits(batch.where(in_time)), commit.read("pending")])
+        # No row that is still to come can have a time before the horizon.
         earliest_next = F.unix_micros(F.max("received_at")) - micros(CLOCK_TOLERANCE)
-        horizon = F.greatest(earliest_next, F.lit(commit.notes.get("horizon")))
-        commit.notes["horizon"] = batch.agg(horizon).first()[0]
+        horizon = batch.agg(F.greatest(earliest_next, F.lit(horizon))).first()[0]
+        commit.notes["horizon"] = horizon
 
-        placed = materialize(_with_session(rows))
-        sessions = materialize(_summarise_sessions(placed))
-        is_open = F.unix_micros("last_ts") + micros(SESSION_GAP) >= F.lit(commit.notes["horizon"])
+        visits = materialize(visits)
+        sessions = materialize(_sessions(visits))
+        is_open = F.unix_micros("last_ts") + micros(SESSION_GAP) >= F.lit(horizon)
         commit.append("closed_sessions", sessions.where(~is_open))
         still_open = commit.write("open_sessions", sessions.where(is_open))
-        waiting = placed.join(still_open, ["user_id", "first_ts"], "semi")
-        commit.write("pending", waiting.select(*batch.columns))
+        since = still_open.groupBy("user_id").agg(F.min("first_ts").alias("open_since"))
+        waiting = visits.join(as_lookup(since), "user_id").where("first_ts >= open_since")
+        commit.write("pending", waiting.select(*visits.columns))
 
     return maintain(punctual(pace.read(spark, FEEDBACK, feedback)), output, apply, pace)
 
@@ -103,27 +106,33 @@ def all_sessions(snapshot: Snapshot) -> DataFrame:
     return stack([snapshot.read("closed_sessions"), snapshot.read("open_sessions")])
 
 
-def _with_session(rows: DataFrame) -> DataFrame:
-    """Add ``first_ts``, the start of each row's session."""
-    celled = rows.withColumn("cell", time_cell("ts", SESSION_GAP))
-    spans = celled.groupBy("user_id", "cell").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    starts = with_episode_start(spans, ["user_id"], SESSION_GAP).selectExpr(
-        "user_id", "cell", "episode_start AS first_ts"
-    )
-    return celled.join(starts, ["user_id", "cell"]).drop("cell")
-
-
-def _summarise_sessions(placed: DataFrame) -> DataFrame:
-    return placed.groupBy("user_id", "first_ts").agg(
+def _visits(feedback: DataFrame) -> DataFrame:
+    """One row per user, title and ``cell`` of time. No session can end within a cell."""
+    return feedback.groupBy(*PAIR, time_cell("ts", SESSION_GAP).alias("cell")).agg(
+        F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.expr("count(*) AS n_rows"),
-        F.count_distinct("item_id").alias("n_titles"),
         F.sum("weight").alias("weight"),
     )
 
 
+def _sessions(visits: DataFrame) -> DataFrame:
+    span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    cells = visits.groupBy("user_id", "cell").agg(*span)
+    episodes = with_episode_start(cells, ["user_id"], SESSION_GAP).drop("first_ts", "last_ts")
+    return (
+        visits.join(episodes, ["user_id", "cell"])
+        .groupBy("user_id", "episode_start")
+        .agg(
+            *span,
+            F.sum("n_rows").alias("n_rows"),
+            F.count_distinct("item_id").alias("n_titles"),
+            F.sum("weight").alias("weight"),
+        )
+        .drop("episode_start")
+    )
+
+
 def follow_take_up(
     spark: SparkSession, impressions: str, feedback: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:

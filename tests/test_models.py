@@ -12,7 +12,7 @@ from pyspark.ml.clustering import KMeansModel
 from nextreel.evaluation.metrics import ranking_metrics
 from nextreel.jobs import models as jobs
 from nextreel.models import take_up, tastes, towers
-from nextreel.models.als import fit_als, hybrid_lists
+from nextreel.models.als import Ratings, fit_als, hybrid_lists
 from nextreel.models.artifacts import load_artifacts, save_artifacts
 from nextreel.models.neural import TwoTowerModel
 from nextreel.plans import models as plans
@@ -64,6 +64,18 @@ def test_factors_tell_a_users_titles_from_others_better_than_popularity(spark, s
     assert np.mean(gains) > 0
 
 
+def test_hit_titles_train_in_pieces_and_come_out_whole(
+    spark, sample_dir, split, model, monkeypatch
+):
+    monkeypatch.setattr("nextreel.models.als.RATINGS_PER_PIECE", 150)
+    viewers, pieced = VIEWERS.load(spark, sample_dir), Ratings.of(split.train)
+    assert pieced.users.has_pieces and pieced.items.has_pieces
+    refitted = pieced.fit()
+    assert_rows(refitted.factors().drop("factors"), rows(model.factors().drop("factors")))
+    cut, whole = (recall(it.recommend(viewers, split.train), split) for it in (refitted, model))
+    assert cut > 0.9 * whole
+
+
 def test_lists_are_the_models_best_unseen_titles(spark, sample_dir, split, model):
     viewers = VIEWERS.load(spark, sample_dir)
     item_ids, items = map(np.array, zip(*rows(model.items)))
@@ -88,7 +100,8 @@ def test_factor_hybrids_are_the_same_for_long_histories(spark, odd_dir, monkeypa
     inputs = fit_als(train), VIEWERS.load(spark, odd_dir), TITLES.load(spark, odd_dir), train
     in_one_pass = rows(hybrid_lists(*inputs, n_candidates=3))
     for *_, model_part, content_part, score, source in in_one_pass:
-        assert score == ((model_part + content_part) / 2 if source == "hybrid" else None)
+        assert (score or 0) == (model_part + content_part) / 2
+        assert (score is None) == (source == "popular")
     assert max(Counter(row[0] for row in in_one_pass if row[3]).values()) == 3
     monkeypatch.setattr("nextreel.recommend.scoring.LONG_HISTORY", 6)
     assert_rows(hybrid_lists(*inputs, n_candidates=3), in_one_pass)
@@ -104,7 +117,7 @@ def test_similar_titles_are_nearly_all_among_the_true_ten(spark, sample_dir):
 
 
 def test_newcomers_get_the_least_squares_solution(spark, odd_dir, monkeypatch, tmp_path):
-    monkeypatch.setattr("nextreel.models.fold_in.TITLES_PER_PIECE", 4)
+    monkeypatch.setattr("nextreel.models.least_squares.PARTNERS_PER_PIECE", 4)
     signals, late = rows(FEEDBACK.load(spark, odd_dir)), at("2025-11-01")
     news = [(900 + n % 2, signal[1], None, 0.5, late) for n, signal in enumerate(signals[:99])]
     write_all(tmp_path, {FEEDBACK: [*signals, *news, (902, 777, late, 1.0, late)]})
