@@ -39,14 +39,14 @@ def with_taken(shown: DataFrame, spans: DataFrame, within: timedelta) -> DataFra
     """
     opens = "unix_micros(shown_at)"
     in_window = F.expr(f"taken OR (last >= {opens} AND first < {opens} + {micros(within)}) IS TRUE")
-    judged = shown.withColumn("taken", F.lit(False))
+    labelled = shown.withColumn("taken", F.lit(False))
     for ahead in (0, 1):
-        judged = (
-            judged.withColumn("cell", time_cell("shown_at", within) + ahead)
+        labelled = (
+            labelled.withColumn("cell", time_cell("shown_at", within) + ahead)
             .join(spans, [*PAIR, "cell"], "left")
             .select(*shown.columns, in_window.alias("taken"))
         )
-    return judged
+    return labelled
 
 
 def with_taken_at(shown: DataFrame, viewings: DataFrame, within: timedelta = DAY) -> DataFrame:

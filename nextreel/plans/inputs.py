@@ -8,7 +8,7 @@ from nextreel.feedback.interactions import PAIR, Split, interactions, temporal_s
 from nextreel.sources.scratch import materialize
 from nextreel.sources.tables import FEEDBACK, TITLES, VIEWERS
 
-# Experiments learn from the time before this UTC day and are judged on the time from it on.
+# Experiments learn from the time before this UTC day and are scored on the time from it on.
 CUTOFF = date(2025, 11, 1)
 
 

@@ -1,4 +1,4 @@
--- Both models' metrics when trained on the table seen and judged on the table held_out.
+-- Both models' metrics when trained on the table seen and scored on the table held_out.
 WITH models AS (
     SELECT unnest(['hybrid', 'popular']) AS model
 ), relevant AS (

@@ -34,7 +34,7 @@ def popular_lists(
     """For every row of ``users``, the ``k`` most popular titles that the user has not seen."""
     return (
         _with_unseen_popular(users, popular, interactions, k)
-        .selectExpr(*users.columns, "posexplode(fill) AS (place, item_id)")
+        .selectExpr(*users.columns, f"posexplode(slice(fill, 1, {k})) AS (place, item_id)")
         .selectExpr(*users.columns, "place + 1 AS rank", "item_id")
     )
 
@@ -92,7 +92,7 @@ def list_changes(users: DataFrame, previous: DataFrame, current: DataFrame) -> D
 def _with_unseen_popular(
     users: DataFrame, popular: DataFrame, interactions: DataFrame, k: int
 ) -> DataFrame:
-    """Add ``fill``, the first ``k`` popular titles that the user has not seen.
+    """Add ``fill``, the first ``k`` or more popular titles that the user has not seen.
 
     The chart is one short array, so no user is ever expanded to a row per popular title.
     """
@@ -105,8 +105,6 @@ def _with_unseen_popular(
     return (
         users.join(seen_on_chart, "user_id", "left")
         .withColumns({"chart": chart, "seen": F.expr("coalesce(seen, array())")})
-        .selectExpr(
-            *users.columns,
-            f"slice(array_except(slice(chart, 1, {k} + size(seen)), seen), 1, {k}) AS fill",
-        )
+        .withColumn("fill", F.expr(f"array_except(slice(chart, 1, {k} + size(seen)), seen)"))
+        .drop("chart", "seen")
     )

@@ -15,7 +15,7 @@ def follow_commit_verdicts(
 ) -> StreamingQuery:
     """Keep every commit's verdict current as its paths arrive, however late.
 
-    Keeps ``verdicts``, and ``paths`` as the evidence. Only the commits in a batch are judged
+    Keeps ``verdicts``, and ``paths`` as the evidence. Only the commits in a batch are checked
     again. The evidence is a table rather than per-key state, since one commit can be huge.
     """
 
