@@ -5,7 +5,8 @@ A common tag's holders are never paired up. Among the sets that share the same c
 given set, the smallest are the most similar, so only the k + 1 smallest holders of each
 combination of common tags can be neighbours on those tags alone.
 
-Both ways are linear in the number of sets, also if a block is huge or many sets are copies.
+Both ways are linear in the number of sets, also if a block is huge or many sets are copies. Only a
+set with unusually many common tags meets all their holders, in a salted join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +76,8 @@ def _sim(shared: Column) -> Column:
 def _by_rare_tags(held: DataFrame, only: DataFrame | None) -> DataFrame:
     """The true similarity of all pairs that share a rare tag."""
     described = [name for name in held.columns if name not in ("block", "tag")]
-    lists = held.groupBy("block", "tag").agg(F.collect_list(F.struct(*described)).alias("holders"))
+    holders = F.collect_list(F.struct(*described)).alias("holders")
+    lists = spread(held, "block", "tag").groupBy("block", "tag").agg(holders)
     visits = _wanted(lists.where("size(holders) > 1").select(F.inline("holders"), "holders"), only)
     # Each set's lists go to one task, which counts and ranks without shuffling any pair.
     counted = (

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nextreel.catalogue import links, spelling
-from nextreel.feedback.interactions import interactions
 from nextreel.jobs import catalogue as jobs
 from nextreel.plans.inputs import stored_interactions, stored_pairs
 from nextreel.recommend import neighbors
 from nextreel.recommend.strong_pairs import strong_pairs
 from nextreel.sources.scratch import materialize, scratch_location
 from nextreel.sources.store import Store
-from nextreel.sources.tables import FEEDBACK, TITLE_UPDATES, TITLES
+from nextreel.sources.tables import TITLE_UPDATES, TITLES
 
 
 def catalogue_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def stray_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collaborative_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, the twenty whose audiences overlap most with its own."""
-    return neighbors.collaborative_neighbors(interactions(FEEDBACK.load(spark, data_dir)))
+    return neighbors.collaborative_neighbors(stored_interactions(spark, data_dir))
 
 
 def content_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextreel.feedback.interactions import PAIR, audiences
+from nextreel.feedback.interactions import audiences
 from nextreel.functions.similarity import MILLION, cosine_millionths, tag_set
 from nextreel.functions.vectors import flattened, list_values
 from nextreel.operators.jaccard import jaccard_neighbors
-from nextreel.operators.partitioning import spread
+from nextreel.operators.partitioning import split_by_group_size, spread, stack
 from nextreel.operators.ranking import top_k
 from nextreel.operators.tallies import distinct_pairs, leading, map_groups
 from nextreel.sources.scratch import materialize, materialize_measured
@@ -34,8 +34,10 @@ def collaborative_neighbors(
     A user speaks through their ``max_history`` latest titles, so that crawlers and collectors do
     not tie the whole catalogue together. ``strong_pairs`` works on complete histories instead.
     """
-    latest_first = [F.desc_nulls_last("ts"), "item_id"]
-    recent = materialize(top_k(interactions, ["user_id"], latest_first, max_history).select(*PAIR))
+    recent, long = split_by_group_size(interactions, ["user_id"], max_history)
+    if long is not None:
+        latest = top_k(long, ["user_id"], [F.desc_nulls_last("ts"), "item_id"], max_history)
+        recent = stack([recent, latest])
     is_hit = F.col("n_users") > HIT_AUDIENCE
     sizes, measured = materialize_measured(audiences(recent), n_hits=F.count_if(is_hit))
     # Each title gets its users' histories, in which the other titles' audience sizes ride along.

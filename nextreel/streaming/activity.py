@@ -1,7 +1,7 @@
 """Streams on when people watch: trends, sessions and the take-up of what was shown.
 
-They use the feedback whose device clock is within a day of its arrival. For a stream in arrival
-order, that bounds how far back in time a new row can reach, and so what has to be remembered.
+They use the feedback whose device clock is within a day of its arrival. A batch of arrivals then
+concerns only a few days, and reads only those days of the stored tables.
 """
 
 from datetime import timedelta
@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nextreel.evaluation.live import with_taken_at
 from nextreel.feedback.interactions import PAIR, timed_feedback
-from nextreel.functions.clock import DAY, SECOND, micros, micros_between, time_cell
-from nextreel.operators.partitioning import as_lookup, stack
+from nextreel.functions.clock import DAY, micros, micros_between, time_cell
+from nextreel.operators.partitioning import as_lookup, spread, stack
 from nextreel.operators.ranking import top_k
 from nextreel.operators.sequences import with_episode_start
 from nextreel.sources.scratch import materialize
@@ -34,36 +34,39 @@ def punctual(feedback: DataFrame) -> DataFrame:
 def follow_trending(
     spark: SparkSession, feedback: str, output: str, k: int = 10, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Rank the titles with the most users in each sliding week, from feedback in arrival order.
+    """Rank the titles with the most users in each week, where a week starts every UTC midnight.
 
-    Keeps ``rankings``, open weeks included. Counts only grow, so a week's new ranking comes from
-    its old one and the counts that changed. A watermark frees the state of finished weeks.
+    Keeps ``rankings``, open weeks included, and the ``viewings`` and ``audiences`` behind them.
+    A batch adds the users who are new to a title's week, and ranks just the weeks that it reaches.
+    Tables hold this state, because keyed stream state would need seven entries per viewing.
     """
-    # One clock can be a day ahead while the next one is a day behind.
-    lateness = (2 * CLOCK_TOLERANCE + SECOND) // SECOND
-    audiences = (
-        punctual(pace.read(spark, FEEDBACK, feedback))
-        .withWatermark("ts", f"{lateness} seconds")
-        .select(F.window("ts", "7 days", "1 day"), *PAIR)
-        .dropDuplicates()
-        .groupBy("window", "item_id")
-        .count()
-        .selectExpr("window.start AS window_start", "item_id", "count AS n_users")
-    )
-
-    def apply(changed: DataFrame, commit: Commit) -> None:
-        def leading(counts: DataFrame) -> DataFrame:
-            ranked = top_k(counts, ["window_start"], [F.desc("n_users"), "item_id"], k)
-            return ranked.select("window_start", "rank", "item_id", "n_users")
-
-        ranking = leading(changed)
-        if "rankings" in commit:
-            earlier = commit.read("rankings").join(ranking, "window_start", "semi")
-            contenders = stack([ranking, earlier]).groupBy("window_start", "item_id")
-            ranking = leading(contenders.agg(F.max("n_users").alias("n_users")))
-        commit.upsert("rankings", ranking, ["window_start"])
+    watched = punctual(pace.read(spark, FEEDBACK, feedback))
 
-    return maintain(audiences, output, apply, pace, "update")
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        first_day, last_day = map(F.lit, batch.agg(F.min("day"), F.max("day")).first())
+        earlier = commit.read("viewings") if "viewings" in commit else None
+        viewings = commit.append("viewings", batch.distinct()).withColumn("is_new", F.lit(True))
+        if earlier is not None:
+            nearby = earlier.where(F.col("day").between(first_day - 6, last_day + 6))
+            known = nearby.join(viewings, PAIR, "semi").withColumn("is_new", F.lit(False))
+            viewings = stack([viewings, known])
+        gains = (
+            spread(viewings, *PAIR)
+            .withColumn("week", F.expr("explode(sequence(day - 6, day))"))
+            .groupBy(*PAIR, "week")
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .groupBy("week", "item_id")
+            .agg(F.expr("count(*) AS n_users"))
+        )
+        commit.accumulate("audiences", gains, ["week", "item_id"], {"n_users": "sum(n_users)"})
+        reached = commit.read("audiences").where(F.col("week").between(first_day - 6, last_day))
+        ranked = top_k(reached, ["week"], [F.desc("n_users"), "item_id"], k)
+        starts = F.timestamp_micros(F.col("week") * micros(DAY)).alias("window_start")
+        rankings = ranked.select(starts, "rank", "item_id", "n_users")
+        commit.upsert("rankings", rankings, ["window_start"])
+
+    return maintain(watched.select(*PAIR, time_cell("ts", DAY).alias("day")), output, apply, pace)
 
 
 def follow_sessions(

@@ -29,7 +29,10 @@ def follow_run_logs(
     level: str = DEFAULT_LEVEL,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Append arriving records to one text folder per run, each exactly once."""
+    """Append arriving records to one text folder per run, each exactly once.
+
+    The stream needs ``destination`` to itself: readers see only the files that it has committed.
+    """
     lines = run_lines(pace.read(spark, LOG_RECORDS, records), level)
     return pace.start(run_log_writer(lines, destination, checkpoint))
 

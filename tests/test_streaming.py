@@ -104,8 +104,9 @@ def test_watch_next(spark, odd_dir, tmp_path):
     assert_matches_sql(stored.read("suggestions"), "stream_watch_next", odd_dir)
 
 
-def test_trending(spark, odd_dir, tmp_path):
-    feed = Feed(tmp_path, tables.FEEDBACK, order_by=4)
+@pytest.mark.parametrize("order_by", [4, None])
+def test_trending(spark, odd_dir, tmp_path, order_by):
+    feed = Feed(tmp_path, tables.FEEDBACK, order_by)
     stored = followed(spark, tmp_path, activity.follow_trending, feed)
     assert_matches_sql(stored.read("rankings"), "stream_trending_titles", odd_dir)
 
