@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
@@ -33,6 +34,12 @@ def show(spark: SparkSession, output: str, table: str, version: int | None = Non
     return Store(spark, output).snapshot(version).read(table)
 
 
+def list_obsolete(spark: SparkSession, output: str, oldest_wanted: int | None = None) -> None:
+    """Print the data folders that only versions before a given one, or the latest, need."""
+    for location in Store(spark, output).obsolete_folders(oldest_wanted):
+        print(location)
+
+
 COMMANDS: tuple[Callable, ...] = (
     audit.gate_commits,
     audit.audit_history,
@@ -66,6 +73,7 @@ COMMANDS: tuple[Callable, ...] = (
     activity.follow_take_up,
     query,
     show,
+    list_obsolete,
 )
 
 
@@ -106,6 +114,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
+    logging.getLogger("nextreel").setLevel(logging.INFO)
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
     spark = SparkSession.getActiveSession() or session_builder(command.__name__).getOrCreate()

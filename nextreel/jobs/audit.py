@@ -8,11 +8,12 @@ from nextreel.audit.changes import check, commit_verdicts, untested_changes
 from nextreel.audit.listings import check_listings
 from nextreel.functions.paths import ROOT_FILES, SOURCE_PREFIXES, Layout
 from nextreel.operators.partitioning import stack
-from nextreel.sources.scratch import materialize
+from nextreel.sources.scratch import frees_scratch, materialize
 from nextreel.sources.store import Store
 from nextreel.sources.tables import FILE_CHANGES, REPO_COMMITS, STAGED_LISTINGS
 
 
+@frees_scratch
 def gate_commits(
     spark: SparkSession,
     listings: str,
@@ -31,6 +32,7 @@ def gate_commits(
     return 0 if results.where("exit_code = 1").isEmpty() else 1
 
 
+@frees_scratch
 def audit_history(
     spark: SparkSession,
     changes: str,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextreel.catalogue.updates import affected_titles, invalid_updates, winning_updates
 from nextreel.recommend.neighbors import content_neighbors
-from nextreel.sources.scratch import materialize
+from nextreel.sources.scratch import frees_scratch, materialize
 from nextreel.sources.store import Commit, Store
 from nextreel.sources.tables import TITLE_UPDATES, TITLES
 
@@ -20,6 +20,7 @@ def merge_catalogue(spark: SparkSession, titles: str, updates: str, output: str)
         _apply(commit, TITLE_UPDATES.read(spark, updates))
 
 
+@frees_scratch
 def refresh_content_neighbors(spark: SparkSession, titles: str, updates: str, output: str) -> None:
     """Merge a change feed and recompute the content neighbours of the titles that it affects.
 

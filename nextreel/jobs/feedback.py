@@ -17,11 +17,12 @@ from nextreel.feedback.interactions import (
 from nextreel.feedback.monitoring import audience_sketches
 from nextreel.functions.clock import utc_month
 from nextreel.operators.partitioning import stack
-from nextreel.sources.scratch import materialize, scratch_location
+from nextreel.sources.scratch import frees_scratch, materialize, scratch_location
 from nextreel.sources.store import Commit, Store
 from nextreel.sources.tables import FEEDBACK, FEEDBACK_INBOX
 
 
+@frees_scratch
 def ingest_feedback(spark: SparkSession, inbox: str, output: str) -> None:
     """Turn raw JSON feedback into a validated table that holds each event once.
 
@@ -47,6 +48,7 @@ def _fold_into(commit: Commit, loaded: DataFrame) -> None:
     commit.accumulate("interactions", rows, PAIR, {**PAIR_RULES, "last_load": "max(last_load)"})
 
 
+@frees_scratch
 def upsert_interactions(
     spark: SparkSession, feedback: str, output: str, open_month: date | None = None
 ) -> None:
@@ -75,6 +77,7 @@ def upsert_interactions(
             _fold_into(commit, pending.limit(0))
 
 
+@frees_scratch
 def split_feedback(spark: SparkSession, feedback: str, output: str, cutoff: date) -> None:
     """Split feedback at a UTC midnight, so that experiments can share the split.
 

@@ -6,11 +6,12 @@ from nextreel.functions.log_format import DEFAULT_LEVEL
 from nextreel.logs.archive import assign_lines, entries, stray_lines
 from nextreel.logs.records import run_lines
 from nextreel.logs.run_files import append_run_logs
-from nextreel.sources.scratch import materialize
+from nextreel.sources.scratch import frees_scratch, materialize
 from nextreel.sources.store import Store
 from nextreel.sources.tables import LOG_ARCHIVE, LOG_RECORDS
 
 
+@frees_scratch
 def write_run_logs(
     spark: SparkSession, records: str, destination: str, level: str = DEFAULT_LEVEL
 ) -> None:
@@ -18,6 +19,7 @@ def write_run_logs(
     append_run_logs(run_lines(LOG_RECORDS.read(spark, records), level), destination)
 
 
+@frees_scratch
 def parse_archive(spark: SparkSession, archive: str, output: str) -> None:
     """Rebuild log entries from the lines of collected log files.
 

@@ -6,10 +6,10 @@ of executors, and Spark plans the later joins from its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+def frees_scratch(job: Callable) -> Callable:
+    """Run a job, which takes the session first and publishes its results, in a scratch scope."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs):
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def write_measured(rows: DataFrame, location: str, **measures: Column) -> dict:
     """Write ``rows`` to a new folder; return ``n_rows`` and ``measures`` from the same pass."""
     observation = Observation()

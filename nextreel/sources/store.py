@@ -8,6 +8,8 @@ Incremental jobs add a folder with just their changes, which readers merge with
 """
 
 import json
+import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,6 +26,9 @@ from nextreel.sources.scratch import write_measured
 # A table with more parts than this has its newest ones merged into one.
 MAX_PARTS = 16
 
+_DATA_FOLDER = re.compile(r"[^/]+/(?P<version>[0-9]+)-[0-9a-f]{12}$")
+_log = logging.getLogger(__name__)
+
 
 class Snapshot:
     """The tables, model folders and notes of one version of a store."""
@@ -67,13 +72,13 @@ class Snapshot:
 
         by_age = list(enumerate(reversed(parts)))
         rows = stacked([(age, part["rows"]) for age, part in by_age])
-        newer = stacked([(age, at) for age, part in by_age[:-1] for at in _key_folders(part)])
+        newer = stacked([(age, at) for age, part in by_age[:-1] for at in _folders_of(part)])
         same_key = [rows[key].eqNullSafe(newer[key]) for key in table["keys"]]
         return rows.join(newer, [*same_key, newer["_age"] < rows["_age"]], "anti").drop("_age")
 
 
-def _key_folders(part: dict) -> list[str]:
-    """The folders whose keys supersede older rows."""
+def _folders_of(part: dict) -> list[str]:
+    """A part's rows and its removed keys. The keys of both supersede older rows."""
     return [part[kind] for kind in ("rows", "removed") if kind in part]
 
 
@@ -201,6 +206,24 @@ class Store:
         yield Commit(self.spark, self.root, manifest)
         location = self._manifest_location(manifest["version"])
         files.publish_text(self.spark, location, json.dumps(manifest, indent=1, default=str))
+        _log.info("published version %d of %s", manifest["version"], self.root)
+
+    def obsolete_folders(self, oldest_wanted: int | None = None) -> list[str]:
+        """The data folders that no version from ``oldest_wanted`` on needs, by default the latest.
+
+        They are safe to delete, also while a job is writing. The store itself never deletes.
+        """
+        oldest = self._manifest(oldest_wanted)
+        parts = [part for table in oldest["tables"].values() for part in table["parts"]]
+        needed = {*oldest["folders"].values(), *(at for part in parts for at in _folders_of(part))}
+        # A later version uses only folders that this one uses too, or that were written after it.
+        return [
+            location
+            for location in files.matching(self.spark, f"{self.root}/[^_]*/[0-9]*-*")
+            if (folder := _DATA_FOLDER.search(location))
+            and int(folder["version"]) <= oldest["version"]
+            and folder[0] not in needed
+        ]
 
     def _manifest_location(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"

@@ -15,8 +15,10 @@ from nextreel.models import take_up, tastes, towers
 from nextreel.models.als import Ratings, fit_als, hybrid_lists
 from nextreel.models.artifacts import load_artifacts, save_artifacts
 from nextreel.models.neural import TwoTowerModel
+from nextreel.operators.partitioning import stack
 from nextreel.plans import models as plans
 from nextreel.plans.inputs import CUTOFF, held_out
+from nextreel.sources.scratch import materialize
 from nextreel.sources.store import Store
 from nextreel.sources.tables import FEEDBACK, IMPRESSIONS, TITLES, VIEWERS
 from tests.odd_tables import write_all
@@ -64,16 +66,20 @@ def test_factors_tell_a_users_titles_from_others_better_than_popularity(spark, s
     assert np.mean(gains) > 0
 
 
-def test_hit_titles_train_in_pieces_and_come_out_whole(
-    spark, sample_dir, split, model, monkeypatch
+def test_crawlers_and_hits_train_in_pieces_and_come_out_whole(
+    spark, sample_dir, split, monkeypatch
 ):
+    crawler = split.train.selectExpr("-1L AS user_id", "item_id", "1D AS weight").distinct()
+    hit = split.train.selectExpr("user_id", "-1L AS item_id", "1D AS weight").distinct()
+    train = materialize(stack([split.train, crawler, hit]))
+    whole, viewers = fit_als(train), VIEWERS.load(spark, sample_dir)
     monkeypatch.setattr("nextreel.models.als.RATINGS_PER_PIECE", 150)
-    viewers, pieced = VIEWERS.load(spark, sample_dir), Ratings.of(split.train)
-    assert pieced.users.has_pieces and pieced.items.has_pieces
-    refitted = pieced.fit()
-    assert_rows(refitted.factors().drop("factors"), rows(model.factors().drop("factors")))
-    cut, whole = (recall(it.recommend(viewers, split.train), split) for it in (refitted, model))
-    assert cut > 0.9 * whole
+    ratings = Ratings.of(train)
+    assert ratings.users.has_pieces and ratings.items.has_pieces
+    pieced = ratings.fit()
+    assert_rows(pieced.factors().drop("factors"), rows(whole.factors().drop("factors")))
+    reached, usual = (recall(it.recommend(viewers, train), split) for it in (pieced, whole))
+    assert reached > 0.9 * usual
 
 
 def test_lists_are_the_models_best_unseen_titles(spark, sample_dir, split, model):

@@ -26,6 +26,8 @@ def test_a_failed_commit_is_invisible_and_old_versions_stay(spark, tmp_path):
         commit.write("numbers", spark.range(7, 8))
     assert_rows(store.read("numbers"), [(7,)])
     assert_rows(store.snapshot(1).read("numbers"), [(0,)])
+    assert store.obsolete_folders(oldest_wanted=1) == []
+    assert_rows(spark.read.parquet(*store.obsolete_folders()), [(0,), (5,)])
 
 
 def test_of_two_overlapping_commits_the_later_one_fails(spark, tmp_path):
