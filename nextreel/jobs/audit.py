@@ -1,5 +1,6 @@
 """Jobs that check commits for source changes without tests."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -29,7 +30,9 @@ def gate_commits(
     with Store(spark, output).commit(**vars(layout)) as commit:
         checked = check_listings(STAGED_LISTINGS.read(spark, listings), layout)
         results = commit.write("results", checked)
-    return 0 if results.where("exit_code = 1").isEmpty() else 1
+    n_blocked = results.where("exit_code = 1").count()
+    logging.getLogger(__name__).info("%d listings block their commit", n_blocked)
+    return 1 if n_blocked else 0
 
 
 @frees_scratch

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from nextreel.functions.similarity import jaccard_millionths
 from nextreel.operators.partitioning import spread, stack, task_count
 from nextreel.operators.ranking import top_k
-from nextreel.sources.scratch import materialize, materialize_counted, materialize_measured
+from nextreel.operators.tallies import closest_sets
+from nextreel.sources.scratch import materialize, materialize_measured
 
 # A tag with more holders than this in one block is common there.
 RARE_TAG_HOLDERS = 256
@@ -36,11 +37,16 @@ def jaccard_neighbors(
     With ``only``, lists are made just for its ``item_id`` values; any set can be a neighbour.
     """
     held = sets.selectExpr("item_id", "block", "size(tags) AS size", "explode(tags) AS tag")
-    holders = held.groupBy("block", "tag").count()
-    common, n_common = materialize_counted(holders.where(f"count > {RARE_TAG_HOLDERS}"))
-    if n_common == 0:
-        return _best(_by_rare_tags(held, only), k, min_sim)
+    counts = held.groupBy("block", "tag").count()
+    longest, typical = counts.selectExpr("max(count)", "sum(pow(count, 2)) / sum(count)").first()
+    if longest is None or (typical <= 2 * RARE_TAG_HOLDERS and longest <= 16 * RARE_TAG_HOLDERS):
+        # With lists this short, treating every tag as rare costs less than going both ways.
+        visits = _with_holders(held, only).selectExpr(
+            "item_id", "size", "holders.item_id AS ids", "holders.size AS sizes"
+        )
+        return closest_sets(visits, k, "jaccard").where(f"sim >= {min_sim}")
 
+    common = materialize(counts.where(f"count > {RARE_TAG_HOLDERS}"))
     members = materialize(
         held.join(common, ["block", "tag"], "left")
         .groupBy("item_id", "block", "size")
@@ -73,23 +79,22 @@ def _sim(shared: Column) -> Column:
     return jaccard_millionths(shared, F.col("size"), F.col("other_size")).alias("sim")
 
 
+def _with_holders(held: DataFrame, only: DataFrame | None) -> DataFrame:
+    """For each set and shared tag, the set's own columns and those of all the tag's ``holders``."""
+    holder = F.struct(*[name for name in held.columns if name not in ("block", "tag")])
+    lists = spread(held, "block", "tag").groupBy("block", "tag")
+    shared = lists.agg(F.collect_list(holder).alias("holders")).where("size(holders) > 1")
+    return _wanted(shared.select(F.inline("holders"), "holders"), only)
+
+
 def _by_rare_tags(held: DataFrame, only: DataFrame | None) -> DataFrame:
-    """The true similarity of all pairs that share a rare tag."""
-    described = [name for name in held.columns if name not in ("block", "tag")]
-    holders = F.collect_list(F.struct(*described)).alias("holders")
-    lists = spread(held, "block", "tag").groupBy("block", "tag").agg(holders)
-    visits = _wanted(lists.where("size(holders) > 1").select(F.inline("holders"), "holders"), only)
+    """The true similarity of all pairs that share a rare tag, given each set's ``common`` tags."""
+    others = F.inline("holders").alias("neighbor_id", "other_size", "other_common")
     # Each set's lists go to one task, which counts and ranks without shuffling any pair.
-    counted = (
-        spread(visits, "item_id")
-        .select(*described, F.inline("holders").alias(*[f"other_{name}" for name in described]))
-        .where("item_id != other_item_id")
-    )
-    counted = counted.groupBy(*counted.columns).count()
-    shared = F.col("count")
-    if "common" in described:
-        shared = shared + F.size(F.array_intersect("common", "other_common"))
-    return counted.select("item_id", F.col("other_item_id").alias("neighbor_id"), _sim(shared))
+    met = spread(_with_holders(held, only), "item_id").select("item_id", "size", "common", others)
+    shared = F.col("count") + F.size(F.array_intersect("common", "other_common"))
+    counted = met.where("item_id != neighbor_id").groupBy(*met.columns).count()
+    return counted.select("item_id", "neighbor_id", _sim(shared))
 
 
 def _by_common_tags(members: DataFrame, k: int, min_sim: int, only: DataFrame | None) -> DataFrame:

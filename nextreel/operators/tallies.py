@@ -7,16 +7,19 @@ arrays, which is several times faster. Callers send keys with too many rows anot
 """
 
 from collections.abc import Callable, Iterator
+from typing import Literal
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nextreel.functions.similarity import MILLION
+from nextreel.functions.vectors import flattened, list_values
 from nextreel.operators.partitioning import spread
 
-# Rows per call of a kernel; few enough that its arrays stay in the processor's cache.
-CHUNK_ROWS = 2048
+# Input per call of a kernel; little enough that its arrays stay in the processor's cache.
+CHUNK_BYTES = 1 << 20
 
 
 def map_groups(
@@ -27,8 +30,9 @@ def map_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
-            for start in range(0, len(batch), CHUNK_ROWS):
-                chunk = batch.slice(start, CHUNK_ROWS)
+            chunk_rows = 1 + len(batch) * CHUNK_BYTES // max(batch.nbytes, 1)
+            for start in range(0, len(batch), chunk_rows):
+                chunk = batch.slice(start, chunk_rows)
                 keys = chunk[key].to_numpy()
                 last_group = np.searchsorted(keys, keys[-1])
                 if last_group:
@@ -64,3 +68,27 @@ def leading(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) ->
     near = near[np.lexsort((ids[near], -scores[near], groups[near]))]
     places = np.arange(len(near)) - np.searchsorted(groups[near], groups[near])
     return near[places < k]
+
+
+def closest_sets(visits: DataFrame, k: int, measure: Literal["cosine", "jaccard"]) -> DataFrame:
+    """``(item_id, neighbor_id, sim)``: each set's ``k`` most similar others, in millionths.
+
+    ``visits`` has a row for each element of a set: the set's ``item_id`` and ``size``, and the
+    ``ids`` and ``sizes`` of all sets with that element.
+    """
+
+    def closest(chunk: pa.Table) -> dict[str, np.ndarray]:
+        items, item_of_row = np.unique(chunk["item_id"].to_numpy(), return_inverse=True)
+        ids, rows = flattened(chunk["ids"])
+        item, neighbor, slots = distinct_pairs(item_of_row[rows], ids)
+        sizes, other_size = np.empty(len(items)), np.empty(len(item))
+        sizes[item_of_row], other_size[slots] = chunk["size"], list_values(chunk["sizes"])
+        shared, size = np.bincount(slots), sizes[item]
+        scale = np.sqrt(size * other_size) if measure == "cosine" else size + other_size - shared
+        sim = np.floor(shared * float(MILLION) / scale + 0.5).astype(np.int64)
+        sim[items[item] == neighbor] = 0
+        best = leading(item, sim, neighbor, k)
+        return {"item_id": items[item[best]], "neighbor_id": neighbor[best], "sim": sim[best]}
+
+    schema = "item_id BIGINT, neighbor_id BIGINT, sim BIGINT"
+    return map_groups(visits, "item_id", closest, schema).where("sim > 0")

@@ -84,7 +84,7 @@ class HybridModel:
             for model in MODELS
         )
 
-    def explain(self, lists: DataFrame, interactions: DataFrame) -> DataFrame:
+    def reasons(self, lists: DataFrame, interactions: DataFrame) -> DataFrame:
         """For each scored row of ``lists``, the watched title that did most for it on each side."""
         listed = (
             lists.where("source = 'hybrid'")

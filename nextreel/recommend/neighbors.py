@@ -3,20 +3,15 @@
 ``interactions`` has one row per user and title and is read more than once, so pass it stored.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextreel.feedback.interactions import audiences
-from nextreel.functions.similarity import MILLION, cosine_millionths, tag_set
-from nextreel.functions.vectors import flattened, list_values
+from nextreel.functions.similarity import cosine_millionths, tag_set
 from nextreel.operators.jaccard import jaccard_neighbors
 from nextreel.operators.partitioning import split_by_group_size, spread, stack
 from nextreel.operators.ranking import top_k
-from nextreel.operators.tallies import distinct_pairs, leading, map_groups
+from nextreel.operators.tallies import closest_sets
 from nextreel.sources.scratch import materialize, materialize_measured
 
 NEIGHBORS = 20
@@ -38,48 +33,32 @@ def collaborative_neighbors(
     if long is not None:
         latest = top_k(long, ["user_id"], [F.desc_nulls_last("ts"), "item_id"], max_history)
         recent = stack([recent, latest])
-    is_hit = F.col("n_users") > HIT_AUDIENCE
-    sizes, measured = materialize_measured(audiences(recent), n_hits=F.count_if(is_hit))
+    sizes, measured = materialize_measured(audiences(recent), largest=F.max("n_users"))
     # Each title gets its users' histories, in which the other titles' audience sizes ride along.
-    histories = (
+    visits = (
         spread(recent.join(sizes, "item_id"), "user_id")
         .groupBy("user_id")
         .agg(F.expr("collect_list(struct(item_id, n_users)) AS titles"))
         .selectExpr("titles.item_id AS ids", "titles.n_users AS sizes")
         .selectExpr("ids", "sizes", "posexplode(ids) AS (place, item_id)")
-        .selectExpr("item_id", "sizes[place] AS n_users", "ids", "sizes")
-    )
-    schema = "item_id BIGINT, neighbor_id BIGINT, sim BIGINT"
-    found = map_groups(histories.where(~is_hit), "item_id", partial(_closest, k=k), schema)
-    if measured["n_hits"]:
-        found = found.union(_closest_to_hits(histories.where(is_hit), k))
-    return found.where("sim > 0")
-
-
-def _closest(histories: pa.Table, k: int) -> dict[str, np.ndarray]:
-    """The neighbours of the titles whose audiences' histories are all at hand."""
-    items, item_of_row, n_users = np.unique(
-        histories["item_id"].to_numpy(), return_inverse=True, return_counts=True
+        .selectExpr("item_id", "sizes[place] AS size", "ids", "sizes")
     )
-    ids, rows = flattened(histories["ids"])
-    item, neighbor, slots = distinct_pairs(item_of_row[rows], ids)
-    other_users = np.empty(len(item))
-    other_users[slots] = list_values(histories["sizes"])
-    sim = np.floor(np.bincount(slots) * float(MILLION) / np.sqrt(n_users[item] * other_users) + 0.5)
-    sim[items[item] == neighbor] = 0
-    best = leading(item, sim, neighbor, k)
-    return {"item_id": items[item[best]], "neighbor_id": neighbor[best], "sim": np.int64(sim[best])}
+    found = closest_sets(visits.where(f"size <= {HIT_AUDIENCE}"), k, "cosine")
+    if (measured["largest"] or 0) > HIT_AUDIENCE:
+        found = found.union(_closest_to_hits(visits.where(f"size > {HIT_AUDIENCE}"), k))
+    return found
 
 
-def _closest_to_hits(histories: DataFrame, k: int) -> DataFrame:
-    """The same for huge audiences. Counts are summed where the histories lie, keyed by pair."""
-    sim = cosine_millionths(F.col("count"), F.col("n_users"), F.col("other_users"))
+def _closest_to_hits(visits: DataFrame, k: int) -> DataFrame:
+    """``closest_sets`` for huge audiences: counts are summed where the histories lie, by pair."""
+    sim = cosine_millionths(F.col("count"), F.col("size"), F.col("other_size"))
     overlaps = (
-        histories.selectExpr("item_id", "n_users", "sizes", "posexplode(ids) AS (at, neighbor_id)")
+        visits.selectExpr("item_id", "size", "sizes", "posexplode(ids) AS (place, neighbor_id)")
         .where("item_id != neighbor_id")
-        .groupBy("item_id", "neighbor_id", "n_users", F.expr("sizes[at] AS other_users"))
+        .groupBy("item_id", "neighbor_id", "size", F.expr("sizes[place] AS other_size"))
         .count()
         .select("item_id", "neighbor_id", sim.alias("sim"))
+        .where("sim > 0")
     )
     return top_k(overlaps, ["item_id"], [F.desc("sim"), "neighbor_id"], k).drop("rank")
 

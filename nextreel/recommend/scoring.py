@@ -41,10 +41,14 @@ def exclude_seen(scores: DataFrame, interactions: DataFrame) -> DataFrame:
     return scores.join(interactions, PAIR, "anti")
 
 
+def require_blend_weight(alpha: float) -> None:
+    """Refuse a weight that would make scores negative."""
+    if not 0 <= alpha <= 1:
+        raise ValueError(f"the blend weight must lie between 0 and 1, not {alpha}")
+
+
 def mix(alpha: float | Column) -> Column:
     """The hybrid score, with the weight ``alpha`` on the collaborative part."""
-    if not isinstance(alpha, Column) and not 0 <= alpha <= 1:
-        raise ValueError(f"the blend weight must lie between 0 and 1, not {alpha}")
     return alpha * F.col("collaborative_part") + (1 - alpha) * F.col("content_part")
 
 
@@ -92,12 +96,15 @@ def blended_scores(
     ``k``, rows may be left out unless they are among their user's ``k`` best, by ``alpha`` or by
     one of ``other_alphas``.
     """
+    alphas = {alpha, *other_alphas}
+    for weight in alphas:
+        require_blend_weight(weight)
     sources = dict(zip(SIDES, (collaborative, content)))
     long = large_groups(interactions, ["user_id"], LONG_HISTORY)
     scores = map_groups(
         _evidence(interactions, sources, without=long),
         "user_id",
-        partial(_scaled_parts, k=k, alphas={alpha, *other_alphas}),
+        partial(_scaled_parts, k=k, alphas=alphas),
         _schema([f"{side}_part" for side in SIDES]),
     ).withColumn("score", mix(alpha))
     if long is None:

@@ -47,7 +47,8 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name not in self:
-            raise KeyError(f"no table {name!r} in version {self.version} of {self._root}")
+            where = f"version {self.version} of {self._root}"
+            raise KeyError(f"{where} has no table {name!r}, only {sorted(self._tables)}")
         return self._merged(self._tables[name], self._tables[name]["parts"])
 
     def folder(self, name: str) -> str:

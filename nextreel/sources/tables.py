@@ -3,7 +3,9 @@
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nextreel.sources import files
 
@@ -24,6 +26,7 @@ class Table:
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """The rows at ``location``."""
+        self._require_columns(spark, location)
         return spark.read.schema(self.schema).options(**_STRICT).parquet(location)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,7 @@ class Table:
         self, spark: SparkSession, location: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The files at ``location`` as a stream, oldest first."""
+        self._require_columns(spark, location)
         reader = spark.readStream.schema(self.schema).options(**_STRICT)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -42,6 +46,21 @@ class Table:
             location = re.sub(r"[^/]+$", r"{\g<0>}", location)
         return reader.parquet(location)
 
+    def _require_columns(self, spark: SparkSession, location: str) -> None:
+        """Refuse another table's files, whose missing columns Spark would read as nulls.
+
+        A folder that has no files yet is fine.
+        """
+        try:
+            found = spark.read.options(**_STRICT).parquet(location).columns
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
+        missing = [name for name in StructType.fromDDL(self.schema).names if name not in found]
+        if missing:
+            raise ValueError(f"{location} is no {self.name} table: it lacks {', '.join(missing)}")
+
 
 FEEDBACK = Table(
     "feedback",

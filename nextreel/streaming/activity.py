@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from nextreel.evaluation.live import with_taken_at
 from nextreel.feedback.interactions import PAIR, timed_feedback
 from nextreel.functions.clock import DAY, micros, micros_between, time_cell
-from nextreel.operators.partitioning import as_lookup, spread, stack
+from nextreel.operators.partitioning import spread, stack
 from nextreel.operators.ranking import top_k
 from nextreel.operators.sequences import with_episode_start
-from nextreel.sources.scratch import materialize
+from nextreel.sources.scratch import materialize, materialize_measured
 from nextreel.sources.store import Commit, Snapshot
 from nextreel.sources.tables import FEEDBACK, IMPRESSIONS
 from nextreel.streaming.runner import CATCH_UP, Pace, maintain
@@ -72,34 +72,29 @@ def follow_trending(
 def follow_sessions(
     spark: SparkSession, feedback: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Group feedback in arrival order into viewing sessions, split at pauses over 30 minutes.
+    """Group feedback into viewing sessions, which end at a pause of over thirty minutes.
 
-    A session is appended to ``closed_sessions`` once no later arrival can touch it. Until then it
-    is in ``open_sessions``, and its rows wait in ``pending``; ``all_sessions`` reads both kinds.
-    Rows that break the arrival order so badly that they reach closed time go to ``out_of_order``.
+    A session is written to ``closed_sessions`` once no later arrival can touch it. Until then it
+    is in ``open_sessions``; ``all_sessions`` reads both. Should batches come out of arrival order,
+    the closed sessions that they reach are worked out again from the stored ``visits``.
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        horizon = commit.notes.get("horizon")
-        if horizon is None:
-            visits = _visits(batch)
-        else:
-            in_time = F.unix_micros("ts") >= horizon
-            commit.append("out_of_order", batch.where(~in_time))
-            visits = stack([_visits(batch.where(in_time)), commit.read("pending")])
-        # No row that is still to come can have a time before the horizon.
+        # No row that arrives later can have a time before the horizon.
         earliest_next = F.unix_micros(F.max("received_at")) - micros(CLOCK_TOLERANCE)
-        horizon = batch.agg(F.greatest(earliest_next, F.lit(horizon))).first()[0]
-        commit.notes["horizon"] = horizon
-
-        visits = materialize(visits)
+        horizon = F.greatest(earliest_next, F.lit(commit.notes.get("horizon")))
+        commit.notes["horizon"] = batch.agg(horizon).first()[0]
+
+        visits, reopened = commit.append("visits", _visits(batch)), None
+        if "closed_sessions" in commit:
+            reopened = materialize(_since(visits, commit.read("closed_sessions"), SESSION_GAP))
+            unsettled = stack([visits, reopened, commit.read("open_sessions")])
+            visits = _since(unsettled, commit.read("visits"), timedelta(0))
         sessions = materialize(_sessions(visits))
-        is_open = F.unix_micros("last_ts") + micros(SESSION_GAP) >= F.lit(horizon)
-        commit.append("closed_sessions", sessions.where(~is_open))
-        still_open = commit.write("open_sessions", sessions.where(is_open))
-        since = still_open.groupBy("user_id").agg(F.min("first_ts").alias("open_since"))
-        waiting = visits.join(as_lookup(since), "user_id").where("first_ts >= open_since")
-        commit.write("pending", waiting.select(*visits.columns))
+        is_open = F.unix_micros("last_ts") + micros(SESSION_GAP) >= F.lit(commit.notes["horizon"])
+        closed = sessions.where(~is_open)
+        commit.upsert("closed_sessions", closed, ["user_id", "first_ts"], remove=reopened)
+        commit.write("open_sessions", sessions.where(is_open))
 
     return maintain(punctual(pace.read(spark, FEEDBACK, feedback)), output, apply, pace)
 
@@ -119,6 +114,17 @@ def _visits(feedback: DataFrame) -> DataFrame:
     )
 
 
+def _since(starts: DataFrame, stored: DataFrame, margin: timedelta) -> DataFrame:
+    """The stored spans that end at most ``margin`` before their user's first span in ``starts``."""
+    begins = F.unix_micros(F.min("first_ts")) - micros(margin)
+    per_user, measured = materialize_measured(
+        starts.groupBy("user_id").agg(begins.alias("begins")), earliest=F.min("begins")
+    )
+    # The constant bound lets the scan skip the files with older spans.
+    recent = stored.where(F.col("last_ts") >= F.timestamp_micros(F.lit(measured["earliest"])))
+    return recent.join(per_user, "user_id").where("unix_micros(last_ts) >= begins").drop("begins")
+
+
 def _sessions(visits: DataFrame) -> DataFrame:
     span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     cells = visits.groupBy("user_id", "cell").agg(*span)

@@ -117,6 +117,9 @@ def test_an_unreadable_input_fails_the_gate_and_publishes_nothing(spark, tmp_pat
     (tmp_path / "torn.parquet").write_text("not a table")
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         gate_commits(spark, str(tmp_path / "torn.parquet"), store.root)
+    another_table = write_rows(tmp_path / "commits.parquet", REPO_COMMITS, [("c", "r")])
+    with pytest.raises(ValueError, match="lacks listing_id"):
+        gate_commits(spark, another_table, store.root)
     assert store.latest_version() == 0
 
 

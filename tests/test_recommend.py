@@ -69,9 +69,9 @@ def test_only_the_latest_titles_of_a_history_count(spark):
     assert_rows(collaborative_neighbors(watched, max_history=2), both_ways([(2, 4, 1000000)]))
 
 
-def test_a_blend_weight_outside_its_range_is_refused():
+def test_a_blend_weight_outside_its_range_is_refused(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="between 0 and 1"):
-        scoring.mix(1.5)
+        jobs.publish_release(spark, *inputs, str(tmp_path / "out"), alpha=1.5)
 
 
 def test_releases_and_refreshes(spark, inputs, tmp_path):

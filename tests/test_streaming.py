@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from nextreel.logs.run_files import read_run_logs
 from nextreel.sources import tables
@@ -22,11 +23,12 @@ ONE_BY_ONE = Pace(files_per_batch=1)
 class Feed:
     """A folder to which a table's rows are delivered in three files."""
 
-    def __init__(self, parent: Path, table: tables.Table, order_by: int | None = None):
+    def __init__(self, parent: Path, table: tables.Table, order_by: str | None = None):
         self.table, self.location = table, str(parent / table.name)
         records = ROWS[table]
         if order_by is not None:
-            records = sorted(records, key=lambda record: record[order_by])
+            column = StructType.fromDDL(table.schema).names.index(order_by)
+            records = sorted(records, key=lambda record: record[column])
         size = len(records) // 3 + 1
         self._waiting = [records[start : start + size] for start in range(0, len(records), size)]
         Path(self.location).mkdir()
@@ -104,22 +106,32 @@ def test_watch_next(spark, odd_dir, tmp_path):
     assert_matches_sql(stored.read("suggestions"), "stream_watch_next", odd_dir)
 
 
-@pytest.mark.parametrize("order_by", [4, None])
+@pytest.mark.parametrize("order_by", ["received_at", None])
 def test_trending(spark, odd_dir, tmp_path, order_by):
     feed = Feed(tmp_path, tables.FEEDBACK, order_by)
     stored = followed(spark, tmp_path, activity.follow_trending, feed)
     assert_matches_sql(stored.read("rankings"), "stream_trending_titles", odd_dir)
 
 
-def test_sessions(spark, odd_dir, tmp_path):
-    feed = Feed(tmp_path, tables.FEEDBACK, order_by=4)
+def test_sessions_in_arrival_order_close_for_good(spark, odd_dir, tmp_path):
+    feed = Feed(tmp_path, tables.FEEDBACK, order_by="received_at")
     stored = followed(spark, tmp_path, activity.follow_sessions, feed)
     assert_matches_sql(activity.all_sessions(stored), "stream_viewing_sessions", odd_dir)
+    closed_first = set(rows(Store(spark, tmp_path / "out").snapshot(1).read("closed_sessions")))
+    assert closed_first and closed_first < set(rows(stored.read("closed_sessions")))
+
+
+def test_sessions_out_of_order_are_reopened(spark, odd_dir, tmp_path):
+    stored = followed(spark, tmp_path, activity.follow_sessions, Feed(tmp_path, tables.FEEDBACK))
+    assert_matches_sql(activity.all_sessions(stored), "stream_viewing_sessions", odd_dir)
 
 
 @pytest.mark.parametrize("schedule", [["iii", "ff", "f"], ["fff", "ii", "i"], ["if", "if", "if"]])
 def test_take_up_whichever_stream_runs_ahead(spark, odd_dir, tmp_path, schedule):
-    feeds = {"i": Feed(tmp_path, tables.IMPRESSIONS, 2), "f": Feed(tmp_path, tables.FEEDBACK, 4)}
+    feeds = {
+        "i": Feed(tmp_path, tables.IMPRESSIONS, order_by="shown_at"),
+        "f": Feed(tmp_path, tables.FEEDBACK, order_by="received_at"),
+    }
     store, locations = Store(spark, tmp_path / "out"), [feed.location for feed in feeds.values()]
     for deliveries in schedule:
         for name in deliveries:
