@@ -80,18 +80,15 @@ def group_verdict() -> Column:
     ).alias("verdict")
 
 
-def commit_verdicts(commits: DataFrame, checked: DataFrame) -> DataFrame:
-    """Counts, verdict and exit code for every ``commit_id`` in ``commits`` or ``checked``.
+def commit_verdicts(changes: DataFrame, checked: DataFrame) -> DataFrame:
+    """Counts, verdict and exit code for every ``commit_id`` in ``changes``.
 
-    ``commits`` may repeat an id. Its other columns are passed on, and must have at most one
-    value per commit besides null. Everything meets in one pre-aggregated shuffle.
+    The ids come from the unfiltered rows, or commits that only delete files would vanish.
     """
-    details = [F.max(name).alias(name) for name in commits.columns if name != "commit_id"]
     return (
-        stack([commits, checked.select("commit_id", "role", "tested")])
+        stack([changes.select("commit_id"), checked.select("commit_id", "role", "tested")])
         .groupBy("commit_id")
         .agg(
-            *details,
             F.expr("count_if(role = 'source') AS n_sources"),
             F.expr("count_if(role = 'test') AS n_tests"),
             F.expr("count_if(NOT tested) AS n_untested"),

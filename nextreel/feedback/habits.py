@@ -1,5 +1,7 @@
 """What histories say about viewers and titles: tastes, sequences and co-watching."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def co_watch_rules(
     basket, however long the user's history is.
     """
     n_people = pairs.select("user_id").distinct().count()
-    is_frequent = f"n_users >= {max(min_users, -(-n_people // one_in))}"
+    is_frequent = f"n_users >= {max(min_users, math.ceil(n_people / one_in))}"
     singles = materialize(audiences(pairs).where(is_frequent))
     baskets = (
         pairs.join(singles, "item_id")
@@ -77,18 +79,18 @@ def co_watch_rules(
         spread(heads.selectExpr("n_users", "a", f"{_after('basket')} AS tail"), "a", "tail")
     )
 
-    def frequent(rows: DataFrame, *members: str) -> DataFrame:
+    def frequent(rows: DataFrame, members: list[str]) -> DataFrame:
         counted = rows.groupBy(*members).agg(F.sum("n_users").alias("n_users"))
         return materialize(counted.where(is_frequent))
 
-    doubles = frequent(tails.withColumn("b", F.explode("tail")), "a", "b")
+    doubles = frequent(tails.withColumn("b", F.explode("tail")), ["a", "b"])
     partners = materialize(doubles.groupBy("a").agg(F.collect_list("b").alias("partners")))
     triples = frequent(
         tails.join(partners, "a")
         .selectExpr("n_users", "a", "array_intersect(tail, partners) AS tail")
         .select("*", F.posexplode("tail").alias("place", "b"))
         .withColumn("c", F.expr(f"explode({_after('tail')})")),
-        *("a", "b", "c"),
+        ["a", "b", "c"],
     )
     return _rules(singles, doubles, triples, n_people).where(F.col("confidence") >= min_confidence)
 

@@ -12,6 +12,18 @@ from nextreel.functions.events import is_valid_weight
 from nextreel.operators.partitioning import stack
 from nextreel.sources.scratch import materialize
 
+QUALITY_COUNTS = (
+    "n_rows",
+    "n_missing_id",
+    "n_bad_weight",
+    "n_missing_time",
+    "n_unknown_user",
+    "n_unknown_title",
+    "n_late",
+    "n_future",
+    "n_repeats",
+)
+
 # Quantiles are off by at most one place in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -46,11 +58,8 @@ def quality_report(feedback: DataFrame, titles: DataFrame, viewers: DataFrame) -
             unknown("item_id", titles, "n_unknown_title"),
         ]
     )
-    names = (
-        *("n_rows", "n_missing_id", "n_bad_weight", "n_missing_time"),
-        *("n_unknown_user", "n_unknown_title", "n_late", "n_future", "n_repeats"),
-    )
-    return findings.groupBy("day").agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in names])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in QUALITY_COUNTS]
+    return findings.groupBy("day").agg(*totals)
 
 
 def bulk_accounts(feedback: DataFrame, max_titles: int = 500) -> DataFrame:

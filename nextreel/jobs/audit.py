@@ -51,9 +51,8 @@ def audit_history(
     layout = Layout(source_prefixes, root_files)
     changed = FILE_CHANGES.read(spark, changes)
     known = REPO_COMMITS.read(spark, commits).select("commit_id", "repo")
-    # Ids come from the unfiltered changes too, or deletion-only commits would vanish.
-    every_commit = stack([known, changed.select("commit_id")])
     checked = materialize(check(changed, layout))
+    verdicts = commit_verdicts(stack([changed, known]), checked)
     with Store(spark, output).commit(**vars(layout)) as commit:
         commit.write("untested", untested_changes(checked))
-        commit.write("verdicts", commit_verdicts(every_commit, checked))
+        commit.write("verdicts", known.join(verdicts, "commit_id", "right"))

@@ -65,15 +65,16 @@ def fit_take_up(featured: DataFrame, feedback: DataFrame, cutoff: date) -> Pipel
     """
     past = featured.where(F.col("shown_at") < utc_midnight(cutoff))
     labelled = with_outcome(past, feedback.where(received_before(cutoff)))
+    # The features take few values, so equal examples collapse into far fewer weighted ones.
     examples, n_examples = materialize_counted(
-        labelled.selectExpr("variant", *NUMERIC_FEATURES, "double(taken) AS label")
+        labelled.groupBy("variant", *NUMERIC_FEATURES, F.expr("double(taken) AS label")).count()
     )
     if n_examples == 0:
         return PipelineModel([])
     stages = [
         FeatureHasher(inputCols=["variant"], outputCol="arm", numFeatures=64),
         VectorAssembler(inputCols=["arm", *NUMERIC_FEATURES], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4),
+        LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -136,13 +136,12 @@ def _can_reach(shared: Column, min_sim: int) -> Column:
 
 def _by_combination(kinds: DataFrame, k: int, min_sim: int) -> DataFrame:
     """Each kind with the smallest holders of every combination of its common tags."""
-    combinations = (
+    combinations = materialize(
         kinds.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(common)) - 1))"))
         .where(_can_reach(F.bit_count("mask"), min_sim))
         .withColumn("shared", F.expr("filter(common, (tag, place) -> getbit(mask, place) = 1)"))
         .select("block", "shared", "item_id", "size", "ids")
     )
-    combinations = materialize(combinations)
     holders = combinations.selectExpr(
         "block", "shared", "size AS other_size", "explode(ids) AS neighbor_id"
     )

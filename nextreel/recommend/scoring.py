@@ -101,6 +101,9 @@ def blended_scores(
         require_blend_weight(weight)
     sources = dict(zip(SIDES, (collaborative, content)))
     long = large_groups(interactions, ["user_id"], LONG_HISTORY)
+    if long is not None:
+        # Both ways of scoring read the sides, which may be costly to compute.
+        sources = {side: materialize(source) for side, source in sources.items()}
     scores = map_groups(
         _evidence(interactions, sources, without=long),
         "user_id",

@@ -1,4 +1,4 @@
-"""Streams of log records. Records can be weeks late, so none of these sets a watermark."""
+"""Streams of log records. Records can be weeks late, so by default none is ever too late."""
 
 from datetime import timedelta
 
@@ -38,14 +38,20 @@ def follow_run_logs(
 
 
 def follow_level_counts(
-    spark: SparkSession, records: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    records: str,
+    output: str,
+    max_delay: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Count records per module and level in five-minute windows.
 
     Keeps ``counts``. The state is one number per window, module and level, whatever the traffic.
+    If records are never later than some ``max_delay``, such as "30 days", older state is freed.
     """
+    tagged = with_module(at_least_level(pace.read(spark, LOG_RECORDS, records)))
     counts = (
-        with_module(at_least_level(pace.read(spark, LOG_RECORDS, records)))
+        (tagged if max_delay is None else tagged.withWatermark("ts", max_delay))
         .groupBy(F.window("ts", "5 minutes"), "module", "level")
         .count()
         .selectExpr("window.start AS window_start", "module", "level", "count AS n_records")

@@ -50,7 +50,7 @@ def test_hand_worked_commits(spark, monkeypatch, crowded_rows):
     records = [(name, *it.split(":")) for name, case in CASES.items() for it in case[0].split()]
     changed = spark.createDataFrame(records, FILE_CHANGES.schema)
     checked = changes.check(changed)
-    verdicts = changes.commit_verdicts(changed.select("commit_id"), checked)
+    verdicts = changes.commit_verdicts(changed, checked)
     assert_rows(
         verdicts.select("commit_id", "verdict", "exit_code"),
         [(name, case[1], int(case[1] == "rejected")) for name, case in CASES.items()],

@@ -76,6 +76,16 @@ def test_level_counts(spark, odd_dir, tmp_path):
     assert_matches_sql(stored.read("counts"), "stream_log_level_counts", odd_dir)
 
 
+def test_level_counts_free_their_state_when_the_delay_is_bounded(spark, odd_dir, tmp_path):
+    feed, store = Feed(tmp_path, tables.LOG_RECORDS, order_by="ts"), Store(spark, tmp_path / "out")
+    for _ in range(3):
+        feed.deliver()
+    query = logs.follow_level_counts(spark, feed.location, store.root, "1 day", ONE_BY_ONE)
+    query.awaitTermination()
+    assert_matches_sql(store.read("counts"), "stream_log_level_counts", odd_dir)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < store.read("counts").count()
+
+
 def test_error_bursts(spark, odd_dir, tmp_path):
     stored = followed(spark, tmp_path, logs.follow_error_bursts, Feed(tmp_path, tables.LOG_RECORDS))
     assert_matches_sql(stored.read("bursts"), "stream_error_bursts", odd_dir)
