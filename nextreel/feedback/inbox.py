@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextreel.functions import events
-
-EVENT_FIELDS = ("event_id", "user_id", "item_id", "ts", "weight")
+from nextreel.functions.events import EVENT_FIELDS
 
 # How the deliveries of one event, or partial results for it, fold into one row.
 DELIVERY_RULES = {

@@ -6,47 +6,54 @@ from pyspark.sql import functions as F
 from nextreel.functions.binding import let
 from nextreel.functions.clock import DATE_TIME, OFFSET_HOURS, parse_instant
 
-# VARIANT keeps each value's JSON type, so that 7, 7.0 and "7" can be told apart.
-_ENVELOPE = (
-    "ARRAY<STRUCT<event_id: VARIANT, user_id: VARIANT, item_id: VARIANT, ts: VARIANT, "
-    "weight: VARIANT, seal: STRING>>"
-)
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+EVENT_FIELDS = ("event_id", "user_id", "item_id", "ts", "weight")
+
+# Every JSON string, field names included, gets this mark in front before it is parsed. All values
+# can then be read as text, which never fails, and 7 can still be told from "7".
+_MARK = "s"
+_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_FIELD_TYPES = ", ".join(f"{_MARK}{name}: STRING" for name in EVENT_FIELDS)
+_ENVELOPE = f"items ARRAY<STRUCT<{_FIELD_TYPES}, seal: STRING>>, _corrupt_record STRING"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 _ZONED_TIME = rf"\A{DATE_TIME}(?:\.[0-9]{{1,6}})?(?:Z|{OFFSET_HOURS}:[0-5][0-9])\z"
 
 
 def json_object(payload: Column) -> Column:
-    """The event fields of ``payload`` as variants; null unless it is exactly one JSON object.
+    """A struct of the raw ``EVENT_FIELDS``; null unless ``payload`` is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores the rest. The payload is therefore put
     in an array ahead of a seal that it cannot forge, and must leave that seal in second place.
     """
+    marked = F.regexp_replace(payload, _STRING_TOKEN, f'"{_MARK}$1')
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return let(
-        F.from_json(sealed, _ENVELOPE, _STANDARD_JSON),
-        lambda values: F.when(F.get(values, 1)["seal"] == seal, F.get(values, 0)),
-    )
+    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
+    def unpack(envelope: Column) -> Column:
+        event, second = F.get(envelope["items"], 0), F.get(envelope["items"], 1)
+        is_sound = envelope["_corrupt_record"].isNull() & (second["seal"] == seal)
+        fields = [event[_MARK + name].alias(name) for name in EVENT_FIELDS]
+        return F.when(is_sound & event.isNotNull(), F.struct(*fields))
 
-def _typed(value: Column, json_types: str, spark_type: str) -> Column:
-    has_type = F.schema_of_variant(value).rlike(rf"\A(?:{json_types})")
-    return F.when(has_type, F.try_variant_get(value, "$", spark_type))
+    return let(F.from_json(sealed, _ENVELOPE, _STANDARD_JSON), unpack)
 
 
-def json_string(value: Column) -> Column:
-    """The text of a JSON string; null for any other value."""
-    return _typed(value, "STRING", "string")
+def json_string(raw: Column) -> Column:
+    """The text of a raw field that is a JSON string; null for any other value."""
+    return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2)))
 
 
-def json_integer(value: Column) -> Column:
-    """An integer literal that fits 64 bits; null for any other value."""
-    return _typed(value, "BIGINT", "bigint")
+def json_integer(raw: Column) -> Column:
+    """A raw field that is an integer literal fitting 64 bits; null for any other value."""
+    return F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast("bigint"))
 
 
-def json_number(value: Column) -> Column:
-    """A JSON number as a double; null for any other value."""
-    return _typed(value, "BIGINT|DECIMAL|DOUBLE", "double")
+def json_number(raw: Column) -> Column:
+    """A raw field that is a JSON number, as a double; null for any other value."""
+    return F.when(raw.rlike(r"\A-?[0-9]"), raw.try_cast("double"))
 
 
 def zoned_time(text: Column) -> Column:

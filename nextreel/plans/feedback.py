@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from nextreel.feedback import habits, monitoring
 from nextreel.feedback import interactions as signals
-from nextreel.feedback.inbox import EVENT_FIELDS
 from nextreel.functions.clock import month_label
+from nextreel.functions.events import EVENT_FIELDS
 from nextreel.jobs import feedback as jobs
 from nextreel.operators.partitioning import stack
 from nextreel.plans.inputs import CUTOFF, stored_pairs

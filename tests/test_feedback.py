@@ -1,15 +1,19 @@
 """Validating, merging and summarising feedback."""
 
 import json
+import math
+import random
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from nextreel.feedback import monitoring
 from nextreel.feedback.inbox import validate
 from nextreel.feedback.interactions import interactions
+from nextreel.functions.events import EVENT_FIELDS
 from nextreel.jobs import feedback as jobs
 from nextreel.plans.feedback import approx_feedback_quantiles, approx_title_audience
 from nextreel.sources.store import Store
@@ -70,6 +74,50 @@ def test_every_payload_gets_its_first_failed_check(spark):
     assert_rows(validate(inbox).select("payload", "outcome"), expected)
 
 
+def test_very_long_payloads_are_read_whole(spark):
+    name = '"\\\N{CHERRY BLOSSOM}' * 200_000
+    texts = [event(event_id=name, weight=0.1 + 0.2), event(event_id=name)[:1_000_000]]
+    checked = validate(spark.createDataFrame([(text,) for text in texts], "payload STRING"))
+    outcomes = rows(checked.select("outcome", checked["event_id"] == name, "weight"))
+    assert outcomes == [("accepted", True, 0.1 + 0.2), ("malformed", None, None)]
+
+
+def plain_outcome(payload):
+    """The checks by way of Python's own JSON and time parsers."""
+    try:
+        fields = json.loads(payload, parse_constant=int)
+    except ValueError:
+        return "malformed"
+    if not isinstance(fields, dict):
+        return "malformed"
+    event_id, *ids, ts, weight = map(fields.get, EVENT_FIELDS)
+    ids_fit = all(type(it) is int and -(2**63) <= it < 2**63 for it in ids)
+    if not (isinstance(event_id, str) and event_id and ids_fit):
+        return "bad_id"
+    try:
+        shape = r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)"
+        datetime.fromisoformat(re.fullmatch(shape, ts)[0])
+    except (TypeError, ValueError):
+        return "bad_time"
+    return "accepted" if type(weight) in (int, float) and 0 < weight < math.inf else "bad_weight"
+
+
+def test_damaged_payloads_are_checked_as_python_would(spark):
+    # Made up for the test: good events with a few characters changed at random.
+    rng, texts = random.Random(6), set()
+    snippets = [*'{}[]",:\\ -+.eE0129\t\n', "", "null", '{"a":1,"a":2}', ',"weight":[]', "9" * 20]
+    nested = event(', "ts": {"a": 1, "a": {}}, "x": 1'), event(', "weight": [{"a": 1, "a": 2}]')
+    for _ in range(20_000):
+        text = rng.choice([*PAYLOADS["accepted"], *nested])
+        for _ in range(rng.randrange(3)):
+            place = rng.randrange(len(text))
+            text = text[:place] + rng.choice(snippets) + text[place + rng.randrange(2) :]
+        texts.add(text)
+    inbox = spark.createDataFrame([(text,) for text in texts], "payload STRING")
+    outcomes = rows(validate(inbox).select("payload", "outcome"))
+    assert [(text, got) for text, got in outcomes if got != plain_outcome(text)] == []
+
+
 def test_ingest_keeps_the_first_good_line_and_a_rerun_adds_nothing(spark, tmp_path):
     texts = [event(weight=0), event(ts="2025-03-04T05:06:07.5+09:00"), event(weight=3)]
     lines = [(number, None, text) for number, text in enumerate(texts)]
