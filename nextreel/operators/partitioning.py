@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextreel.session import is_local
 from nextreel.sources.scratch import materialize
 
 # Up to this many large groups are named in a filter.
@@ -15,8 +16,11 @@ LISTED_GROUPS = 256
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have in this session."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        # Spark's default of 200 would only slow one machine down.
+        return 2 * cores
+    return max(int(spark.conf.get(setting)), cores)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

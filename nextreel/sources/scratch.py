@@ -14,6 +14,7 @@ from functools import cache, wraps
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nextreel.session import is_local
 from nextreel.sources.files import TemporaryFolder
 
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -25,7 +26,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="nextreel-"))
     return context.getCheckpointDir()
