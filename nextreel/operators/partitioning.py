@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextreel.session import is_local
+from nextreel.sources import files
 from nextreel.sources.scratch import materialize
 
 # Up to this many large groups are named in a filter.
 LISTED_GROUPS = 256
+# An input with less than this for every core is too small for its scan to occupy them all.
+SMALL_INPUT_BYTES = 8 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -32,6 +35,17 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def widen(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores; any other input is left as it is."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    inputs = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(inputs) < cores:
+        return rows
+    n_bytes = sum(files.size_of(spark, location) for location in inputs)
+    return rows.repartition(cores) if n_bytes < cores * SMALL_INPUT_BYTES else rows
+
+
 def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with a table that may be skewed on the aggregate's key.
 

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The length in bytes of a file, named by its URI as in ``DataFrame.inputFiles``."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern."""
     system, path = _locate(spark, pattern)

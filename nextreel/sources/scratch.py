@@ -4,7 +4,6 @@ A result that several steps read is written there as Parquet. Unlike a cache, it
 of executors, and Spark plans the later joins from its true size.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
@@ -21,15 +20,17 @@ _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", d
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may do without."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without; it then works in its SQL warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nextreel-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 @cache
