@@ -64,16 +64,25 @@ def _alike(got, wanted) -> bool:
 
 def run_sql(name: str, data_dir: Path | str) -> pa.Table:
     """The result of a statement in ``nextreel.plans.sql`` on the tables in ``data_dir``."""
+    return _run(statement(name), data_dir)
+
+
+def _run(sql: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(database.sql(statement(name)))
+        return pa.table(database.sql(sql))
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> None:
-    """Check column names, their order and all rows against a statement."""
-    expected = run_sql(name, data_dir)
+    """``assert_matches_statement`` for a statement in ``nextreel.plans.sql``."""
+    assert_matches_statement(result, statement(name), data_dir)
+
+
+def assert_matches_statement(result: DataFrame, sql: str, data_dir: Path | str) -> None:
+    """Check column names, their order and all rows against a DuckDB statement."""
+    expected = _run(sql, data_dir)
     assert result.columns == expected.column_names
     assert_rows(result, rows(expected))
 
