@@ -41,7 +41,7 @@ def remove_boilerplate(
     lines = store(_lines(docs, site))
     doomed = lines.join(store(widespread_lines(lines, min_sites, precision)), "line")
     if keep_first:
-        doomed = doomed.where("key != first_key")
+        doomed = doomed.where("NOT doc_id <=> first_id")
     places = store(doomed.groupBy(*KEY).agg(F.collect_set("place").alias("places")))
 
     def columns(found: Column) -> dict[str, Column]:
@@ -59,9 +59,9 @@ def remove_boilerplate(
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 10) -> DataFrame:
-    """``(line, n_sites, is_exact, first_key)`` for the lines with at least ``min_sites`` sites.
+    """``(line, n_sites, is_exact, first_id)`` for the lines with at least ``min_sites`` sites.
 
-    ``lines`` has a row ``(line, site, key)`` for every occurrence.
+    ``lines`` has a row ``(line, site, doc_id)`` for every occurrence.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be positive")
@@ -69,27 +69,27 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 10) -> D
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", precision))
     estimated = store(
         lines.groupBy("line")
-        .agg(estimate.alias("n_sites"), F.min("key").alias("first_key"))
+        .agg(estimate.alias("n_sites"), F.min("doc_id").alias("first_id"))
         .where(F.col("n_sites") >= min_sites - doubt)
     )
     is_clear = F.col("n_sites") > min_sites + doubt
     counted = (
         lines.join(estimated.where(~is_clear), "line", "semi")
         .groupBy("line")
-        .agg(F.count_distinct("site").alias("n_sites"), F.min("key").alias("first_key"))
+        .agg(F.count_distinct("site").alias("n_sites"), F.min("doc_id").alias("first_id"))
         .where(F.col("n_sites") >= min_sites)
     )
     clear = estimated.where(is_clear).withColumn("is_exact", F.lit(False))
     both = clear.unionByName(counted.withColumn("is_exact", F.lit(True)))
-    return both.select("line", "n_sites", "is_exact", "first_key")
+    return both.select("line", "n_sites", "is_exact", "first_id")
 
 
 def _lines(docs: DataFrame, site: str | Column) -> DataFrame:
-    """``(*KEY, site, place, line)`` for the lines that are not blank; site and line are hashes."""
+    """``(doc_id, *KEY, site, place, line)`` per line that is not blank, with site and line hashed."""
     parts = F.posexplode(F.split(whole_text(), "\n")).alias("place", "line")
     return (
-        docs.select(*document_key(), F.xxhash64(site).alias("site"), "text")
-        .select(*KEY, "site", parts)
+        docs.select("doc_id", *document_key(), F.xxhash64(site).alias("site"), "text")
+        .select("doc_id", *KEY, "site", parts)
         .withColumn("line", F.btrim("line", F.lit(_PADDING)))
         .where("line != ''")
         .withColumn("line", F.xxhash64("line"))

@@ -36,10 +36,10 @@ class RandomField:
         batches: Sequence[tuple[Graph, np.ndarray]],
         shape: tuple[int, int, int],
         epochs: int = 12,
-        rate: float = 0.4,
-        decay: float = 0.002,
+        rate: float = 0.6,
+        decay: float = 0.01,
     ) -> "RandomField":
-        """Maximise the likelihood of the labels with AdaGrad.
+        """Maximise the likelihood of the labels with AdaGrad, averaging mostly the later steps.
 
         ``shape`` gives the numbers of features, of edge types and of labels.
         """
@@ -50,12 +50,15 @@ class RandomField:
         )
         parameters = field.weights, field.couplings
         squares = [np.full_like(values, 0.1) for values in parameters]
-        for graph, labels in list(batches) * epochs:
+        means = [np.zeros_like(values) for values in parameters]
+        for step, (graph, labels) in enumerate(list(batches) * epochs):
             for values, summed, slope in zip(parameters, squares, field._gradient(graph, labels)):
                 slope -= decay * values
                 summed += slope**2
                 values += rate * slope / np.sqrt(summed)
-        return field
+            for values, mean in zip(parameters, means):
+                mean += (values - mean) * 4 / (step + 4)
+        return cls(*means)
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """Each node's distribution over the labels."""

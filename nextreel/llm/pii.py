@@ -29,15 +29,16 @@ from nextreel.operators.partitioning import widen
 LEARNED_KINDS = ("name", "address", "local_phone", "account", "secret")
 LABELS = ("other", "pattern", *LEARNED_KINDS)
 # The field marks a mention only if it is this sure.
-MIN_BELIEF = 0.7
+MIN_BELIEF = 0.75
 # Characters of text whose mentions form one graph.
 GRAPH_CHARS = 1 << 19
+EXAMPLES_PER_STEP = 100
 
 _CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
 _MENTION = re.compile(rf"[0-9{_CAPITALS}]\w*+(?:(?:[-/]|['’](?!s\b))\w++)*+")
 _NAME_IN_ADDRESS = re.compile("[a-z]{3,}")
 _JOINT = re.compile(r"\)? \(?|[.)-]")
-_N_FEATURES, _N_EDGE_TYPES = 8, 3
+_N_FEATURES, _N_EDGE_TYPES = 10, 3
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -64,29 +65,34 @@ class _Mentions:
         flat = (np.fromiter(chain.from_iterable(pairs), np.int64) for pairs in edges)
         return Graph(numbers, [nodes.reshape(-1, 2) for nodes in flat])
 
+    def feature_uses(self) -> set[tuple[int, tuple[int, str]]]:
+        """The distinct pairs of a text's number and a feature with its value."""
+        rows = zip(self.places, self.features)
+        return {(place[0], entry) for place, row in rows for entry in enumerate(row)}
+
     def _read(self, number: int, text: str) -> None:
         nodes_of: dict[str, list[int]] = {}
         addresses: dict[str, int] = {}
-        last_end = None
+        last_end = -4
         for start, end, kind in _mentions(text, self.matches[number]):
             node, word = len(self.places), text[start:end]
-            self.places.append((number, start, end, kind))
-            self.features.append(_features(text, start, end, kind or _shape(word)))
-            if last_end is not None and start - last_end < 4:
-                if _JOINT.fullmatch(text, last_end, start):
-                    self.chained.append((node - 1, node))
-            last_end = end
+            n_earlier, is_chained = 0, start - last_end < 4 and _JOINT.fullmatch(text, last_end, start)
+            if is_chained:
+                self.chained.append((node - 1, node))
             if kind == "email":
                 user = word.partition("@")[0].lower()
                 addresses.update(dict.fromkeys(_NAME_IN_ADDRESS.findall(user), node))
             elif not kind and len(word) > 2:
-                nodes_of.setdefault(word.casefold().replace("-", ""), []).append(node)
-        for word, nodes in nodes_of.items():
-            # To the previous and to the first mention: few edges, yet any two are two steps apart.
-            if len(nodes) > 1:
-                self._repeated += [*zip(nodes, nodes[1:]), *zip(repeat(nodes[0]), nodes[2:])]
-            if word in addresses:
-                self._similar.append((addresses[word], nodes[0]))
+                earlier = nodes_of.setdefault(word.casefold().replace("-", ""), [])
+                # To the first and the previous mention: few edges, yet any two are two steps apart.
+                if n_earlier := min(len(earlier), 2):
+                    self._repeated += zip({earlier[0], earlier[-1]}, repeat(node))
+                earlier.append(node)
+            role = f"{n_earlier} {bool(is_chained)}"
+            self.places.append((number, start, end, kind))
+            self.features.append((kind or _shape(word), role, *_context(text, start, end)))
+            last_end = end
+        self._similar += [(at, nodes_of[it][0]) for it, at in addresses.items() if it in nodes_of]
 
 
 def _mentions(text: str, matches: list[Span]) -> Iterator[tuple[int, int, str | None]]:
@@ -115,20 +121,22 @@ def _shape(word: str) -> str:
     return f"digits {min(n_digits, 20)} {min(len(word) - n_digits, 3)}"
 
 
-def _features(text: str, start: int, end: int, shape: str) -> tuple[str, ...]:
-    """A mention's shape and spelling, and the words and marks on either side of it."""
-    third, second, first = ("", "", "", *text[max(start - 40, 0) : start].lower().split())[-3:]
-    following = text[end : end + 16].lower().split(None, 1)
+def _context(text: str, start: int, end: int) -> tuple[str, ...]:
+    """A mention's spelling, and the words and marks on either side of it."""
+    third, second, first = ("", "", "", *text[max(start - 40, 0) : start].split())[-3:]
+    following = text[end : end + 16].split(None, 1)
     cue = first.strip(punctuation) or second.strip(punctuation) or third.strip(punctuation)
+    # Within a run of capitalised words, what stands before the run matters too.
+    opener = (third if second.istitle() else second) if first.istitle() else ""
     return (
-        shape,
         text[start:end].lower(),
-        cue,
-        f"{second} {first}",
-        first,
-        first[-1:] if not first[-1:].isalpha() else "a",
+        cue.lower(),
+        f"{second} {first}".lower(),
+        second if first.istitle() else "",
+        opener.lower(),
+        "a" if first[-1:].isalpha() else first[-1:],
         text[end : end + 1],
-        following[0].strip(punctuation) if following else "",
+        following[0].strip(punctuation).lower() if following else "",
     )
 
 
@@ -139,6 +147,23 @@ class Tagger:
     vocabulary: tuple[dict[str, int], ...]
     field: RandomField
 
+    @classmethod
+    def fit(cls, examples: Sequence[tuple[str, Sequence[Span] | None]], min_count: int) -> "Tagger":
+        """Train on texts and their spans."""
+        batches = [
+            (_Mentions([text for text, _ in some]), [spans or () for _, spans in some])
+            for some in bundles(examples, lambda example: 1, EXAMPLES_PER_STEP)
+        ]
+        # Counted once per example, or a name that recurs there would simply be memorised.
+        counts = Counter(entry for mentions, _ in batches for _, entry in mentions.feature_uses())
+        common = sorted(entry for entry, count in counts.items() if count >= min_count)
+        vocabulary = tuple({} for _ in range(_N_FEATURES))
+        for number, (feature, value) in enumerate(common, _N_FEATURES):
+            vocabulary[feature][value] = number
+        labelled = [(it.graph(vocabulary), _labels(it, spans)) for it, spans in batches]
+        shape = _N_FEATURES + len(common), _N_EDGE_TYPES, len(LABELS)
+        return cls(vocabulary, RandomField.fit(labelled, shape))
+
     def spans_of(self, texts: Sequence[str]) -> list[list[Span]]:
         """Per text its pattern matches and then the field's finds, each by kind and start."""
         mentions = _Mentions(texts)
@@ -161,31 +186,17 @@ class Tagger:
             yield from zip(some, self.spans_of(some))
 
 
-def learn_tagger(examples: DataFrame, max_chars: int = 5_000_000, min_count: int = 4) -> Tagger:
+def learn_tagger(examples: DataFrame, max_chars: int = 5_000_000, min_count: int = 10) -> Tagger:
     """Learn from ``examples``: texts with the ``spans`` of ``LEARNED_KINDS`` in them.
 
     They may be annotated by hand or come from ``pii_training``. Training runs in one process,
-    so more than ``max_chars`` characters are refused. Feature values seen fewer than
-    ``min_count`` times count as unknown. Without examples, only the patterns find anything.
+    so more than ``max_chars`` characters are refused. Feature values in fewer than
+    ``min_count`` examples count as unknown. Without examples, only the patterns find anything.
     """
     examples = examples.select(readable_text().alias("text"), "spans").where("text != ''")
     if (examples.agg(F.sum(F.length("text"))).first()[0] or 0) > max_chars:
         raise ValueError(f"the examples have more than {max_chars} characters")
-    rows = examples.orderBy(F.xxhash64("text"), "text").collect()
-    batches = [
-        (_Mentions([row.text for row in some]), [row.spans or () for row in some])
-        for some in bundles(rows, lambda row: 1, 100)
-    ]
-    counts = Counter(
-        entry for mentions, _ in batches for row in mentions.features for entry in enumerate(row)
-    )
-    common = sorted(entry for entry, count in counts.items() if count >= min_count)
-    vocabulary = tuple({} for _ in range(_N_FEATURES))
-    for number, (feature, value) in enumerate(common, _N_FEATURES):
-        vocabulary[feature][value] = number
-    labelled = [(it.graph(vocabulary), _labels(it, spans)) for it, spans in batches]
-    shape = _N_FEATURES + len(common), _N_EDGE_TYPES, len(LABELS)
-    return Tagger(vocabulary, RandomField.fit(labelled, shape))
+    return Tagger.fit(examples.orderBy(F.xxhash64("text"), "text").collect(), min_count)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

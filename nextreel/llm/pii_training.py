@@ -42,7 +42,7 @@ CUES = {
 STREET_FORMS = "{n} {w} Street|{n} {w} Road|{n} {w} Avenue|{n} {w} Lane|{w} Straße {n}|{n} Rue {w}|Calle {w} {n}"
 # Forms of values: # is a digit, ^ a capital, % a hexadecimal digit and * a letter or digit.
 FORMS = {
-    "local_phone": ("###-###-####", "(###) ###-####", "0### #######", "0# ## ## ## ##", "###-####"),
+    "local_phone": ("###-###-####", "### ### ####", "0### #######", "0# ## ## ## ##", "###-####"),
     "account": ("#" * 16, "#" * 15, "####-####-####-####", "^^" + "#" * 20, "###-##-####"),
     "secret": ("%" * 40, "%" * 32, "*" * 23 + "#", "sk_" + "*" * 31 + "#", "*" * 9 + "#"),
     "figure": (
@@ -56,7 +56,7 @@ _ALPHABETS = {"#": digits, "^": ascii_uppercase, "%": digits + "abcdef", "*": as
 _Insert = tuple[str, str, str]
 
 
-def training_examples(docs: DataFrame, n_examples: int = 2000, seed: int = 0) -> DataFrame:
+def training_examples(docs: DataFrame, n_examples: int = 3000, seed: int = 0) -> DataFrame:
     """``n_examples`` rows ``(text, spans)``, made of short excerpts of a uniform sample of ``docs``.
 
     A corpus with fewer texts lends each several times. Null texts count as empty.
@@ -98,9 +98,13 @@ def planted(excerpt: str, random: Random) -> tuple[str, list[Span]]:
         syllables = (random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(3))
         return "".join(syllables).capitalize()
 
-    for kind in random.sample([*CUES, "name", "name", "title", "title"], 3):
-        for insert in _inserts(kind, random, capitalised):
-            slots.insert(random.randint(0, len(slots)), insert)
+    kinds = random.sample([*CUES, "name", "name", "title", "title"], 3)
+    inserts = [insert for kind in kinds for insert in _inserts(kind, random, capitalised)]
+    random.shuffle(inserts)
+    # Every insert gets a gap of its own, so that no two run together.
+    slots += [("and", "", "")] * (len(inserts) - len(slots))
+    for gap, insert in zip(sorted(random.sample(range(len(slots)), len(inserts)))[::-1], inserts):
+        slots.insert(gap, insert)
     spans, reached = [], 0
     for phrase, kind, value in slots:
         if kind in LEARNED_KINDS:
@@ -115,6 +119,11 @@ def _inserts(kind: str, random: Random, capitalised: Callable[[], str]) -> Itera
     cue = random.choice(CUES[kind].split("|"))
     if kind in ("name", "title"):
         words = [capitalised() for _ in range(random.choice([1, 2, 2, 2, 3]))]
+        if kind == "title" and random.random() < 0.15:
+            # Headlines and keyword spam are long runs of capitalised words.
+            words = random.choices(words + [capitalised() for _ in words], k=random.randint(4, 12))
+        elif kind == "title" and random.random() < 0.15:
+            words = [word.upper() for word in words]
         value = " ".join(words)
         for _ in range(random.choice([0, 0, 1, 1, 2, 3, 5, 9])):
             again = random.choice([value, words[0], words[-1], words[-1]])

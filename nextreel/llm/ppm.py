@@ -56,6 +56,9 @@ class ContextTree:
         shorter, found = _find(self._grams, tail(self._grams, n_context_bytes))
         self._excluded = np.add.reduceat(self._counts[shorter] * found, firsts)
 
+    def __len__(self) -> int:
+        return len(self._grams)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs after the bytes before it."""
         chances = np.ones(len(grams))
