@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SECOND = timedelta(seconds=1)
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 # Patterns for the parts of an ISO time. Whether the day exists is left to ``parse_instant``.
 DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"

@@ -1,8 +1,9 @@
 """Jobs that take feedback in and keep the tables derived from it."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextreel.feedback.inbox import failed_lines, first_deliveries, resent_lines, validate
@@ -17,6 +18,7 @@ from nextreel.feedback.interactions import (
 from nextreel.feedback.monitoring import audience_sketches
 from nextreel.functions.clock import utc_month
 from nextreel.operators.partitioning import stack
+from nextreel.sources.merging import aggregating, merge_by_key
 from nextreel.sources.scratch import frees_scratch, materialize, scratch_location
 from nextreel.sources.store import Commit, Store
 from nextreel.sources.tables import FEEDBACK, FEEDBACK_INBOX
@@ -35,46 +37,78 @@ def ingest_feedback(spark: SparkSession, inbox: str, output: str) -> None:
         commit.write("quarantine", set_aside)
 
 
-def merge_load(store: Store, load: date, interactions: DataFrame) -> None:
+class Load(NamedTuple):
+    """Arrivals of one UTC ``month``: how many, and the last one's time in microseconds."""
+
+    month: date
+    n_rows: int
+    until: int
+
+
+def merge_load(store: Store, load: Load, interactions: DataFrame) -> None:
     """Fold the interactions of one load into the stored ones, unless that was done before."""
-    merged = store.snapshot().notes.get("loads", [])
-    if load.isoformat() not in merged:
-        with store.commit(loads=[*merged, load.isoformat()]) as commit:
-            _fold_into(commit, interactions.withColumn("load", F.lit(load)))
+    notes, month = store.snapshot().notes, load.month.isoformat()
+    if "merged_until" not in notes or load.until > notes["merged_until"]:
+        loads = notes.get("loads", {})
+        loads[month] = loads.get(month, 0) + load.n_rows
+        with store.commit(loads=loads, merged_until=load.until) as commit:
+            _fold_into(commit, interactions.withColumn("load", F.lit(load.month)))
 
 
 def _fold_into(commit: Commit, loaded: DataFrame) -> None:
     rows = loaded.selectExpr(*PAIR, *PAIR_RULES, "load AS last_load")
-    commit.accumulate("interactions", rows, PAIR, {**PAIR_RULES, "last_load": "max(last_load)"})
+    fold = aggregating(PAIR, {**PAIR_RULES, "last_load": "max(last_load)"})
+    merge_by_key(commit, "interactions", rows, "user_id", fold)
+
+
+def _loads_in(arrivals: DataFrame) -> list[Load]:
+    by_month = arrivals.groupBy(utc_month("received_at"))
+    counted = by_month.agg(F.count("*"), F.unix_micros(F.max("received_at")))
+    return sorted(map(Load._make, counted.collect()))
+
+
+def unmerged_feedback(feedback: DataFrame, store: Store) -> DataFrame:
+    """The rows that arrived after the last merged one, by a filter that skips older files.
+
+    Fails if rows have since been slipped in before that time, as they would never be merged.
+    """
+    notes = store.snapshot().notes
+    if "merged_until" not in notes:
+        return feedback
+    is_new = F.col("received_at") > F.timestamp_micros(F.lit(notes["merged_until"]))
+    # Counting all rows takes only the files' footers; old rows are read only if that is off.
+    if feedback.count() - feedback.where(is_new).count() != sum(notes["loads"].values()):
+        for load in _loads_in(feedback.where(~is_new)):
+            if load.n_rows != notes["loads"].get(load.month.isoformat()):
+                raise ValueError(f"the arrivals of {load.month:%Y-%m} changed after their merge")
+    return feedback.where(is_new)
 
 
 @frees_scratch
 def upsert_interactions(
     spark: SparkSession, feedback: str, output: str, open_month: date | None = None
 ) -> None:
-    """Merge each month of arrivals that is not merged yet into the stored interactions.
+    """Merge the feedback that has arrived since the last run into the stored interactions.
 
-    A month is merged once, so name the month that is still filling as ``open_month`` to hold it
-    and all later ones back. Keeps ``interactions``; the note ``loads`` lists the merged months.
+    Each month is committed on its own, and one that is still filling is continued by the next run.
+    ``open_month`` holds that month and later ones back. Keeps ``interactions``; the note ``loads``
+    has the number of arrivals merged per month.
     """
-    arrived = valid_feedback(FEEDBACK.read(spark, feedback))
+    store = Store(spark, output)
+    arrived = unmerged_feedback(FEEDBACK.read(spark, feedback), store)
     if open_month is not None:
         arrived = arrived.where(received_before(open_month.replace(day=1)))
-    store = Store(spark, output)
-    merged = [date.fromisoformat(load) for load in store.snapshot().notes.get("loads", [])]
-    pending = arrived.withColumn("load", utc_month("received_at"))
-    pending = fold_pairs(pending.where(~F.col("load").isin(merged)), "load")
+    pending = fold_pairs(valid_feedback(arrived), utc_month("received_at").alias("load"))
 
     # One pass over the feedback prepares all pending loads, however many there are.
-    staging, found = scratch_location(spark), Observation()
-    observed = pending.observe(found, F.collect_set("load").alias("loads"))
-    observed.write.partitionBy("load").parquet(staging)
-    reader = spark.read.schema(pending.drop("load").schema)
-    for load in sorted(found.get["loads"]):
-        merge_load(store, load, reader.parquet(f"{staging}/load={load}"))
+    staging = scratch_location(spark)
+    pending.write.partitionBy("load").parquet(staging)
+    staged = spark.read.schema(pending.schema).parquet(staging)
+    for load in _loads_in(arrived):
+        merge_load(store, load, staged.where(F.col("load") == load.month))
     if store.latest_version() == 0:
         with store.commit() as commit:
-            _fold_into(commit, pending.limit(0))
+            _fold_into(commit, staged)
 
 
 @frees_scratch

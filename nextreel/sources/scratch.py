@@ -66,12 +66,15 @@ def frees_scratch(job: Callable) -> Callable:
     return scoped
 
 
-def write_measured(rows: DataFrame, location: str, **measures: Column) -> dict:
-    """Write ``rows`` to a new folder; return ``n_rows`` and ``measures`` from the same pass."""
+def write_measured(rows: DataFrame, location: str, *by: str, **measures: Column) -> dict:
+    """Write ``rows`` to a new folder, partitioned ``by`` columns, if any.
+
+    Returns ``n_rows`` and the aggregates ``measures`` from the same pass.
+    """
     observation = Observation()
     measures = {"n_rows": F.expr("count(*)"), **measures}
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, *named).write.parquet(location)
+    rows.observe(observation, *named).write.parquet(location, partitionBy=list(by) or None)
     return observation.get
 
 

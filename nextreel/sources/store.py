@@ -4,19 +4,20 @@ Data folders are written once and never changed. A numbered manifest names the f
 up each table, and writing it is the last step of a commit. Readers therefore see a whole run or
 none of it, a rerun replaces what they see, and earlier versions stay readable.
 
-Incremental jobs add a folder with just their changes, which readers merge with the earlier ones.
+Incremental jobs either add a folder with just their changes, which supersede earlier rows when the
+table is read, or replace some of a table's buckets (see ``merging``).
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +27,9 @@ from nextreel.sources.scratch import write_measured
 # A table with more parts than this has its newest ones merged into one.
 MAX_PARTS = 16
 
-_DATA_FOLDER = re.compile(r"[^/]+/(?P<version>[0-9]+)-[0-9a-f]{12}$")
+_DATA_FOLDER = re.compile(
+    r"(?P<whole>[^/]+/(?P<version>[0-9]+)-[0-9a-f]{12})(?P<bucket>/_bucket=-?[0-9]+)?$"
+)
 _log = logging.getLogger(__name__)
 
 
@@ -51,21 +54,28 @@ class Snapshot:
             raise KeyError(f"{where} has no table {name!r}, only {sorted(self._tables)}")
         return self._merged(self._tables[name], self._tables[name]["parts"])
 
+    def buckets(self, name: str) -> list[int]:
+        """The buckets that have rows, of a table that is written by ``replace_buckets``."""
+        return [part["bucket"] for part in self._tables[name]["parts"]]
+
+    def read_buckets(self, name: str, buckets: Iterable[int]) -> DataFrame:
+        """The rows in some buckets of such a table; the files of the others are not opened."""
+        table, wanted = self._tables[name], set(buckets)
+        return self._merged(table, [part for part in table["parts"] if part["bucket"] in wanted])
+
     def folder(self, name: str) -> str:
         """The location of something that is not a table, such as a saved MLlib model."""
         return f"{self._root}/{self._folders[name]}"
 
     def _scan(self, table: dict, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.parquet(*[f"{self._root}/{folder}" for folder in folders])
+        schema = StructType.fromJson(table["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self._root}/{it}" for it in folders])
 
     def _merged(self, table: dict, parts: list[dict]) -> DataFrame:
         if len(parts) == 1 or not table["keys"]:
             return self._scan(table, *[part["rows"] for part in parts])
-        if table["combine"]:
-            rows = self._scan(table, *[part["rows"] for part in parts])
-            combined = [F.expr(rule).alias(name) for name, rule in table["combine"].items()]
-            return rows.groupBy(*table["keys"]).agg(*combined).select(*rows.columns)
 
         def stacked(folders: list[tuple[int, str]]) -> DataFrame:
             scans = [self._scan(table, at).withColumn("_age", F.lit(n)) for n, at in folders]
@@ -109,15 +119,18 @@ class Commit(Snapshot):
         """Add ``rows``, dropping all stored rows whose key is in ``rows`` or in ``remove``."""
         return self._add(name, rows, keys, remove=remove if name in self else None)
 
-    def accumulate(
-        self, name: str, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, str]
+    def replace_buckets(
+        self, name: str, buckets: Iterable[int], rows: DataFrame, bucket: Column
     ) -> DataFrame:
-        """Upsert ``rows``, one per key, folding each into the stored row of its key.
-
-        ``combine`` gives every other column an associative SQL aggregate, such as ``sum(n)``.
-        The stored rows are not read, so the cost follows the size of ``rows`` alone.
-        """
-        return self._add(name, rows, keys, combine=dict(combine))
+        """Drop a table's ``buckets`` and file ``rows`` under the whole number ``bucket``."""
+        table, folder = self._table(name, rows), self._fresh(name)
+        filed = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+        location, found = f"{self._root}/{folder}", F.collect_set("_bucket")
+        written = write_measured(filed, location, "_bucket", found=found)["found"]
+        dropped = {*buckets, *written}
+        table["parts"] = [part for part in table["parts"] if part["bucket"] not in dropped]
+        table["parts"] += [{"rows": f"{folder}/_bucket={it}", "bucket": it} for it in written]
+        return self.read_buckets(name, written)
 
     def new_folder(self, name: str) -> str:
         """An unused location that ``folder(name)`` gives from this version on."""
@@ -137,21 +150,20 @@ class Commit(Snapshot):
             remove.select(*keys).distinct().write.parquet(f"{self._root}/{part['removed']}")
         return part
 
+    def _table(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> dict:
+        layout = {"columns": rows.schema.simpleString(), "keys": list(keys)}
+        new = {**layout, "schema": rows.schema.jsonValue(), "parts": []}
+        table = self._tables.setdefault(name, new)
+        if any(table[setting] != value for setting, value in layout.items()):
+            raise ValueError(f"table {name!r} was written with other columns or keys")
+        return table
+
     def _add(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Sequence[str] = (),
-        combine: dict[str, str] | None = None,
-        remove: DataFrame | None = None,
+        self, name: str, rows: DataFrame, keys: Sequence[str] = (), remove: DataFrame | None = None
     ) -> DataFrame:
-        layout = {"columns": rows.schema.simpleString(), "keys": list(keys), "combine": combine}
-        table = self._tables.get(name, {**layout, "schema": rows.schema.jsonValue(), "parts": []})
-        if any(table[setting] != value for setting, value in layout.items()):
-            raise ValueError(f"table {name!r} was written with other columns, keys or rules")
+        table = self._table(name, rows, keys)
         part = self._part(name, rows, keys, remove)
         table["parts"].append(part)
-        self._tables[name] = table
         if len(table["parts"]) > MAX_PARTS:
             self._compact(name, table)
         return self._scan(table, part["rows"])
@@ -217,13 +229,16 @@ class Store:
         oldest = self._manifest(oldest_wanted)
         parts = [part for table in oldest["tables"].values() for part in table["parts"]]
         needed = {*oldest["folders"].values(), *(at for part in parts for at in _folders_of(part))}
+        partly_needed = {at.rpartition("/")[0] for at in needed}
         # A later version uses only folders that this one uses too, or that were written after it.
         return [
             location
-            for location in files.matching(self.spark, f"{self.root}/[^_]*/[0-9]*-*")
+            for pattern in ("[0-9]*-*", "[0-9]*-*/_bucket=*")
+            for location in files.matching(self.spark, f"{self.root}/[^_]*/{pattern}")
             if (folder := _DATA_FOLDER.search(location))
             and int(folder["version"]) <= oldest["version"]
             and folder[0] not in needed
+            and bool(folder["bucket"]) == (folder["whole"] in partly_needed)
         ]
 
     def _manifest_location(self, version: int) -> str:

@@ -16,6 +16,7 @@ from nextreel.functions.clock import DAY, micros, micros_between, time_cell
 from nextreel.operators.partitioning import spread, stack
 from nextreel.operators.ranking import top_k
 from nextreel.operators.sequences import with_episode_start
+from nextreel.sources.merging import aggregating, merge_by_period
 from nextreel.sources.scratch import materialize, materialize_measured
 from nextreel.sources.store import Commit, Snapshot
 from nextreel.sources.tables import FEEDBACK, IMPRESSIONS
@@ -59,7 +60,8 @@ def follow_trending(
             .groupBy("week", "item_id")
             .agg(F.expr("count(*) AS n_users"))
         )
-        commit.accumulate("audiences", gains, ["week", "item_id"], {"n_users": "sum(n_users)"})
+        summed = aggregating(["week", "item_id"], {"n_users": "sum(n_users)"})
+        merge_by_period(commit, "audiences", gains, F.floor(F.col("week") / 7), summed)
         reached = commit.read("audiences").where(F.col("week").between(first_day - 6, last_day))
         ranked = top_k(reached, ["week"], [F.desc("n_users"), "item_id"], k)
         starts = F.timestamp_micros(F.col("week") * micros(DAY)).alias("window_start")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nextreel.audit.changes import classify, commit_verdicts, with_tested
+from nextreel.sources.merging import merge_by_key
 from nextreel.sources.scratch import materialize
 from nextreel.sources.store import Commit
 from nextreel.sources.tables import FILE_CHANGES
@@ -16,13 +17,16 @@ def follow_commit_verdicts(
     """Keep every commit's verdict current as its paths arrive, however late.
 
     Keeps ``verdicts``, and ``paths`` as the evidence. Only the commits in a batch are checked
-    again. The evidence is a table rather than per-key state, since one commit can be huge.
+    again, and only their buckets are read. The evidence is a table rather than per-key state, since
+    one commit can be huge.
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.append("paths", classify(batch))
+        paths = merge_by_key(
+            commit, "paths", classify(batch), "commit_id", lambda it: it.distinct()
+        )
         touched = materialize(batch.select("commit_id").distinct())
-        checked = with_tested(commit.read("paths").join(touched, "commit_id", "semi"))
+        checked = with_tested(paths.join(touched, "commit_id", "semi"))
         verdicts = commit_verdicts(touched, checked).select("commit_id", "n_untested", "verdict")
         commit.upsert("verdicts", verdicts, ["commit_id"])
 

@@ -1,4 +1,4 @@
-"""Streams of log records. Records can be weeks late, so by default none is ever too late."""
+"""Streams of log records. Records can be weeks late, and none is ever too late."""
 
 from datetime import timedelta
 
@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nextreel.functions.clock import micros, micros_between, time_cell
+from nextreel.functions.clock import WEEK, micros, micros_between, time_cell
 from nextreel.functions.log_format import DEFAULT_LEVEL, run_name
 from nextreel.logs.records import at_least_level, run_lines, with_module
 from nextreel.logs.run_files import run_log_writer
 from nextreel.operators.partitioning import stack
 from nextreel.operators.sequences import with_episode_start
-from nextreel.sources.scratch import materialize
-from nextreel.sources.store import Commit
+from nextreel.sources.merging import aggregating, merge_by_period
+from nextreel.sources.scratch import materialize, materialize_measured
+from nextreel.sources.store import Commit, Snapshot
 from nextreel.sources.tables import LOG_RECORDS
 from nextreel.streaming.runner import CATCH_UP, Pace, maintain
 
+COUNT_WINDOW = timedelta(minutes=5)
 BURST_GAP = timedelta(seconds=60)
 BURST_RECORDS = 5
 
@@ -38,29 +40,23 @@ def follow_run_logs(
 
 
 def follow_level_counts(
-    spark: SparkSession,
-    records: str,
-    output: str,
-    max_delay: str | None = None,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, records: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Count records per module and level in five-minute windows.
 
-    Keeps ``counts``. The state is one number per window, module and level, whatever the traffic.
-    If records are never later than some ``max_delay``, such as "30 days", older state is freed.
+    Keeps ``counts``. The stream has no state of its own: a batch's counts are added to the stored
+    weeks that it reaches, so a record counts however late it is.
     """
-    tagged = with_module(at_least_level(pace.read(spark, LOG_RECORDS, records)))
-    counts = (
-        (tagged if max_delay is None else tagged.withWatermark("ts", max_delay))
-        .groupBy(F.window("ts", "5 minutes"), "module", "level")
-        .count()
-        .selectExpr("window.start AS window_start", "module", "level", "count AS n_records")
+    start = F.timestamp_micros(time_cell("ts", COUNT_WINDOW) * micros(COUNT_WINDOW))
+    tagged = with_module(at_least_level(pace.read(spark, LOG_RECORDS, records))).select(
+        start.alias("window_start"), "module", "level", F.expr("1L AS n_records")
     )
+    summed = aggregating(["window_start", "module", "level"], {"n_records": "sum(n_records)"})
 
-    def apply(changed: DataFrame, commit: Commit) -> None:
-        commit.upsert("counts", changed, ["window_start", "module", "level"])
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        merge_by_period(commit, "counts", summed(batch), time_cell("window_start", WEEK), summed)
 
-    return maintain(counts, output, apply, pace, "update")
+    return maintain(tagged, output, apply, pace)
 
 
 def follow_error_bursts(
@@ -69,7 +65,8 @@ def follow_error_bursts(
     """Find bursts: five or more errors of a run, each at most a minute after the one before.
 
     Keeps ``bursts``, and ``groups``, which also has the chains that are still too short. A batch
-    replaces just the groups that it reaches, so a late record can join two of them.
+    replaces just the groups that it reaches, so a late record can join two of them. Groups are
+    filed by the week of their end, and weeks before a batch's first record are not read.
     """
     errors = at_least_level(pace.read(spark, LOG_RECORDS, records), "ERROR").select(
         run_name("run_started").alias("run"),
@@ -78,16 +75,19 @@ def follow_error_bursts(
         F.expr("1L AS n_records"),
         F.expr("if(level = 'CRITICAL', 1L, 0L) AS n_critical"),
     )
-    key = ["run", "first_ts"]
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         spans, reached = _merge_spans(batch, time_cell("first_ts", BURST_GAP)), None
         if "groups" in commit:
-            reached = materialize(_reached_by(spans, commit.read("groups")))
+            reached = materialize(_reached_by(spans, commit))
             spans = stack([spans, reached])
         chains = _merge_spans(with_episode_start(spans, ["run"], BURST_GAP), F.col("episode_start"))
-        groups = commit.upsert("groups", chains, key, reached)
-        commit.upsert("bursts", groups.where(F.col("n_records") >= BURST_RECORDS), key, reached)
+        changes = chains = materialize(chains)
+        if reached is not None:
+            changes = stack([chains, reached.withColumn("replaced", F.lit(True))])
+        merge_by_period(commit, "groups", changes, time_cell("last_ts", WEEK), _remaining)
+        bursts = chains.where(F.col("n_records") >= BURST_RECORDS)
+        commit.upsert("bursts", bursts, ["run", "first_ts"], remove=reached)
 
     return maintain(errors, output, apply, pace)
 
@@ -102,10 +102,23 @@ def _merge_spans(spans: DataFrame, together: Column) -> DataFrame:
     return merged.drop("together")
 
 
-def _reached_by(spans: DataFrame, groups: DataFrame) -> DataFrame:
+def _remaining(groups: DataFrame) -> DataFrame:
+    """Each row that is marked ``replaced`` cancels one equal row that is not."""
+    if "replaced" not in groups.columns:
+        return groups
+    stays = F.expr("count(*) > 2 * count(replaced) AS stays")
+    return groups.groupBy(groups.drop("replaced").columns).agg(stays).where("stays").drop("stays")
+
+
+def _reached_by(spans: DataFrame, stored: Snapshot) -> DataFrame:
     """The stored groups within a gap of the stretch of time that their run's new spans cover."""
-    stretches = spans.groupBy("run").agg(
-        F.min("first_ts").alias("begins"), F.max("last_ts").alias("ends")
+    stretches, measured = materialize_measured(
+        spans.groupBy("run").agg(F.min("first_ts").alias("begins"), F.max("last_ts").alias("ends")),
+        earliest=F.unix_micros(F.min("begins")),
+    )
+    first_week = (measured["earliest"] - micros(BURST_GAP)) // micros(WEEK)
+    groups = stored.read_buckets(
+        "groups", [it for it in stored.buckets("groups") if it >= first_week]
     )
     apart = F.greatest(micros_between("last_ts", "begins"), micros_between("ends", "first_ts"))
     return groups.join(stretches, "run").where(apart <= micros(BURST_GAP)).select(*groups.columns)

@@ -37,11 +37,7 @@ CATCH_UP = Pace()
 
 
 def maintain(
-    stream: DataFrame,
-    output: str,
-    apply: Callable[[DataFrame, Commit], object],
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, output: str, apply: Callable[[DataFrame, Commit], object], pace: Pace
 ) -> StreamingQuery:
     """Let ``apply`` fold each micro-batch into the store at ``output``, in one commit.
 
@@ -52,14 +48,14 @@ def maintain(
     store = Store(spark, output)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        last_id = store.snapshot().notes.get("batch_id")
+        if last_id is not None and batch_id <= last_id:
+            return
         with scratch_scope(spark):
-            # This also runs for a repeated batch, because Spark's own state must be rebuilt.
             staged = scratch_location(spark)
-            n_rows = write_measured(batch, staged)["n_rows"]
-            last_id = store.snapshot().notes.get("batch_id")
-            if last_id is None or (n_rows and batch_id > last_id):
+            if write_measured(batch, staged)["n_rows"] or last_id is None:
                 with store.commit(batch_id=batch_id) as commit:
                     apply(spark.read.schema(batch.schema).parquet(staged), commit)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
+    writer = stream.writeStream.foreachBatch(commit_batch)
     return pace.start(writer.option("checkpointLocation", f"{store.root}/_checkpoint"))

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nextreel.feedback.inbox import DELIVERY_RULES, failed_lines, first_deliveries, validate
 from nextreel.feedback.interactions import PAIR, timed_feedback, valid_feedback
-from nextreel.operators.partitioning import stack
 from nextreel.operators.ranking import ordered_list, top_k
 from nextreel.recommend.neighbors import content_neighbors
+from nextreel.sources.merging import aggregating, merge_by_key
 from nextreel.sources.scratch import materialize
 from nextreel.sources.store import Commit
 from nextreel.sources.tables import FEEDBACK, FEEDBACK_INBOX, TITLES
@@ -26,15 +26,23 @@ def follow_inbox(
 
     def apply(validated: DataFrame, commit: Commit) -> None:
         commit.append("quarantine", failed_lines(validated))
-        commit.accumulate("events", first_deliveries(validated), ["event_id"], DELIVERY_RULES)
+        fold = aggregating(["event_id"], DELIVERY_RULES)
+        merge_by_key(commit, "events", first_deliveries(validated), "event_id", fold)
 
     return maintain(validate(pace.read(spark, FEEDBACK_INBOX, inbox)), output, apply, pace)
 
 
-def _latest_titles(viewings: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` most recently watched distinct titles, with ``ts`` and ``rank``."""
+def _histories(viewings: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` most recently watched distinct titles, with their ``times``."""
     per_title = viewings.groupBy(*PAIR).agg(F.max("ts").alias("ts"))
-    return top_k(per_title, ["user_id"], [F.desc("ts"), "item_id"], k)
+    return (
+        top_k(per_title, ["user_id"], [F.desc("ts"), "item_id"], k)
+        .groupBy("user_id")
+        .agg(ordered_list(F.struct("item_id", "ts"), "rank").alias("latest"))
+        .selectExpr(
+            "user_id", "latest.item_id AS item_ids", "latest[0].ts AS last_ts", "latest.ts AS times"
+        )
+    )
 
 
 def follow_recent_history(
@@ -47,24 +55,12 @@ def follow_recent_history(
     """
     viewings = timed_feedback(pace.read(spark, FEEDBACK, feedback)).select(*PAIR, "ts")
 
+    def fold(histories: DataFrame) -> DataFrame:
+        entries = F.inline(F.arrays_zip("item_ids", "times")).alias("item_id", "ts")
+        return _histories(histories.select("user_id", entries), k)
+
     def apply(batch: DataFrame, commit: Commit) -> None:
-        if "histories" in commit:
-            active = materialize(batch.select("user_id").distinct())
-            stored = commit.read("histories").join(active, "user_id", "semi")
-            entries = F.inline(F.arrays_zip("item_ids", "times")).alias("item_id", "ts")
-            batch = stack([batch, stored.select("user_id", entries)])
-        histories = (
-            _latest_titles(batch, k)
-            .groupBy("user_id")
-            .agg(ordered_list(F.struct("item_id", "ts"), "rank").alias("latest"))
-            .selectExpr(
-                "user_id",
-                "latest.item_id AS item_ids",
-                "latest[0].ts AS last_ts",
-                "latest.ts AS times",
-            )
-        )
-        commit.upsert("histories", histories, ["user_id"])
+        merge_by_key(commit, "histories", _histories(batch, k), "user_id", fold)
 
     return maintain(viewings, output, apply, pace)
 
@@ -83,9 +79,10 @@ def follow_watch_next(
     def apply(batch: DataFrame, commit: Commit) -> None:
         if "content_neighbors" not in commit:
             commit.write("content_neighbors", content_neighbors(catalogue))
-        news = commit.append("viewings", batch.groupBy(*PAIR).agg(F.max("ts").alias("ts")))
-        active = materialize(news.select("user_id").distinct())
-        seen = commit.read("viewings").join(active, "user_id", "semi")
+        latest = aggregating(PAIR, {"ts": "max(ts)"})
+        nearby = merge_by_key(commit, "viewings", latest(batch), "user_id", latest)
+        active = materialize(batch.select("user_id").distinct())
+        seen = nearby.join(active, "user_id", "semi")
         anchors = top_k(seen.where("ts IS NOT NULL"), ["user_id"], [F.desc("ts"), "item_id"], 1)
         candidates = (
             anchors.selectExpr("user_id", "item_id AS anchor_id")

@@ -8,13 +8,14 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the zone."""
     session = (
         session_builder("tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
     )
@@ -26,6 +27,10 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder with all input tables, large enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "set TEST_DATA_DIR to the folder that holds the tables in sf0.01", pytrace=False
+        )
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -87,6 +87,11 @@ def assert_matches_statement(result: DataFrame, sql: str, data_dir: Path | str)
     assert_rows(result, rows(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def crash_before_publishing():
     """A context in which every commit stops after writing its data, just before its manifest."""
     return mock.patch("nextreel.sources.files.publish_text", side_effect=InterruptedError)

@@ -23,6 +23,7 @@ from tests.support import (
     assert_rows,
     at,
     crash_before_publishing,
+    plan_of,
     rows,
     run_sql,
     write_rows,
@@ -131,7 +132,7 @@ def test_ingest_keeps_the_first_good_line_and_a_rerun_adds_nothing(spark, tmp_pa
 def test_merging_resumes_after_a_stop_and_ignores_replays(spark, odd_dir, tmp_path):
     feedback, store = FEEDBACK.location(odd_dir), Store(spark, tmp_path / "out")
     jobs.upsert_interactions(spark, feedback, store.root, open_month=date(2025, 10, 20))
-    assert store.snapshot().notes["loads"] == ["2025-03-01", "2025-09-01"]
+    assert store.snapshot().notes["loads"].keys() == {"2025-03-01", "2025-09-01"}
     so_far = rows(store.read("interactions"))
 
     with crash_before_publishing(), pytest.raises(InterruptedError):
@@ -141,11 +142,29 @@ def test_merging_resumes_after_a_stop_and_ignores_replays(spark, odd_dir, tmp_pa
     jobs.upsert_interactions(spark, feedback, store.root)
     version = store.latest_version()
     jobs.upsert_interactions(spark, feedback, store.root)
-    jobs.merge_load(store, date(2025, 9, 1), interactions(FEEDBACK.read(spark, feedback)))
+    replayed = jobs.Load(date(2025, 9, 1), n_rows=1, until=store.snapshot().notes["merged_until"])
+    jobs.merge_load(store, replayed, interactions(FEEDBACK.read(spark, feedback)))
     assert store.latest_version() == version
     assert_matches_sql(store.read("interactions"), "interactions_upsert_job", odd_dir)
 
 
+def test_a_month_that_was_still_filling_is_continued_and_nothing_is_lost_quietly(spark, tmp_path):
+    feedback, store = tmp_path / "in", Store(spark, tmp_path / "out")
+
+    def deliver_and_merge(day: str) -> None:
+        write_rows(feedback / day, FEEDBACK, [(1, 2, at(day), 1.0, at(day))])
+        jobs.upsert_interactions(spark, str(feedback), store.root)
+
+    deliver_and_merge("2025-05-03")
+    deliver_and_merge("2025-05-20")
+    assert_rows(store.read("interactions"), [(1, 2, 2.0, at("2025-05-20"), date(2025, 5, 1))])
+    assert "Aggregate" not in plan_of(store.read("interactions"))
+    rerun = plan_of(jobs.unmerged_feedback(FEEDBACK.read(spark, str(feedback)), store))
+    assert re.search(r"PushedFilters: \[.*GreaterThan\(received_at", rerun)
+    with pytest.raises(ValueError, match="2025-05"):
+        deliver_and_merge("2025-05-10")
+
+
 def test_quantiles_lie_close_to_their_true_places(spark, sample_dir):
     valid = rows(run_sql("valid_feedback", sample_dir))
     pairs = {signal[:2] for signal in valid}

@@ -47,19 +47,19 @@ def test_rows_of_another_shape_are_refused(spark, tmp_path):
 def test_increments_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("nextreel.sources.store.MAX_PARTS", 3)
     store, rng, keys = Store(spark, tmp_path), random.Random(3), [None, *range(11)]
-    latest, totals = {}, {}
+    latest, log = {}, []
     for step in range(9):
         changed = {key: step for key in rng.sample(keys, 2 if step else 12)}
         removed = rng.choice(keys)
         latest = {key: value for key, value in latest.items() if key != removed} | changed
-        totals |= {key: totals.get(key, 0) + step for key in changed}
         news = spark.createDataFrame(list(changed.items()), SCHEMA).coalesce(1)
         with store.commit() as commit:
             commit.upsert("latest", news, ["key"], spark.createDataFrame([(removed,)], "key INT"))
-            commit.accumulate("totals", news, ["key"], {"value": "sum(value)"})
+            commit.append("log", news)
+        log += changed.items()
         assert_rows(store.read("latest"), list(latest.items()))
-    assert_rows(store.read("totals"), list(totals.items()))
-    assert len({Path(name).parent for name in store.read("totals").inputFiles()}) <= 3
+    assert_rows(store.read("log"), log)
+    assert len({Path(name).parent for name in store.read("log").inputFiles()}) <= 3
 
 
 def test_a_scope_frees_only_its_own_scratch_space(spark):
@@ -78,3 +78,9 @@ def test_a_cluster_must_name_a_shared_folder():
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c"})
     assert checkpoint_folder(configured) == "hdfs:///c"
+
+
+def test_a_local_session_that_names_no_folder_works_in_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w"})
+    assert checkpoint_folder(session) == "file:/w"

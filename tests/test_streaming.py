@@ -14,7 +14,14 @@ from nextreel.sources.store import Store
 from nextreel.streaming import activity, audit, logs, serving
 from nextreel.streaming.runner import Pace
 from tests.odd_tables import make_rows
-from tests.support import assert_matches_sql, assert_rows, crash_before_publishing, rows, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    crash_before_publishing,
+    rows,
+    write_rows,
+)
 
 ROWS = make_rows()
 ONE_BY_ONE = Pace(files_per_batch=1)
@@ -76,14 +83,14 @@ def test_level_counts(spark, odd_dir, tmp_path):
     assert_matches_sql(stored.read("counts"), "stream_log_level_counts", odd_dir)
 
 
-def test_level_counts_free_their_state_when_the_delay_is_bounded(spark, odd_dir, tmp_path):
-    feed, store = Feed(tmp_path, tables.LOG_RECORDS, order_by="ts"), Store(spark, tmp_path / "out")
-    for _ in range(3):
-        feed.deliver()
-    query = logs.follow_level_counts(spark, feed.location, store.root, "1 day", ONE_BY_ONE)
-    query.awaitTermination()
-    assert_matches_sql(store.read("counts"), "stream_log_level_counts", odd_dir)
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < store.read("counts").count()
+def test_level_counts_need_no_state_to_count_a_record_that_is_years_late(spark, tmp_path):
+    store, old, new = Store(spark, tmp_path / "out"), at("1969-12-31T23:55"), at("2025-06-01")
+    for number, ts in enumerate([old, new, old]):
+        write_rows(tmp_path / "in" / str(number), tables.LOG_RECORDS, [(number, ts, ts, "INFO")])
+        query = logs.follow_level_counts(spark, str(tmp_path / "in"), store.root)
+        query.awaitTermination()
+    assert_rows(store.read("counts"), [(old, None, "INFO", 2), (new, None, "INFO", 1)])
+    assert not query.lastProgress["stateOperators"]
 
 
 def test_error_bursts(spark, odd_dir, tmp_path):
