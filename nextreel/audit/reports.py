@@ -53,14 +53,11 @@ def accidental_matches(changes: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     tests = changed_tests(changed).toDF("commit_id", "test_path", "test_stem")
     stems = sources.select("commit_id", "stem").distinct()
     is_clean = F.expr("contains('_' || test_stem || '_', '_' || stem || '_')")
+    matches = materialize(containing(stems, "stem", tests, "test_stem", ["commit_id"]))
     return (
-        containing(stems, "stem", tests, "test_stem", ["commit_id"])
+        matches.join(matches.where(is_clean), ["commit_id", "stem"], "anti")
         .groupBy("commit_id", "stem")
-        .agg(
-            F.bool_or(is_clean).alias("has_clean"),
-            ordered_list("test_path", where=~is_clean).alias("test_paths"),
-        )
-        .where("NOT has_clean")
+        .agg(ordered_list("test_path").alias("test_paths"))
         .join(sources, ["commit_id", "stem"])
         .select("commit_id", "path", "test_paths")
     )

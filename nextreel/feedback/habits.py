@@ -12,6 +12,9 @@ from nextreel.operators.ranking import ordered_list, top_k
 from nextreel.operators.sequences import with_running
 from nextreel.sources.scratch import materialize
 
+# The most tails of one basket that are built in one place.
+TAILS = 32
+
 
 def watched_tags(pairs: DataFrame, titles: DataFrame) -> DataFrame:
     """``(user_id, tags)`` for each of a user's distinct titles that has any tag."""
@@ -74,9 +77,13 @@ def co_watch_rules(
         .groupBy("basket")
         .agg(F.expr("count(*) AS n_users"))
     )
-    heads = baskets.select("*", F.posexplode("basket").alias("place", "a"))
+    # A long basket is copied to several tasks, each of which builds a stretch of its tails.
+    stretches = baskets.selectExpr("*", f"explode(sequence(0, size(basket) - 2, {TAILS})) AS first")
+    places = f"explode(sequence(first, least(first + {TAILS - 1}, size(basket) - 2))) AS place"
     tails = materialize(
-        spread(heads.selectExpr("n_users", "a", f"{_after('basket')} AS tail"), "a", "tail")
+        spread(stretches, "basket", "first")
+        .selectExpr("*", places)
+        .selectExpr("n_users", "basket[place] AS a", f"{_after('basket')} AS tail")
     )
 
     def frequent(rows: DataFrame, members: list[str]) -> DataFrame:

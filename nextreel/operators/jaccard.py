@@ -5,24 +5,25 @@ A common tag's holders are never paired up. Among the sets that share the same c
 given set, the smallest are the most similar, so only the k + 1 smallest holders of each
 combination of common tags can be neighbours on those tags alone.
 
-Both ways are linear in the number of sets, also if a block is huge or many sets are copies. Only a
-set with unusually many common tags meets all their holders, in a salted join.
+Both ways are linear in the number of sets, also if a block is huge or many sets are copies. A set
+with unusually many common tags goes through a salted join instead, in which it meets only the sets
+of a possible size that share one of its rarest tags (Bayardo, Ma and Srikant, 2007).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextreel.functions.similarity import jaccard_millionths
+from nextreel.functions.similarity import MILLION, jaccard_millionths
 from nextreel.operators.partitioning import spread, stack, task_count
-from nextreel.operators.ranking import top_k
+from nextreel.operators.ranking import ordered_list, top_k
 from nextreel.operators.tallies import closest_sets
 from nextreel.sources.scratch import materialize, materialize_measured
 
 # A tag with more holders than this in one block is common there.
 RARE_TAG_HOLDERS = 256
 
-# Sets with more common tags than this have too many combinations and are joined tag by tag. So
-# are sets so large that neighbours of different size could tie in millionths.
+# Sets with more common tags than this have too many combinations and count as wide. So do
+# sets so large that neighbours of different size could tie in millionths.
 COMBINED_TAGS = 12
 COMBINED_SIZE = 500
 
@@ -51,7 +52,7 @@ def jaccard_neighbors(
         held.join(common, ["block", "tag"], "left")
         .groupBy("item_id", "block", "size")
         .agg(
-            F.expr("sort_array(collect_list(if(count IS NULL, NULL, tag))) AS common"),
+            ordered_list("tag", "count", where=F.isnotnull("count")).alias("common"),
             F.expr("collect_list(if(count IS NULL, tag, NULL)) AS rare"),
         )
     )
@@ -114,7 +115,7 @@ def _by_common_tags(members: DataFrame, k: int, min_sim: int, only: DataFrame |
     )
     found = _by_combination(spread(kinds.where(~is_wide), "item_id"), k, min_sim)
     if measured["n_wide"]:
-        found = stack([found, _tag_by_tag(kinds.where(is_wide), kinds)])
+        found = stack([found, _by_rarest_tags(kinds.where(is_wide), kinds, min_sim)])
     lists = (
         _best(_strongest(spread(found.where(f"sim >= {min_sim}"), "item_id")), k + 1, min_sim)
         .groupBy("item_id")
@@ -158,24 +159,51 @@ def _by_combination(kinds: DataFrame, k: int, min_sim: int) -> DataFrame:
     )
 
 
-def _tag_by_tag(wide: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Both directions of every pair of a wide kind and a kind that shares a common tag."""
-    n_salts = task_count(kinds.sparkSession)
-    meeting = ["block", "tag", "salt"]
-    salted = kinds.withColumn("tag", F.explode("common")).selectExpr(
-        "block", "tag", f"pmod(hash(item_id), {n_salts}) AS salt", "item_id", "size", "ids"
-    )
-    copied = wide.withColumn("tag", F.explode("common")).selectExpr(
-        "block",
-        "tag",
-        f"explode(sequence(0, {n_salts - 1})) AS salt",
-        *[f"{name} AS other_{name}" for name in ("item_id", "size", "ids")],
-    )
-    met = spread(salted, *meeting).join(copied, meeting).drop(*meeting)
+def _by_rarest_tags(wide: DataFrame, kinds: DataFrame, min_sim: int) -> DataFrame:
+    """Both directions of every pair of a wide kind and a kind that could be similar enough."""
+    shared = F.size(F.array_intersect("common", "other_common"))
     both_ways = "stack(2, item_id, other_ids, other_item_id, ids) AS (item_id, ids)"
     return (
-        met.groupBy(*met.columns)
-        .count()
-        .select(_sim(F.col("count")), F.expr(both_ways))
+        _meetings(wide, kinds, min_sim)
+        .distinct()
+        .join(kinds, "item_id")
+        .join(wide.toDF(*[f"other_{name}" for name in wide.columns]), "other_item_id")
+        .select(_sim(shared), F.expr(both_ways))
         .select("item_id", F.explode("ids").alias("neighbor_id"), "sim")
     )
+
+
+def _meetings(wide: DataFrame, kinds: DataFrame, min_sim: int) -> DataFrame:
+    """``(item_id, other_item_id)`` of a kind and a wide one, for each tag on which they meet.
+
+    Similar sets share a known least part of either. So their sizes differ by a bounded factor, and
+    they share one of the tags that are left when one fewer than that part is dropped from the
+    common end of each.
+    """
+    ratio, n_salts = max(min_sim - 1, 0) / MILLION, task_count(kinds.sparkSession)
+    needed = f"greatest(ceil({ratio}D * size), 1)"
+    rarest = f"explode(slice(common, 1, int(greatest(size(common) - {needed} + 1, 0)))) AS tag"
+    largest = f"floor(size(common) / {ratio}D)"
+
+    def size_class(size: str) -> str:
+        """Classes are at least a factor of 2 wide, and so wide that a set can match only three."""
+        return f"floor(log({max(1 / ratio, 2)}D, {size}))" if ratio else "0L"
+
+    meeting = ["block", "tag", "class", "salt"]
+    salted = kinds.selectExpr(
+        "block",
+        "item_id",
+        "size",
+        rarest,
+        f"{size_class('size')} AS class",
+        f"pmod(hash(item_id), {n_salts}) AS salt",
+    )
+    copied = (
+        wide.selectExpr("*", rarest)
+        .selectExpr("*", f"explode(sequence({size_class(needed)}, {size_class(largest)})) AS class")
+        .selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt")
+        .selectExpr(*meeting, "item_id AS other_item_id", "size AS other_size")
+    )
+    met = spread(salted, *meeting).join(copied, meeting)
+    fitting = met.where(f"least(size, other_size) >= {ratio}D * greatest(size, other_size)")
+    return fitting.select("item_id", "other_item_id")

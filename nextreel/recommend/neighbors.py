@@ -35,16 +35,20 @@ def collaborative_neighbors(
         recent = stack([recent, latest])
     sizes, measured = materialize_measured(audiences(recent), largest=F.max("n_users"))
     # Each title gets its users' histories, in which the other titles' audience sizes ride along.
-    visits = (
+    histories = (
         spread(recent.join(sizes, "item_id"), "user_id")
         .groupBy("user_id")
         .agg(F.expr("collect_list(struct(item_id, n_users)) AS titles"))
         .selectExpr("titles.item_id AS ids", "titles.n_users AS sizes")
+    )
+    has_hits = (measured["largest"] or 0) > HIT_AUDIENCE
+    visits = (
+        (materialize(histories) if has_hits else histories)
         .selectExpr("ids", "sizes", "posexplode(ids) AS (place, item_id)")
         .selectExpr("item_id", "sizes[place] AS size", "ids", "sizes")
     )
     found = closest_sets(visits.where(f"size <= {HIT_AUDIENCE}"), k, "cosine")
-    if (measured["largest"] or 0) > HIT_AUDIENCE:
+    if has_hits:
         found = found.union(_closest_to_hits(visits.where(f"size > {HIT_AUDIENCE}"), k))
     return found
 

@@ -8,13 +8,12 @@ the pairs that are still in the running. This is the filter of Bayardo, Ma and S
 All Pairs Similarity Search" (2007).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextreel.feedback.interactions import PAIR, audiences
-from nextreel.functions.similarity import cosine_millionths
-from nextreel.operators.partitioning import spread
-from nextreel.operators.ranking import top_k
+from nextreel.functions.similarity import MILLION, cosine_millionths
+from nextreel.operators.partitioning import spread, stack
 from nextreel.sources.scratch import materialize
 
 # A long history is joined with itself in tiles of about this many titles.
@@ -33,29 +32,43 @@ def strong_pairs(
         return (shared >= min_shared) & (sim >= min_sim)
 
     sizes = materialize(audiences(interactions).where(f"n_users >= {min_shared}"))
-    lengths = materialize(interactions.groupBy("user_id").agg(F.expr("count(*) AS length")))
-    members = interactions.select(*PAIR).join(sizes, "item_id").join(lengths, "user_id")
-    longest_first = [F.desc("length"), F.desc("user_id")]
-    set_aside = materialize(
-        top_k(members, ["item_id"], longest_first, min_shared - 1)
-        .groupBy("item_id", "n_users")
-        .agg(F.collect_list("user_id").alias("aside"))
+    # A hash parts histories of equal length; all titles see their users in this one order.
+    standing = F.expr("count(*) * 64 + pmod(xxhash64(user_id), 64) AS standing")
+    standings = materialize(interactions.groupBy("user_id").agg(standing))
+    members = materialize(
+        interactions.select(*PAIR).join(sizes, "item_id").join(standings, "user_id")
     )
-    searched = materialize(
-        interactions.join(set_aside, "item_id")
-        .where("NOT array_contains(aside, user_id)")
-        .select(*PAIR, "n_users")
+
+    # The cosine is at most the root of the shared part of either audience.
+    least_share = (max(min_sim - 1, 0) / MILLION) ** 2
+    n_spare = F.greatest(F.lit(min_shared), F.ceil(least_share * F.col("n_users"))) - 1
+    longest_first = Window.partitionBy("item_id").orderBy(F.desc("standing"))
+    cuts = (
+        members.groupBy("item_id", "n_users", "standing")
+        .count()
+        .withColumn("n_ahead", F.sum("count").over(longest_first))
+        .where(F.col("n_ahead") <= n_spare)
+        .groupBy("item_id")
+        .agg(F.min("standing").alias("cut"), F.max("n_ahead").alias("n_aside"))
+    )
+    divided = materialize(
+        members.join(materialize(cuts), "item_id", "left").selectExpr(
+            *PAIR,
+            "n_users",
+            "coalesce(n_aside, 0) AS n_aside",
+            "(standing >= cut) IS TRUE AS is_aside",
+        )
     )
-    # All titles order their users alike, so at most min_shared - 1 shared users were left out.
-    at_best = F.least(F.col("count") + (min_shared - 1), "n_users", "other_users")
+    # The shared users who were not met were all left out by one title, that with the lower cut.
+    at_best = F.expr("least(count + greatest(n_aside, other_aside), n_users, other_users)")
     hopeful = (
-        _met_in_histories(searched)
+        _met_in_histories(divided.where("NOT is_aside"))
         .where(strong_with(F.least("n_users", "other_users")))
-        .groupBy("item_id", "other_id", "n_users", "other_users")
+        .groupBy("item_id", "other_id", "n_users", "other_users", "n_aside", "other_aside")
         .count()
         .where(strong_with(at_best))
     )
-    completed = _add_users_set_aside(hopeful, set_aside.drop("n_users"), interactions)
+    completed = _add_users_set_aside(materialize(hopeful), divided)
     return completed.where(strong_with(F.col("n_shared"))).select(
         "item_id",
         "other_id",
@@ -68,32 +81,31 @@ def _met_in_histories(searched: DataFrame) -> DataFrame:
     """A row for each user who is searched under both of two titles."""
     tiles = searched.groupBy("user_id").agg(F.expr(f"ceil(count(*) / {TILE}) AS n_tiles"))
     tiled = searched.join(materialize(tiles), "user_id")
-    left = tiled.selectExpr(*PAIR, "n_users", "pmod(xxhash64(item_id), n_tiles) AS tile")
+    left = tiled.selectExpr(*PAIR, "n_users", "n_aside", "pmod(xxhash64(item_id), n_tiles) AS tile")
     right = tiled.selectExpr(
         "user_id",
         "item_id AS other_id",
         "n_users AS other_users",
+        "n_aside AS other_aside",
         "explode(sequence(0L, n_tiles - 1)) AS tile",
     )
     meeting = ["user_id", "tile"]
     return spread(left, *meeting).join(spread(right, *meeting), meeting).where("item_id < other_id")
 
 
-def _add_users_set_aside(
-    hopeful: DataFrame, set_aside: DataFrame, interactions: DataFrame
-) -> DataFrame:
+def _add_users_set_aside(hopeful: DataFrame, divided: DataFrame) -> DataFrame:
     """Turn ``count`` into ``n_shared`` by checking the users that either title left out."""
-    # A user whom one title left out has to be looked up under the other title only.
-    lookups = """concat(
-        transform(aside, user_id -> struct(user_id, other_id AS sought)),
-        transform(array_except(other_aside, aside), user_id -> struct(user_id, item_id AS sought))
-    )"""
-    watched = interactions.selectExpr("user_id", "item_id AS sought", "true AS found")
+
+    def left_out_by(title: str, found_under: str, among: DataFrame) -> DataFrame:
+        aside = divided.where("is_aside").selectExpr("user_id", f"item_id AS {title}")
+        watched = among.selectExpr("user_id", f"item_id AS {found_under}")
+        return hopeful.join(aside, title).join(watched, ["user_id", found_under], "semi")
+
+    # A user whom both titles left out is counted for the first only.
+    by_first = left_out_by("item_id", "other_id", divided)
+    by_second = left_out_by("other_id", "item_id", divided.where("NOT is_aside"))
     return (
-        hopeful.join(set_aside, "item_id")
-        .join(set_aside.toDF("other_id", "other_aside"), "other_id")
-        .selectExpr(*hopeful.columns, f"inline({lookups})")
-        .join(watched, ["user_id", "sought"], "left")
+        stack([hopeful, by_first, by_second])
         .groupBy(*hopeful.columns)
-        .agg(F.expr("count + count(found) AS n_shared"))
+        .agg(F.expr("count + count(user_id) AS n_shared"))
     )

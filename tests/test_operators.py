@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nextreel.operators import graphs
+from nextreel.operators import graphs, jaccard
 from nextreel.operators.jaccard import jaccard_neighbors
 from nextreel.operators.partitioning import split_by_group_size, with_piece
 from nextreel.operators.ranking import top_k
@@ -100,6 +100,19 @@ def test_jaccard_neighbors_are_exact(spark, monkeypatch, rare_holders, combined_
     assert_rows(jaccard_neighbors(table, 4, min_sim), expected)
 
 
+def test_wide_sets_meet_about_linearly_many_others(spark):
+    def n_meetings(n_sets: int) -> int:
+        themes = "transform(sequence(0, 19), n -> string(id div 20 + n))"
+        common = f"concat(if(id % 20 = 0, {themes}, array()), array('comedy', 'drama'))"
+        kinds = spark.range(n_sets).selectExpr(
+            "'' AS block", "id AS item_id", f"{common} AS common"
+        )
+        kinds = kinds.selectExpr("*", "size(common) AS size")
+        return jaccard._meetings(kinds.where("size > 12"), kinds, 500_000).count()
+
+    assert n_meetings(20_000) < 11 * n_meetings(2000)
+
+
 def test_roots_of_deep_chains_beside_cycles(spark):
     chain = [(n, n - 1) for n in range(300)]
     cycles = [(1000, 1000), (1001, 1002), (1002, 1003), (1003, 1001), (1004, 1003)]
