@@ -3,6 +3,9 @@
 The recommender compares them exactly, so every stray spelling cuts titles off from their like.
 """
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +25,15 @@ def stray_spellings(titles: DataFrame) -> DataFrame:
     tags = titles.select(F.lit("tag").alias("field"), F.explode(tag_set("tags")).alias("spelling"))
     blocks = titles.where("block IS NOT NULL").selectExpr("'block' AS field", "block AS spelling")
     values = stack([tags, blocks])
-    counted = materialize(values.groupBy("field", "spelling").agg(F.expr("count(*) AS n_titles")))
-    keyed = counted.withColumn("meaning", F.collate(stripped("spelling"), "UNICODE_CI"))
+    counted = values.groupBy("field", "spelling").agg(F.expr("count(*) AS n_titles"))
+
+    @F.arrow_udf("string")
+    def caseless(spellings: pa.Array) -> pa.Array:
+        """Unicode's canonical caseless form. Collations would ignore real differences too."""
+        folded = (normalize("NFD", normalize("NFD", it).casefold()) for it in spellings.to_pylist())
+        return pa.array(folded, pa.string())
+
+    keyed = materialize(counted.withColumn("meaning", caseless(stripped("spelling"))))
     usual = top_k(keyed, ["field", "meaning"], [F.desc("n_titles"), "spelling"], 1)
     return (
         keyed.join(usual.selectExpr("field", "meaning", "spelling AS usual"), ["field", "meaning"])

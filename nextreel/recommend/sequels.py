@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextreel.operators.graphs import connected_components, follow_to_roots
 from nextreel.operators.ranking import top_k
 from nextreel.recommend.lists import LIST_LENGTH
 from nextreel.recommend.scoring import exclude_seen
@@ -12,17 +13,38 @@ from nextreel.sources.scratch import materialize
 def next_in_story(
     viewers: DataFrame, titles: DataFrame, interactions: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each viewer's ``k`` unseen successors of their titles, the most recently watched story first.
+    """For up to ``k`` stories that a viewer has begun, one unseen sequel of a title they watched.
 
-    A title's successor is the first released of those that name it as their prequel.
+    Of several in one story, it is the one nearest to the start, then the first released. Stories
+    are ranked by when the viewer last watched a title of theirs that has an unseen sequel.
     """
-    sequels = titles.where("prequel_id != item_id")
-    successors = top_k(sequels, ["prequel_id"], [F.asc_nulls_last("released_on"), "item_id"], 1)
     offers = (
         interactions.withColumnRenamed("item_id", "prequel_id")
-        .join(materialize(successors.select("prequel_id", "item_id")), "prequel_id")
+        .join(_sequels(titles), "prequel_id")
         .join(viewers, "user_id", "semi")
     )
-    freshest_first = [F.desc_nulls_last("ts"), "item_id"]
-    lists = top_k(exclude_seen(offers, interactions), ["user_id"], freshest_first, k)
+    precedence = F.struct("depth", F.isnull("released_on"), "released_on", "item_id", "prequel_id")
+    stories = (
+        exclude_seen(offers, interactions)
+        .groupBy("user_id", "story")
+        .agg(F.min(precedence).alias("next"), F.max("ts").alias("ts"))
+        .select("user_id", "next.item_id", "next.prequel_id", "ts")
+    )
+    lists = top_k(stories, ["user_id"], [F.desc_nulls_last("ts"), "item_id"], k)
     return lists.select("user_id", "rank", "item_id", "prequel_id")
+
+
+def _sequels(titles: DataFrame) -> DataFrame:
+    """The titles that continue another, with their ``story`` and their ``depth`` in it.
+
+    A story whose prequels run in a circle has no start, so its titles have no depth.
+    """
+    placed = follow_to_roots(titles.selectExpr("item_id AS id", "prequel_id AS parent"))
+    sequels = titles.where("prequel_id != item_id").join(
+        placed.withColumnRenamed("id", "item_id"), "item_id", "left"
+    )
+    circular = sequels.where("root IS NULL").selectExpr("item_id AS a", "prequel_id AS b")
+    circles = connected_components(circular).withColumnRenamed("id", "item_id")
+    story = F.coalesce("root", "component", "item_id").alias("story")
+    told = sequels.join(circles, "item_id", "left")
+    return materialize(told.select("prequel_id", "item_id", "released_on", "depth", story))

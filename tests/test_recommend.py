@@ -2,15 +2,17 @@
 
 from collections import defaultdict
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from nextreel.feedback.interactions import interactions
 from nextreel.jobs import recommend as jobs
 from nextreel.plans.recommend import diversified_recommendations
-from nextreel.recommend import scoring
+from nextreel.recommend import scoring, strong_pairs
 from nextreel.recommend.hybrid import HybridModel
 from nextreel.recommend.neighbors import collaborative_neighbors
+from nextreel.recommend.sequels import next_in_story
 from nextreel.sources.store import Store
 from nextreel.sources.tables import FEEDBACK, TITLES, VIEWERS
 from tests.support import assert_rows, at, crash_before_publishing, rows, run_sql, write_rows
@@ -113,3 +115,30 @@ def test_diversified_lists_match_picking_one_by_one(spark, request, tables):
                 alike = len(tags[item] & tags[pick]) / max(len(tags[item] | tags[pick]), 1)
                 overlap[item] = max(overlap[item], alike)
     assert_rows(diversified_recommendations(spark, data_dir), expected)
+
+
+def test_each_begun_story_offers_one_unseen_title(spark):
+    prequels = {1: None, 2: 1, 3: 2, 4: 3, 10: None, 11: 10, 12: 10, 20: 23, 21: 20, 22: 21, 23: 22}
+    histories = {1: [10, 11], 2: [1, 3], 3: [1, 2, 3, 4], 4: [20, 22]}
+    titles = spark.createDataFrame(
+        [(it, *[None] * 5, prequels[it]) for it in prequels], TITLES.schema
+    )
+    signals = [(user, item, EARLY, 1.0, EARLY) for user, seen in histories.items() for item in seen]
+    watched = interactions(
+        spark.createDataFrame([*signals, (2, 10, LATE, 1.0, LATE)], FEEDBACK.schema)
+    )
+    offers = next_in_story(spark.range(9).toDF("user_id"), titles, watched)
+    assert_rows(offers, [(1, 1, 12, 10), (2, 1, 11, 10), (2, 2, 2, 1), (4, 1, 21, 20)])
+
+
+def test_several_crawlers_are_never_paired_with_themselves(spark):
+    crawlers = spark.range(4 * 30).selectExpr("-1 - id % 4 AS user_id", "id div 4 AS item_id")
+    fans = spark.range(120 * 30).selectExpr("id AS user_id", "id div 120 AS item_id")
+    watched = crawlers.union(fans).union(spark.range(60).selectExpr("id", "1L"))
+    with mock.patch.object(
+        strong_pairs, "_met_in_histories", wraps=strong_pairs._met_in_histories
+    ) as met:
+        assert_rows(
+            strong_pairs.strong_pairs(watched), [(0, 1, 64, round(64e6 / (124 * 184) ** 0.5))]
+        )
+    assert met.call_args.args[0].where("user_id < 0").isEmpty()
