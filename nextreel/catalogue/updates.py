@@ -11,6 +11,11 @@ from nextreel.sources.scratch import materialize
 _IS_VALID = "item_id IS NOT NULL AND changed_at IS NOT NULL AND action IN ('upsert', 'delete')"
 
 
+def valid_updates(updates: DataFrame) -> DataFrame:
+    """The updates with an item, a time and a known action."""
+    return updates.where(_IS_VALID)
+
+
 def invalid_updates(updates: DataFrame) -> DataFrame:
     """The updates that lack an item, a time or a known action, each once."""
     return updates.where(f"({_IS_VALID}) IS NOT TRUE").distinct()
@@ -19,7 +24,7 @@ def invalid_updates(updates: DataFrame) -> DataFrame:
 def winning_updates(updates: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Each item's latest valid update, unless ``applied`` holds that one or a later one."""
     latest_first = [F.desc("changed_at"), F.desc("update_id")]
-    winners = top_k(updates.where(_IS_VALID), ["item_id"], latest_first, 1).drop("rank")
+    winners = top_k(valid_updates(updates), ["item_id"], latest_first, 1).drop("rank")
     if applied is None:
         return winners
     marks = applied.selectExpr("item_id", "struct(changed_at, update_id) AS mark")

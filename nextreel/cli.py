@@ -43,6 +43,7 @@ def list_obsolete(spark: SparkSession, output: str, oldest_wanted: int | None =
 COMMANDS: tuple[Callable, ...] = (
     audit.gate_commits,
     audit.audit_history,
+    audit.take_inventory,
     logs.write_run_logs,
     logs.parse_archive,
     feedback.ingest_feedback,
@@ -51,6 +52,7 @@ COMMANDS: tuple[Callable, ...] = (
     feedback.sketch_audiences,
     catalogue.merge_catalogue,
     catalogue.refresh_content_neighbors,
+    catalogue.record_catalogue_history,
     recommend.publish_release,
     recommend.refresh_recommendations,
     recommend.compare_releases,
@@ -61,6 +63,7 @@ COMMANDS: tuple[Callable, ...] = (
     models.cluster_tastes,
     models.train_take_up,
     models.train_neural,
+    models.suggest_tags,
     follow_commit_verdicts,
     follow_run_logs,
     follow_level_counts,

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from nextreel.audit.changes import check, commit_verdicts, untested_changes
+from nextreel.audit.inventory import live_paths, tested_sources
 from nextreel.audit.listings import check_listings
 from nextreel.functions.paths import ROOT_FILES, SOURCE_PREFIXES, Layout
 from nextreel.operators.partitioning import stack
@@ -56,3 +57,22 @@ def audit_history(
     with Store(spark, output).commit(**vars(layout)) as commit:
         commit.write("untested", untested_changes(checked))
         commit.write("verdicts", known.join(verdicts, "commit_id", "right"))
+
+
+@frees_scratch
+def take_inventory(
+    spark: SparkSession,
+    changes: str,
+    commits: str,
+    output: str,
+    source_prefixes: Sequence[str] = SOURCE_PREFIXES,
+    root_files: Sequence[str] = ROOT_FILES,
+) -> None:
+    """Replay each repository to the files that it holds now, and count each source's tests.
+
+    Publishes ``paths`` and ``sources``.
+    """
+    layout = Layout(source_prefixes, root_files)
+    live = live_paths(FILE_CHANGES.read(spark, changes), REPO_COMMITS.read(spark, commits))
+    with Store(spark, output).commit(**vars(layout)) as commit:
+        commit.write("sources", tested_sources(commit.write("paths", live), layout))

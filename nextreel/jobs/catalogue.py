@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextreel.catalogue import history
 from nextreel.catalogue.updates import affected_titles, invalid_updates, winning_updates
+from nextreel.operators.partitioning import stack
 from nextreel.recommend.neighbors import content_neighbors
+from nextreel.sources.merging import merge_by_key
 from nextreel.sources.scratch import frees_scratch, materialize
 from nextreel.sources.store import Commit, Store
 from nextreel.sources.tables import TITLE_UPDATES, TITLES
@@ -44,6 +47,23 @@ def refresh_content_neighbors(spark: SparkSession, titles: str, updates: str, ou
         commit.notes["neighbors_version"] = commit.version
 
 
+@frees_scratch
+def record_catalogue_history(spark: SparkSession, titles: str, updates: str, output: str) -> None:
+    """Keep every past state of each title, starting from the given titles.
+
+    Keeps ``history``, and the ``edits`` behind it. The periods of the items in ``updates`` are
+    worked out again from all their edits, so an update may come late, or twice.
+    """
+    news = history.edits_of(TITLE_UPDATES.read(spark, updates))
+    with Store(spark, output).commit() as commit:
+        if "edits" not in commit:
+            news = stack([history.first_states(TITLES.read(spark, titles)), news])
+        touched = materialize(news.select("item_id").distinct())
+        edits = merge_by_key(commit, "edits", news, "item_id", history.decisive)
+        periods = history.periods(edits.join(touched, "item_id", "semi"))
+        commit.upsert("history", periods, ["item_id"], remove=touched)
+
+
 def _seed(commit: Commit, titles: DataFrame) -> None:
     if "catalogue" not in commit:
         untouched = titles.selectExpr("item_id", "block", "tags", "bigint(NULL) AS update_id")

@@ -1,50 +1,93 @@
-"""Taste groups: k-means on the tags of what each user watched."""
+"""Taste groups: k-means on the tags of what each user watched.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+Every distinct tag is a coordinate of its own. Vectors and centres are tables keyed by tag that meet
+in joins, so there may be any number of tags.
+"""
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextreel.feedback.habits import watched_tags
-from nextreel.functions.vectors import unit
-from nextreel.operators.partitioning import spread
-from nextreel.sources.scratch import scratch_location
+from nextreel.feedback.habits import tag_counts
+from nextreel.operators.partitioning import as_lookup, spread
+from nextreel.sources.scratch import materialize, materialize_measured, scratch_location
 
-# Tags are hashed to this many dimensions. That bounds the centres that MLlib broadcasts, and lets
-# a saved model place users whose tags it has never met.
-TAG_DIMENSIONS = 1 << 15
+# The first guess of the groups looks at this many of the most widespread tags, which bounds what
+# MLlib broadcasts. All later steps use every tag.
+GUESSING_TAGS = 1 << 12
+# Steps end once fewer than this share of the users change their group, or at the latest after so
+# many.
+SETTLED_SHARE = 0.01
+MAX_STEPS = 30
 
 
 def taste_vectors(pairs: DataFrame, titles: DataFrame) -> DataFrame:
-    """``(user_id, features)``: titles per tag, scaled to length 1, for users with tagged titles."""
-    tags = watched_tags(pairs, titles).select("user_id", F.explode("tags").alias("tag"))
-    counted = tags.groupBy("user_id", F.expr(f"pmod(hash(tag), {TAG_DIMENSIONS}) AS place")).count()
-    sparse = F.struct(
-        F.expr("0Y AS type"),
-        F.lit(TAG_DIMENSIONS).alias("size"),
-        F.col("counts.place").alias("indices"),
-        unit(F.col("counts.count")).alias("values"),
+    """``(user_id, tag, share)``: each user's titles per tag, scaled to length 1."""
+    counts = materialize(tag_counts(pairs, titles))
+    lengths = counts.groupBy("user_id").agg(F.expr("sqrt(sum(pow(n_titles, 2))) AS length"))
+    scaled = counts.join(as_lookup(lengths), "user_id")
+    return materialize(scaled.selectExpr("user_id", "tag", "n_titles / length AS share"))
+
+
+def fit_centres(vectors: DataFrame, n_groups: int = 12, seed: int = 42) -> DataFrame:
+    """``(tag, weights)``: a tag's coordinate in each group's centre, null for an empty group."""
+    groups = _guess_groups(vectors, n_groups, seed)
+    for _ in range(MAX_STEPS):
+        centres = _centres_of(vectors, groups, n_groups)
+        before = groups.selectExpr("user_id", "cluster AS before")
+        groups, measured = materialize_measured(
+            assign_groups(centres, vectors).join(before, "user_id"),
+            n_moved=F.expr("count_if(cluster != before)"),
+        )
+        if measured["n_moved"] <= SETTLED_SHARE * measured["n_rows"]:
+            break
+    return centres
+
+
+def assign_groups(centres: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(user_id, cluster)`` by the nearest centre, for old and new users and tags alike."""
+    coordinates = centres.select(F.posexplode("weights")).where("col IS NOT NULL")
+    squares = sorted(coordinates.groupBy("pos").agg(F.expr("sum(col * col)")).collect())
+    # The squared distance to a centre, less the user's own squared length.
+    distances = (
+        f"struct({square!r}D - 2 * coalesce(sum(share * weights[{group}]), 0), {group} AS id)"
+        for group, square in squares or [(0, 0.0)]
+    )
+    nearest = F.expr(f"array_min(array({', '.join(distances)})).id AS cluster")
+    return vectors.join(centres, "tag", "left").groupBy("user_id").agg(nearest)
+
+
+def _centres_of(vectors: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
+    sizes = dict(groups.groupBy("cluster").count().collect())
+    means = (
+        F.expr(f"try_divide(sum(if(cluster = {group}, share, 0)), {sizes.get(group, 0)})")
+        for group in range(n_groups)
     )
-    vectors = (
-        spread(counted, "user_id")
+    by_tag = vectors.join(groups, "user_id").groupBy("tag")
+    return materialize(by_tag.agg(F.array(*means).alias("weights")))
+
+
+def _guess_groups(vectors: DataFrame, n_groups: int, seed: int) -> DataFrame:
+    """``(user_id, cluster)`` from MLlib's k-means on the widespread tags."""
+    spark = vectors.sparkSession
+    if vectors.isEmpty():
+        return vectors.selectExpr("user_id", "0 AS cluster")
+    widespread = vectors.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(GUESSING_TAGS)
+    places = widespread.agg(F.posexplode(F.sort_array(F.collect_list("tag"))).alias("place", "tag"))
+    known = "sort_array(collect_list(if(place IS NULL, NULL, struct(place, share)))) AS known"
+    sparse = f"0Y AS type, {GUESSING_TAGS} AS size, known.place AS indices, known.share AS values"
+    features = (
+        spread(vectors.join(F.broadcast(places), "tag", "left"), "user_id")
         .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, count))) AS counts"))
-        .select("user_id", sparse.alias("features"))
+        .agg(F.expr(known))
+        .selectExpr("user_id", f"struct({sparse}) AS features")
     )
     # The struct is how MLlib stores a sparse vector, so it reads back as one without any UDF.
-    location = scratch_location(pairs.sparkSession)
-    vectors.write.parquet(location)
+    location = scratch_location(spark)
+    features.write.parquet(location)
     schema = StructType().add("user_id", "long").add("features", VectorUDT())
-    return pairs.sparkSession.read.schema(schema).parquet(location)
-
-
-def fit_groups(vectors: DataFrame, n_groups: int = 12, seed: int = 42) -> KMeansModel:
-    """Find the centres of at most ``n_groups`` groups."""
+    stored = spark.read.schema(schema).parquet(location)
     k_means = KMeans(k=n_groups, seed=seed, maxIter=20, tol=0.005, predictionCol="cluster")
-    return k_means.fit(vectors)
-
-
-def assign_groups(model: KMeansModel, vectors: DataFrame) -> DataFrame:
-    """``(user_id, cluster)`` by the nearest centre, for old and new users alike."""
-    return model.transform(vectors).select("user_id", "cluster")
+    return materialize(k_means.fit(stored).transform(stored).drop("features"))

@@ -77,3 +77,11 @@ def untested_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every change request, with its commits pooled."""
     return reports.review_verdicts(_checked(spark, data_dir), REPO_COMMITS.load(spark, data_dir))
+
+
+def repo_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source file that a repository holds now, with its number of matching tests."""
+    output = scratch_location(spark)
+    inputs = FILE_CHANGES.location(data_dir), REPO_COMMITS.location(data_dir)
+    jobs.take_inventory(spark, *inputs, output)
+    return Store(spark, output).read("sources")

@@ -29,6 +29,14 @@ def content_neighbors_refresh_job(spark: SparkSession, data_dir: str) -> DataFra
     return store.read("content_neighbors").join(before, ["item_id", "neighbor_id"], "left")
 
 
+def catalogue_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each title has had, with the period in which it held."""
+    store = Store(spark, scratch_location(spark))
+    inputs = TITLES.location(data_dir), TITLE_UPDATES.location(data_dir)
+    jobs.record_catalogue_history(spark, *inputs, store.root)
+    return store.read("history")
+
+
 def stray_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags and studios that differ from a more usual one only in case, padding or Unicode form."""
     return spelling.stray_spellings(TITLES.load(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nextreel.feedback import habits, monitoring
 from nextreel.feedback import interactions as signals
+from nextreel.feedback.retention import retention
 from nextreel.functions.clock import month_label
 from nextreel.functions.events import EVENT_FIELDS
 from nextreel.jobs import feedback as jobs
@@ -87,3 +88,8 @@ def viewer_tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_watch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules like: people who watched these one or two titles also watched that one."""
     return habits.co_watch_rules(stored_pairs(spark, data_dir))
+
+
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's sign-ups that is watching in every later month."""
+    return retention(FEEDBACK.load(spark, data_dir), VIEWERS.load(spark, data_dir))

@@ -1,6 +1,14 @@
 """Keeping the catalogue and its neighbours current, and ranking titles by their links."""
 
-from nextreel.jobs.catalogue import merge_catalogue, refresh_content_neighbors
+from pyspark.sql import functions as F
+
+from nextreel.catalogue.history import as_of
+from nextreel.catalogue.spelling import stray_spellings
+from nextreel.jobs.catalogue import (
+    merge_catalogue,
+    record_catalogue_history,
+    refresh_content_neighbors,
+)
 from nextreel.plans.catalogue import title_centrality
 from nextreel.sources.store import Store
 from nextreel.sources.tables import TITLE_UPDATES, TITLES
@@ -47,3 +55,22 @@ def test_refreshing_in_instalments_equals_computing_afresh(spark, odd_dir, tmp_p
 def test_centrality_matches_plain_iteration(spark, odd_dir):
     links = rows(run_sql("collaborative_neighbors", odd_dir))
     assert_rows(title_centrality(spark, odd_dir), plain_page_rank(links, steps=20))
+
+
+def test_only_case_padding_and_unicode_form_make_a_spelling_stray(spark):
+    tags = [["びょういん", "café"], ["びょういん", "café"], ["びよういん", "cafe", " CAFE\u0301"]]
+    titles = spark.createDataFrame([(None, it) for it in tags], "block STRING, tags ARRAY<STRING>")
+    assert_rows(stray_spellings(titles), [("tag", " CAFE\u0301", 1, "café")])
+
+
+def test_late_and_repeated_updates_correct_the_history(spark, odd_dir, tmp_path):
+    titles, store = TITLES.location(odd_dir), Store(spark, tmp_path / "out")
+    feed = make_rows()[TITLE_UPDATES]
+    parts = [write_rows(tmp_path / f"feed{n}", TITLE_UPDATES, feed[n::2]) for n in range(2)]
+    for part in (parts[1], parts[0], parts[1]):
+        record_catalogue_history(spark, titles, part, store.root)
+    assert_matches_sql(store.read("history"), "catalogue_history_job", odd_dir)
+    states = {1900: TITLES.load(spark, odd_dir), 2999: run_sql("catalogue_merge_job", odd_dir)}
+    for year, state in states.items():
+        then = as_of(store.read("history"), F.lit(at(f"{year}-01-01")))
+        assert_rows(then, [row[:3] for row in rows(state)])

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.clustering import KMeansModel
 
 from nextreel.evaluation.metrics import ranking_metrics
 from nextreel.jobs import models as jobs
@@ -66,20 +65,18 @@ def test_factors_tell_a_users_titles_from_others_better_than_popularity(spark, s
     assert np.mean(gains) > 0
 
 
-def test_crawlers_and_hits_train_in_pieces_and_come_out_whole(
-    spark, sample_dir, split, monkeypatch
-):
+def test_crawlers_and_hits_get_the_same_factors_when_solved_in_pieces(split, monkeypatch):
     crawler = split.train.selectExpr("-1L AS user_id", "item_id", "1D AS weight").distinct()
     hit = split.train.selectExpr("user_id", "-1L AS item_id", "1D AS weight").distinct()
     train = materialize(stack([split.train, crawler, hit]))
-    whole, viewers = fit_als(train), VIEWERS.load(spark, sample_dir)
-    monkeypatch.setattr("nextreel.models.als.RATINGS_PER_PIECE", 150)
+    whole = sorted(rows(fit_als(train).factors()))
+    monkeypatch.setattr("nextreel.models.als.HOT_RATINGS", 150)
+    monkeypatch.setattr("nextreel.models.least_squares.PARTNERS_PER_PIECE", 150)
     ratings = Ratings.of(train)
-    assert ratings.users.has_pieces and ratings.items.has_pieces
-    pieced = ratings.fit()
-    assert_rows(pieced.factors().drop("factors"), rows(whole.factors().drop("factors")))
-    reached, usual = (recall(it.recommend(viewers, train), split) for it in (pieced, whole))
-    assert reached > 0.9 * usual
+    assert ratings.users.has_hot and ratings.items.has_hot
+    pieced = sorted(rows(ratings.fit().factors()))
+    assert [row[:2] for row in pieced] == [row[:2] for row in whole]
+    np.testing.assert_allclose([row[2] for row in pieced], [row[2] for row in whole], atol=1e-4)
 
 
 def test_lists_are_the_models_best_unseen_titles(spark, sample_dir, split, model):
@@ -89,9 +86,10 @@ def test_lists_are_the_models_best_unseen_titles(spark, sample_dir, split, model
     for user, item, *_ in rows(split.train):
         seen[user].append(item)
     for user, factors in rows(model.users.join(viewers.selectExpr("user_id AS id"), "id")):
-        scores = np.sort((items @ factors)[~np.isin(item_ids, seen[user])])[::-1]
-        expected += [(user, rank, float(score)) for rank, score in enumerate(scores[:10], 1)]
-    assert_rows(model.recommend(viewers, split.train).drop("item_id"), expected)
+        scores = np.where(np.isin(item_ids, seen[user]), -np.inf, (items * factors).sum(axis=1))
+        best = enumerate(np.lexsort((item_ids, -scores))[:10], 1)
+        expected += [(user, int(item_ids[it]), rank, float(scores[it])) for rank, it in best]
+    assert_rows(model.recommend(viewers, split.train), expected)
 
 
 @pytest.mark.parametrize("query", [plans.als_recommendations, plans.als_hybrid_recommendations])
@@ -121,6 +119,12 @@ def test_similar_titles_are_nearly_all_among_the_true_ten(spark, sample_dir):
     assert all(len(set(nearest)) == 10 for nearest in neighbors) and (np.diff(sims) <= 0).all()
     assert (np.array(sims) >= np.sort(true)[:, [-10]] - 1e-4).mean() >= 0.95
 
+    users, items, *_ = zip(*rows(run_sql("interactions", sample_dir)))
+    watched = np.zeros((len(ids), len(set(users))), np.float32)
+    watched[[place[item] for item in items], np.unique(users, return_inverse=True)[1]] = 1
+    share_a_user = watched @ watched.T > 0
+    assert np.take_along_axis(share_a_user, listed, 1).mean() > share_a_user.mean()
+
 
 def test_newcomers_get_the_least_squares_solution(spark, odd_dir, monkeypatch, tmp_path):
     monkeypatch.setattr("nextreel.models.least_squares.PARTNERS_PER_PIECE", 4)
@@ -159,6 +163,22 @@ def test_tuning_keeps_the_best_trial(spark, sample_dir, split, popular_recall, t
     assert popular_recall < best.recall_at_10 == pytest.approx(recall(stored, split))
 
 
+def test_the_full_grid_has_six_trials_and_chooses_the_best(spark, sample_dir, popular_recall):
+    trials = sorted(rows(plans.als_tuning(spark, sample_dir)))
+    assert [trial[:2] for trial in trials] == [(r, it) for r in (8, 16, 32) for it in (0.01, 0.1)]
+    [chosen] = [trial for trial in trials if trial[5]]
+    assert chosen == max(trials, key=lambda trial: trial[4]) and chosen[3] > popular_recall
+
+
+def test_every_tag_is_a_coordinate_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr("nextreel.models.tastes.GUESSING_TAGS", 1)
+    tagged = [(0, ["vofenol"]), (1, ["zelgriril"])]
+    titles = spark.createDataFrame(tagged, "item_id BIGINT, tags ARRAY<STRING>")
+    pairs = spark.range(4).selectExpr("id AS user_id", "id % 2 AS item_id")
+    centres = dict(rows(tastes.fit_centres(tastes.taste_vectors(pairs, titles), 2)))
+    assert sorted([centres["vofenol"], centres["zelgriril"]]) == [[0, 1], [1, 0]]
+
+
 def test_taste_groups_are_tight_and_take_in_new_users(spark, sample_dir, tmp_path):
     store, titles = Store(spark, tmp_path), TITLES.load(spark, sample_dir)
     inputs = FEEDBACK.location(sample_dir), TITLES.location(sample_dir)
@@ -180,8 +200,7 @@ def test_taste_groups_are_tight_and_take_in_new_users(spark, sample_dir, tmp_pat
     twin = next(iter(groups))
     history = [(-1, item) for user, item, *_ in pairs if user == twin]
     newcomer = tastes.taste_vectors(spark.createDataFrame(history, ["user_id", "item_id"]), titles)
-    centres = KMeansModel.load(store.snapshot().folder("centres"))
-    assert_rows(tastes.assign_groups(centres, newcomer), [(-1, groups[twin])])
+    assert_rows(tastes.assign_groups(store.read("centres"), newcomer), [(-1, groups[twin])])
 
 
 def test_take_up_features_know_nothing_received_from_the_showing_on(spark):
@@ -219,8 +238,37 @@ def test_take_up_is_predicted_on_later_impressions(spark, tmp_path):
     assert chance_of_outscoring(chances[taken], chances[~taken]) >= 0.75
 
 
+def test_take_up_is_predicted_well_on_the_sample_tables(spark, sample_dir):
+    _, _, taken, chances = map(np.array, zip(*rows(plans.take_up_model(spark, sample_dir))))
+    assert chance_of_outscoring(chances[taken], chances[~taken]) >= 0.65
+
+
+def test_suggested_tags_beat_the_commonest_and_owe_nothing_to_the_targets_own(
+    spark, sample_dir, tmp_path
+):
+    titles = rows(TITLES.load(spark, sample_dir))
+    tags = {title[0]: set(title[2] or ()) - {None} for title in titles}
+    targets = {it[0] for it in titles if not tags[it[0]] or (it[5] or date.min).year >= 2025}
+    uses = Counter(tag for item in tags.keys() - targets for tag in tags[item])
+    commonest = set(sorted(uses, key=lambda tag: (-uses[tag], tag))[:5])
+    suggested = rows(plans.tag_suggestion_job(spark, sample_dir))
+    suggested.sort(key=lambda row: (row[0], -row[3], row[1]))
+    assert [(it[0], it[2]) for it in suggested] == [
+        (it, n) for it in sorted(targets) for n in range(1, 6)
+    ]
+    assert all(confirmed == (tag in tags[item]) for item, tag, _, _, confirmed in suggested)
+    assert sum(it[4] for it in suggested) >= 1.5 * sum(len(tags[it] & commonest) for it in targets)
+
+    retagged = [
+        (*it[:2], ["x"], *it[3:]) if it[0] in targets and tags[it[0]] else it for it in titles
+    ]
+    write_all(tmp_path, {TITLES: retagged})
+    again = plans.tag_suggestion_job(spark, str(tmp_path)).drop("confirmed")
+    assert_rows(again, [row[:4] for row in suggested])
+
+
 def test_the_towers_gradient_matches_finite_differences():
-    weights = towers.initial_weights(9, seed=0).astype(float) * 3
+    weights = np.random.default_rng(0).normal(0, 0.3, (9 + towers.LAYER_ROWS, towers.WIDTH))
     titles = towers.Bags.of(pa.array([[0, 1], [2], [1, 3, 3], [4, 5], [6], [0]]))
     batch = titles, np.array([0, 0, 0, 1, 1, 2]), towers.Bags.of(pa.array([[7], None, [1, 8]]))
     _, used, gradient = towers.loss_and_gradient(weights, *batch)
@@ -234,7 +282,10 @@ def test_the_network_beats_popularity(spark, sample_dir, split, popular_recall,
     network, store = TwoTowerModel.fit(*inputs), Store(spark, tmp_path)
     with store.commit() as commit:
         network.save(commit)
-    np.testing.assert_array_equal(TwoTowerModel.load(store.snapshot()).weights, network.weights)
+    weights = dict(rows(network.weights))
+    assert dict(rows(TwoTowerModel.load(store.snapshot()).weights)) == weights
+    watched = {row[0] for row in rows(split.train.select("item_id"))}
+    assert len({tuple(weights[f"title:{item}"]) for item in watched}) == len(watched)
     assert recall(network.recommend(*inputs), split) > 2 * popular_recall
 
 
