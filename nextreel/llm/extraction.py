@@ -1,10 +1,10 @@
 """The main text of web pages, found by their text-to-tag ratios.
 
 After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line gets its
-characters per tag, the ratios are smoothed with a Gaussian kernel, and two-means clustering sets the
-threshold above which lines form content regions. Smoothing blurs a region's edges, so they are then
-moved to those of the element that holds it. That keeps an article's short lines and sheds the advert
-next to it.
+characters per tag, the ratios are smoothed with a Gaussian kernel, and two-means clustering sets
+the threshold above which lines form content regions. Smoothing blurs a region's edges, so they are
+then moved to those of the element that holds it. That keeps an article's short lines and sheds the
+advert next to it.
 """
 
 from collections import defaultdict
@@ -65,7 +65,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     kept = np.zeros(len(lines), bool)
     for holder in _holders([line for line, chosen in zip(lines, in_region) if chosen]):
         kept[holder.first : holder.stop] = True
-    return " ".join(line.text for line, keep in zip(lines, kept & (ratios > 0)) if keep)
+    # Within the article, a paragraph counts even if all of it is a link.
+    kept &= (ratios > 0) | [line.in_paragraph and not line.in_furniture for line in lines]
+    return " ".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:

@@ -41,7 +41,7 @@ FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 # Words by which a name such as "has-sidebar" describes a layout instead.
-LAYOUT_WORDS = frozenset("and category has no tag with without".split())
+LAYOUT_WORDS = frozenset("and category closed has no open tag with without".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -143,13 +143,15 @@ class _LineReader(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> _Open:
         outer, is_block = self._open[-1], tag in BLOCKS
         unseen, furniture = tag in UNSEEN, tag in FURNITURE and (tag != "form" or self._trust_names)
+        # An article's own header holds its headline.
+        furniture &= not (tag == "header" and outer.in_article)
         if attributes and tag not in ("html", "body", "main"):
             unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            furniture |= is_block and self._trust_names and self._names_furniture(names)
-        # An article's own header holds its headline.
-        furniture &= not (tag == "header" and outer.in_article)
+            if self._trust_names and self._names_furniture(names, outer.in_article):
+                furniture = is_block
+                unseen |= not (is_block or outer.in_paragraph)
         container = outer.container
         if tag in CONTAINERS:
             container = Container(tag, attributes.get("class") or "", container, len(self.lines))
@@ -159,7 +161,7 @@ class _LineReader(HTMLParser):
             outer.unseen or unseen,
             outer.in_link or (tag == "a" and "href" in attributes and outer.block != "h1"),
             outer.in_paragraph or tag in PARAGRAPHS,
-            outer.in_furniture or furniture,
+            furniture or (outer.in_furniture and tag != "main"),
             outer.in_article or tag == "article",
             container,
         )
@@ -186,9 +188,11 @@ class _LineReader(HTMLParser):
         self._pieces, self._n_link_chars = [], 0
 
 
-def _names_furniture(names: str) -> bool:
+def _names_furniture(names: str, in_article: bool) -> bool:
     for name in names.split():
         parts = {part.lower() for part in _NAME_PART.findall(name)}
+        if in_article:
+            parts.discard("header")
         if parts & FURNITURE_WORDS and not parts & LAYOUT_WORDS:
             return True
     return False

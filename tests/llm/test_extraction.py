@@ -16,6 +16,10 @@ A, B, C, NOISE = (corpus.prose(seed, 45) for seed in range(4))
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
 BODY = f"<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p><ul><li>one<li>two</ul><p>{C}<p>End."
 ARTICLE = f"Title {A} Yes. {B} one two {C} End."
+FRAGMENTS = (
+    "<p> </p> <li> <td> <tr> <div> </div> <article> <svg> </svg> <a\thref=x> <br/> <form> "
+    "<![x[ <![CDATA[ ]]> <!-- --> </ < > &# &#x ; <? <script> </> <dd> <b\thidden> text"
+).split(" ")
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><main><article>{BODY}</article>"
     f"<section id=comments><p>{NOISE * 9}</p></section></main><aside><p>{NOISE}</aside><footer>c",
@@ -29,6 +33,9 @@ LAYOUTS = {
     "interrupted": f"<article><header><h1>Title</h1></header><p>{A}<div class=ad>{NOISE}</div>"
     f"<p>Yes.<script>a='<p>'</script><form><p>Sign up</form><p hidden>no</p><p>{B}<ul><li>one"
     f"<li>two</ul>{MENU}<p>{C}<br>End.<footer>Tags</footer></article>",
+    "misnamed": f'<div class="content-sidebar-wrap"><main><article class="post comments-open">'
+    f'<span class="share">Tweet</span><div class="entry-header">{BODY}</div></article>'
+    "</main>x</div>y",
     "split": f"<div><div class=part><h1>Title</h1><p>{A}<p>Yes.<p>{B}</div></div>{MENU}"
     f"<div><div class=part><ul><li>one<li>two</ul><p>{C}<p>End.</div></div>",
 }
@@ -41,7 +48,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_are_decoded_and_inline_markup_does_not_part_words():
-    page = "<p>Tom &amp;\n\t J<b>err</b>y&#x21; See <a href=x>this</a> &lt;b&gt;</p><p>Next</p>"
+    page = "<p>Tom &amp;\n\t J<b>err</b>y&#x21; See <a href=x>this</a> &lt;b&gt;"
+    page += "<p><a href=y>Next</a>"
     assert main_text(page) == "Tom & Jerry! See this <b> Next"
 
 
@@ -51,14 +59,7 @@ def test_smoothing_keeps_a_level_and_the_threshold_parts_two_clusters():
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            "<p> </p> <li> <td> <tr> <div> </div> <article> <svg> </svg> <a\thref=x> <br/> <form> "
-            "<![x[ <![CDATA[ ]]> <!-- --> </ < > &# &#x ; <? <script> </> <dd> <b\thidden> text".split(" ")
-        )
-    )
-)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(fragments):
     text = main_text("".join(fragments))
     assert text == " ".join(text.split())
@@ -81,7 +82,9 @@ def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
     pages = rows(PAGES.load(spark, sample_dir))
-    expected = [(*page[:2], text, len(text)) for page in pages for text in [marked_article(page[2])]]
+    expected = [
+        (*page[:2], text, len(text)) for page in pages for text in [marked_article(page[2])]
+    ]
     assert_rows(queries.page_texts(spark, sample_dir), expected)
 
     def anonymous(markup: str) -> str:
