@@ -55,7 +55,8 @@ def excerpts(texts: pa.Array, n_bytes: int, overlap: int) -> Iterator[Excerpts]:
 
     for bundle in bundles(parts(), lambda part: len(part[2]), n_bytes):
         rows, offsets, views = zip(*bundle)
-        yield Excerpts(np.array(rows), np.array(offsets), bounds_of(map(len, views)), b"".join(views))
+        bounds = bounds_of(map(len, views))
+        yield Excerpts(np.array(rows), np.array(offsets), bounds, b"".join(views))
 
 
 def bounds_of(lengths: Iterable[int]) -> np.ndarray:

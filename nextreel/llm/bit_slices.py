@@ -50,7 +50,9 @@ def _within(
     # The counters start so high that they overflow exactly when a distance exceeds the radius.
     n_digits = max(radius.bit_length(), 1)
     head_start = (1 << n_digits) - 1 - radius
-    digits = [np.full(len(blocks), _ALL * np.uint64(head_start >> it & 1)) for it in range(n_digits)]
+    digits = [
+        np.full(len(blocks), _ALL * np.uint64(head_start >> it & 1)) for it in range(n_digits)
+    ]
     left = np.arange(len(blocks))
     for bit in range(0, LANES, 2):
         # Planes are read with a stride, since members of a bucket agree in a run of bits.

@@ -1,9 +1,9 @@
 """Removing the lines that are spread over many sites: licences, cookie notices, share buttons.
 
-How often a line occurs says little, as one site may repeat its own motto a million times. What marks
-boilerplate is the number of distinct sites. Each line hash gets a HyperLogLog sketch of its sites,
-which tasks build separately and the aggregation merges. Where the estimate is too close to the
-threshold to be trusted, the sites are counted exactly.
+How often a line occurs says little, as one site may repeat its own motto a million times. What
+marks boilerplate is the number of distinct sites. Each line hash gets a HyperLogLog sketch of its
+sites, which tasks build separately and the aggregation merges. Where the estimate is too close to
+the threshold to be trusted, the sites are counted exactly.
 """
 
 import math
@@ -27,12 +27,12 @@ def remove_boilerplate(
     keep_first: bool = False,
     precision: int = 10,
 ) -> DataFrame:
-    """Take the lines found on at least ``min_sites`` sites out of ``text``; add ``n_lines_removed``.
+    """Take the lines with at least ``min_sites`` sites out of ``text``; add ``n_lines_removed``.
 
-    Lines end at ``\\n`` and are compared by a 64-bit hash, without the white space around them. Blank
-    lines always stay. With ``keep_first``, a line also stays in the document with the smallest id
-    that has it, so an article that was copied to many sites is not lost altogether. A sketch has
-    ``2 ** precision`` registers.
+    Lines end at ``\\n`` and are compared by a 64-bit hash, without the white space around them.
+    Blank lines always stay. With ``keep_first``, a line also stays in the document with the
+    smallest id that has it, so an article that was copied to many sites is not lost altogether. A
+    sketch has ``2 ** precision`` registers.
 
     A null text stays null, and one that loses all its lines becomes empty; no row is dropped. All
     null sites count as one site. Repeated rows add no sites and get equal results, and ids may be
@@ -85,7 +85,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 10) -> D
 
 
 def _lines(docs: DataFrame, site: str | Column) -> DataFrame:
-    """``(doc_id, *KEY, site, place, line)`` per line that is not blank, with site and line hashed."""
+    """``(doc_id, *KEY, site, place, line)`` per non-blank line, with site and line hashed."""
     parts = F.posexplode(F.split(whole_text(), "\n")).alias("place", "line")
     return (
         docs.select("doc_id", *document_key(), F.xxhash64(site).alias("site"), "text")

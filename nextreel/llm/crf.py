@@ -25,7 +25,7 @@ class Graph(NamedTuple):
 
 @dataclass(frozen=True)
 class RandomField:
-    """Log-potentials: a row of ``weights`` per feature, a label-by-label matrix per type of edge."""
+    """Log-potentials: a row of ``weights`` per feature, a label-by-label matrix per edge type."""
 
     weights: np.ndarray
     couplings: np.ndarray
@@ -93,8 +93,9 @@ class RandomField:
         for_weights, for_couplings = np.zeros_like(self.weights), np.zeros_like(self.couplings)
         for column in graph.features.T:
             np.add.at(for_weights, column, surplus)
-        for slope, pairs, ends, coupling in zip(for_couplings, graph.edges, cavities, self.couplings):
-            first, second, potential = ends[:, 0], ends[:, 1], np.exp(coupling)
+        potentials = np.exp(self.couplings)
+        for slope, pairs, ends, potential in zip(for_couplings, graph.edges, cavities, potentials):
+            first, second = ends[:, 0], ends[:, 1]
             total = (first * (potential @ second)).sum(axis=0)
             np.add.at(slope, tuple(labels[pairs].T), 1)
             slope -= potential * ((first / total) @ second.T)

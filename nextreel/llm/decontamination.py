@@ -1,10 +1,10 @@
 """Finding the training documents that give away test items.
 
-The items get a BM25 inverted index (Robertson and Zaragoza, "The Probabilistic Relevance Framework",
-2009). Every passage of every document is a query against it, and block-max WAND (see ``wand``)
-retrieves all items that score above a threshold. Scores are shares of what an item scores against
-itself, so one threshold suits short and long items. BM25 ignores word order, so each hit is then
-verified by how much of the question and of the answer the passages really contain.
+The items get a BM25 inverted index (Robertson and Zaragoza, "The Probabilistic Relevance
+Framework", 2009). Every passage of every document is a query against it, and block-max WAND (see
+``wand``) retrieves all items that score above a threshold. Scores are shares of what an item scores
+against itself, so one threshold suits short and long items. BM25 ignores word order, so each hit is
+then verified by how much of the question and of the answer the passages really contain.
 
 Words are runs of letters, marks and digits, in lower case, so a leak is found whatever its
 punctuation, case and line breaks are.
@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +42,7 @@ PORTION_BYTES = 2 << 20
 
 
 class Limits(NamedTuple):
-    """The ``score`` that retrieves an item, and the overlap of all of it, or of its question alone,
-    that confirms the leak."""
+    """The ``score`` that retrieves an item, and the overlaps of which either confirms the leak."""
 
     score: float = 0.5
     overlap: float = 0.5
@@ -58,7 +58,9 @@ class Leak(NamedTuple):
     answer_overlap: float | None
 
 
-_LEAKS = "ARRAY<STRUCT<item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE>>"
+_LEAKS = (
+    "ARRAY<STRUCT<item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE>>"
+)
 _LEAK = pa.struct(zip(Leak._fields, [pa.int64(), pa.float64(), pa.float64(), pa.float64()]))
 
 
@@ -72,12 +74,12 @@ class Benchmark:
 
     @classmethod
     def index(cls, items: DataFrame, shard_words: int = 1_000_000) -> "Benchmark":
-        """Index ``items``, which have an ``item_id`` and either ``question`` and ``answer`` or ``text``.
+        """Index rows of an ``item_id`` with either ``question`` and ``answer``, or ``text``.
 
         In a ``text``, the answer is what follows the last question mark, or else the last quarter
         of the words. An item with fewer than ``MIN_SHARED_WORDS``, a null one included, never
-        leaks, and a repeated row counts once. Term statistics cover all items. A shard holds at most
-        ``shard_words`` words and one item more; each shard costs a pass over the documents.
+        leaks, and a repeated row counts once. Term statistics cover all items. A shard holds at
+        most ``shard_words`` words and one item more; each shard costs a pass over the documents.
         """
         size = F.size("question") + F.size("answer")
         worded = _question_and_answer(items).where(size >= MIN_SHARED_WORDS).distinct()
@@ -132,7 +134,8 @@ def _question_and_answer(items: DataFrame) -> DataFrame:
 
     item_id = F.col("item_id").cast("long")
     if {"question", "answer"} <= set(items.columns):
-        return items.select(item_id, *(words(readable_text(it)).alias(it) for it in ("question", "answer")))
+        halves = (words(readable_text(name)).alias(name) for name in ("question", "answer"))
+        return items.select(item_id, *halves)
     ending = words(F.substring_index(readable_text(), "?", -1))
     n_asked = "size(words) - if(n_last BETWEEN 1 AND size(words) - 1, n_last, int(size(words) / 4))"
     return (
@@ -152,13 +155,13 @@ def _postings(items: DataFrame) -> DataFrame:
     texts = "array(concat(question, answer), if(size(question) < size(answer), question, array()))"
     n_parts = f"int(ceil(size(words) / {PART_WORDS}))"
     width = f"int(ceil(size(words) / {n_parts}))"
-    parts = f"transform(sequence(0, {n_parts} - 1), nth -> slice(words, nth * {width} + 1, {width}))"
+    parts = f"transform(sequence(0, {n_parts} - 1), i -> slice(words, i * {width} + 1, {width}))"
     every_part = f"flatten(transform(filter({texts}, words -> size(words) > 0), words -> {parts}))"
     cut = items.selectExpr("item", f"posexplode({every_part}) AS (part, words)")
     n_all, mean_length = cut.agg(F.count("*"), F.avg(F.size("words"))).first()
 
     counts = (
-        cut.select("item", "part", F.size("words").alias("length"), F.explode("words").alias("term"))
+        cut.selectExpr("item", "part", "size(words) AS length", "explode(words) AS term")
         .groupBy("item", "part", "length", "term")
         .agg(F.count("*").alias("n"))
     )
@@ -171,7 +174,7 @@ def _postings(items: DataFrame) -> DataFrame:
     return store(weighted.select("item", "part", "term", weight.alias("weight")))
 
 
-def _finder(shard, limits: Limits) -> Column:
+def _finder(shard: Broadcast, limits: Limits) -> Column:
     @F.arrow_udf(_LEAKS)
     def find_leaks(texts: pa.Array) -> pa.Array:
         found = (shard.value.leaks(some, limits) for some in portions(texts, PORTION_BYTES))
@@ -232,7 +235,9 @@ class _Shard:
         return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _verified(item: dict, passages: Iterator[list[str]], score: float, limits: Limits) -> list[Leak]:
+def _verified(
+    item: dict, passages: Iterator[list[str]], score: float, limits: Limits
+) -> list[Leak]:
     """The item as a leak if the passages overlap with it enough, or else nothing."""
     question, answer = item["question"], item["answer"]
     asked, answered = set(), set()
@@ -248,7 +253,7 @@ def _verified(item: dict, passages: Iterator[list[str]], score: float, limits: L
 
 
 def _shared_places(words: list[str], passage: list[str]) -> set[int]:
-    """The places in ``words`` within a run of ``RUN_WORDS``, or of all, that the passage has too."""
+    """The places in ``words`` within a run of ``RUN_WORDS``, or of all, that the passage has."""
     length = min(RUN_WORDS, len(words))
     present = set(zip(*(passage[skip:] for skip in range(length))))
     runs = enumerate(zip(*(words[skip:] for skip in range(length))))

@@ -53,7 +53,7 @@ class _ByValue:
 
 
 def ship(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model of bounded size with its code. A worker unpacks it once for all its tasks."""
+    """Broadcast a model of bounded size with its code. A worker unpacks it only once."""
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
@@ -76,7 +76,7 @@ def fields(*names: str) -> Callable[[Column], dict[str, Column]]:
 
 
 def join_facts(docs: DataFrame, facts: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """Join ``facts`` by their ``KEY`` columns, as one struct column; also give that column's name."""
+    """Join ``facts`` by their ``KEY`` columns, as one struct column, and give its name too."""
     helper = unused_name(docs)
     same_key = [F.col(helper)[name] == value for name, value in _key_values().items()]
     return docs.join(facts.select(F.struct("*").alias(helper)), same_key, how), helper

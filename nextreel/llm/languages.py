@@ -1,8 +1,8 @@
 """Language identification: a text is in the language whose model compresses it best.
 
-After Teahan, "Text Classification and Segmentation Using Minimum Cross-Entropy" (2000). Spark counts
-the byte contexts of all training texts, and each language's counts become a frozen context tree (see
-``ppm``).
+After Teahan, "Text Classification and Segmentation Using Minimum Cross-Entropy" (2000). Spark
+counts the byte contexts of all training texts, and each language's counts become a frozen context
+tree (see ``ppm``).
 """
 
 from collections import Counter, defaultdict

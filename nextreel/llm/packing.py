@@ -121,7 +121,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence for a trainer: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

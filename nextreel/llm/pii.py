@@ -1,11 +1,11 @@
 """Finding personal data with patterns and a skip-chain conditional random field.
 
-Patterns find what has a fixed form (see ``pii_patterns``). The field adds what only context reveals:
-names, street addresses, local phone numbers, account numbers and secrets. Its nodes are *mentions*:
-pattern matches, and words with a capital or a digit. Other words are never personal data and only
-give context. Chain edges join neighbouring mentions. Skip edges join repeats of a word, and a word
-with the e-mail address that contains it, however far apart. So "Dear Ms Okafor" also exposes a bare
-"Okafor" pages later.
+Patterns find what has a fixed form (see ``pii_patterns``). The field adds what only context
+reveals: names, street addresses, local phone numbers, account numbers and secrets. Its nodes are
+*mentions*: pattern matches, and words with a capital or a digit. Other words are never personal
+data and only give context. Chain edges join neighbouring mentions. Skip edges join repeats of a
+word, and a word with the e-mail address that contains it, however far apart. So "Dear Ms Okafor"
+also exposes a bare "Okafor" pages later.
 """
 
 import re
@@ -57,7 +57,7 @@ class _Mentions:
             self._read(number, text)
 
     def graph(self, vocabulary: Sequence[dict[str, int]]) -> Graph:
-        """The graph, in which a value that a feature's vocabulary lacks has that feature's number."""
+        """The graph, in which an unknown value of a feature goes by that feature's number."""
         numbers = np.zeros((len(self.places), _N_FEATURES), np.int64)
         for feature, values in enumerate(zip(*self.features)):
             numbers[:, feature] = list(map(vocabulary[feature].get, values, repeat(feature)))
@@ -75,9 +75,8 @@ class _Mentions:
         addresses: dict[str, int] = {}
         last_end = -4
         for start, end, kind in _mentions(text, self.matches[number]):
-            node, word = len(self.places), text[start:end]
-            n_earlier, is_chained = 0, start - last_end < 4 and _JOINT.fullmatch(text, last_end, start)
-            if is_chained:
+            node, word, n_earlier = len(self.places), text[start:end], 0
+            if is_chained := start - last_end < 4 and _JOINT.fullmatch(text, last_end, start):
                 self.chained.append((node - 1, node))
             if kind == "email":
                 user = word.partition("@")[0].lower()

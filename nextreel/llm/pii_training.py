@@ -26,11 +26,12 @@ EXCERPT_WORDS = 80
 CUES = {
     "name": (
         "Mr {}|Mr. {}|Mrs {}|Mrs. {}|Ms {}|Ms. {}|Dr {}|Dr. {}|Prof. {}|Dear {},|my name is {}|"
+        "Dear Mr {},|Dear Mrs {},|Dear Ms {},|Dear Dr {},|Sehr geehrte Frau {},|"
         "Name: {}|contact {}|signed {}|written by {}|Regards, {}|patient {}|Herr {}|Frau {}|"
         "ich heiße {}|Monsieur {}|Madame {}|Mme {}|je m'appelle {}|Señor {}|Señora {}|me llamo {}"
     ),
     "address": "{}|lives at {}|address: {}|deliver to {}|wohnt {}|Adresse: {}|habite {}|vive en {}",
-    "local_phone": "call {}|call me on {}|phone: {}|tel. {}|mobile {}|fax {}|Telefon {}|teléfono {}",
+    "local_phone": "call {}|call me on {}|phone: {}|tel. {}|mobile {}|Telefon {}|teléfono {}",
     "account": "{}|{}|{}|account {}|card number {}|IBAN {}|Konto {}|compte {}|cuenta {}",
     "secret": (
         'token = "{}"|token: {}|api_key = "{}"|key={}|secret: {}|password: {}|password = "{}"|'
@@ -39,7 +40,10 @@ CUES = {
     "title": "{}|{}|{}|the {}|in {}|from {}|by {}|at {}|to {}|under {}|der {}|la {}|de {}|({})",
     "figure": "{}|{}|version {}|page {}|in {}|about {}|no. {}|commit {}|order {}|ISBN {}|({})",
 }
-STREET_FORMS = "{n} {w} Street|{n} {w} Road|{n} {w} Avenue|{n} {w} Lane|{w} Straße {n}|{n} Rue {w}|Calle {w} {n}"
+STREET_FORMS = (
+    "{n} {w} Street|{n} {w} Road|{n} {w} Avenue|{n} {w} Lane|"
+    "{w} Straße {n}|{n} Rue {w}|Calle {w} {n}"
+)
 # Forms of values: # is a digit, ^ a capital, % a hexadecimal digit and * a letter or digit.
 FORMS = {
     "local_phone": ("###-###-####", "### ### ####", "0### #######", "0# ## ## ## ##", "###-####"),
@@ -50,14 +54,16 @@ FORMS = {
         *("##/##/####", "19##-20##", "######", "########", "^#", "^^-###", "%" * 7, "%" * 40),
     ),
 }
-_ALPHABETS = {"#": digits, "^": ascii_uppercase, "%": digits + "abcdef", "*": ascii_letters + digits}
+_ALPHABETS = {
+    "#": digits, "^": ascii_uppercase, "%": digits + "abcdef", "*": ascii_letters + digits
+}
 
 # A phrase, with the kind and the value of the personal data in it.
 _Insert = tuple[str, str, str]
 
 
 def training_examples(docs: DataFrame, n_examples: int = 3000, seed: int = 0) -> DataFrame:
-    """``n_examples`` rows ``(text, spans)``, made of short excerpts of a uniform sample of ``docs``.
+    """``n_examples`` rows ``(text, spans)``, from short excerpts of a uniform sample of ``docs``.
 
     A corpus with fewer texts lends each several times. Null texts count as empty.
     """
@@ -67,7 +73,9 @@ def training_examples(docs: DataFrame, n_examples: int = 3000, seed: int = 0) ->
     start = 1 + ticket % F.greatest(F.length(text) - 8 * EXCERPT_WORDS, F.lit(1))
     turns = F.explode(F.sequence(F.lit(1), F.lit(-(-n_examples // n_docs))))
     chosen = (
-        docs.select(ticket.alias("ticket"), F.substring(text, start, 8 * EXCERPT_WORDS).alias("text"))
+        docs.select(
+            ticket.alias("ticket"), F.substring(text, start, 8 * EXCERPT_WORDS).alias("text")
+        )
         .where(F.col("ticket") <= (1 << 40) * min(2 * n_examples / n_docs, 1))
         .withColumn("turn", turns)
         .orderBy("ticket", "turn")
@@ -80,7 +88,9 @@ def training_examples(docs: DataFrame, n_examples: int = 3000, seed: int = 0) ->
 
     def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [planted(it["text"], Random(it["ticket"] + it["turn"])) for it in batch.to_pylist()]
+            made = [
+                planted(it["text"], Random(it["ticket"] + it["turn"])) for it in batch.to_pylist()
+            ]
             rows = [{"text": text, "spans": spans} for text, spans in made]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 

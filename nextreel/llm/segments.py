@@ -2,8 +2,8 @@
 
 A window's *anchor* is the smallest hash among its substrings of a fixed, shorter length (Roberts et
 al., "Reducing Storage Requirements for Biological Sequence Comparison", 2004). Equal windows have
-equal anchors. A *segment* spans consecutive windows with one anchor, so every window lies in exactly
-one segment, and segments with different anchors never need to be compared.
+equal anchors. A *segment* spans consecutive windows with one anchor, so every window lies in
+exactly one segment, and segments with different anchors never need to be compared.
 """
 
 import numpy as np

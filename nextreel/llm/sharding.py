@@ -61,7 +61,7 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
 
 def moved_rows(rows: DataFrame, n_before: int, n_after: int, key: str = "doc_id") -> DataFrame:
-    """The rows that change their shard with the number of shards, with ``old_shard`` and ``shard``."""
+    """The rows that move when the number of shards changes, with ``old_shard`` and ``shard``."""
     shards = {"old_shard": shard_of(rows, n_before, key), "shard": shard_of(rows, n_after, key)}
     return rows.withColumns(shards).where("shard != old_shard")
 

@@ -46,9 +46,9 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to, the document's own included.
 
-    A text without words, null included, has fingerprint 0 and is linked like any other. Texts of any
-    length are read in full. A repeated row is repeated in the result. A null id stays null, and so
-    is the id of a component that has no other. Other columns are ignored.
+    A text without words, null included, has fingerprint 0 and is linked like any other. Texts of
+    any length are read in full. A repeated row is repeated in the result. A null id stays null, and
+    so is the id of a component that has no other. Other columns are ignored.
     """
     grouped = _with_groups(docs, shingle_words, max_distance)
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))

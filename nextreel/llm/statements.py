@@ -48,7 +48,8 @@ WITH lines AS (
     SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
 ), trimmed AS (
-    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM lines
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
+    FROM lines
 ), widespread AS (
     SELECT bare, true AS doomed
     FROM (SELECT DISTINCT bare, source FROM trimmed WHERE bare <> '')

@@ -19,7 +19,7 @@ _SLACK = 1.0001
 
 
 class InvertedIndex:
-    """Postings ``(entry, term, impact)``. A query scores an entry by the impacts of its terms there.
+    """Postings ``(entry, term, impact)``. An entry scores the impacts of a query's terms.
 
     Postings are numbered by entry, and a cursor is such a number, so sorting cursors orders them by
     entry. One last posting, past all entries, ends every list.

@@ -44,7 +44,9 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
         "line", "0L AS doc_id", "explode(sequence(1, 2 * line)) AS n"
     )
     lines = lines.withColumn("site", F.expr("xxhash64(line, n % line)"))
-    found = {row[0]: row[1:3] for row in rows(boilerplate.widespread_lines(lines, 300, precision=6))}
+    found = {
+        row[0]: row[1:3] for row in rows(boilerplate.widespread_lines(lines, 300, precision=6))
+    }
     assert not found.pop(2000)[1]
     assert found == {spread: (spread, True) for spread in range(300, 320)}
 

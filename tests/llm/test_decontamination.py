@@ -85,7 +85,9 @@ def test_questions_and_answers_are_verified_apart(spark):
 
 def test_odd_rows_and_a_sharded_index_lose_no_leak(spark):
     long_item, asked = corpus.prose(7, 90), f"{ITEMS[2]}? Forty two"
-    sharded = benchmark_of(spark, [long_item, None, "", "One", ITEMS[0], ITEMS[0], asked], shard_words=70)
+    sharded = benchmark_of(
+        spark, [long_item, None, "", "One", ITEMS[0], ITEMS[0], asked], shard_words=70
+    )
     records = [*corpus.odd_documents(), (None, f"{ITEMS[0]} {ITEMS[2]}")]
     docs = corpus.with_clashes(corpus.documents(spark, records))
     assert sharded.n_shards == 3

@@ -24,9 +24,13 @@ def plain_code_length(training: list[str], text: str, order: int) -> float:
     for at, byte in enumerate(body):
         excluded = set()
         for length in range(min(order, at), -1, -1):
-            offers = {it: n for it, n in followers[body[at - length : at]].items() if it not in excluded}
+            offers = {
+                it: n for it, n in followers[body[at - length : at]].items() if it not in excluded
+            }
             if offers:
-                bits -= math.log2(offers.get(byte, len(offers)) / (sum(offers.values()) + len(offers)))
+                bits -= math.log2(
+                    offers.get(byte, len(offers)) / (sum(offers.values()) + len(offers))
+                )
             if byte in offers:
                 break
             excluded |= set(offers)
@@ -89,5 +93,7 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 def test_held_out_sample_documents_are_identified(spark, sample_dir):
     result = queries.document_languages(spark, sample_dir).where("held_out")
-    pairs = rows(result.join(DOCUMENTS.load(spark, sample_dir), "doc_id").select("lang", "lang_pred"))
+    pairs = rows(
+        result.join(DOCUMENTS.load(spark, sample_dir), "doc_id").select("lang", "lang_pred")
+    )
     assert len(pairs) > 200 and np.mean([truth == found for truth, found in pairs]) > 0.98

@@ -19,7 +19,9 @@ from tests.llm import corpus
 from tests.support import assert_rows, rows
 
 FILLER = corpus.prose(1, 300)
-FRAGMENTS = [*"a@.-+ ()é1", "255", "256", "0001", ".1.2.3", "@b.c", "4111111111111111", "+49 30 1234"]
+FRAGMENTS = [
+    *"a@.-+ ()é1", "255", "256", "0001", ".1.2.3", "@b.c", "4111111111111111", "+49 30 1234"
+]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -62,11 +64,15 @@ def test_the_linear_patterns_match_like_the_plain_ones(text):
 @pytest.mark.parametrize(("skips", "tolerance"), [([[1, 4]], 1e-5), ([[1, 4], [0, 3]], 0.02)])
 def test_beliefs_are_exact_on_a_tree_and_close_with_a_loop(skips, tolerance):
     random = np.random.default_rng(0)
-    field = RandomField(*(random.normal(0, 0.6, it).astype(np.float32) for it in [(5, 3), (2, 3, 3)]))
+    field = RandomField(
+        *(random.normal(0, 0.6, it).astype(np.float32) for it in [(5, 3), (2, 3, 3)])
+    )
     graph = Graph(np.arange(5)[:, None], [np.array([[0, 1], [1, 2], [2, 3]]), np.array(skips)])
     exact = np.zeros((5, 3))
     for labels in map(np.array, product(range(3), repeat=5)):
-        edges = [it[tuple(labels[pairs].T)].sum() for it, pairs in zip(field.couplings, graph.edges)]
+        edges = [
+            it[tuple(labels[pairs].T)].sum() for it, pairs in zip(field.couplings, graph.edges)
+        ]
         exact[range(5), labels] += np.exp(field.weights[range(5), labels].sum() + sum(edges))
     assert field.marginals(graph) == pytest.approx(exact / exact[0].sum(), abs=tolerance)
 
@@ -101,7 +107,9 @@ def test_the_field_adds_what_no_pattern_matches(tagger, phrase, kind, value):
 
 def test_clean_text_is_left_alone(tagger):
     notice = "Released in 2019 under the GNU General Public License, version 3.1, in New York."
-    texts = [f"{corpus.prose(n, 400, lang)} {notice}" for lang in corpus.SYLLABLES for n in range(30)]
+    texts = [
+        f"{corpus.prose(n, 400, lang)} {notice}" for lang in corpus.SYLLABLES for n in range(30)
+    ]
     assert not any(tagger.spans_of(texts))
 
 

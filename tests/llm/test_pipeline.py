@@ -25,7 +25,9 @@ def inputs(tmp_path, records: list[tuple]) -> str:
 
 def test_every_stage_takes_its_own_toll(spark, tmp_path):
     article, copied = corpus.prose(50, 900), corpus.prose(51, 80)
-    records = [(n, f"{corpus.prose(n, 60)}\nAll rights reserved.", "en", f"s{n}", 0) for n in range(12)]
+    records = [
+        (n, f"{corpus.prose(n, 60)}\nAll rights reserved.", "en", f"s{n}", 0) for n in range(12)
+    ]
     records += [(20, "too short"), (21, None), (22, article), (23, article.lower())]
     records += [(24, f"{corpus.prose(24, 70)} {ITEM}")]
     records += [(n, copied, "en", f"s{n}", 0) for n in range(30, 42)]
@@ -36,7 +38,9 @@ def test_every_stage_takes_its_own_toll(spark, tmp_path):
         assert docs.dtypes == before.dtypes
         losses.append({row[0] for row in rows(before)} - {row[0] for row in rows(docs)})
     assert losses == [{20, 21}, set(range(31, 42)), {23}, {24}]
-    assert_rows(docs.where("doc_id = 5"), [(5, corpus.prose(5, 60), "en", "s5", len(corpus.prose(5, 60)))])
+    assert_rows(
+        docs.where("doc_id = 5"), [(5, corpus.prose(5, 60), "en", "s5", len(corpus.prose(5, 60)))]
+    )
     packed = corpus_pipeline.run(spark, folder)
     assert {row[0] for row in rows(packed)} == {*range(12), 22, 30}
     assert_rows(packed, rows(queries.packing_layout(docs)))
@@ -44,14 +48,16 @@ def test_every_stage_takes_its_own_toll(spark, tmp_path):
 
 @pytest.mark.parametrize(("place", "n_rows"), [(0, 7), (1, 14), (2, 9), (3, 14)])
 def test_a_filtering_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, place, n_rows):
-    docs, (_, stage) = corpus.documents(spark, corpus.odd_documents()), corpus_pipeline.STAGES[place]
+    _, stage = corpus_pipeline.STAGES[place]
+    docs = corpus.documents(spark, corpus.odd_documents())
     result = stage(spark, corpus.with_clashes(docs), inputs(tmp_path, []))
     assert result.dtypes == docs.dtypes and len(rows(result)) == n_rows
 
 
 def test_the_last_stage_takes_odd_rows_and_extra_columns(spark, tmp_path):
     docs = corpus.with_clashes(corpus.documents(spark, corpus.odd_documents()))
-    assert corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).where("piece = 0").count() == 14
+    pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert pieces.where("piece = 0").count() == 14
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])

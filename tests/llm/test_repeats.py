@@ -4,7 +4,6 @@ from collections import Counter
 from os.path import commonprefix
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -43,7 +42,9 @@ def digests(records: list[tuple]) -> list[tuple]:
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 30))
+@given(
+    st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 30)
+)
 def test_merged_transforms_give_the_sorted_suffixes_and_their_common_prefixes(dealt, depth):
     symbols = [bwt.symbols_of(strings) for strings in dealt]
     shards = list(map(bwt.transform, symbols))
@@ -70,7 +71,9 @@ def test_every_window_is_in_one_segment_and_equal_windows_share_their_anchor():
 
 
 def test_only_strings_of_the_full_length_within_one_document_count(spark, tmp_path):
-    short, full, split = (corpus.prose(seed, 60)[:size] for seed, size in enumerate([199, 200, 200]))
+    short, full, split = (
+        corpus.prose(seed, 60)[:size] for seed, size in enumerate([199, 200, 200])
+    )
     texts = [f"1{short}1", f"2{short}2", f"3{full}3", f"4{full}4", split[:100], split[100:], split]
     texts += ["<" + "a" * 200 + ">", "<" + "b" * 201 + ">", "é" + full.upper(), "ĩ" + full.upper()]
     records = list(enumerate(texts))

@@ -41,9 +41,9 @@ def test_odd_rows_are_described_and_placed(spark, tmp_path):
     records = corpus.odd_documents()
     placed = queries.document_shards(spark, corpus.folder_of(tmp_path, records))
     expected = [
-        (it[0], len(body) + 1, zlib.crc32(body), "key", *(plain_jump(it[0] or 0, n) for n in (8, 9)))
-        for it in records
-        for body in [(it[1] or "").encode()]
+        (key, len(body) + 1, zlib.crc32(body), "key", *(plain_jump(key or 0, n) for n in (8, 9)))
+        for key, text, *_ in records
+        for body in [(text or "").encode()]
     ]
     assert_rows(placed.drop("slot"), expected)
     assert_gapless(placed)
