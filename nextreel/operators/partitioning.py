@@ -64,11 +64,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 class LargeGroups:
     """The groups that ``large_groups`` found, known by the hashes of their keys.
 
-    A few are listed in a filter; many are a table to join with.
+    A few are listed in a filter; many are a table to join with. The largest has ``most_rows``.
     """
 
     group: Column
     found: list[int] | DataFrame
+    most_rows: int
 
     def keep_in(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to these groups."""
@@ -86,11 +87,12 @@ class LargeGroups:
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> LargeGroups | None:
     """Find the groups with more than ``limit`` rows, so that they can be treated another way."""
     group = F.xxhash64(*keys)
-    large = rows.groupBy(group.alias("_group")).count().where(f"count > {limit}").select("_group")
-    listed = [row[0] for row in large.orderBy("_group").limit(LISTED_GROUPS + 1).collect()]
-    if not listed:
+    large = rows.groupBy(group.alias("_group")).count().where(f"count > {limit}")
+    sizes = dict(large.orderBy(F.desc("count")).limit(LISTED_GROUPS + 1).collect())
+    if not sizes:
         return None
-    return LargeGroups(group, listed if len(listed) <= LISTED_GROUPS else materialize(large))
+    found = sorted(sizes) if len(sizes) <= LISTED_GROUPS else materialize(large.select("_group"))
+    return LargeGroups(group, found, max(sizes.values()))
 
 
 def split_by_group_size(

@@ -1,8 +1,8 @@
 """The hybrid recommender: two neighbour tables and a chart of popular titles."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from nextreel.feedback.interactions import PAIR
 from nextreel.operators.partitioning import stack
 from nextreel.operators.ranking import ordered_list
 from nextreel.recommend.lists import LIST_LENGTH, popular_lists, popular_titles, recommend
-from nextreel.recommend.neighbors import collaborative_neighbors, content_neighbors
+from nextreel.recommend.neighbors import audience_neighbors, content_neighbors, recent_titles
 from nextreel.recommend.scoring import ALPHA, SIDES, blended_scores, neighbor_lists
 from nextreel.session import concurrently
 from nextreel.sources.scratch import materialize
@@ -29,23 +29,30 @@ class HybridModel:
     collaborative: DataFrame
     content: DataFrame
     popular: DataFrame
+    # What a fresh model was trained on. Scoring the same rows need not count their histories again.
+    trained_on: DataFrame | None = None
+    longest_history: float = math.inf
 
     @classmethod
     def fit(
         cls, interactions: DataFrame, titles: DataFrame, commit: Commit | None = None
     ) -> "HybridModel":
         """Learn from stored ``interactions``, saving to ``commit`` or else to scratch space."""
-        builders = (
-            lambda: collaborative_neighbors(interactions),
-            lambda: content_neighbors(titles),
-            lambda: popular_titles(interactions),
-        )
 
-        def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-            return materialize(build()) if commit is None else commit.write(name, build())
+        def keep(name: str, rows: DataFrame) -> DataFrame:
+            return materialize(rows) if commit is None else commit.write(name, rows)
+
+        def by_audience() -> tuple[DataFrame, int]:
+            recent, longest = recent_titles(interactions)
+            return keep("collaborative_neighbors", audience_neighbors(recent)), longest
 
-        actions = [partial(keep, name, build) for name, build in zip(_TABLES, builders)]
-        return cls(*concurrently(interactions.sparkSession, *actions))
+        (collaborative, longest), content, popular = concurrently(
+            interactions.sparkSession,
+            by_audience,
+            lambda: keep("content_neighbors", content_neighbors(titles)),
+            lambda: keep("popular_titles", popular_titles(interactions)),
+        )
+        return cls(collaborative, content, popular, interactions, longest)
 
     @classmethod
     def load(cls, snapshot: Snapshot) -> "HybridModel":
@@ -62,7 +69,9 @@ class HybridModel:
     ) -> DataFrame:
         """The blended scores of ``users`` that can matter for lists of ``k`` titles."""
         histories = interactions.join(users, "user_id", "semi")
-        return blended_scores(histories, self.collaborative, self.content, alpha, k, other_alphas)
+        longest = self.longest_history if interactions is self.trained_on else math.inf
+        sides = self.collaborative, self.content
+        return blended_scores(histories, *sides, alpha, k, other_alphas, longest)
 
     def recommend(
         self, users: DataFrame, interactions: DataFrame, k: int = LIST_LENGTH, alpha: float = ALPHA

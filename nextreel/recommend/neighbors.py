@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nextreel.feedback.interactions import audiences
 from nextreel.functions.similarity import cosine_millionths, tag_set
 from nextreel.operators.jaccard import jaccard_neighbors
-from nextreel.operators.partitioning import split_by_group_size, spread, stack
+from nextreel.operators.partitioning import large_groups, spread, stack
 from nextreel.operators.ranking import top_k
 from nextreel.operators.tallies import closest_sets
 from nextreel.sources.scratch import materialize, materialize_measured
@@ -29,10 +29,21 @@ def collaborative_neighbors(
     A user speaks through their ``max_history`` latest titles, so that crawlers and collectors do
     not tie the whole catalogue together. ``strong_pairs`` works on complete histories instead.
     """
-    recent, long = split_by_group_size(interactions, ["user_id"], max_history)
-    if long is not None:
-        latest = top_k(long, ["user_id"], [F.desc_nulls_last("ts"), "item_id"], max_history)
-        recent = stack([recent, latest])
+    return audience_neighbors(recent_titles(interactions, max_history)[0], k)
+
+
+def recent_titles(interactions: DataFrame, max_history: int = MAX_HISTORY) -> tuple[DataFrame, int]:
+    """Each user's ``max_history`` latest interactions, and a bound on any full history."""
+    long = large_groups(interactions, ["user_id"], max_history)
+    if long is None:
+        return interactions, max_history
+    latest_first = [F.desc_nulls_last("ts"), "item_id"]
+    latest = top_k(long.keep_in(interactions), ["user_id"], latest_first, max_history)
+    return stack([long.drop_from(interactions), latest]), long.most_rows
+
+
+def audience_neighbors(recent: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+    """``collaborative_neighbors`` from histories that are already cut to ``recent_titles``."""
     sizes, measured = materialize_measured(audiences(recent), largest=F.max("n_users"))
     # Each title gets its users' histories, in which the other titles' audience sizes ride along.
     histories = (

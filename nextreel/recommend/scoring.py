@@ -5,6 +5,7 @@ which spread any one user over the cluster. ``unseen_candidates`` and ``blended_
 for very long histories, and do all steps in one pass for everyone else.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -89,18 +90,20 @@ def blended_scores(
     alpha: float = ALPHA,
     k: int | None = None,
     other_alphas: Sequence[float] = (),
+    longest_history: float = math.inf,
 ) -> DataFrame:
     """``blend`` of both sides' scores for unseen titles.
 
     A side is a neighbour table, or a model's top lists as ``(user_id, item_id, score)``. With
     ``k``, rows may be left out unless they are among their user's ``k`` best, by ``alpha`` or by
-    one of ``other_alphas``.
+    one of ``other_alphas``. A known ``longest_history`` can spare the search for long ones.
     """
     alphas = {alpha, *other_alphas}
     for weight in alphas:
         require_blend_weight(weight)
     sources = dict(zip(SIDES, (collaborative, content)))
-    long = large_groups(interactions, ["user_id"], LONG_HISTORY)
+    may_be_long = longest_history > LONG_HISTORY
+    long = large_groups(interactions, ["user_id"], LONG_HISTORY) if may_be_long else None
     if long is not None:
         # Both ways of scoring read the sides, which may be costly to compute.
         sources = {side: materialize(source) for side, source in sources.items()}
