@@ -78,9 +78,9 @@ def write_measured(rows: DataFrame, location: str, *by: str, **measures: Column)
     return observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back, with their lineage cut."""
-    location = scratch_location(rows.sparkSession)
+    location = location or scratch_location(rows.sparkSession)
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
