@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextreel.session import by_default
-from nextreel.sources.scratch import materialize
+from nextreel.sources.scratch import materialize, scratch_location, scratch_scope
 
 # The two columns by which facts about a document find their way back to it.
 KEY = ("key", "version")
@@ -36,10 +36,17 @@ def _key_values() -> dict[str, Column]:
     return dict(zip(KEY, [key, F.xxhash64("doc_id", "text")]))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, location: str | None = None) -> DataFrame:
     """``materialize``, then free the shuffle files of the step, which nothing reads again."""
     with by_default(rows.sparkSession, _FREE_SHUFFLES):
-        return materialize(rows)
+        return materialize(rows, location)
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``compute`` gives, and free everything that it stored on the way."""
+    location = scratch_location(spark)
+    with scratch_scope(spark):
+        return store(compute(), location)
 
 
 class _ByValue:
@@ -90,7 +97,9 @@ def attach(
     return joined.withColumns(dict(columns(F.col(helper)))).drop(helper)
 
 
-def with_position(rows: DataFrame, name: str, group: Column, order: Sequence[Column]) -> DataFrame:
+def with_position(
+    rows: DataFrame, name: str, group: Column, order: Sequence[Column | str]
+) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in ``order``; ties go either way.
 
     Meant for a few huge groups, which a window would sort in one task each. Here all tasks sort a

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextreel.llm.batches import portions
-from nextreel.llm.frames import readable_text, ship, store, unused_name, with_position
+from nextreel.llm.frames import fields, readable_text, ship, store, unused_name, with_position
 from nextreel.llm.tokens import ID, Encoder
 from nextreel.operators.partitioning import spread, widen
 from nextreel.sources.scratch import materialize_measured
@@ -43,8 +43,9 @@ def cut_pieces(
     ids before the piece, and ``ids`` holds them as little-endian unsigned 32-bit numbers.
 
     A null or empty text is the one id ``end_id``. Every row gives its own pieces, also if it is
-    repeated or its id is null; other columns are ignored. The tokenizer's file is read where the
-    application starts, by default from the folder in the variable ``TOKENIZER_DIR``.
+    repeated or its id is null; other columns are ignored. Texts of any length are read in full. The
+    tokenizer's file is read where the application starts, by default from the folder in the
+    variable ``TOKENIZER_DIR``.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -79,44 +80,45 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Pieces are dealt by length into pools of equal size and make-up, which are packed in parallel;
     a full piece is a sequence of its own. Ties go by ``doc_id`` and ``piece``, so the result does
-    not depend on the partitioning. Repeated rows are each placed, other columns are carried along,
-    and an empty table gives no rows. A length that is null or not in 1..capacity is refused.
+    not depend on the partitioning. Repeated rows are each placed, other columns are carried along
+    unless they have one of the two new names, and an empty table gives no rows. A length that is
+    null or not in 1..capacity is refused.
     """
-    length = F.col("length")
-    pieces, measured = materialize_measured(
-        pieces,
+    length, mark = F.col("length"), unused_name(pieces)
+    marked, measured = materialize_measured(
+        pieces.withColumn(mark, F.monotonically_increasing_id()),
         n_fitting=F.count_if(length.between(1, capacity)),
         n_short=F.count_if(length < capacity),
     )
     if measured["n_fitting"] < measured["n_rows"]:
         raise ValueError(f"every piece needs a length between 1 and {capacity}")
-    n_short, n_pools = measured["n_short"], 1 + measured["n_short"] // POOL_PIECES
-    # Until it is packed, every piece is a sequence of its own.
-    order = [length, F.col("doc_id"), F.col("piece")]
-    alone = with_position(pieces, "sequence_id", F.lit(True), order)
+    # Only these few numbers are sorted and dealt; the token ids wait for the result.
+    bare = marked.select(F.col(mark).alias("mark"), length.cast("long"), "doc_id", "piece")
+    helper = unused_name(marked)
+    places = store(_places(bare, measured["n_short"], capacity).select(F.struct("*").alias(helper)))
+    placed = marked.join(places, F.col(helper)["mark"] == F.col(mark))
+    return placed.withColumns(fields("sequence_id", "offset")(F.col(helper))).drop(mark, helper)
+
+
+def _places(pieces: DataFrame, n_short: int, capacity: int) -> DataFrame:
+    """``(mark, sequence_id, offset)``. A sequence has the number of the piece that opened it."""
+    numbered = with_position(pieces, "number", F.lit(True), ["length", "doc_id", "piece"])
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("own", "descending")])
-        own, lengths = pool["own"].to_numpy(), pool["length"].to_numpy()
-        return pa.table({"own": own, "host": own[pack(lengths, capacity)], "length": lengths})
+        pool = pool.sort_by([("number", "descending")]).select(["mark", "length", "number"])
+        hosts = pack(pool["length"].to_numpy(), capacity)
+        return pool.append_column("sequence_id", pool["number"].take(hosts))
 
-    short = alone.where(F.col("sequence_id") < n_short).selectExpr(
-        "sequence_id AS own", f"sequence_id % {n_pools} AS pool", "bigint(length) AS length"
-    )
+    pool = F.col("number") % (1 + n_short // POOL_PIECES)
     packed = (
-        spread(short, "pool")
+        spread(numbered.where(F.col("length") < capacity).withColumn("pool", pool), "pool")
         .groupBy("pool")
-        .applyInArrow(pack_pool, "own BIGINT, host BIGINT, length BIGINT")
+        .applyInArrow(pack_pool, "mark BIGINT, length BIGINT, number BIGINT, sequence_id BIGINT")
     )
-    offset = F.sum(length).over(Window.partitionBy("host").orderBy(F.desc("own"))) - length
-    helper = unused_name(alone)
-    places = store(packed.select(F.struct("own", "host", offset.alias("offset")).alias(helper)))
-    place = F.col(helper)
-    return (
-        alone.join(places, place["own"] == F.col("sequence_id"), "left")
-        .withColumn("sequence_id", F.coalesce(place["host"], "sequence_id"))
-        .withColumn("offset", F.coalesce(place["offset"], F.lit(0)))
-        .drop(helper)
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
+    shared = packed.select("mark", "sequence_id", (filled - F.col("length")).alias("offset"))
+    return shared.union(
+        numbered.where(F.col("length") == capacity).selectExpr("mark", "number", "0")
     )
 
 
@@ -167,16 +169,28 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
 def pack(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """``sum_of_squares`` for a pool that ends, given longest first.
 
-    The rule leaves gaps open for pieces that never come. So the sequences with the widest gaps are
-    emptied and their pieces placed again, which is kept whenever it takes no more sequences.
+    The pieces are offered in that order and in a mixed one, as either can be the better.
+    """
+    orders = np.arange(len(lengths)), np.random.default_rng(0).permutation(len(lengths))
+    return min((_packed_in(order, lengths, capacity) for order in orders), key=_n_sequences)
+
+
+def _packed_in(order: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Place the pieces in ``order``, and then close the gaps kept for pieces that never came.
+
+    The sequences with wide gaps are emptied and their pieces placed again, which is kept whenever
+    it takes no more sequences.
     """
-    mixed = np.random.default_rng(0).permutation(len(lengths))
     hosts = np.empty(len(lengths), np.int64)
-    hosts[mixed] = mixed[sum_of_squares(lengths[mixed], capacity)]
+    hosts[order] = order[sum_of_squares(lengths[order], capacity)]
     for attempt in range(REPACKINGS):
         gaps = capacity - np.bincount(hosts, lengths)[hosts]
         loose = np.flatnonzero(gaps > capacity >> (REPACKINGS + 2 - attempt))
         again = loose[sum_of_squares(lengths[loose], capacity)]
-        if len(np.unique(again)) <= len(np.unique(hosts[loose])):
+        if _n_sequences(again) <= _n_sequences(hosts[loose]):
             hosts[loose] = again
     return hosts
+
+
+def _n_sequences(hosts: np.ndarray) -> int:
+    return len(np.unique(hosts))
