@@ -36,7 +36,8 @@ def remove_boilerplate(
 
     A null text stays null, and one that loses all its lines becomes empty; no row is dropped. All
     null sites count as one site. Repeated rows add no sites and get equal results, and ids may be
-    null or shared. Texts of any length are read in full. An empty table gives no rows.
+    null or shared. Texts of any length are read in full. An empty table gives no rows. Other
+    columns are carried along, unless one is named ``n_lines_removed``.
     """
     lines = store(_lines(docs, site))
     doomed = lines.join(store(widespread_lines(lines, min_sites, precision)), "line")

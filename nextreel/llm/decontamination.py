@@ -93,7 +93,8 @@ class Benchmark:
 
         A null or empty text gives nothing away. Texts of any length are searched in full, with no
         limit on the items per passage. Each row is handled alone, so a repeated row is reported
-        again and a null id stays null. Other columns are ignored, and nothing is shuffled.
+        again and a null id stays null. Other columns are ignored, an empty table gives no rows, and
+        nothing is shuffled.
         """
         docs = widen(docs)
         finders = list(self._finders(limits)) or [F.lit(None).cast(_LEAKS)]

@@ -34,7 +34,9 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
     Null or empty markup, or a page of nothing but furniture, gives the empty text. Pages of any
     length and depth are read in full, and broken markup never fails. Of two equally good articles
-    the first is taken. Each row is handled alone, repeated or not, and nothing is shuffled.
+    the first is taken. Each row is handled alone, repeated or not, and nothing is shuffled. An
+    empty table gives no rows. Other columns are carried along, unless they have one of the two new
+    names.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

@@ -97,7 +97,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is read, in full. One that is null or has no letter is ``und`` with score 0,
     as is every text if nothing was learned. A tie goes to the alphabetically first language.
-    Each row is handled alone, repeated or not, and nothing is shuffled.
+    Each row is handled alone, repeated or not, and nothing is shuffled. An empty table gives no
+    rows. Other columns are carried along, unless they have one of the two new names.
     """
     shipped = ship(docs.sparkSession, model)
 

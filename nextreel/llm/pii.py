@@ -203,7 +203,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     The field never changes or overlaps a pattern match. A null or empty text has no spans. A
     text of any length is one graph, so its skip edges reach from end to end. Each row is handled
-    alone, repeated or not, and nothing is shuffled.
+    alone, repeated or not, and nothing is shuffled. An empty table gives no rows. Other columns are
+    carried along, unless one is named ``spans``.
     """
     shipped = ship(docs.sparkSession, tagger)
 

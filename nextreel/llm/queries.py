@@ -115,3 +115,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _n_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long")
+
+
+QUERIES = (
+    repeated_passages,
+    document_shards,
+    packed_pieces,
+    page_texts,
+    near_duplicates,
+    document_languages,
+    quality_verdicts,
+    texts_without_boilerplate,
+    personal_data,
+    benchmark_leaks,
+)

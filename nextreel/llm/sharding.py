@@ -54,7 +54,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
     Rows with equal keys, null included, share a shard and take neighbouring slots in any order, so
     a repeated row stays repeated. Only the key is looked at; texts and other columns are carried
-    along as they are. An empty table gives no rows. No shard has to fit into a task.
+    along as they are, unless they have one of the two new names. An empty table gives no rows. No
+    shard has to fit into a task.
     """
     sharded = rows.withColumn("shard", shard_of(rows, n_shards, key))
     return with_position(sharded, "slot", F.col("shard"), [F.col(key)])

@@ -48,7 +48,8 @@ def near_duplicate_groups(
 
     A text without words, null included, has fingerprint 0 and is linked like any other. Texts of
     any length are read in full. A repeated row is repeated in the result. A null id stays null, and
-    so is the id of a component that has no other. Other columns are ignored.
+    so is the id of a component that has no other. Other columns are ignored, and an empty table
+    gives no rows.
     """
     grouped = _with_groups(docs, shingle_words, max_distance)
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))

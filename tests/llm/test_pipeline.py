@@ -1,25 +1,22 @@
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import corpus_pipeline
 from nextreel.llm import queries
-from nextreel.llm.tables import BENCHMARK
+from nextreel.llm.__main__ import main
+from nextreel.llm.tables import BENCHMARK, PAGES
+from nextreel.sources.store import Store
 from tests.llm import corpus
 from tests.support import assert_rows, rows, write_rows
 
 # A test item, made up like the documents that quote it.
 ITEM = corpus.prose(500, 30)
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-]
 
 
 def inputs(tmp_path, records: list[tuple]) -> str:
     write_rows(tmp_path / "benchmark.parquet", BENCHMARK, [(1, ITEM)])
-    write_rows(tmp_path / "pages.parquet", queries.PAGES, [])
+    write_rows(tmp_path / "pages.parquet", PAGES, [])
     return corpus.folder_of(tmp_path, records)
 
 
@@ -60,6 +57,14 @@ def test_the_last_stage_takes_odd_rows_and_extra_columns(spark, tmp_path):
     assert pieces.where("piece = 0").count() == 14
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert rows(query(spark, inputs(tmp_path, []))) == []
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    folder, everything = inputs(tmp_path, []), [corpus_pipeline.run, *queries.QUERIES]
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda query: rows(query(spark, folder)), everything)
+        assert dict(zip(everything, results)) == dict.fromkeys(everything, [])
+
+
+def test_the_command_line_publishes_a_query(spark, tmp_path):
+    folder, store = inputs(tmp_path, [(7, "abc")]), Store(spark, tmp_path / "out")
+    main(["document_shards", "--data-dir", folder, "--output", store.root])
+    assert_rows(store.read("result").select("doc_id", "size", "slot"), [(7, 4, 0)])
