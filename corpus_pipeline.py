@@ -6,12 +6,14 @@ other columns are dropped. Nulls, repeated rows and empty tables get the results
 operator states.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextreel.llm.boilerplate import remove_boilerplate
 from nextreel.llm.decontamination import Benchmark
-from nextreel.llm.frames import store
+from nextreel.llm.frames import store_outcome
 from nextreel.llm.quality import Cascade
 from nextreel.llm.queries import packing_layout
 from nextreel.llm.simhash import drop_near_duplicates
@@ -66,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
     docs = DOCUMENTS.load(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
