@@ -15,6 +15,8 @@ import numpy as np
 from nextreel.llm.batches import bounds_of, run_starts
 
 END = 0
+# The merge goes symbol by symbol up to this depth.
+SINGLE_STEPS = 8
 
 
 class Shard(NamedTuple):
@@ -67,35 +69,56 @@ def transform(symbols: np.ndarray) -> Shard:
 def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     """Interleave the shards' rows by their first ``depth`` symbols, from the transforms alone.
 
-    Each pass steps every row back by one symbol and deals the rows out by that symbol, keeping
-    their order. An interleave that was right for h symbols is then right for h + 1. Neighbours that
-    part in that pass share exactly h symbols; those that never part are given ``depth``. No prefix
-    runs across ``END``.
+    A pass steps the rows back by one symbol and deals them out by that symbol, keeping their order.
+    An interleave that was right for h symbols is then right for h + 1, and rows that part in the
+    pass share one symbol more than they did before stepping back. Rows that never part are given
+    ``depth``. No prefix runs across ``END``, and no shard's own order ever changes.
+
+    Only rows that are still tied are dealt. Long repeats would stay tied for hundreds of passes, so
+    later passes step back by several symbols at once, which the blocks found so far name.
     """
-    leading, stepped_back = _first_column(transforms)
+    leading, one_back = _first_column(transforms)
     interleave = np.argsort(leading, kind="stable")
     starts = run_starts(leading[interleave]) | (leading[interleave] == END)
-    common = np.where(starts, 0, depth)
-    rows, slots = interleave.copy(), np.arange(len(interleave))
-    for shared in range(1, depth):
-        blocks, alone = np.cumsum(starts, dtype=np.int32), _alone(starts)
-        settled = np.flatnonzero(alone)
-        interleave[slots[settled]] = rows[settled]
-        # A settled row is dealt to the front from now on, where it is skipped.
-        leading[rows[settled]] = END
-        slots, starts = slots[~alone], starts[~alone]
-        if not len(slots):
-            return Merged(interleave, common)
-        rows = stepped_back[rows]
-        dealt = np.argsort(leading[rows], kind="stable")[-len(slots) :]
-        rows = rows[dealt]
-        parted = run_starts(blocks[dealt]) & ~starts
-        common[slots[np.flatnonzero(parted)]] = shared
-        starts |= parted
-    interleave[slots] = rows
+    common = np.where(starts, np.int32(0), np.int32(depth))
+    steps_back, reached = {1: one_back}, 1
+    while reached < depth and len(tied := np.flatnonzero(~_alone(starts))):
+        step = 1 if reached < SINGLE_STEPS else 1 << min(reached, depth - reached).bit_length() - 1
+        while (longest := max(steps_back)) < step:
+            steps_back[2 * longest] = steps_back[longest][steps_back[longest]]
+        blocks, tied_rows = np.cumsum(starts, dtype=np.int32), interleave[tied]
+        symbols = np.zeros_like(leading if step == 1 else blocks)
+        symbols[tied_rows] = leading[tied_rows] if step == 1 else blocks[tied]
+
+        stepped = steps_back[step][interleave]
+        sources = _dealt(symbols[stepped], len(tied))
+        interleave[tied] = stepped[sources]
+        parted = np.flatnonzero(run_starts(blocks[sources]) & ~starts[tied])
+        shared = reached - 1 if step == 1 else _shared(common, sources[parted - 1], sources[parted])
+        common[tied[parted]], starts[tied[parted]] = shared + step, True
+        reached += step
     return Merged(interleave, common)
 
 
+def _dealt(symbols: np.ndarray, n_wanted: int) -> np.ndarray:
+    """The places of the ``n_wanted`` symbols that are not 0, by symbol and then by place."""
+    if symbols.itemsize <= 2:
+        return np.argsort(symbols, kind="stable")[-n_wanted:]
+    places = np.flatnonzero(symbols != 0)
+    return np.sort(symbols[places].astype(np.int64) << 32 | places) & 0xFFFFFFFF
+
+
+def _shared(common: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The common prefix of two places in the interleave: the least among the neighbours between."""
+    shared = common[later]
+    apart = np.flatnonzero(later - earlier > 1)
+    # In falling order, ``reduceat`` spends nothing on what lies between the ranges.
+    apart = apart[np.argsort(-earlier[apart])]
+    ranges = np.stack([earlier[apart] + 1, later[apart]], axis=1).ravel()
+    shared[apart] = np.minimum(shared[apart], np.minimum.reduceat(common, ranges)[::2])
+    return shared
+
+
 def _first_column(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each row's first symbol, and the row of the suffix that is one symbol longer."""
     bounds = bounds_of(map(len, transforms))

@@ -29,8 +29,8 @@ from nextreel.llm.frames import KEY, attach, document_key, store, whole_text
 from nextreel.operators.partitioning import split_by_group_size, spread, widen
 
 # Symbols in a shard, and in the shards that are merged at once: sizes that suit a core's caches.
-SHARD_SYMBOLS = 30_000
-MERGE_SYMBOLS = 120_000
+SHARD_SYMBOLS = 7_500
+MERGE_SYMBOLS = 28_000
 # An anchor with more distinct segments than this is cut again.
 ANCHOR_SEGMENTS = 400
 # Bytes of text that are hashed at once.
