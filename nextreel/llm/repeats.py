@@ -32,9 +32,10 @@ from nextreel.operators.partitioning import split_by_group_size, spread, widen
 SHARD_SYMBOLS = 7_500
 MERGE_SYMBOLS = 28_000
 # An anchor with more distinct segments than this is cut again.
-ANCHOR_SEGMENTS = 400
+ANCHOR_SEGMENTS = 1000
 # Bytes of text that are hashed at once.
 EXCERPT_BYTES = 1 << 16
+LONGEST_WINDOW = 10_000
 
 _CUTS = (
     "key BIGINT, version BIGINT, copies BIGINT, "
@@ -62,8 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     a repeated row is a copy like any other. An empty table gives no rows; other columns are carried
     along. Segments count as identical if two 64-bit hashes agree; all else is compared by bytes.
     """
-    if not 1 <= min_bytes <= SHARD_SYMBOLS:
-        raise ValueError(f"min_bytes must be between 1 and {SHARD_SYMBOLS}")
+    if not 1 <= min_bytes <= LONGEST_WINDOW:
+        raise ValueError(f"min_bytes must be between 1 and {LONGEST_WINDOW}")
     body = whole_text().cast("binary")
     texts = docs.select(*document_key(), F.lit(1).cast("long").alias("copies"), body.alias("body"))
     anchor_lengths = sorted({-(-min_bytes * percent // 100) for percent in (32, 88, 100)})
@@ -73,11 +74,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
         removed = F.coalesce(found["spans"], F.array())
         return {"removed": removed, "kept": let(body, lambda whole: _outside(whole, removed))}
 
-    return attach(docs, store(_maximal_spans(runs)), columns)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    return attach(docs, store(_maximal_spans(runs).groupBy(*KEY).agg(in_order)), columns)
 
 
 def _repeated_runs(texts: DataFrame, window: int, anchor_lengths: Sequence[int]) -> DataFrame:
-    """``(*KEY, first, stop)``: byte ranges that together cover the repeated windows of ``texts``."""
+    """``(*KEY, first, stop)``: byte ranges that together cover the repeated windows."""
     anchor_bytes, *longer = anchor_lengths
     cuts = widen(texts).mapInArrow(partial(_cut, window=window, anchor_bytes=anchor_bytes), _CUTS)
     counted = cuts.groupBy("anchor").agg(F.expr("sum(copies + int(recurs)) AS n"))
@@ -95,7 +97,9 @@ def _repeated_runs(texts: DataFrame, window: int, anchor_lengths: Sequence[int])
     )
     if crowded is not None:
         again = store(spread(crowded.distinct(), "digest").toDF(*texts.columns))
-        found = found.union(_repeated_runs(again, window, longer))
+        # Joined up first, the many short runs of a segment go to each of its copies as one.
+        deeper = _maximal_spans(_repeated_runs(again, window, longer))
+        found = store(found).union(store(deeper))
     return candidates.join(found, ["anchor", "digest"]).selectExpr(
         *KEY, "start + first AS first", "start + stop AS stop"
     )
@@ -115,7 +119,7 @@ def _cut(
 
 
 def _distinct_segments(texts: DataFrame, cuts: DataFrame) -> DataFrame:
-    """One ``_Segment`` for all identical ``cuts``, with its bytes from the first text that has it."""
+    """One ``_Segment`` for all identical ``cuts``, with its bytes from the first of them."""
     first = F.min(F.struct(*KEY, "start", "length")).alias("first")
     wanted = (
         cuts.groupBy("anchor", "digest")
@@ -173,7 +177,7 @@ def _search_shards(together: list[_Segment], window: int) -> pa.RecordBatch:
 
 
 def _maximal_spans(runs: DataFrame) -> DataFrame:
-    """``(*KEY, spans)``, in which runs that overlap or touch are joined."""
+    """``(*KEY, start, end)``, in which runs that overlap or touch are joined."""
     along = Window.partitionBy(*KEY).orderBy("first", "stop")
     reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -181,8 +185,7 @@ def _maximal_spans(runs: DataFrame) -> DataFrame:
         .withColumn("span", F.count_if("opens").over(along))
         .groupBy(*KEY, "span")
         .agg(F.min("first").alias("start"), F.max("stop").alias("end"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .drop("span")
     )
 
 
