@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from nextreel.functions.binding import let
 from nextreel.llm import bwt, segments
 from nextreel.llm.batches import bounds_of, bundles, count_up, excerpts
-from nextreel.llm.frames import KEY, attach, document_key, store, whole_text
+from nextreel.llm.frames import KEY, attach, document_key, store, store_outcome, whole_text
 from nextreel.operators.partitioning import split_by_group_size, spread, widen
 
 # Symbols in a shard, and in the shards that are merged at once: sizes that suit a core's caches.
@@ -61,21 +61,25 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     A null text is empty, and one shorter than ``min_bytes`` is kept whole. Texts of any length are
     searched in full. Rows are told apart by ``doc_id`` and text, so ids may be null or shared, and
     a repeated row is a copy like any other. An empty table gives no rows; other columns are carried
-    along. Segments count as identical if two 64-bit hashes agree; all else is compared by bytes.
+    along, unless they have one of the two new names. Segments count as identical if two 64-bit
+    hashes agree; all else is compared by bytes.
     """
     if not 1 <= min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be between 1 and {LONGEST_WINDOW}")
     body = whole_text().cast("binary")
     texts = docs.select(*document_key(), F.lit(1).cast("long").alias("copies"), body.alias("body"))
     anchor_lengths = sorted({-(-min_bytes * percent // 100) for percent in (32, 88, 100)})
-    runs = _repeated_runs(texts.where(F.length("body") >= min_bytes), min_bytes, anchor_lengths)
+
+    def spans_by_document() -> DataFrame:
+        runs = _repeated_runs(texts.where(F.length("body") >= min_bytes), min_bytes, anchor_lengths)
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+        return _maximal_spans(runs).groupBy(*KEY).agg(in_order.alias("spans"))
 
     def columns(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found["spans"], F.array())
         return {"removed": removed, "kept": let(body, lambda whole: _outside(whole, removed))}
 
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    return attach(docs, store(_maximal_spans(runs).groupBy(*KEY).agg(in_order)), columns)
+    return attach(docs, store_outcome(docs.sparkSession, spans_by_document), columns)
 
 
 def _repeated_runs(texts: DataFrame, window: int, anchor_lengths: Sequence[int]) -> DataFrame:
@@ -128,13 +132,16 @@ def _distinct_segments(texts: DataFrame, cuts: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.expr("collect_list(struct(anchor, digest, copies, start, length)) AS wanted"))
     )
-    segment = "struct(it.anchor, it.digest, it.copies, substring(body, it.start + 1, it.length))"
-    return (
-        texts.drop("copies")
-        .join(store(wanted), list(KEY))
-        .selectExpr(f"inline(transform(wanted, it -> {segment}))")
-        .toDF(*_Segment._fields)
-    )
+
+    def cut_from(body: Column) -> Column:
+        def segment(it: Column) -> Column:
+            part = F.substring(body, it["start"] + 1, it["length"])
+            return F.struct(it["anchor"], it["digest"], it["copies"], part)
+
+        return F.transform("wanted", segment)
+
+    sources = texts.join(store(wanted), list(KEY))
+    return sources.select(F.inline(let(F.col("body"), cut_from))).toDF(*_Segment._fields)
 
 
 def _search(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
