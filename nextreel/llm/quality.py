@@ -30,21 +30,47 @@ def _n_repeated(values: Column) -> Column:
     return let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one plain character is far quicker than matching."""
+    for mark in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(mark), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both members of every pair of neighbours in ``ordered`` that are ``alike``."""
+    last = F.size(ordered) - 1
+    seconds = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array())
+    matched = F.filter(seconds, lambda at: alike(ordered[at - 1], ordered[at]))
+    return F.flatten(F.transform(matched, lambda at: F.array(ordered[at - 1], ordered[at])))
+
+
 def _n_repeat_words(words: Column) -> Column:
-    """The words within a three-word window that occurs twice. Sorting brings equal ones together."""
-    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    """The words within a three-word window that occurs twice.
+
+    Sorting brings equal windows together. All are sorted as numbers, a hash above a position, and
+    only those with a twin there are sorted again by their spelling.
+    """
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32) + at
 
-    def window(word: Column, at: Column) -> Column:
-        spelled = F.concat_ws(" ", word, words[at + 1], words[at + 2])
-        return F.struct(spelled.alias("spelled"), at.alias("at"))
+    def spelled(at: Column) -> Column:
+        text = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(text.alias("text"), at.alias("at"))
 
-    def recurring(ordered: Column) -> Column:
-        def has_twin(it: Column, place: Column) -> Column:
-            return it["spelled"].isin(*(F.get(ordered, place + by)["spelled"] for by in (-1, 1)))
+    def same_hash(ordered: Column) -> Column:
+        twins = _twins(ordered, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+        return F.array_distinct(
+            F.transform(twins, lambda it: it.bitwiseAND(0x7FFFFFFF).cast("int"))
+        )
 
-        return F.filter(ordered, has_twin)["at"]
+    def same_text(ordered: Column) -> Column:
+        return _twins(ordered, lambda a, b: a["text"] == b["text"])["at"]
 
-    starts = let(F.sort_array(F.transform(openers, window)), recurring)
+    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    suspects = let(F.sort_array(F.transform(openers, hashed)), same_hash)
+    starts = let(F.sort_array(F.transform(suspects, spelled)), same_text)
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))
 
@@ -80,7 +106,9 @@ REPETITIVE = Rule("repetitive", lambda of: 100 * of("n_repeat_words") > 50 * of(
 RULES = (
     TOO_SHORT,
     REPETITIVE,
-    Rule("odd_word_length", lambda of: ~F.try_divide(of("word_chars"), of("n_words")).between(3, 10)),
+    Rule(
+        "odd_word_length", lambda of: ~F.try_divide(of("word_chars"), of("n_words")).between(3, 10)
+    ),
     Rule("symbol_heavy", lambda of: 10 * of("n_symbols") > of("n_words")),
     Rule("repeated_lines", lambda of: 2 * of("n_dup_lines") > of("n_lines")),
     Rule("few_letters", lambda of: 5 * of("n_letterless_words") > of("n_words")),
@@ -103,7 +131,8 @@ class Cascade:
 
     Reported measures are computed once, up front, and so cost the rules nothing. A null text has no
     words, and a rule whose outcome is null does not reject. Texts of any length are measured in
-    full. Each row is judged alone, repeated or not, and nothing is shuffled.
+    full. Each row is judged alone, repeated or not, and nothing is shuffled. An empty table gives
+    no rows. Other columns are carried along, unless ``judge`` adds one of the same name.
     """
 
     steps: tuple[Estimate, ...]
@@ -127,12 +156,9 @@ class Cascade:
         share = min(sample_rows / max(docs.count(), 1), 1.0)
         sample = store(docs.select(whole_text().alias("text")).sample(share, seed=0))
         trial = _measuring(report, lambda of: _timed_outcomes(rules, of))
-        tallies = (
-            sample.select(trial.alias("trial"))
-            .groupBy(F.col("trial.outcomes"))
-            .agg(F.count("*"), F.array(*(F.sum(F.col("trial.times")[i]) for i in range(len(rules)))))
-            .collect()
-        )
+        times = F.array(*(F.sum(F.col("trial.times")[i]) for i in range(len(rules))))
+        patterns = sample.select(trial.alias("trial")).groupBy(F.col("trial.outcomes"))
+        tallies = patterns.agg(F.count("*"), times).collect()
         outcomes = {tuple(outcome): n_docs for outcome, n_docs, _ in tallies}
         n_sampled = max(sum(outcomes.values()), 1)
         costs = [max(sum(row[2][i] for row in tallies) / n_sampled, 1) for i in range(len(rules))]
@@ -155,7 +181,9 @@ class Cascade:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that no rule rejects, as they are."""
-        return docs.where(_measuring(self.report, self._first_rejection).isNull())
+        passes = _measuring(self.report, self._first_rejection).isNull()
+        # Unlike a filter, a generator is not moved in front of ``widen``.
+        return derive(widen(docs), F.explode(F.when(passes, F.array(F.lit(1)))), fields())
 
     def _first_rejection(self, of: Callable[[str], Column]) -> Column:
         """``coalesce`` evaluates its arguments in turn and no further than it must."""
@@ -163,7 +191,7 @@ class Cascade:
 
 
 def by_rejection_per_cost(outcomes: Mapping[tuple, int], costs: Sequence[float]) -> list[int]:
-    """The indexes of the rules in cascade order, from how often each pattern of rejections occurs."""
+    """The rules' indexes in cascade order, from how often each pattern of rejections occurs."""
     waiting, order = list(range(len(costs))), []
     while waiting:
         best = max(waiting, key=lambda i: (_n_rejected(outcomes, i) / costs[i], -costs[i]))
@@ -185,10 +213,12 @@ def _measuring(up_front: Sequence[str], use: Callable[[Callable[[str], Column]],
         def computed(name: str) -> Column:
             return MEASURES[name](text, words).cast("long")
 
-        known = F.struct(*(computed(name).alias(name) for name in up_front))
-        return let(known, lambda it: use(lambda name: it[name] if name in up_front else computed(name)))
+        def with_known(known: Column) -> Column:
+            return use(lambda name: known[name] if name in up_front else computed(name))
+
+        return let(F.struct(*(computed(name).alias(name) for name in up_front)), with_known)
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), with_words)
+    return let(_words(text), with_words)
 
 
 def _timed_outcomes(rules: Sequence[Rule], of: Callable[[str], Column]) -> Column:

@@ -21,15 +21,18 @@ JUNK = {
 def test_each_rule_rejects_its_junk_and_clean_text_stays(spark):
     docs = corpus.with_clashes(corpus.numbered(spark, [*JUNK.values(), CLEAN, corpus.prose(2, 50)]))
     cascade = Cascade.plan(docs)
-    assert_rows(cascade.judge(docs).select("doc_id", "rejected_by"), list(enumerate([*JUNK, None, None])))
+    assert_rows(
+        cascade.judge(docs).select("doc_id", "rejected_by"), list(enumerate([*JUNK, None, None]))
+    )
     assert_rows(cascade.keep(docs), rows(docs.where(f"doc_id >= {len(JUNK)}")))
     corpus.assert_carried(cascade.judge(docs), "kept")
 
 
 def test_measures_count_as_stated(spark, tmp_path):
-    texts = ["a b c x a b c", "a a a a", "é <b>\x0b😀\n \n \nq\nq\nq ", "a b"]
+    texts = ["a b c x a b c", "a a a a", "é <b>\x0b😀\n \n \nq\nq\nq ", "a b", "a b " * 200_000]
     result = queries.quality_verdicts(spark, corpus.folder_of(tmp_path, list(enumerate(texts))))
     expected = [(0, 7, 7, 0, 0, 6), (1, 4, 4, 0, 0, 4), (2, 5, 9, 2, 1, 0), (3, 2, 2, 0, 0, 0)]
+    expected.append((4, 400_000, 400_000, 0, 0, 400_000))
     assert_rows(result, [(*measures, True, False) for measures in expected])
 
 
@@ -60,15 +63,21 @@ def test_a_rejected_document_never_reaches_a_later_rule(spark):
 def test_odd_rows_match_the_statement(spark, tmp_path):
     records = [(n, *record[1:]) for n, record in enumerate(corpus.odd_documents())]
     folder = corpus.folder_of(tmp_path, records + list(enumerate(JUNK.values(), 100)))
-    assert_matches_statement(queries.quality_verdicts(spark, folder), statements.QUALITY_VERDICTS, folder)
+    assert_matches_statement(
+        queries.quality_verdicts(spark, folder), statements.QUALITY_VERDICTS, folder
+    )
 
 
 def test_null_ids_and_repeated_rows_are_judged_like_any_other(spark):
     docs = corpus.documents(spark, corpus.odd_documents())
-    assert_rows(Cascade.plan(docs).keep(docs).select("doc_id"), list(zip([5, 7, 7, 8, 8, None, None])))
+    assert_rows(
+        Cascade.plan(docs).keep(docs).select("doc_id"), list(zip([5, 7, 7, 8, 8, None, None]))
+    )
 
 
-def test_the_sample_corpus_matches_the_statement_without_python_or_a_grouping(spark, sample_dir, capsys):
+def test_the_sample_corpus_matches_the_statement_without_python_or_a_grouping(
+    spark, sample_dir, capsys
+):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     assert_matches_statement(verdicts, statements.QUALITY_VERDICTS, sample_dir)
     verdicts.explain()
