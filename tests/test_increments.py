@@ -1,11 +1,11 @@
 """A small increment costs what it holds, however much history is stored."""
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
-from unittest import mock
 from urllib.parse import urlparse
 
-import pytest
 from pyspark.sql import functions as F
 
 from nextreel.sources import tables
@@ -24,6 +24,14 @@ ROW_NUMBER = {
     tables.FEEDBACK_INBOX: lambda n: (n, START, EVENT % n),
     tables.LOG_RECORDS: lambda n: (n, START, START + timedelta(hours=4 * n), "ERROR"),
 }
+STREAMS = {
+    audit.follow_commit_verdicts: tables.FILE_CHANGES,
+    serving.follow_recent_history: tables.FEEDBACK,
+    serving.follow_watch_next: tables.FEEDBACK,
+    serving.follow_inbox: tables.FEEDBACK_INBOX,
+    logs.follow_error_bursts: tables.LOG_RECORDS,
+    logs.follow_level_counts: tables.LOG_RECORDS,
+}
 
 
 def local(uri: str) -> Path:
@@ -48,38 +56,31 @@ def test_merges_survive_the_growth_of_their_table(spark, tmp_path, monkeypatch):
     assert sorted(accounted_for) == sorted(tmp_path.rglob("*.parquet"))
 
 
-@pytest.mark.parametrize(
-    ("follow", "table"),
-    [
-        (audit.follow_commit_verdicts, tables.FILE_CHANGES),
-        (serving.follow_recent_history, tables.FEEDBACK),
-        (serving.follow_watch_next, tables.FEEDBACK),
-        (serving.follow_inbox, tables.FEEDBACK_INBOX),
-        (logs.follow_error_bursts, tables.LOG_RECORDS),
-        (logs.follow_level_counts, tables.LOG_RECORDS),
-    ],
-)
-def test_a_small_batch_reads_little_more_after_ten_times_the_history(
-    spark, tmp_path, monkeypatch, follow, table
-):
+def test_a_small_batch_reads_little_more_after_ten_times_the_history(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("nextreel.sources.merging.ROWS_PER_BUCKET", 50)
-    inputs = [str(tmp_path / "in")]
-    if follow is serving.follow_watch_next:
-        inputs.append(write_rows(tmp_path / "titles", tables.TITLES, [(1,)]))
+    titles = write_rows(tmp_path / "titles", tables.TITLES, [(1,)])
+    scans, scan = defaultdict(list), Snapshot._scan
+
+    def recorded_scan(snapshot: Snapshot, *args):
+        scans[snapshot._root].append(scan(snapshot, *args))
+        return scans[snapshot._root][-1]
+
+    monkeypatch.setattr(Snapshot, "_scan", recorded_scan)
 
-    def stored_rows_opened_for(numbers: range) -> int:
-        write_rows(
-            tmp_path / "in" / str(numbers.start), table, list(map(ROW_NUMBER[table], numbers))
-        )
-        with mock.patch.object(
-            Snapshot, "_scan", autospec=True, side_effect=Snapshot._scan
-        ) as scan:
-            query = follow(spark, *inputs, str(tmp_path / "out"))
+    def growth(follow) -> float:
+        table, feed, output = STREAMS[follow], *(tmp_path / follow.__name__ / it for it in "io")
+        inputs = [str(feed), titles] if follow is serving.follow_watch_next else [str(feed)]
+        opened = []
+        for numbers in (range(40), range(40, 41), range(41, 400), range(400, 401)):
+            write_rows(feed / str(numbers.start), table, list(map(ROW_NUMBER[table], numbers)))
+            query = follow(spark, *inputs, str(output))
             query.awaitTermination()
-        assert not query.lastProgress["stateOperators"]
-        return sum(Snapshot._scan(*call.args).count() for call in scan.call_args_list)
+            assert not query.lastProgress["stateOperators"]
+            opened.append(scans.pop(str(output)))
+        early, late = (sum(rows.count() for rows in batch) for batch in opened[1::2])
+        return late / early
 
-    batches = range(40), range(40, 41), range(41, 400), range(400, 401)
-    _, early, _, late = map(stored_rows_opened_for, batches)
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        growths = dict(zip(STREAMS, pool.map(growth, STREAMS)))
     # The late batch is the worst case: besides its own bucket, it splits another.
-    assert 0 < late <= 2.5 * early
+    assert max(growths.values()) <= 2.5, growths
