@@ -36,8 +36,8 @@ class RandomField:
         batches: Sequence[tuple[Graph, np.ndarray]],
         shape: tuple[int, int, int],
         epochs: int = 12,
-        rate: float = 0.6,
-        decay: float = 0.01,
+        rate: float = 0.8,
+        decay: float = 0.005,
     ) -> "RandomField":
         """Maximise the likelihood of the labels with AdaGrad, averaging mostly the later steps.
 

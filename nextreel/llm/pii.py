@@ -38,7 +38,7 @@ _CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
 _MENTION = re.compile(rf"[0-9{_CAPITALS}]\w*+(?:(?:[-/]|['’](?!s\b))\w++)*+")
 _NAME_IN_ADDRESS = re.compile("[a-z]{3,}")
 _JOINT = re.compile(r"\)? \(?|[.)-]")
-_N_FEATURES, _N_EDGE_TYPES = 10, 3
+_N_FEATURES, _N_EDGE_TYPES = 11, 4
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -52,7 +52,8 @@ class _Mentions:
         self.features: list[tuple[str, ...]] = []
         self.chained: list[tuple[int, int]] = []
         self._repeated: list[tuple[int, int]] = []
-        self._similar: list[tuple[int, int]] = []
+        # From addresses to their words: those like "info@", and those like "first.last@".
+        self._similar: tuple[list[tuple[int, int]], ...] = ([], [])
         for number, text in enumerate(texts):
             self._read(number, text)
 
@@ -61,7 +62,7 @@ class _Mentions:
         numbers = np.zeros((len(self.places), _N_FEATURES), np.int64)
         for feature, values in enumerate(zip(*self.features)):
             numbers[:, feature] = list(map(vocabulary[feature].get, values, repeat(feature)))
-        edges = (self.chained, self._repeated, self._similar)
+        edges = (self.chained, self._repeated, *self._similar)
         flat = (np.fromiter(chain.from_iterable(pairs), np.int64) for pairs in edges)
         return Graph(numbers, [nodes.reshape(-1, 2) for nodes in flat])
 
@@ -72,26 +73,34 @@ class _Mentions:
 
     def _read(self, number: int, text: str) -> None:
         nodes_of: dict[str, list[int]] = {}
-        addresses: dict[str, int] = {}
-        last_end = -4
+        addresses: dict[str, tuple[int, bool]] = {}
+        plain_words, last_word, last_end = set(text.split()), "", -4
         for start, end, kind in _mentions(text, self.matches[number]):
             node, word, n_earlier = len(self.places), text[start:end], 0
-            if is_chained := start - last_end < 4 and _JOINT.fullmatch(text, last_end, start):
+            is_next = start - last_end < 4
+            if is_next and word == last_word and word.isalpha():
+                # A stuttered word is one mention, not a crowd that talks itself into a label.
+                last_end = end
+                continue
+            if is_chained := is_next and _JOINT.fullmatch(text, last_end, start):
                 self.chained.append((node - 1, node))
             if kind == "email":
-                user = word.partition("@")[0].lower()
-                addresses.update(dict.fromkeys(_NAME_IN_ADDRESS.findall(user), node))
+                parts = _NAME_IN_ADDRESS.findall(word.partition("@")[0].lower())
+                addresses.update(dict.fromkeys(parts, (node, len(parts) > 1)))
             elif not kind and len(word) > 2:
                 earlier = nodes_of.setdefault(word.casefold().replace("-", ""), [])
                 # To the first and the previous mention: few edges, yet any two are two steps apart.
                 if n_earlier := min(len(earlier), 2):
                     self._repeated += zip({earlier[0], earlier[-1]}, repeat(node))
                 earlier.append(node)
-            role = f"{n_earlier} {bool(is_chained)}"
+            shape, role = kind or _shape(word), f"{n_earlier} {bool(is_chained)}"
+            usage = f"{shape} {word.isalpha() and word.lower() in plain_words}"
             self.places.append((number, start, end, kind))
-            self.features.append((kind or _shape(word), role, *_context(text, start, end)))
-            last_end = end
-        self._similar += [(at, nodes_of[it][0]) for it, at in addresses.items() if it in nodes_of]
+            self.features.append((shape, usage, role, *_context(text, start, end)))
+            last_word, last_end = word, end
+        for word, (address, has_parts) in addresses.items():
+            if word in nodes_of:
+                self._similar[has_parts].append((address, nodes_of[word][0]))
 
 
 def _mentions(text: str, matches: list[Span]) -> Iterator[tuple[int, int, str | None]]:
@@ -117,7 +126,7 @@ def _shape(word: str) -> str:
         return "title" if word.istitle() else "compound"
     if any(map(str.isalpha, word)):
         return f"mixed {min(len(word) // 6, 4)} {word.isupper()}"
-    return f"digits {min(n_digits, 20)} {min(len(word) - n_digits, 3)}"
+    return f"digits {min(n_digits, 14)} {min(len(word) - n_digits, 3)}"
 
 
 def _context(text: str, start: int, end: int) -> tuple[str, ...]:

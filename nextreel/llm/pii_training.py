@@ -32,7 +32,7 @@ CUES = {
     ),
     "address": "{}|lives at {}|address: {}|deliver to {}|wohnt {}|Adresse: {}|habite {}|vive en {}",
     "local_phone": "call {}|call me on {}|phone: {}|tel. {}|mobile {}|Telefon {}|teléfono {}",
-    "account": "{}|{}|{}|account {}|card number {}|IBAN {}|Konto {}|compte {}|cuenta {}",
+    "account": "{}|{}|{}|{}|{}|{}|account {}|card number {}|IBAN {}|Konto {}|compte {}|cuenta {}",
     "secret": (
         'token = "{}"|token: {}|api_key = "{}"|key={}|secret: {}|password: {}|password = "{}"|'
         "Bearer {}|Passwort: {}|contraseña: {}"
@@ -100,16 +100,21 @@ def training_examples(docs: DataFrame, n_examples: int = 3000, seed: int = 0) ->
 def planted(excerpt: str, random: Random) -> tuple[str, list[Span]]:
     """The excerpt with invented personal data and lookalikes between its words, and their spans."""
     slots: list[_Insert] = [(word, "", "") for word in excerpt.split(" ")[:EXCERPT_WORDS]]
-    local_words = re.findall(r"[^\W\d_]{4,}", excerpt)
+    local_words = re.findall(r"[^\W\d_]{3,}", excerpt)
 
     def capitalised() -> str:
-        if local_words and random.random() < 0.5:
+        if local_words and random.random() < 0.15:
             return random.choice(local_words).capitalize()
         syllables = (random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(3))
         return "".join(syllables).capitalize()
 
-    kinds = random.sample([*CUES, "name", "name", "title", "title"], 3)
+    # Capitalised words that are no names must outnumber the names, as they do in real text.
+    kinds = ["title", *random.sample([*CUES, "account", "name", "name", "title"], 3)]
     inserts = [insert for kind in kinds for insert in _inserts(kind, random, capitalised)]
+    if local_words and random.random() < 0.3:
+        # An address may also begin with an ordinary word, which that does not turn into a name.
+        word = random.choice([it for it in local_words if it.istitle()] or local_words)
+        inserts.append((f"{word.lower()}{random.randrange(99)}@example.org", "", ""))
     random.shuffle(inserts)
     # Every insert gets a gap of its own, so that no two run together.
     slots += [("and", "", "")] * (len(inserts) - len(slots))

@@ -110,7 +110,8 @@ def test_clean_text_is_left_alone(tagger):
     texts = [
         f"{corpus.prose(n, 400, lang)} {notice}" for lang in corpus.SYLLABLES for n in range(30)
     ]
-    assert not any(tagger.spans_of(texts))
+    assert not any(tagger.spans_of([*texts, "Cheap, " * 300, "Buy Now " * 300]))
+    assert finds(tagger, "The cat saw the dog. The end: the7@b.co") == [("email", "the7@b.co")]
 
 
 def test_held_out_examples_are_tagged_accurately(spark, sample_dir, tagger):
