@@ -83,10 +83,15 @@ def fields(*names: str) -> Callable[[Column], dict[str, Column]]:
 
 
 def join_facts(docs: DataFrame, facts: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """Join ``facts`` by their ``KEY`` columns, as one struct column, and give its name too."""
+    """Join ``facts`` by their ``KEY`` columns, as one struct column, and give its name too.
+
+    Facts grow with the corpus, so they are never broadcast. A task hashes its share of them, at
+    most one row per document, and streams the texts past without sorting them.
+    """
     helper = unused_name(docs)
     same_key = [F.col(helper)[name] == value for name, value in _key_values().items()]
-    return docs.join(facts.select(F.struct("*").alias(helper)), same_key, how), helper
+    packed = facts.select(F.struct("*").alias(helper)).hint("shuffle_hash")
+    return docs.join(packed, same_key, how), helper
 
 
 def attach(
