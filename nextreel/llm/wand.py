@@ -1,18 +1,21 @@
 """Retrieving everything above a score threshold by block-max WAND, for many queries at once.
 
 The method is from Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011),
-with blocks that span the same entries in every list (Dimopoulos, Nepomnyachiy and Suel, 2013). A
-query keeps one cursor in the posting list of each of its terms. Here the queries of a batch move in
-step, as the rows of a matrix.
+with blocks that span the same entries in every list (Dimopoulos, Nepomnyachiy and Suel, 2013). Its
+terms' block maxima tell a query which blocks are *live*: could hold a match. It keeps one cursor in
+the posting list of each term, and these pivot within live blocks and jump over all others. Here the
+queries of a batch move in step, as the rows of a matrix.
 """
 
 import numpy as np
 
-from nextreel.llm.batches import count_up
+from nextreel.llm.batches import count_up, run_starts
 
-BLOCK_ENTRIES = 8
+BLOCK_ENTRIES = 4
 # Cursors that move in step.
 CURSORS_AT_ONCE = 1 << 16
+# The most block maxima that are added up at once.
+MAXIMA_AT_ONCE = 1 << 21
 
 # Bounds are raised by this factor, so that rounding never hides a match.
 _SLACK = 1.0001
@@ -38,6 +41,13 @@ class InvertedIndex:
         keys = np.append(self._key(self._term, self._entry), endings)
         by_term = np.argsort(keys)
         self._list_keys, self._list_postings = keys[by_term], np.minimum(by_term, len(entries))
+        # The same lists with one posting for each block that they have any in.
+        listed = self._list_postings[self._list_postings < len(entries)]
+        blocks = self._entry[listed] // BLOCK_ENTRIES
+        opens = run_starts(self._key(self._term[listed], blocks))
+        self._blocks, self._maxima_of_blocks = blocks[opens], self._block_max[listed[opens]]
+        self._first_block = np.searchsorted(self._term[listed[opens]], np.arange(n_terms + 1))
+        self._n_blocks = self.n_entries // BLOCK_ENTRIES + 1
 
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
@@ -48,23 +58,40 @@ class InvertedIndex:
         """
         n_terms = np.bincount(queries)
         firsts, found = np.cumsum(n_terms) - n_terms, []
-        cursors = self._seek(terms, 0)
+        at_once = min(CURSORS_AT_ONCE, MAXIMA_AT_ONCE // self._n_blocks)
         # Queries of like length go together, so that little of a matrix is padding.
         waiting = np.argsort(-n_terms)[: np.count_nonzero(n_terms)]
         while len(waiting):
             width = n_terms[waiting[0]]
-            some, waiting = np.split(waiting, [1 + CURSORS_AT_ONCE // width])
+            some, waiting = np.split(waiting, [1 + at_once // width])
             rows, columns = count_up(n_terms[some])
-            matrix = np.full((len(some), width), len(self._entry) - 1)
-            matrix[rows, columns] = cursors[firsts[some][rows] + columns]
-            found += self._traverse(some, matrix, threshold)
+            asked = terms[firsts[some][rows] + columns]
+            onward = self._next_live(rows, asked, threshold)
+            hopeful = onward[:, 0] < self.n_entries
+            opened = hopeful[rows]
+            cursors = np.full((len(some), width), len(self._entry) - 1)
+            cursors[rows[opened], columns[opened]] = self._seek(
+                asked[opened], onward[rows[opened], 0]
+            )
+            found += self._traverse(some[hopeful], cursors[hopeful], onward[hopeful], threshold)
         return found
 
+    def _next_live(self, rows: np.ndarray, terms: np.ndarray, threshold: float) -> np.ndarray:
+        """Per query and block, the entry at which the first live block from there on begins."""
+        firsts = self._first_block[terms]
+        which, nth = count_up(self._first_block[terms + 1] - firsts)
+        listed = firsts[which] + nth
+        cells = (rows * self._n_blocks)[which] + self._blocks[listed]
+        sums = np.bincount(cells, self._maxima_of_blocks[listed], (rows[-1] + 1) * self._n_blocks)
+        is_live = sums.reshape(-1, self._n_blocks) >= threshold
+        starts = np.where(is_live, np.arange(self._n_blocks) * BLOCK_ENTRIES, self.n_entries)
+        return np.minimum.accumulate(starts[:, ::-1], axis=1)[:, ::-1]
+
     def _traverse(
-        self, queries: np.ndarray, cursors: np.ndarray, threshold: float
+        self, queries: np.ndarray, cursors: np.ndarray, onward: np.ndarray, threshold: float
     ) -> list[tuple[int, int, float]]:
-        found = []
-        while len(queries):
+        found, rows = [], np.arange(len(queries))
+        while len(rows):
             cursors.sort(axis=1)
             at = self._entry[cursors]
             # Before the pivot, even the lists' best postings add up to less than the threshold.
@@ -78,17 +105,18 @@ class InvertedIndex:
             ready = np.flatnonzero((pivot == at[:, 0]) & (pivot < self.n_entries))
             scores = (self._impact[cursors[ready]] * (at[ready] == pivot[ready, None])).sum(axis=1)
             hits = ready[scores >= threshold]
-            found += zip(queries[hits].tolist(), pivot[hits].tolist(), scores[scores >= threshold])
+            found += zip(queries[rows[hits]], pivot[hits], scores[scores >= threshold])
             pivot[ready] += 1
+            pivot = np.maximum(pivot, onward[rows, pivot // BLOCK_ENTRIES])
 
             if not (going := pivot < self.n_entries).all():
-                queries, cursors, at, pivot = (it[going] for it in (queries, cursors, at, pivot))
+                rows, cursors, at, pivot = (it[going] for it in (rows, cursors, at, pivot))
             behind = at < pivot[:, None]
             targets = np.repeat(pivot, np.count_nonzero(behind, axis=1))
             cursors[behind] = self._seek(self._term[cursors[behind]], targets)
         return found
 
-    def _seek(self, terms: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
+    def _seek(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """Each term's first posting at or after the entry."""
         return self._list_postings[np.searchsorted(self._list_keys, self._key(terms, entries))]
 
