@@ -82,7 +82,7 @@ def test_skip_edges_carry_a_name_to_its_distant_bare_repeats(tagger):
     expected = [("name", "Okafor"), ("name", "Adaeze Okafor"), ("name", "Okafor")]
     assert finds(tagger, text) == expected
     assert finds(tagger, text.replace("Dear Ms Adaeze ", "")) == []
-    chain_only = tagger.field.couplings * np.array([1, 0, 0], np.float32)[:, None, None]
+    chain_only = tagger.field.couplings * np.array([1, 0, 0, 0], np.float32)[:, None, None]
     unlinked = replace(tagger, field=replace(tagger.field, couplings=chain_only))
     assert finds(unlinked, text) == [("name", "Adaeze Okafor")]
 
