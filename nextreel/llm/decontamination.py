@@ -114,7 +114,7 @@ class Benchmark:
         for shard in range(self.n_shards):
             own = F.col("item") % self.n_shards == shard
             items, postings = (it.where(own).toArrow() for it in (self.items, self.postings))
-            yield _finder(ship(self.items.sparkSession, _Shard(items, postings)), limits)
+            yield _finder(ship(self.items.sparkSession, _Shard(items, postings, limits)))
 
 
 def words_of(texts: pa.Array) -> pa.ListArray:
@@ -175,10 +175,10 @@ def _postings(items: DataFrame) -> DataFrame:
     return store(weighted.select("item", "part", "term", weight.alias("weight")))
 
 
-def _finder(shard: Broadcast, limits: Limits) -> Column:
+def _finder(shard: Broadcast) -> Column:
     @F.arrow_udf(_LEAKS)
     def find_leaks(texts: pa.Array) -> pa.Array:
-        found = (shard.value.leaks(some, limits) for some in portions(texts, PORTION_BYTES))
+        found = map(shard.value.leaks, portions(texts, PORTION_BYTES))
         return pa.array([leaks for some in found for leaks in some], pa.list_(_LEAK))
 
     # Marked so that the optimiser neither repeats the search nor moves it before ``widen``.
@@ -188,8 +188,8 @@ def _finder(shard: Broadcast, limits: Limits) -> Column:
 class _Shard:
     """Some items with their inverted index, whose entries are the items' parts."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
-        self._items = items.sort_by("item").combine_chunks()
+    def __init__(self, items: pa.Table, postings: pa.Table, limits: Limits):
+        self._items, self._limits = items.sort_by("item").combine_chunks(), limits
         postings = postings.sort_by([(name, "ascending") for name in ("item", "part", "term")])
         item, part, weights = (postings[name].to_numpy() for name in ("item", "part", "weight"))
         opens = run_starts(item) | run_starts(part)
@@ -198,9 +198,9 @@ class _Shard:
         self._vocabulary = terms.dictionary
         self._item_rows = np.searchsorted(self._items["item"].to_numpy(), item[opens])
         impacts = weights / np.bincount(entries, weights)[entries]
-        self._index = InvertedIndex(entries, terms.indices.to_numpy(), impacts)
+        self._index = InvertedIndex(entries, terms.indices.to_numpy(), impacts, limits.score)
 
-    def leaks(self, texts: pa.Array, limits: Limits) -> list[list[Leak]]:
+    def leaks(self, texts: pa.Array) -> list[list[Leak]]:
         """The verified leaks of each text."""
         split = words_of(texts)
         words, bounds = split.values, split.offsets.to_numpy().astype(np.int64)
@@ -211,7 +211,7 @@ class _Shard:
 
         retrieved = defaultdict(list)
         queries, terms = self._queries(words, starts, lengths)
-        for passage, entry, score in self._index.search(queries, terms, limits.score):
+        for passage, entry, score in self._index.search(queries, terms):
             retrieved[text_of[passage], self._item_rows[entry]].append((score, passage))
         found = [[] for _ in range(len(texts))]
         for (text, row), hits in sorted(retrieved.items()):
@@ -220,7 +220,7 @@ class _Shard:
             reach = PASSAGE_WORDS + min(len(item["answer"]), PART_WORDS)
             spans = ((starts[it], min(starts[it] + reach, bounds[text + 1])) for _, it in hits)
             passages = (words[start:end].to_pylist() for start, end in spans)
-            found[text] += _verified(item, passages, max(hits)[0], limits)
+            found[text] += _verified(item, passages, max(hits)[0], self._limits)
         return found
 
     def _queries(

@@ -14,8 +14,10 @@ from nextreel.llm.batches import count_up, run_starts
 BLOCK_ENTRIES = 4
 # Cursors that move in step.
 CURSORS_AT_ONCE = 1 << 16
-# The most block maxima that are added up at once.
-MAXIMA_AT_ONCE = 1 << 21
+# About the most block maxima and sums of them that are held at once.
+MAXIMA_AT_ONCE = 1 << 18
+# The share of the threshold up to which an entry's commonest terms are taken to be in every query.
+GRANTED_SHARE = 0.4
 
 # Bounds are raised by this factor, so that rounding never hides a match.
 _SLACK = 1.0001
@@ -25,12 +27,16 @@ class InvertedIndex:
     """Postings ``(entry, term, impact)``. An entry scores the impacts of a query's terms.
 
     Postings are numbered by entry, and a cursor is such a number, so sorting cursors orders them by
-    entry. One last posting, past all entries, ends every list.
+    entry. One last posting, past all entries, ends every list. The ``threshold`` must be positive.
     """
 
-    def __init__(self, entries: np.ndarray, terms: np.ndarray, impacts: np.ndarray):
+    def __init__(
+        self, entries: np.ndarray, terms: np.ndarray, impacts: np.ndarray, threshold: float
+    ):
         by_entry = np.lexsort((terms, entries))
         self.n_entries, n_terms = int(entries.max()) + 1, int(terms.max()) + 1
+        self.threshold = threshold
+        self.bounds = BlockBounds(entries, terms.astype(np.int64), impacts, threshold)
         self._entry = np.append(entries[by_entry], self.n_entries).astype(np.int32)
         self._term = np.append(terms[by_entry], n_terms).astype(np.int64)
         self._impact = np.append(impacts[by_entry], 0.0)
@@ -41,57 +47,32 @@ class InvertedIndex:
         keys = np.append(self._key(self._term, self._entry), endings)
         by_term = np.argsort(keys)
         self._list_keys, self._list_postings = keys[by_term], np.minimum(by_term, len(entries))
-        # The same lists with one posting for each block that they have any in.
-        listed = self._list_postings[self._list_postings < len(entries)]
-        blocks = self._entry[listed] // BLOCK_ENTRIES
-        opens = run_starts(self._key(self._term[listed], blocks))
-        self._blocks, self._maxima_of_blocks = blocks[opens], self._block_max[listed[opens]]
-        self._first_block = np.searchsorted(self._term[listed[opens]], np.arange(n_terms + 1))
-        self._n_blocks = self.n_entries // BLOCK_ENTRIES + 1
-
-    def search(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
-    ) -> list[tuple[int, int, float]]:
-        """Every ``(query, entry, score)`` that reaches the positive ``threshold``.
+
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> list[tuple[int, int, float]]:
+        """Every ``(query, entry, score)`` that reaches the threshold.
 
         The queries come as distinct pairs of a query's number and a term, sorted by query.
         """
-        n_terms = np.bincount(queries)
+        n_terms, live = np.bincount(queries), self.bounds.live(queries, terms)
         firsts, found = np.cumsum(n_terms) - n_terms, []
-        at_once = min(CURSORS_AT_ONCE, MAXIMA_AT_ONCE // self._n_blocks)
+        hopeful = np.unique(live[:-1] // self.bounds.n_blocks)
         # Queries of like length go together, so that little of a matrix is padding.
-        waiting = np.argsort(-n_terms)[: np.count_nonzero(n_terms)]
+        waiting = hopeful[np.argsort(-n_terms[hopeful])]
         while len(waiting):
             width = n_terms[waiting[0]]
-            some, waiting = np.split(waiting, [1 + at_once // width])
+            some, waiting = np.split(waiting, [1 + CURSORS_AT_ONCE // width])
             rows, columns = count_up(n_terms[some])
-            asked = terms[firsts[some][rows] + columns]
-            onward = self._next_live(rows, asked, threshold)
-            hopeful = onward[:, 0] < self.n_entries
-            opened = hopeful[rows]
-            cursors = np.full((len(some), width), len(self._entry) - 1)
-            cursors[rows[opened], columns[opened]] = self._seek(
-                asked[opened], onward[rows[opened], 0]
-            )
-            found += self._traverse(some[hopeful], cursors[hopeful], onward[hopeful], threshold)
+            starts = self._skip_dead(live, some, np.zeros_like(some))
+            cursors = np.full((len(some), width), len(self._entry) - 1, np.int32)
+            cursors[rows, columns] = self._seek(terms[firsts[some][rows] + columns], starts[rows])
+            found += self._traverse(some, cursors, live)
         return found
 
-    def _next_live(self, rows: np.ndarray, terms: np.ndarray, threshold: float) -> np.ndarray:
-        """Per query and block, the entry at which the first live block from there on begins."""
-        firsts = self._first_block[terms]
-        which, nth = count_up(self._first_block[terms + 1] - firsts)
-        listed = firsts[which] + nth
-        cells = (rows * self._n_blocks)[which] + self._blocks[listed]
-        sums = np.bincount(cells, self._maxima_of_blocks[listed], (rows[-1] + 1) * self._n_blocks)
-        is_live = sums.reshape(-1, self._n_blocks) >= threshold
-        starts = np.where(is_live, np.arange(self._n_blocks) * BLOCK_ENTRIES, self.n_entries)
-        return np.minimum.accumulate(starts[:, ::-1], axis=1)[:, ::-1]
-
     def _traverse(
-        self, queries: np.ndarray, cursors: np.ndarray, onward: np.ndarray, threshold: float
+        self, queries: np.ndarray, cursors: np.ndarray, live: np.ndarray
     ) -> list[tuple[int, int, float]]:
-        found, rows = [], np.arange(len(queries))
-        while len(rows):
+        found, threshold = [], self.threshold
+        while len(queries):
             cursors.sort(axis=1)
             at = self._entry[cursors]
             # Before the pivot, even the lists' best postings add up to less than the threshold.
@@ -105,17 +86,24 @@ class InvertedIndex:
             ready = np.flatnonzero((pivot == at[:, 0]) & (pivot < self.n_entries))
             scores = (self._impact[cursors[ready]] * (at[ready] == pivot[ready, None])).sum(axis=1)
             hits = ready[scores >= threshold]
-            found += zip(queries[rows[hits]], pivot[hits], scores[scores >= threshold])
+            found += zip(queries[hits], pivot[hits], scores[scores >= threshold])
             pivot[ready] += 1
-            pivot = np.maximum(pivot, onward[rows, pivot // BLOCK_ENTRIES])
+            pivot = self._skip_dead(live, queries, pivot)
 
             if not (going := pivot < self.n_entries).all():
-                rows, cursors, at, pivot = (it[going] for it in (rows, cursors, at, pivot))
+                queries, cursors, at, pivot = (it[going] for it in (queries, cursors, at, pivot))
             behind = at < pivot[:, None]
             targets = np.repeat(pivot, np.count_nonzero(behind, axis=1))
             cursors[behind] = self._seek(self._term[cursors[behind]], targets)
         return found
 
+    def _skip_dead(self, live: np.ndarray, queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Per query, the first entry from the given one on that lies in a live block."""
+        n_blocks = self.bounds.n_blocks
+        cells = live[np.searchsorted(live, queries * n_blocks + entries // BLOCK_ENTRIES)]
+        blocks = np.minimum(cells - queries * n_blocks, n_blocks)
+        return np.clip(blocks * BLOCK_ENTRIES, entries, self.n_entries)
+
     def _seek(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """Each term's first posting at or after the entry."""
         return self._list_postings[np.searchsorted(self._list_keys, self._key(terms, entries))]
@@ -125,12 +113,64 @@ class InvertedIndex:
 
     def _maxima(self, groups: np.ndarray) -> np.ndarray:
         """For each posting, the highest impact in its group."""
-        distinct, group = np.unique(groups, return_inverse=True)
-        maxima = np.zeros(len(distinct))
-        np.maximum.at(maxima, group, self._impact)
+        _, maxima, group = _group_maxima(groups, self._impact)
         return (maxima[group] * _SLACK).astype(np.float32)
 
 
+class BlockBounds:
+    """Upper bounds on the scores in each block, which cost a query only its rarer terms.
+
+    Common terms have a posting in almost every block and add little to a score. So each entry is
+    granted its commonest terms, up to ``GRANTED_SHARE`` of the threshold, and only the block maxima
+    of the other postings are listed and added up.
+    """
+
+    def __init__(
+        self, entries: np.ndarray, terms: np.ndarray, impacts: np.ndarray, threshold: float
+    ):
+        self.n_blocks = (int(entries.max()) + 1) // BLOCK_ENTRIES + 1
+        list_lengths = np.bincount(terms)
+        commonest_first = np.lexsort((-list_lengths[terms], entries))
+        entries, terms, impacts = (it[commonest_first] for it in (entries, terms, impacts))
+        running = np.cumsum(impacts)
+        running -= np.maximum.accumulate((running - impacts) * run_starts(entries))
+        listed = running > GRANTED_SHARE * threshold
+
+        granted = np.bincount(entries, impacts * ~listed, self.n_blocks * BLOCK_ENTRIES)
+        self._needed = threshold / _SLACK - granted.reshape(-1, BLOCK_ENTRIES).max(axis=1)
+        cells = terms * self.n_blocks + entries // BLOCK_ENTRIES
+        cells, self._maxima, _ = _group_maxima(cells[listed], impacts[listed])
+        self._blocks = cells % self.n_blocks
+        self.n_listed = np.bincount(cells // self.n_blocks, minlength=len(list_lengths))
+        self._firsts = np.cumsum(self.n_listed) - self.n_listed
+
+    def live(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """``query * n_blocks + block`` of the live blocks, rising, and then one larger number."""
+        work = np.cumsum(self.n_listed[terms]) + queries * self.n_blocks
+        starts = np.flatnonzero(run_starts(queries))
+        starts = starts[run_starts(work[starts] // MAXIMA_AT_ONCE)]
+        portions = map(slice, starts, [*starts[1:], len(queries)])
+        found = [self._live_among(queries[some], terms[some]) for some in portions]
+        return np.concatenate([*found, [np.iinfo(np.int64).max]])
+
+    def _live_among(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        rows = queries - queries[0]
+        which, nth = count_up(self.n_listed[terms])
+        listed = self._firsts[terms][which] + nth
+        cells = (rows * self.n_blocks)[which] + self._blocks[listed]
+        sums = np.bincount(cells, self._maxima[listed], (rows[-1] + 1) * self.n_blocks)
+        is_live = sums.reshape(-1, self.n_blocks) >= self._needed
+        return np.flatnonzero(is_live) + queries[0] * self.n_blocks
+
+
+def _group_maxima(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct groups, their highest values, and each value's place among the groups."""
+    distinct, group = np.unique(groups, return_inverse=True)
+    maxima = np.zeros(len(distinct))
+    np.maximum.at(maxima, group, values)
+    return distinct, maxima, group
+
+
 def _pivot(at: np.ndarray, bounds: np.ndarray, threshold: float, otherwise: int) -> np.ndarray:
     """Per row, the entry of the first cursor at which the bounds add up to the threshold."""
     enough = np.cumsum(bounds, axis=1) >= threshold

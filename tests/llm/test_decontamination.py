@@ -33,13 +33,25 @@ def benchmark(spark) -> Benchmark:
 @pytest.mark.parametrize("threshold", [0.01, 1.5, 3, 99])
 def test_block_max_wand_retrieves_exactly_what_exhaustive_scoring_does(threshold, monkeypatch):
     monkeypatch.setattr(wand, "CURSORS_AT_ONCE", 200)
+    monkeypatch.setattr(wand, "MAXIMA_AT_ONCE", 500)
     random, popularity = np.random.default_rng(0), 1 / np.arange(1, 81) ** 0.7
     impacts = random.random((150, 80)) * (random.random((150, 80)) < popularity)
     asked = (random.random((60, 80)) < popularity) & (random.random((60, 1)) < 0.9)
-    index = wand.InvertedIndex(*np.nonzero(impacts), impacts[impacts > 0])
+    index = wand.InvertedIndex(*np.nonzero(impacts), impacts[impacts > 0], threshold)
     scores = asked @ impacts.T
     expected = [(*at, pytest.approx(scores[at])) for at in zip(*np.nonzero(scores >= threshold))]
-    assert sorted(index.search(*np.nonzero(asked), threshold)) == expected
+    assert sorted(index.search(*np.nonzero(asked))) == expected
+    assert index.search(*np.nonzero(asked[:0])) == []
+
+
+def test_a_term_in_every_item_costs_no_lookups_but_still_counts():
+    n_items = 4000
+    entries = np.tile(np.arange(n_items), 2)
+    terms = np.append(np.zeros(n_items, int), 1 + np.arange(n_items))
+    index = wand.InvertedIndex(entries, terms, np.where(terms, 0.45, 0.1), 0.5)
+    assert index.bounds.n_listed[0] == 0
+    found = index.search(np.array([0, 1, 2, 2]), np.array([0, 78, 0, 78]))
+    assert found == [(2, 77, pytest.approx(0.55))]
 
 
 def test_a_quote_is_found_wherever_it_lies_and_however_it_is_set(spark, benchmark):
