@@ -3,27 +3,22 @@
 After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line gets its
 characters per tag, the ratios are smoothed with a Gaussian kernel, and two-means clustering sets
 the threshold above which lines form content regions. Smoothing blurs a region's edges, so they are
-then moved to those of the element that holds it. That keeps an article's short lines and sheds the
-advert next to it.
+then moved to those of the elements that hold it (see ``outline``). That keeps an article's short
+lines and sheds the advert next to it.
 """
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextreel.llm.frames import readable_text
-from nextreel.llm.html_lines import Container, Line, read_lines
+from nextreel.llm.html_lines import Line, read_lines
+from nextreel.llm.outline import Outline, without_appendices
 from nextreel.operators.partitioning import widen
 
 # A line with at least this share of its text in links is navigation.
 NAVIGATION_LINK_SHARE = 0.8
-# What text outside paragraphs and headings counts for when the article's element is chosen.
-BARE_TEXT_WEIGHT = 0.4
-# The share of the best element's content that a nameless element beside it needs to join it.
-SIBLING_SHARE = 0.4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -57,6 +52,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         unwrapped = read_lines(html, trust_names=False)
         if sum(line.in_paragraph and not line.in_furniture for line in unwrapped) > 2:
             lines = unwrapped
+    lines = without_appendices(lines)
     ratios = tag_ratios(lines)
     if not ratios.any():
         return ""
@@ -64,9 +60,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     smoothed = smooth(np.log1p(ratios), sigma)
     in_region = (smoothed > two_means_threshold(smoothed)) & (ratios > 0)
     in_region[ratios.argmax()] = True
-    kept = np.zeros(len(lines), bool)
-    for holder in _holders([line for line, chosen in zip(lines, in_region) if chosen]):
-        kept[holder.first : holder.stop] = True
+    kept = Outline(lines, ratios > 0, in_region).article()
     # Within the article, a paragraph counts even if all of it is a link.
     kept &= (ratios > 0) | [line.in_paragraph and not line.in_furniture for line in lines]
     return " ".join(line.text for line, keep in zip(lines, kept) if keep)
@@ -100,44 +94,3 @@ def two_means_threshold(values: np.ndarray) -> float:
     n_low = np.arange(1, len(ordered))
     deviation = np.cumsum(ordered - ordered.mean())[:-1]
     return ordered[(deviation**2 / (n_low * (len(ordered) - n_low))).argmax()]
-
-
-def _holders(content: list[Line]) -> list[Container]:
-    """The element with the most content, and those of its kind that continue it."""
-    amounts: dict[Container, float] = defaultdict(float)
-    articles: dict[Container, Container | None] = {}
-    for line in content:
-        holder = _article_around(line.container, articles) or _holder_of(line)
-        amounts[holder] += len(line.text) * (1 if line.in_paragraph else BARE_TEXT_WEIGHT)
-    # The page's own word that an element is an article counts for much.
-    best = max(amounts, key=lambda it: amounts[it] * (4 if it.tag in ("article", "main") else 1))
-
-    def continues(other: Container) -> bool:
-        if (other.tag, other.names) != (best.tag, best.names):
-            return other is best.parent and amounts[other] >= SIBLING_SHARE * amounts[best]
-        if best.names and best.tag != "article":
-            return True
-        return other.parent is best.parent and amounts[other] >= SIBLING_SHARE * amounts[best]
-
-    return [best] if best.tag == "article" else list(filter(continues, amounts))
-
-
-def _holder_of(line: Line) -> Container:
-    """The line's container, or the next one out if that merely wraps this line."""
-    holder = line.container
-    while holder.parent and holder.stop - holder.first == 1 and holder.tag != "main":
-        holder = holder.parent
-    return holder
-
-
-def _article_around(
-    container: Container | None, known: dict[Container, Container | None]
-) -> Container | None:
-    """The nearest ``article`` at or above ``container``; ``known`` keeps deep pages linear."""
-    passed = []
-    while container and container.tag != "article" and container not in known:
-        passed.append(container)
-        container = container.parent
-    article = known.get(container, container)
-    known.update(dict.fromkeys(passed, article))
-    return article

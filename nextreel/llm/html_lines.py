@@ -18,7 +18,7 @@ UNSEEN = frozenset(
     "textarea title video".split()
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
-CONTAINERS = FURNITURE | frozenset("article body center div main td".split())
+CONTAINERS = FURNITURE | frozenset("article body center div main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote p pre".split())
 BLOCKS = (
@@ -60,13 +60,18 @@ class Container:
 
 
 class Line(NamedTuple):
-    """A block of text with the number of tags since the last one."""
+    """A block of text with the number of tags since the last one.
+
+    ``heading`` is the level of a heading, or else 0; ``article`` is the nearest such element.
+    """
 
     text: str
     n_tags: int
     link_share: float
+    heading: int
     in_paragraph: bool
     in_furniture: bool
+    article: Container | None
     container: Container
 
 
@@ -77,9 +82,11 @@ class _Open(NamedTuple):
     block: str
     unseen: bool
     in_link: bool
+    in_content: bool
+    heading: int
     in_paragraph: bool
     in_furniture: bool
-    in_article: bool
+    article: Container | None
     container: Container
 
 
@@ -101,7 +108,7 @@ class _LineReader(HTMLParser):
         self._trust_names = trust_names
         self._names_furniture = lru_cache(None)(_names_furniture)
         page = Container("body", "", None, 0)
-        self._open = [_Open("", "", False, False, False, False, False, page)]
+        self._open = [_Open("", "", False, False, False, 0, False, False, None, page)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._n_tags = self._n_link_chars = 0
@@ -144,12 +151,15 @@ class _LineReader(HTMLParser):
         outer, is_block = self._open[-1], tag in BLOCKS
         unseen, furniture = tag in UNSEEN, tag in FURNITURE and (tag != "form" or self._trust_names)
         # An article's own header holds its headline.
-        furniture &= not (tag == "header" and outer.in_article)
+        furniture &= not (tag == "header" and outer.in_content)
+        if tag == "article" and outer.article:
+            # Once an article is under way, those nested in it are comments on it.
+            furniture = len(self.lines) - outer.article.first > 1
         if attributes and tag not in ("html", "body", "main"):
             unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            if self._trust_names and self._names_furniture(names, outer.in_article):
+            if self._trust_names and self._names_furniture(names, outer.in_content):
                 furniture = is_block
                 unseen |= not (is_block or outer.in_paragraph)
         container = outer.container
@@ -160,9 +170,11 @@ class _LineReader(HTMLParser):
             tag if is_block else "" if tag in UNSEEN else outer.block,
             outer.unseen or unseen,
             outer.in_link or (tag == "a" and "href" in attributes and outer.block != "h1"),
+            outer.in_content or tag in ("article", "main"),
+            int(tag[1]) if tag in HEADINGS else 0 if is_block else outer.heading,
             outer.in_paragraph or tag in PARAGRAPHS,
             furniture or (outer.in_furniture and tag != "main"),
-            outer.in_article or tag == "article",
+            container if tag == "article" else outer.article,
             container,
         )
 
@@ -181,17 +193,16 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             at, link_share = self._open[-1], min(self._n_link_chars / len(text), 1)
-            self.lines.append(
-                Line(text, self._n_tags, link_share, at.in_paragraph, at.in_furniture, at.container)
-            )
+            setting = at.heading, at.in_paragraph, at.in_furniture, at.article, at.container
+            self.lines.append(Line(text, self._n_tags, link_share, *setting))
             self._n_tags = 0
         self._pieces, self._n_link_chars = [], 0
 
 
-def _names_furniture(names: str, in_article: bool) -> bool:
+def _names_furniture(names: str, in_content: bool) -> bool:
     for name in names.split():
         parts = {part.lower() for part in _NAME_PART.findall(name)}
-        if in_article:
+        if in_content:
             parts.discard("header")
         if parts & FURNITURE_WORDS and not parts & LAYOUT_WORDS:
             return True

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from nextreel.llm import extraction, queries
 from nextreel.llm.extraction import main_text
 from nextreel.llm.tables import PAGES
-from tests.llm import corpus
+from tests.llm import corpus, layouts
 from tests.support import assert_rows, rows
 
 A, B, C, NOISE = (corpus.prose(seed, 45) for seed in range(4))
@@ -47,6 +47,32 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("style", layouts.STYLES)
+@pytest.mark.parametrize("body", layouts.BODIES)
+def test_the_article_is_told_from_comments_sidebars_and_notices(style, body):
+    pages = [layouts.page(seed, style, body) for seed in range(40)]
+    assert np.mean([main_text(markup) == article for markup, article in pages]) >= 0.95
+
+
+def test_a_chapter_on_comments_does_not_end_the_article():
+    page = f"<div><h1>Title</h1><p>{A}<h2>Comments</h2><p>{NOISE}<h2>Loops</h2><p>{B}</div>"
+    assert main_text(page) == f"Title {A} Loops {B}"
+
+
+@pytest.mark.parametrize(
+    "form",
+    [
+        "<div><h1>One</h1><p>{}<h1>Two</h1><p>{}<p>{}</div>",
+        "<div><h1>One</h1><div>{}</div><h1>Two</h1><div>{}</div><div>{}</div></div>",
+        "<section class=c><h1>One</h1><p>{}</section><section class=c><h1>Two</h1><p>{}<p>{}",
+        "<main><section><h1>One</h1><p>{}</section><section><h2>Two</h2><p>{}<p>{}</main>",
+        "<div><section><h1>One</h1><p>{}</section><section><h1>Two</h1><p>{}<p>{}</div>",
+    ],
+)
+def test_a_short_chapter_before_a_long_one_stays(form):
+    assert main_text(form.format(A, B, C * 9)) == f"One {A} Two {B} {C * 9}"
+
+
 def test_references_are_decoded_and_inline_markup_does_not_part_words():
     page = "<p>Tom &amp;\n\t J<b>err</b>y&#x21; See <a href=x>this</a> &lt;b&gt;"
     page += "<p><a href=y>Next</a>"
