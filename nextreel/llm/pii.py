@@ -12,8 +12,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 from string import punctuation
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,12 @@ LEARNED_KINDS = ("name", "address", "local_phone", "account", "secret")
 LABELS = ("other", "pattern", *LEARNED_KINDS)
 # The field marks a mention only if it is this sure.
 MIN_BELIEF = 0.75
+# A word with more mentions than this in a text goes by the one that is the most suspect on its own.
+CROWD_MENTIONS = 6
 # Characters of text whose mentions form one graph.
 GRAPH_CHARS = 1 << 19
+# Mentions whose features are spelled out at once; the graph keeps only their numbers.
+MENTIONS_AT_ONCE = 1 << 12
 EXAMPLES_PER_STEP = 100
 
 _CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
@@ -39,6 +44,8 @@ _MENTION = re.compile(rf"[0-9{_CAPITALS}]\w*+(?:(?:[-/]|['’](?!s\b))\w++)*+")
 _NAME_IN_ADDRESS = re.compile("[a-z]{3,}")
 _JOINT = re.compile(r"\)? \(?|[.)-]")
 _N_FEATURES, _N_EDGE_TYPES = 11, 4
+# The feature that tells how a mention is linked to earlier ones.
+_ROLE = 2
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -49,7 +56,9 @@ class _Mentions:
         self.matches = list(map(pattern_spans, texts))
         # Per mention: its text's number, its start and end, and the kind of a pattern match.
         self.places: list[tuple[int, int, int, str | None]] = []
-        self.features: list[tuple[str, ...]] = []
+        self._texts = texts
+        # Per mention, the features that depend on the rest of its text.
+        self._traits: list[tuple[str, str, str]] = []
         self.chained: list[tuple[int, int]] = []
         self._repeated: list[tuple[int, int]] = []
         # From addresses to their words: those like "info@", and those like "first.last@".
@@ -59,22 +68,29 @@ class _Mentions:
 
     def graph(self, vocabulary: Sequence[dict[str, int]]) -> Graph:
         """The graph, in which an unknown value of a feature goes by that feature's number."""
-        numbers = np.zeros((len(self.places), _N_FEATURES), np.int64)
-        for feature, values in enumerate(zip(*self.features)):
-            numbers[:, feature] = list(map(vocabulary[feature].get, values, repeat(feature)))
+        numbers, rows = np.zeros((len(self.places), _N_FEATURES), np.int32), self._features()
+        for first in range(0, len(numbers), MENTIONS_AT_ONCE):
+            some = numbers[first : first + MENTIONS_AT_ONCE]
+            for feature, values in enumerate(zip(*islice(rows, len(some)))):
+                some[:, feature] = list(map(vocabulary[feature].get, values, repeat(feature)))
         edges = (self.chained, self._repeated, *self._similar)
         flat = (np.fromiter(chain.from_iterable(pairs), np.int64) for pairs in edges)
         return Graph(numbers, [nodes.reshape(-1, 2) for nodes in flat])
 
     def feature_uses(self) -> set[tuple[int, tuple[int, str]]]:
         """The distinct pairs of a text's number and a feature with its value."""
-        rows = zip(self.places, self.features)
+        rows = zip(self.places, self._features())
         return {(place[0], entry) for place, row in rows for entry in enumerate(row)}
 
+    def _features(self) -> Iterator[tuple[str, ...]]:
+        for (number, start, end, _), traits in zip(self.places, self._traits):
+            yield traits + _context(self._texts[number], start, end)
+
     def _read(self, number: int, text: str) -> None:
         nodes_of: dict[str, list[int]] = {}
         addresses: dict[str, tuple[int, bool]] = {}
-        plain_words, last_word, last_end = set(text.split()), "", -4
+        plain_words = set(chain.from_iterable(map(str.split, text.split("\n"))))
+        last_word, last_end = "", -4
         for start, end, kind in _mentions(text, self.matches[number]):
             node, word, n_earlier = len(self.places), text[start:end], 0
             is_next = start - last_end < 4
@@ -93,10 +109,10 @@ class _Mentions:
                 if n_earlier := min(len(earlier), 2):
                     self._repeated += zip({earlier[0], earlier[-1]}, repeat(node))
                 earlier.append(node)
-            shape, role = kind or _shape(word), f"{n_earlier} {bool(is_chained)}"
+            shape, role = kind or _shape(word), _role(n_earlier, bool(is_chained))
             usage = f"{shape} {word.isalpha() and word.lower() in plain_words}"
             self.places.append((number, start, end, kind))
-            self.features.append((shape, usage, role, *_context(text, start, end)))
+            self._traits.append((intern(shape), intern(usage), intern(role)))
             last_word, last_end = word, end
         for word, (address, has_parts) in addresses.items():
             if word in nodes_of:
@@ -118,6 +134,10 @@ def _mentions(text: str, matches: list[Span]) -> Iterator[tuple[int, int, str |
         reached = max(reached, resume)
 
 
+def _role(n_earlier: int, is_chained: bool) -> str:
+    return f"{n_earlier} {is_chained}"
+
+
 def _shape(word: str) -> str:
     if word.isalpha():
         return "title" if word.istitle() else "upper" if word.isupper() else "camel"
@@ -175,9 +195,11 @@ class Tagger:
     def spans_of(self, texts: Sequence[str]) -> list[list[Span]]:
         """Per text its pattern matches and then the field's finds, each by kind and start."""
         mentions = _Mentions(texts)
-        beliefs = self.field.marginals(mentions.graph(self.vocabulary))[:, -len(LEARNED_KINDS) :]
+        graph = mentions.graph(self.vocabulary)
+        beliefs = self._beliefs(graph)
         kinds = np.where(beliefs.sum(axis=1) >= MIN_BELIEF, beliefs.argmax(axis=1), -1)
         kinds[[bool(place[3]) for place in mentions.places]] = -1
+        kinds = self._with_crowds_settled(graph, kinds)
         continuing = {node for before, node in mentions.chained if kinds[before] == kinds[node]}
         found = [list(matches) for matches in mentions.matches]
         for index, kind in enumerate(LEARNED_KINDS):
@@ -193,6 +215,31 @@ class Tagger:
         for some in bundles((text.as_py() for text in texts), len, GRAPH_CHARS):
             yield from zip(some, self.spans_of(some))
 
+    def _beliefs(self, graph: Graph) -> np.ndarray:
+        return self.field.marginals(graph)[:, -len(LEARNED_KINDS) :]
+
+    def _with_crowds_settled(self, graph: Graph, kinds: np.ndarray) -> np.ndarray:
+        """``kinds``, after the mentions in each crowd of repeats have been heard without the rest.
+
+        Skip edges add up the evidence of all repeats, so a faint hint that recurs often enough
+        outweighs any cue, for or against. Instead, one marked mention that is certain on its own
+        marks its crowd, and a crowd in which none is suspect stays unmarked.
+        """
+        chained, repeated, *similar = graph.edges
+        firsts = np.arange(len(kinds))
+        np.minimum.at(firsts, repeated[:, 1], repeated[:, 0])
+        crowded = np.bincount(firsts)[firsts] > CROWD_MENTIONS
+        if not (marked := crowded & (kinds >= 0)).any():
+            return kinds
+        features, roles = graph.features.copy(), self.vocabulary[_ROLE]
+        features[:, _ROLE] = roles.get(_role(0, False), _ROLE)
+        features[chained[:, 1], _ROLE] = roles.get(_role(0, True), _ROLE)
+        alone = self._beliefs(Graph(features, [chained, repeated[:0], *similar])).sum(axis=1)
+        unfounded = crowded & (np.bincount(firsts, alone > 1 - MIN_BELIEF)[firsts] == 0)
+        certain, sworn = marked & (alone >= MIN_BELIEF), np.full(len(kinds), -1)
+        np.maximum.at(sworn, firsts[certain], kinds[certain])
+        return np.where(unfounded | (sworn[firsts] >= 0), sworn[firsts], kinds)
+
 
 def learn_tagger(examples: DataFrame, max_chars: int = 5_000_000, min_count: int = 10) -> Tagger:
     """Learn from ``examples``: texts with the ``spans`` of ``LEARNED_KINDS`` in them.

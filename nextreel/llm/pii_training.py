@@ -2,11 +2,12 @@
 
 Invented people, addresses, numbers and secrets are written into excerpts of the corpus itself, next
 to harmless lookalikes. The tagger so learns this corpus's ordinary capitals and digits, the cues
-that announce personal data, and that a name stays a name when it recurs without its cue.
+that announce personal data, and that a value keeps its kind when it recurs, with or without its cue.
 """
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
@@ -47,7 +48,10 @@ STREET_FORMS = (
 # Forms of values: # is a digit, ^ a capital, % a hexadecimal digit and * a letter or digit.
 FORMS = {
     "local_phone": ("###-###-####", "### ### ####", "0### #######", "0# ## ## ## ##", "###-####"),
-    "account": ("#" * 16, "#" * 15, "####-####-####-####", "^^" + "#" * 20, "###-##-####"),
+    "account": (
+        *("#" * 16, "#" * 15, "####-####-####-####", "#### #### #### ####", "^^" + "#" * 20),
+        *("###-##-####", "#" * 16 + " " + "#" * 16),
+    ),
     "secret": ("%" * 40, "%" * 32, "*" * 23 + "#", "sk_" + "*" * 31 + "#", "*" * 9 + "#"),
     "figure": (
         *("#", "##", "###", "19##", "20##", "#.#", "##.#.#", "####-##-##", "##:##", "###,###"),
@@ -58,6 +62,9 @@ _ALPHABETS = {
     "#": digits, "^": ascii_uppercase, "%": digits + "abcdef", "*": ascii_letters + digits
 }
 
+# A long word with a digit may be a real number or secret, so it is no example of harmless text.
+_DOUBTFUL = re.compile(r"\b(?=[\w-]*\d)[\w-]{12,}+(?!\S*@)")
+
 # A phrase, with the kind and the value of the personal data in it.
 _Insert = tuple[str, str, str]
 
@@ -99,7 +106,10 @@ def training_examples(docs: DataFrame, n_examples: int = 3000, seed: int = 0) ->
 
 def planted(excerpt: str, random: Random) -> tuple[str, list[Span]]:
     """The excerpt with invented personal data and lookalikes between its words, and their spans."""
-    slots: list[_Insert] = [(word, "", "") for word in excerpt.split(" ")[:EXCERPT_WORDS]]
+    # Texts begin with a capital, though an excerpt seldom does.
+    excerpt = excerpt[:1].upper() + excerpt[1:]
+    harmless = filterfalse(_DOUBTFUL.search, excerpt.split(" ")[:EXCERPT_WORDS])
+    slots: list[_Insert] = [(word, "", "") for word in harmless]
     local_words = re.findall(r"[^\W\d_]{3,}", excerpt)
 
     def capitalised() -> str:
@@ -130,7 +140,7 @@ def planted(excerpt: str, random: Random) -> tuple[str, list[Span]]:
 
 
 def _inserts(kind: str, random: Random, capitalised: Callable[[], str]) -> Iterator[_Insert]:
-    """One value of a kind after its cue, and for names and titles some bare repeats."""
+    """One value of a kind after its cue, and some repeats of it."""
     cue = random.choice(CUES[kind].split("|"))
     if kind in ("name", "title"):
         words = [capitalised() for _ in range(random.choice([1, 2, 2, 2, 3]))]
@@ -140,7 +150,8 @@ def _inserts(kind: str, random: Random, capitalised: Callable[[], str]) -> Itera
         elif kind == "title" and random.random() < 0.15:
             words = [word.upper() for word in words]
         value = " ".join(words)
-        for _ in range(random.choice([0, 0, 1, 1, 2, 3, 5, 9])):
+        # Titles recur the most, or being repeated often enough would make a name of any word.
+        for _ in range(random.choice([0, 0, 1, 1, 2, 3, 5, 9 if kind == "name" else 16])):
             again = random.choice([value, words[0], words[-1], words[-1]])
             yield again + random.choice(["", "", "", ",", ".", "'s"]), kind, again
         if kind == "name" and random.random() < 0.2:
@@ -152,5 +163,10 @@ def _inserts(kind: str, random: Random, capitalised: Callable[[], str]) -> Itera
     else:
         form = random.choice(FORMS[kind])
         value = "".join(random.choice(_ALPHABETS.get(mark, mark)) for mark in form)
-    ending = random.choice(["", "", ",", "."]) if cue.endswith("}") else ""
-    yield cue.format(value) + ending, kind, value
+    if kind in FORMS and random.random() < 0.15:
+        cue, value = cue.upper(), value.upper()
+    # A kind that never recurred here would have its skip edges count against it.
+    n_repeats = 0 if kind in ("name", "title") else random.choice([0, 0, 0, 0, 1, 1, 2, 4])
+    for phrase in [cue, *random.choices([cue, "{}"], k=n_repeats)]:
+        ending = random.choice(["", "", "", ",", ".", "!"]) if phrase.endswith("}") else ""
+        yield phrase.format(value) + ending, kind, value

@@ -4,6 +4,7 @@ import hashlib
 import re
 from dataclasses import replace
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from nextreel.llm import pii, queries
 from nextreel.llm.crf import Graph, RandomField
 from nextreel.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from nextreel.llm.pii_training import training_examples
+from nextreel.llm.pii_training import planted, training_examples
 from nextreel.llm.tables import DOCUMENTS
 from tests.llm import corpus
 from tests.support import assert_rows, rows
@@ -87,6 +88,13 @@ def test_skip_edges_carry_a_name_to_its_distant_bare_repeats(tagger):
     assert finds(unlinked, text) == [("name", "Adaeze Okafor")]
 
 
+@pytest.mark.parametrize("n_repeats", [4, 20, 200])
+def test_repetition_spreads_a_name_but_does_not_make_one(tagger, n_repeats):
+    repeats = f"today Okafor. {corpus.prose(2, 30)} " * n_repeats
+    assert finds(tagger, repeats) == []
+    assert finds(tagger, f"{repeats} Dear Ms Okafor,") == [("name", "Okafor")] * (n_repeats + 1)
+
+
 def test_an_address_gives_away_the_name_in_it(tagger):
     text = f"as Tamsin Quill wrote. {FILLER} tamsin.quill@example.org"
     assert finds(tagger, text) == [("email", "tamsin.quill@example.org"), ("name", "Tamsin Quill")]
@@ -102,7 +110,29 @@ def test_an_address_gives_away_the_name_in_it(tagger):
     ],
 )
 def test_the_field_adds_what_no_pattern_matches(tagger, phrase, kind, value):
-    assert finds(tagger, f"{FILLER} {phrase.format(value)} {FILLER}") == [(kind, value)]
+    text = f"{FILLER} {phrase.format(value)} {FILLER}"
+    assert finds(tagger, text) == [(kind, value)]
+    assert finds(tagger, f"{text} " * 4) == [(kind, value)] * 4
+
+
+def test_a_secret_is_known_again_where_it_recurs_without_its_cue(tagger):
+    value = "9c1185a5c5e9fc54612808977ee8f548b2258d31"
+    text = f'set token = "{value}" first. {FILLER} then paste {value} there'
+    assert finds(tagger, text) == [("secret", value)] * 2
+    assert finds(tagger, f"see commit {value} first. {FILLER} then undo {value} there") == []
+
+
+def test_secrets_that_the_corpus_already_has_are_not_taught_as_harmless():
+    own = "9c1185a5c5e9fc54612808977ee8f548"
+    text, _ = planted(f'token = "{own}" in 2019 from abcdefghijkl7@example.org', Random(0))
+    assert own not in text and "2019" in text and "abcdefghijkl7@example.org" in text
+
+
+def test_the_spans_do_not_depend_on_how_many_mentions_are_read_at_once(tagger, monkeypatch):
+    texts = [f"then Okafor left. {FILLER} Dear Ms Okafor, call 202-555-0173", "", "Mr Quill"]
+    at_once = tagger.spans_of(texts)
+    monkeypatch.setattr(pii, "MENTIONS_AT_ONCE", 7)
+    assert tagger.spans_of(texts) == at_once and at_once[0]
 
 
 def test_clean_text_is_left_alone(tagger):
