@@ -2,7 +2,7 @@
 
 Invented people, addresses, numbers and secrets are written into excerpts of the corpus itself, next
 to harmless lookalikes. The tagger so learns this corpus's ordinary capitals and digits, the cues
-that announce personal data, and that a value keeps its kind when it recurs, with or without its cue.
+that announce personal data, and that a value keeps its kind when it recurs without its cue.
 """
 
 import re
