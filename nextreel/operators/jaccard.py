@@ -3,20 +3,33 @@
 Sets meet in one of two ways. A rare tag has a short list of holders, who are compared directly.
 A common tag's holders are never paired up. Among the sets that share the same common tags with a
 given set, the smallest are the most similar, so only the k + 1 smallest holders of each
-combination of common tags can be neighbours on those tags alone.
+combination of common tags can be neighbours on those tags alone. A set has far more combinations
+than tags, so it is shuffled only once per *stem*, the two rarest tags of a combination, and the
+task of a stem forms the combinations that begin with it.
 
 Both ways are linear in the number of sets, also if a block is huge or many sets are copies. A set
 with unusually many common tags goes through a salted join instead, in which it meets only the sets
 of a possible size that share one of its rarest tags (Bayardo, Ma and Srikant, 2007).
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextreel.functions.similarity import MILLION, jaccard_millionths
-from nextreel.operators.partitioning import spread, stack, task_count
+from nextreel.functions.vectors import flattened
+from nextreel.operators.partitioning import split_by_group_size, spread, stack, task_count
 from nextreel.operators.ranking import ordered_list, top_k
-from nextreel.operators.tallies import closest_sets
+from nextreel.operators.tallies import (
+    NEIGHBOR_PAIRS,
+    best_pairs,
+    closest_sets,
+    distinct_pairs,
+    map_groups,
+)
 from nextreel.sources.scratch import materialize, materialize_measured
 
 # A tag with more holders than this in one block is common there.
@@ -27,6 +40,11 @@ RARE_TAG_HOLDERS = 256
 COMBINED_TAGS = 12
 COMBINED_SIZE = 500
 
+# A stem with up to this many holders is handled within one task; any other across the cluster.
+STEM_HOLDERS = 50_000
+# About the most combinations that a task extends at a time.
+COMBINATIONS_AT_ONCE = 1 << 16
+
 
 def jaccard_neighbors(
     sets: DataFrame, k: int, min_sim: int = 1, only: DataFrame | None = None
@@ -43,20 +61,22 @@ def jaccard_neighbors(
     if longest is None or (typical <= 2 * RARE_TAG_HOLDERS and longest <= 16 * RARE_TAG_HOLDERS):
         # With lists this short, treating every tag as rare costs less than going both ways.
         visits = _with_holders(held, only).selectExpr(
-            "item_id", "size", "holders.item_id AS ids", "holders.size AS sizes"
+            "item_id", "holders.item_id AS ids", "holders.size AS sizes"
         )
         return closest_sets(visits, k, "jaccard").where(f"sim >= {min_sim}")
 
-    common = materialize(counts.where(f"count > {RARE_TAG_HOLDERS}"))
+    numbered = counts.withColumn("code", F.monotonically_increasing_id())
+    common = materialize(numbered.where(f"count > {RARE_TAG_HOLDERS}"))
     members = materialize(
         held.join(common, ["block", "tag"], "left")
         .groupBy("item_id", "block", "size")
         .agg(
-            ordered_list("tag", "count", where=F.isnotnull("count")).alias("common"),
+            ordered_list("code", "count", where=F.isnotnull("count")).alias("common"),
             F.expr("collect_list(if(count IS NULL, tag, NULL)) AS rare"),
         )
     )
-    by_rare = _by_rare_tags(members.withColumn("tag", F.explode("rare")).drop("rare"), only)
+    rarely_held = members.withColumn("tag", F.explode("rare")).drop("rare")
+    by_rare = _by_rare_tags(rarely_held, min_sim, only)
     by_common = _by_common_tags(members.drop("rare"), k, min_sim, only)
     # A pair found both ways has its true similarity, the higher one, from the rare tags.
     found = stack([_best(by_rare, k, min_sim), by_common])
@@ -88,14 +108,24 @@ def _with_holders(held: DataFrame, only: DataFrame | None) -> DataFrame:
     return _wanted(shared.select(F.inline("holders"), "holders"), only)
 
 
-def _by_rare_tags(held: DataFrame, only: DataFrame | None) -> DataFrame:
-    """The true similarity of all pairs that share a rare tag, given each set's ``common`` tags."""
+def _by_rare_tags(held: DataFrame, min_sim: int, only: DataFrame | None) -> DataFrame:
+    """The true similarity of the pairs that share a rare tag and might reach ``min_sim``.
+
+    The ``common`` tags are compared where a rare tag's holders lie, so only their overlap travels.
+    """
     others = F.inline("holders").alias("neighbor_id", "other_size", "other_common")
-    # Each set's lists go to one task, which counts and ranks without shuffling any pair.
-    met = spread(_with_holders(held, only), "item_id").select("item_id", "size", "common", others)
-    shared = F.col("count") + F.size(F.array_intersect("common", "other_common"))
-    counted = met.where("item_id != neighbor_id").groupBy(*met.columns).count()
-    return counted.select("item_id", "neighbor_id", _sim(shared))
+    most_rare = F.expr("least(size - size(common), other_size - size(other_common))")
+    most_common = F.least(F.size("common"), F.size("other_common"))
+    met = (
+        _with_holders(held, only)
+        .select("item_id", "size", "common", others)
+        .where(F.expr("item_id != neighbor_id") & (_sim(most_rare + most_common) >= min_sim))
+        .withColumn("n_common", F.size(F.array_intersect("common", "other_common")))
+        .where(_sim(most_rare + F.col("n_common")) >= min_sim)
+        .select("item_id", "size", "neighbor_id", "other_size", "n_common")
+    )
+    counted = spread(met, "item_id").groupBy(*met.columns).count()
+    return counted.select("item_id", "neighbor_id", _sim(F.col("count") + F.col("n_common")))
 
 
 def _by_common_tags(members: DataFrame, k: int, min_sim: int, only: DataFrame | None) -> DataFrame:
@@ -137,23 +167,103 @@ def _can_reach(shared: Column, min_sim: int) -> Column:
 
 def _by_combination(kinds: DataFrame, k: int, min_sim: int) -> DataFrame:
     """Each kind with the smallest holders of every combination of its common tags."""
-    combinations = materialize(
-        kinds.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(common)) - 1))"))
-        .where(_can_reach(F.bit_count("mask"), min_sim))
-        .withColumn("shared", F.expr("filter(common, (tag, place) -> getbit(mask, place) = 1)"))
-        .select("block", "shared", "item_id", "size", "ids")
+    # A tag paired with itself stands for the combination of that tag alone.
+    stems = (
+        kinds.selectExpr("*", "posexplode(common) AS (first, head)")
+        .selectExpr("*", "explode(sequence(first, size(common) - 1)) AS second")
+        .selectExpr(
+            "item_id",
+            "size",
+            "ids",
+            "array_distinct(array(head, common[second])) AS stem",
+            "slice(common, second + 2, if(first = second, 0, size(common))) AS rest",
+        )
+        .where(_can_reach(F.size("stem") + F.size("rest"), min_sim))
     )
-    holders = combinations.selectExpr(
-        "block", "shared", "size AS other_size", "explode(ids) AS neighbor_id"
+    ordinary, crowded = split_by_group_size(stems, ["stem"], STEM_HOLDERS)
+    grow = partial(_grow_stems, k=k, min_sim=min_sim, at_once=COMBINATIONS_AT_ONCE)
+    found = map_groups(ordinary.withColumn("group", F.hash("stem")), "group", grow, NEIGHBOR_PAIRS)
+    return found if crowded is None else found.union(_grow_by_joins(crowded, k, min_sim))
+
+
+def _grow_stems(stems: pa.Table, k: int, min_sim: int, at_once: int) -> dict[str, np.ndarray]:
+    """Extend whole stems a tag at a time, for as long as a combination has two holders."""
+    items, sizes = stems["item_id"].to_numpy(), stems["size"].to_numpy()
+    (ids, id_at), (stem, stem_at), (rest, rest_at) = (
+        (values, np.searchsorted(rows, np.arange(len(stems) + 1)))
+        for values, rows in (flattened(stems[name]) for name in ("ids", "stem", "rest"))
+    )
+    n_ids, heads = np.diff(id_at), np.unique(stem[stem_at[:-1]], return_inverse=True)[1]
+    *_, combinations = distinct_pairs(heads, stem[stem_at[1:] - 1])
+    # A holding is a combination, its length, a row that has it, and that row's next tag.
+    waiting = [np.stack([combinations, np.diff(stem_at), np.arange(len(stems)), rest_at[:-1]])]
+    found = best_pairs(*np.empty((3, 0), np.int64), k + 1)
+    while waiting:
+        holdings = waiting.pop()
+        holdings = holdings[:, np.bincount(holdings[0], n_ids[holdings[2]])[holdings[0]] > 1]
+        combination, length, row, place = holdings
+        if len(row) == 0:
+            continue
+        if len(row) > at_once and np.ptp(combination):
+            lower = combination < combination.mean()
+            waiting += [holdings[:, lower], holdings[:, ~lower]]
+            continue
+        reaching = np.flatnonzero(_millionths(length, sizes[row]) >= min_sim)
+        holder, at = _ranges(id_at[row[reaching]], id_at[row[reaching] + 1])
+        offered, other_size = combination[reaching[holder]], sizes[row[reaching[holder]]]
+        order = np.lexsort((ids[at], other_size, offered))
+        starts, ends = np.searchsorted(offered[order], combination[reaching] + [[0], [1]])
+        asker, chosen = _ranges(starts, np.minimum(ends, starts + k + 1))
+        own, shared, chosen = row[reaching[asker]], length[reaching[asker]], order[chosen]
+        sim, neighbor = _millionths(shared, sizes[own] + other_size[chosen] - shared), at[chosen]
+        close = (sim >= min_sim) & ((n_ids[own] > 1) | (ids[neighbor] != items[own]))
+        found = _merged(found, items[own[close]], ids[neighbor[close]], sim[close], k + 1)
+        parent, at = _ranges(place, rest_at[row + 1])
+        *_, longer = distinct_pairs(combination[parent], rest[at])
+        waiting.append(np.stack([longer, length[parent] + 1, row[parent], at + 1]))
+    return found
+
+
+def _millionths(shared: np.ndarray, either: np.ndarray) -> np.ndarray:
+    return np.floor(shared * float(MILLION) / either + 0.5).astype(np.int64)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers in some half-open ranges: the range that each is in, and the number."""
+    lengths = ends - starts
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    return owners, np.arange(len(owners)) + (ends - np.cumsum(lengths))[owners]
+
+
+def _merged(
+    found: dict[str, np.ndarray], items: np.ndarray, others: np.ndarray, sims: np.ndarray, k: int
+) -> dict[str, np.ndarray]:
+    """The ``best_pairs`` among ``found`` and further pairs, each with its highest similarity."""
+    items, others, sims = map(np.concatenate, zip(found.values(), (items, others, sims)))
+    distinct, item_of_pair = np.unique(items, return_inverse=True)
+    item, other, slots = distinct_pairs(item_of_pair, others)
+    strongest = np.zeros(len(item), np.int64)
+    np.maximum.at(strongest, slots, sims)
+    return best_pairs(distinct[item], other, strongest, k)
+
+
+def _grow_by_joins(stems: DataFrame, k: int, min_sim: int) -> DataFrame:
+    """``_grow_stems`` for crowded stems, whose combinations are spread over the cluster."""
+    chosen = "filter(rest, (tag, place) -> getbit(mask, place) = 1)"
+    combinations = materialize(
+        stems.withColumn("mask", F.expr("explode(sequence(0, shiftleft(1, size(rest)) - 1))"))
+        .where(_can_reach(F.size("stem") + F.bit_count("mask"), min_sim))
+        .selectExpr(f"concat(stem, {chosen}) AS shared", "item_id", "size", "ids")
     )
+    holders = combinations.selectExpr("shared", "size AS other_size", "explode(ids) AS neighbor_id")
     smallest = (
-        top_k(holders, ["block", "shared"], ["other_size", "neighbor_id"], k + 1)
-        .groupBy("block", "shared")
+        top_k(holders, ["shared"], ["other_size", "neighbor_id"], k + 1)
+        .groupBy("shared")
         .agg(F.expr("collect_list(struct(neighbor_id, other_size)) AS smallest"))
         .where("size(smallest) > 1")
     )
     return (
-        combinations.join(materialize(smallest), ["block", "shared"])
+        combinations.join(materialize(smallest), "shared")
         .select("item_id", "size", F.size("shared").alias("n_shared"), F.inline("smallest"))
         .select("item_id", "neighbor_id", _sim(F.col("n_shared")))
     )
