@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from nextreel.feedback.interactions import PAIR, audiences, timed_feedback
 from nextreel.functions.similarity import tag_set
-from nextreel.operators.partitioning import spread, stack
+from nextreel.operators.partitioning import split_by_group_size, spread, stack
 from nextreel.operators.ranking import ordered_list, top_k
 from nextreel.operators.sequences import with_running
 from nextreel.sources.scratch import materialize
 
 # The most tails of one basket that are built in one place.
 TAILS = 32
+# About the most viewings whose tags one task counts.
+VIEWINGS_PER_TASK = 150_000
 
 
 def watched_tags(pairs: DataFrame, titles: DataFrame) -> DataFrame:
@@ -23,9 +25,22 @@ def watched_tags(pairs: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def tag_counts(pairs: DataFrame, titles: DataFrame) -> DataFrame:
-    """``n_titles``, how many of a user's distinct titles carry each ``tag``."""
-    carried = watched_tags(pairs, titles).select("user_id", F.explode("tags").alias("tag"))
-    return carried.groupBy("user_id", "tag").agg(F.expr("count(*) AS n_titles"))
+    """``n_titles``, how many of a user's distinct titles carry each ``tag``, from stored ``pairs``.
+
+    A task holds several counts per viewing, so the number of tasks follows that of the viewings.
+    Users with more than a task's share are counted where their rows lie.
+    """
+
+    def counted(watched: DataFrame) -> DataFrame:
+        carried = watched.select("user_id", F.explode("tags").alias("tag"))
+        return carried.groupBy("user_id", "tag").agg(F.expr("count(*) AS n_titles"))
+
+    n_tasks = pairs.count() / VIEWINGS_PER_TASK
+    if n_tasks <= 1:
+        return counted(watched_tags(pairs, titles))
+    ordinary, heavy = split_by_group_size(pairs, ["user_id"], VIEWINGS_PER_TASK)
+    counts = counted(spread(watched_tags(ordinary, titles), "user_id", at_least=n_tasks))
+    return counts if heavy is None else counts.union(counted(watched_tags(heavy, titles)))
 
 
 def tag_profiles(pairs: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spreading work evenly before steps that multiply rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,13 +27,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(setting)), cores)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash ``rows`` over all tasks.
+def spread(rows: DataFrame, *keys: Column | str, at_least: float = 1) -> DataFrame:
+    """Hash ``rows`` over all tasks, or over ``at_least`` so many if that is more.
 
     Adaptive execution sizes tasks by their input, so it would pack the small input of an
     expanding step into a few of them. A stated task count is left alone.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(max(task_count(rows.sparkSession), math.ceil(at_least)), *keys)
 
 
 def widen(rows: DataFrame) -> DataFrame:
