@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -9,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -92,6 +94,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, compute: Callable[[], DataFrame]) -> int:
+    """The size of the shuffle files that building and evaluating a result writes."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, total = shuffle_files(), 0
+    compute().write.format("noop").mode("append").save()
+    for path in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total
+
+
 def crash_before_publishing():
     """A context in which every commit stops after writing its data, just before its manifest."""
     return mock.patch("nextreel.sources.files.publish_text", side_effect=InterruptedError)
