@@ -21,10 +21,12 @@ GUESSING_TAGS = 1 << 12
 # many.
 SETTLED_SHARE = 0.01
 MAX_STEPS = 30
+# About the most coordinates that one task gathers into vectors.
+SHARES_PER_TASK = 600_000
 
 
 def taste_vectors(pairs: DataFrame, titles: DataFrame) -> DataFrame:
-    """``(user_id, tag, share)``: each user's titles per tag, scaled to length 1."""
+    """``(user_id, tag, share)``: each user's titles per tag in stored ``pairs``, at length 1."""
     counts = materialize(tag_counts(pairs, titles))
     lengths = counts.groupBy("user_id").agg(F.expr("sqrt(sum(pow(n_titles, 2))) AS length"))
     scaled = counts.join(as_lookup(lengths), "user_id")
@@ -78,8 +80,9 @@ def _guess_groups(vectors: DataFrame, n_groups: int, seed: int) -> DataFrame:
     places = widespread.agg(F.posexplode(F.sort_array(F.collect_list("tag"))).alias("place", "tag"))
     known = "sort_array(collect_list(if(place IS NULL, NULL, struct(place, share)))) AS known"
     sparse = f"0Y AS type, {GUESSING_TAGS} AS size, known.place AS indices, known.share AS values"
+    n_tasks = vectors.count() / SHARES_PER_TASK
     features = (
-        spread(vectors.join(F.broadcast(places), "tag", "left"), "user_id")
+        spread(vectors.join(F.broadcast(places), "tag", "left"), "user_id", at_least=n_tasks)
         .groupBy("user_id")
         .agg(F.expr(known))
         .selectExpr("user_id", f"struct({sparse}) AS features")
