@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
@@ -101,12 +102,17 @@ def shuffled_bytes(spark: SparkSession, compute: Callable[[], DataFrame]) -> int
     def shuffle_files() -> set[Path]:
         return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
-    before, total = shuffle_files(), 0
-    compute().write.format("noop").mode("append").save()
-    for path in shuffle_files() - before:
-        with suppress(FileNotFoundError):
-            total += path.stat().st_size
-    return total
+    # Spark may clean a shuffle up as soon as it is read, so the files are watched meanwhile.
+    before, sizes, running = shuffle_files(), {}, True
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(lambda: compute().write.format("noop").mode("append").save())
+        while running:
+            running = wait([run], 0.05).not_done
+            for path in shuffle_files() - before:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+    run.result()
+    return sum(sizes.values())
 
 
 def crash_before_publishing():
