@@ -1,7 +1,7 @@
 """Lists of ids with a count each, in about five bytes an entry instead of sixteen.
 
-A list is stored as the gaps between its sorted ids, each followed by its count, seven bits to a
-byte. The high bit marks the last byte of a number.
+A list is stored as the gaps between its sorted ids and then their counts, which compress better
+side by side. A byte holds seven bits of a number, and its high bit marks the last one.
 """
 
 import numpy as np
@@ -24,7 +24,10 @@ def pack(ids: pa.Array, counts: pa.Array) -> pa.Array:
     order = np.lexsort((values, rows))
     values = values[order].astype(np.uint64)
     gaps = np.where(np.diff(rows, prepend=-1) > 0, values, values - np.roll(values, 1))
-    numbers = np.c_[gaps, list_values(counts)[order].astype(np.uint64)].ravel()
+    firsts = np.searchsorted(rows, np.arange(len(ids) + 1))
+    numbers = np.empty(2 * len(gaps), np.uint64)
+    of_gaps, of_counts = _places(firsts, rows)
+    numbers[of_gaps], numbers[of_counts] = gaps, list_values(counts)[order].astype(np.uint64)
     widths = 1 + np.searchsorted(128 ** np.arange(1, 10, dtype=np.uint64), numbers, "right")
     starts = np.r_[0, np.cumsum(widths)]
     data = np.zeros(starts[-1], np.uint8)
@@ -32,7 +35,7 @@ def pack(ids: pa.Array, counts: pa.Array) -> pa.Array:
         wide = np.flatnonzero(widths > place)
         data[starts[wide] + place] = numbers[wide] >> 7 * place & 127
     data[starts[1:] - 1] |= 128
-    offsets = starts[2 * np.searchsorted(rows, np.arange(len(ids) + 1))].astype(np.int32)
+    offsets = starts[2 * firsts].astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, (offsets, data))])
 
 
@@ -54,5 +57,12 @@ def unpack(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, n
         wide = wide[widths[wide] > place + 1]
     starts = np.searchsorted(ends, bounds) // 2
     rows = np.repeat(np.arange(len(lists)), np.diff(starts))
-    totals = np.r_[0, np.cumsum(numbers[::2])]
-    return totals[1:] - totals[starts][rows], numbers[1::2], rows
+    of_gaps, of_counts = _places(starts, rows)
+    totals = np.r_[0, np.cumsum(numbers[of_gaps])]
+    return totals[1:] - totals[starts][rows], numbers[of_counts], rows
+
+
+def _places(firsts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each entry's gap and count stand among all numbers, given each row's first entry."""
+    entries = np.arange(len(rows))
+    return entries + firsts[rows], entries + firsts[1:][rows]

@@ -7,7 +7,7 @@ arrays, which is several times faster. Callers send keys with too many rows anot
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextreel.functions.bundles import bundle, unbundle
 from nextreel.functions.similarity import MILLION
 from nextreel.functions.vectors import flattened, list_values
 from nextreel.operators.partitioning import spread
 
 # Input per call of a kernel; little enough that its arrays stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
+# What a task gathers before it bundles the rows of each block.
+GATHERED_BYTES = 32 << 20
 
 NEIGHBOR_PAIRS = "item_id BIGINT, neighbor_id BIGINT, sim BIGINT"
 
@@ -56,7 +59,8 @@ class Blocks:
     """A division of keys among tasks, for lists that many keys need.
 
     A copy of a list for every key makes a shuffle many times the size of the input. Here a list
-    goes once to each block that needs it, and is copied only inside the task, a chunk at a time.
+    goes once to each block that needs it, bundled with others, and is copied only inside the task,
+    a chunk at a time.
     """
 
     count: int
@@ -70,31 +74,87 @@ class Blocks:
         """The block of a key."""
         return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
 
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every block of its ``keys``, with only the keys of that block."""
+        return (
+            rows.withColumn("_block", F.explode(F.array_distinct(F.transform("keys", self.of))))
+            .withColumn("keys", F.filter("keys", lambda it: self.of(it) == F.col("_block")))
+            .drop("_block")
+        )
+
+    def gather(self, links: DataFrame, by: str, key: str, *per_key: str) -> DataFrame:
+        """A row for each value of ``by`` and block, with its ``keys`` and the lists ``per_key``.
+
+        The result is partitioned by ``by`` alone, so a join on it needs no further shuffle.
+        """
+        entries = F.sort_array(F.collect_list(F.struct(F.col(key).alias("keys"), *per_key)))
+        grouped = spread(links, by, at_least=self.count).groupBy(by, self.of(key))
+        return grouped.agg(entries.alias("entries")).select(
+            by, *[F.col("entries")[name].alias(name) for name in ("keys", *per_key)]
+        )
+
     def map_groups(
         self,
         rows: DataFrame,
         key: str,
         kernel: Callable[[pa.Table], dict[str, np.ndarray]],
         schema: str,
+        per_key: Sequence[str] = (),
     ) -> DataFrame:
-        """``map_groups`` on ``rows`` as if their ``keys``, all of one block, were exploded."""
+        """``map_groups`` on ``rows`` as if their ``keys``, all of one block, were exploded.
+
+        The lists ``per_key`` are exploded with them.
+        """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = list(batches)
+            held = [unbundle(batch["bundle"]) for batch in batches if len(batch)]
             if not held:
                 return
-            held = pa.concat_batches(held)
+            held = pa.concat_tables(held).combine_chunks()
             keys, sources = flattened(held["keys"])
             order = np.argsort(keys)
-            keys, sources, lists = keys[order], sources[order], held.drop_columns("keys")
+            keys, sources = keys[order], sources[order]
+            exploded = {key: keys} | {name: list_values(held[name])[order] for name in per_key}
+            lists = held.drop_columns(["keys", *per_key])
             # Packed lists grow severalfold in a kernel, and the long ones have the most keys.
             chunk_rows = 1 + len(lists) * CHUNK_BYTES // (4 * lists.nbytes)
             cuts = np.unique(np.r_[np.searchsorted(keys, keys[::chunk_rows]), len(keys)])
             for start, end in zip(cuts, cuts[1:]):
-                chunk = lists.take(sources[start:end]).append_column(key, pa.array(keys[start:end]))
-                yield pa.record_batch(kernel(pa.Table.from_batches([chunk])))
-
-        return rows.repartitionById(self.count, self.of(F.col("keys")[0])).mapInArrow(run, schema)
+                chunk = lists.take(sources[start:end])
+                for name, values in exploded.items():
+                    chunk = chunk.append_column(name, pa.array(values[start:end]))
+                yield pa.record_batch(kernel(chunk))
+
+        return (
+            rows.withColumn("_block", self.of(F.col("keys")[0]))
+            .mapInArrow(_bundles, "block INT, bundle BINARY")
+            .repartitionById(self.count, F.col("block"))
+            .mapInArrow(run, schema)
+        )
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``_block`` as a few bundles."""
+    for rows in _gathered(batches):
+        blocks, rows = rows["_block"].to_numpy(), rows.drop_columns("_block")
+        ids = ["keys", *[field.name for field in rows.schema if pa.types.is_integer(field.type)]]
+        order = np.argsort(blocks, kind="stable")
+        present, starts = np.unique(blocks[order], return_index=True)
+        bundles = [bundle(rows.take(part), ids) for part in np.split(order, starts[1:])]
+        yield pa.record_batch({"block": present, "bundle": bundles})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches as tables of about ``GATHERED_BYTES``."""
+    waiting, n_bytes = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= GATHERED_BYTES:
+            full, waiting, n_bytes = pa.Table.from_batches(waiting).combine_chunks(), [], 0
+            yield full
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
 
 
 def distinct_pairs(

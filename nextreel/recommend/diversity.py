@@ -1,5 +1,6 @@
 """Reordering candidates so that a list is not ten near-identical titles."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame
 
 from nextreel.feedback.interactions import PAIR
 from nextreel.functions.similarity import tag_set
-from nextreel.operators.tallies import distinct_pairs, map_groups
-from nextreel.recommend.lists import LIST_LENGTH, best_scored
+from nextreel.operators.tallies import Blocks, distinct_pairs
+from nextreel.recommend.lists import LIST_LENGTH
+from nextreel.sources.scratch import materialize_counted
 
 POOL_SIZE = 30
+# About the most candidates that one task holds, with the tags of their distinct titles.
+CANDIDATES_PER_BLOCK = 3_000_000
 
 
 def diversify(
@@ -27,15 +31,34 @@ def diversify(
     Every pick has the greatest ``score - penalty * overlap``, where ``overlap`` is the title's
     greatest Jaccard tag similarity to an earlier pick (Carbonell and Goldstein, 1998).
     """
+    if pool_size < 1:
+        raise ValueError(f"pool_size must be at least 1, not {pool_size}")
     tags = titles.select("item_id", tag_set("tags").alias("tags"))
-    pools = best_scored(scores.select(*PAIR, "score"), pool_size).join(tags, "item_id", "left")
+    offered = scores.selectExpr(*PAIR, "double(score) AS score")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pools(batch, pool_size) for batch in batches)
+
+    # Pools are cut where the scores lie, and for good once a user's contenders have met.
+    contenders, n_contenders = materialize_counted(offered.mapInArrow(cut, offered.schema))
+    blocks = Blocks.holding(scores.sparkSession, n_contenders, CANDIDATES_PER_BLOCK)
+    tagged = blocks.gather(contenders, "item_id", "user_id", "score").join(tags, "item_id", "left")
+    pick = partial(_pick, k=k, pool_size=pool_size, penalty=penalty)
     schema = "user_id BIGINT, rank INT, item_id BIGINT, score DOUBLE, overlap DOUBLE"
-    return map_groups(pools, "user_id", partial(_pick, k=k, penalty=penalty), schema)
+    return blocks.map_groups(tagged, "user_id", pick, schema, per_key=["score"])
+
+
+def _pools(scores: pa.Table | pa.RecordBatch, size: int) -> pa.Table | pa.RecordBatch:
+    """Each user's ``size`` highest scores, ties to the smaller ``item_id``."""
+    best_first = [("user_id", "ascending"), ("score", "descending"), ("item_id", "ascending")]
+    scores = scores.sort_by(best_first)
+    users = scores["user_id"].to_numpy()
+    return scores.filter(np.arange(len(users)) - np.searchsorted(users, users) < size)
 
 
-def _pick(pools: pa.Table, k: int, penalty: float) -> dict[str, np.ndarray]:
+def _pick(contenders: pa.Table, k: int, pool_size: int, penalty: float) -> dict[str, np.ndarray]:
     """Make the picks of many users in step."""
-    pools = pools.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
+    pools = _pools(contenders, pool_size).sort_by([(name, "ascending") for name in PAIR])
     user_ids, item_ids, scores = (pools[name].to_numpy() for name in (*PAIR, "score"))
     _, starts, user = np.unique(user_ids, return_index=True, return_inverse=True)
     tags = pools["tags"].combine_chunks()
