@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from nextreel.session import is_local
 from nextreel.sources.files import TemporaryFolder
 
+# Ids and scores take less room than with Spark's default.
+COMPRESSION = "zstd"
+
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
@@ -74,14 +77,15 @@ def write_measured(rows: DataFrame, location: str, *by: str, **measures: Column)
     observation = Observation()
     measures = {"n_rows": F.expr("count(*)"), **measures}
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, *named).write.parquet(location, partitionBy=list(by) or None)
+    observed = rows.observe(observation, *named)
+    observed.write.parquet(location, partitionBy=list(by) or None, compression=COMPRESSION)
     return observation.get
 
 
 def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back, with their lineage cut."""
     location = location or scratch_location(rows.sparkSession)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
