@@ -25,6 +25,7 @@ from nextreel.operators.partitioning import split_by_group_size, spread, stack,
 from nextreel.operators.ranking import ordered_list, top_k
 from nextreel.operators.tallies import (
     NEIGHBOR_PAIRS,
+    Blocks,
     best_pairs,
     closest_sets,
     distinct_pairs,
@@ -34,6 +35,8 @@ from nextreel.sources.scratch import materialize, materialize_measured
 
 # A tag with more holders than this in one block is common there.
 RARE_TAG_HOLDERS = 256
+# About the most entries of holders' lists that one task holds.
+HOLDERS_PER_BLOCK = 20_000_000
 
 # Sets with more common tags than this have too many combinations and count as wide. So do
 # sets so large that neighbours of different size could tie in millionths.
@@ -57,13 +60,18 @@ def jaccard_neighbors(
     """
     held = sets.selectExpr("item_id", "block", "size(tags) AS size", "explode(tags) AS tag")
     counts = held.groupBy("block", "tag").count()
-    longest, typical = counts.selectExpr("max(count)", "sum(pow(count, 2)) / sum(count)").first()
+    longest, n_entries, typical = counts.selectExpr(
+        "max(count)", "coalesce(sum(pow(count, 2)), 0)", "sum(pow(count, 2)) / sum(count)"
+    ).first()
     if longest is None or (typical <= 2 * RARE_TAG_HOLDERS and longest <= 16 * RARE_TAG_HOLDERS):
         # With lists this short, treating every tag as rare costs less than going both ways.
-        visits = _with_holders(held, only).selectExpr(
-            "item_id", "holders.item_id AS ids", "holders.size AS sizes"
-        )
-        return closest_sets(visits, k, "jaccard").where(f"sim >= {min_sim}")
+        lists = "holders.item_id AS ids", "holders.size AS sizes"
+        if only is None:
+            blocks = Blocks.holding(sets.sparkSession, n_entries, HOLDERS_PER_BLOCK)
+            visits = _holders(held).selectExpr(*lists)
+        else:
+            blocks, visits = None, _with_holders(held, only).selectExpr("item_id", *lists)
+        return closest_sets(visits, k, "jaccard", blocks).where(f"sim >= {min_sim}")
 
     numbered = counts.withColumn("code", F.monotonically_increasing_id())
     common = materialize(numbered.where(f"count > {RARE_TAG_HOLDERS}"))
@@ -100,12 +108,16 @@ def _sim(shared: Column) -> Column:
     return jaccard_millionths(shared, F.col("size"), F.col("other_size")).alias("sim")
 
 
-def _with_holders(held: DataFrame, only: DataFrame | None) -> DataFrame:
-    """For each set and shared tag, the set's own columns and those of all the tag's ``holders``."""
+def _holders(held: DataFrame) -> DataFrame:
+    """For each tag that several sets share, the columns of all its ``holders``."""
     holder = F.struct(*[name for name in held.columns if name not in ("block", "tag")])
     lists = spread(held, "block", "tag").groupBy("block", "tag")
-    shared = lists.agg(F.collect_list(holder).alias("holders")).where("size(holders) > 1")
-    return _wanted(shared.select(F.inline("holders"), "holders"), only)
+    return lists.agg(F.collect_list(holder).alias("holders")).where("size(holders) > 1")
+
+
+def _with_holders(held: DataFrame, only: DataFrame | None) -> DataFrame:
+    """For each set and shared tag, the set's own columns and those of all the tag's ``holders``."""
+    return _wanted(_holders(held).select(F.inline("holders"), "holders"), only)
 
 
 def _by_rare_tags(held: DataFrame, min_sim: int, only: DataFrame | None) -> DataFrame:

@@ -181,11 +181,14 @@ def leading(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) ->
     return near[places < k]
 
 
-def closest_sets(visits: DataFrame, k: int, measure: Literal["cosine", "jaccard"]) -> DataFrame:
+def closest_sets(
+    visits: DataFrame, k: int, measure: Literal["cosine", "jaccard"], blocks: Blocks | None = None
+) -> DataFrame:
     """``(item_id, neighbor_id, sim)``: each set's ``k`` most similar others, in millionths.
 
     ``visits`` has a row for each element of a set: the set's ``item_id``, and the ``ids`` and
-    ``sizes`` of all sets with that element, its own included.
+    ``sizes`` of all sets with that element, its own included. With ``blocks``, it has just one
+    row of ``ids`` and ``sizes`` for each element, which serves all of those sets.
     """
 
     def closest(chunk: pa.Table) -> dict[str, np.ndarray]:
@@ -193,7 +196,10 @@ def closest_sets(visits: DataFrame, k: int, measure: Literal["cosine", "jaccard"
         pairs = similarities(chunk["item_id"], ids, list_values(chunk["sizes"]), rows, measure)
         return best_pairs(*pairs[:3], k)
 
-    return map_groups(visits, "item_id", closest, NEIGHBOR_PAIRS).where("sim > 0")
+    if blocks is None:
+        return map_groups(visits, "item_id", closest, NEIGHBOR_PAIRS).where("sim > 0")
+    shared = blocks.split(visits.withColumn("keys", F.col("ids")))
+    return blocks.map_groups(shared, "item_id", closest, NEIGHBOR_PAIRS).where("sim > 0")
 
 
 def similarities(
