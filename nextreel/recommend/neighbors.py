@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextreel.feedback.interactions import audiences
+from nextreel.feedback.interactions import PAIR, audiences
 from nextreel.functions.packed import packed, unpack
 from nextreel.functions.similarity import cosine_millionths, tag_set
 from nextreel.operators.jaccard import jaccard_neighbors
-from nextreel.operators.partitioning import large_groups, spread, stack
+from nextreel.operators.partitioning import large_groups, stack
 from nextreel.operators.ranking import top_k
 from nextreel.operators.tallies import NEIGHBOR_PAIRS, Blocks, best_pairs, similarities
 from nextreel.sources.scratch import materialize, materialize_measured
@@ -27,6 +27,8 @@ HIT_AUDIENCE = 10_000
 # About the most packed entries that one task holds: one for each pair of titles that it counts, and
 # the room of ten for each viewing.
 ENTRIES_PER_BLOCK = 75_000_000
+# About the most viewings that one task gathers into histories.
+VIEWINGS_PER_BLOCK = 1_500_000
 
 
 def collaborative_neighbors(
@@ -52,35 +54,51 @@ def recent_titles(interactions: DataFrame, max_history: int = MAX_HISTORY) -> tu
 
 def audience_neighbors(recent: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """``collaborative_neighbors`` from histories that are already cut to ``recent_titles``."""
-    sizes, measured = materialize_measured(audiences(recent), largest=F.max("n_users"))
+    spark = recent.sparkSession
+    sizes, measured = materialize_measured(
+        audiences(recent), largest=F.max("n_users"), n_pairs=F.expr("coalesce(sum(n_users), 0)")
+    )
     # Each title gets its users' histories, in which the other titles' audience sizes ride along.
+    viewings = recent.join(sizes, "item_id").selectExpr(
+        "array(user_id) AS keys", "bigint(item_id) AS item_id", "n_users"
+    )
     histories, entries = materialize_measured(
-        spread(recent.join(sizes, "item_id"), "user_id")
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(struct(item_id, n_users)) AS titles")),
+        Blocks.holding(spark, measured["n_pairs"], VIEWINGS_PER_BLOCK).map_groups(
+            viewings, "user_id", _histories, "titles ARRAY<STRUCT<item_id BIGINT, n_users BIGINT>>"
+        ),
         total=F.expr("coalesce(sum(size(titles) * (size(titles) + 10L)), 0)"),
     )
-    blocks = Blocks.holding(recent.sparkSession, entries["total"], ENTRIES_PER_BLOCK)
-    visits = (
+    blocks = Blocks.holding(spark, entries["total"], ENTRIES_PER_BLOCK)
+    visits = blocks.split(
         histories.select(
             packed("titles.item_id", "titles.n_users").alias("history"),
             F.expr(f"filter(titles, title -> title.n_users <= {HIT_AUDIENCE}).item_id AS keys"),
         )
-        .withColumn("block", F.explode(F.array_distinct(F.transform("keys", blocks.of))))
-        .select("history", F.filter("keys", lambda it: blocks.of(it) == F.col("block")))
-        .toDF("history", "keys")
     )
     closest = partial(_closest, k=k, hit_audience=HIT_AUDIENCE)
-    found = blocks.map_groups(visits, "item_id", closest, NEIGHBOR_PAIRS).where("sim > 0")
+    schema = f"{NEIGHBOR_PAIRS}, is_hit BOOLEAN"
+    found = blocks.map_groups(visits, "item_id", closest, schema).where("sim > 0")
     if (measured["largest"] or 0) <= HIT_AUDIENCE:
-        return found
+        return found.drop("is_hit")
     among_hits = (
         histories.selectExpr(f"filter(titles, title -> title.n_users > {HIT_AUDIENCE}) AS hits")
         .selectExpr("inline(hits) AS (item_id, size)", "hits.item_id AS ids", "hits.n_users")
         .withColumnRenamed("n_users", "sizes")
     )
-    found = found.union(_closest_to_hits(among_hits, k))
-    return top_k(found, ["item_id"], [F.desc("sim"), "neighbor_id"], k).drop("rank")
+    # The lists of ordinary titles are final, and are not shuffled again.
+    found = materialize(found)
+    final, offered = (found.where(it).drop("is_hit") for it in ("NOT is_hit", "is_hit"))
+    of_hits = offered.union(_closest_to_hits(among_hits, k))
+    return final.union(top_k(of_hits, ["item_id"], [F.desc("sim"), "neighbor_id"], k).drop("rank"))
+
+
+def _histories(viewings: pa.Table) -> dict[str, pa.Array]:
+    """One list of ``titles`` for each of some users."""
+    [viewings] = viewings.sort_by([(name, "ascending") for name in PAIR]).to_batches()
+    starts = np.unique(viewings["user_id"].to_numpy(), return_index=True)[1]
+    titles = viewings.select(["item_id", "n_users"]).to_struct_array()
+    bounds = np.r_[starts, len(titles)].astype(np.int32)
+    return {"titles": pa.ListArray.from_arrays(bounds, titles)}
 
 
 def _closest(visits: pa.Table, k: int, hit_audience: int) -> dict[str, np.ndarray]:
@@ -93,7 +111,8 @@ def _closest(visits: pa.Table, k: int, hit_audience: int) -> dict[str, np.ndarra
     hit = other_size > hit_audience
     own = best_pairs(item, neighbor, sim, k)
     offered = best_pairs(neighbor[hit], item[hit], sim[hit], k)
-    return {name: np.r_[own[name], offered[name]] for name in own}
+    is_hit = np.repeat([False, True], [len(own["sim"]), len(offered["sim"])])
+    return {name: np.r_[own[name], offered[name]] for name in own} | {"is_hit": is_hit}
 
 
 def _closest_to_hits(visits: DataFrame, k: int) -> DataFrame:
