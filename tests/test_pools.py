@@ -3,7 +3,7 @@
 import random
 
 from nextreel.recommend.diversity import diversify
-from tests.support import assert_rows, shuffled_bytes
+from tests.support import assert_rows, plan_of, shuffled_bytes
 
 SCORES = "user_id BIGINT, item_id BIGINT, score DOUBLE"
 TAGS = "item_id BIGINT, tags ARRAY<STRING>"
@@ -27,3 +27,8 @@ def test_scattered_tied_and_negative_scores_give_the_true_pool(spark):
         expected += [(user, n, item, -score, 0.0) for n, (score, item) in enumerate(pool, 1)]
     scores, titles = spark.createDataFrame(offered, SCORES), spark.createDataFrame([], TAGS)
     assert_rows(diversify(scores, titles, k=6, pool_size=4), expected)
+
+
+def test_candidates_are_not_hashed_to_their_users_row_by_row(spark):
+    scores, titles = spark.createDataFrame([(1, 2, 0.5)], SCORES), spark.createDataFrame([], TAGS)
+    assert "hashpartitioning(user_id" not in plan_of(diversify(scores, titles))
